@@ -1,0 +1,66 @@
+"""The few file-system calls that jobs need, on whatever storage Hadoop resolves for a path."""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import SparkSession
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is at ``path``."""
+    system, location = _resolve(spark, path)
+    return system.exists(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file rather than a folder."""
+    system, location = _resolve(spark, path)
+    return system.isFile(location)
+
+
+def escape_glob(path: str) -> str:
+    """``path`` as a glob pattern that matches only itself."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, sorted."""
+    system, location = _resolve(spark, pattern)
+    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    system, location = _resolve(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that readers see either whole or not at all."""
+    system, location = _resolve(spark, path)
+    draft = location.suffix(".draft")
+    stream = system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if not system.rename(draft, location):
+        raise OSError(f"could not publish {path}")
+
+
+def make_transient_folder(spark: SparkSession, path: str) -> None:
+    """Create a new folder that is removed again when this Spark application exits."""
+    system, location = _resolve(spark, path)
+    if system.exists(location) or not system.mkdirs(location):
+        raise OSError(f"could not create {path} as a new folder")
+    system.deleteOnExit(location)

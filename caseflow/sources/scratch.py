@@ -1,0 +1,49 @@
+"""Working storage in the cluster's shared checkpoint folder.
+
+Intermediate results that are read more than once are written here as Parquet. Unlike cached
+blocks they outlive any executor, and later scans read only the columns they need.
+"""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from caseflow.errors import CaseflowError
+from caseflow.sources import files
+
+CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_DIR_KEY, None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if re.fullmatch(r"local(\[.*\])?", context.master):
+        return tempfile.gettempdir()
+    raise CaseflowError(f"set {CHECKPOINT_DIR_KEY} to a folder that all executors can reach")
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Make a new, empty working folder that lasts as long as this Spark application."""
+    path = f"{_shared_root(spark)}/caseflow-{label}-{uuid.uuid4().hex}"
+    files.make_transient_folder(spark, path)
+    return path
+
+
+def materialize(frame: DataFrame, label: str) -> DataFrame:
+    """Compute ``frame`` once, and return it as a scan of working storage."""
+    spark = frame.sparkSession
+    path = f"{scratch_folder(spark, label)}/rows"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let MLlib cut the lineage of its iterations with reliable checkpoints."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
