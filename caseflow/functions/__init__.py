@@ -1 +1,5 @@
-"""Column expressions shared by the operators. None of them runs a job."""
+"""Spark SQL expressions shared by the operators. None of them runs a job.
+
+They take and return SQL text. An expression then reaches the JVM in one call, where building it
+from ``Column`` objects would take a dozen calls for every operator in it.
+"""

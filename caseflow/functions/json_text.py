@@ -8,69 +8,67 @@ JSON source, in which nested strings keep their tags.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from caseflow.functions.sql import literal
 
 _TAG = "~"
-_JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+)"'
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A string that is never closed matches too, and stays unclosed. That keeps the scan linear.
+_JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
-def parse_document(text: Column) -> Column:
+def parse_document(text: str) -> str:
     """Parse ``text`` for ``document_members``. Name the result, so that it is computed once."""
-    tagged = F.regexp_replace(text, _JSON_STRING, f'"{_TAG}$1"')
+    tagged = f"""regexp_replace({text}, r'{_JSON_STRING}', '"{_TAG}$1')"""
     # The closing object has an untagged name, so no document can imitate it.
-    enclosed = F.concat(F.lit("["), tagged, F.lit(',{"end":1}]'))
-    return F.from_json(enclosed, "array<map<string,string>>", _STANDARD_JSON)
+    enclosed = f"""concat('[', {tagged}, ',{{"end":1}}]')"""
+    return f"from_json({enclosed}, 'array<map<string,string>>', {_STANDARD_JSON})"
 
 
-def document_members(parsed: Column) -> Column:
+def document_members(parsed: str) -> str:
     """The members of a parsed document, or null unless it was exactly one JSON object."""
-    whole = (F.array_size(parsed) == 2) & F.map_contains_key(F.get(parsed, 1), "end")
-    return F.when(whole, F.get(parsed, 0))
+    return f"if(array_size({parsed}) = 2 AND map_contains_key(get({parsed}, 1), 'end'), get({parsed}, 0), NULL)"
 
 
-def has_member(members: Column, name: str) -> Column:
+def has_member(members: str, name: str) -> str:
     """Whether an object has a member called exactly ``name``, even one that is null."""
-    return F.map_contains_key(members, _TAG + name)
+    return f"map_contains_key({members}, {literal(_TAG + name)})"
 
 
-def member(members: Column, name: str) -> Column:
+def member(members: str, name: str) -> str:
     """The value of the last member called ``name``; null if it is absent or null."""
-    from_end = F.array_position(F.reverse(F.map_keys(members)), _TAG + name).cast("int")
-    return F.get(F.map_values(members), F.size(members) - from_end)
+    from_end = f"int(array_position(reverse(map_keys({members})), {literal(_TAG + name)}))"
+    return f"get(map_values({members}), size({members}) - {from_end})"
 
 
-def last_entries(members: Column) -> Column:
+def last_entries(members: str) -> str:
     """An object's (key, value) entries, without those overridden by a later one of the same name."""
-    newest_first = F.reverse(F.map_keys(members))
-    return F.filter(
-        F.reverse(F.map_entries(members)),
-        lambda entry, index: F.array_position(newest_first, entry["key"]) == index + 1,
-    )
+    return f"""filter(
+        reverse(map_entries({members})),
+        (entry, index) -> array_position(reverse(map_keys({members})), entry.key) = index + 1)"""
 
 
-def as_text(value: Column) -> Column:
+def as_text(value: str) -> str:
     """The content of a JSON string (or of an entry's key); null for any other value."""
-    return F.when(value.startswith(_TAG), F.substr(value, F.lit(2)))
+    return f"if(startswith({value}, '{_TAG}'), substr({value}, 2), NULL)"
 
 
-def as_list(value: Column) -> Column:
+def as_list(value: str) -> str:
     """The values in a JSON array; null for any other value."""
-    return F.when(value.startswith("["), F.from_json(value, "array<string>"))
+    return f"if(startswith({value}, '['), from_json({value}, 'array<string>'), NULL)"
 
 
-def as_members(value: Column) -> Column:
+def as_members(value: str) -> str:
     """The members of a nested JSON object; null for any other value."""
-    return F.when(value.startswith("{"), F.from_json(value, "map<string,string>"))
+    return f"if(startswith({value}, '{{'), from_json({value}, 'map<string,string>'), NULL)"
 
 
-def as_int(value: Column) -> Column:
+def as_int(value: str) -> str:
     """A 32-bit integer from a whole number, a boolean or a string of digits; otherwise null."""
-    number = (
-        F.when(value == "true", 1.0)
-        .when(value == "false", 0.0)
-        .when(~value.startswith(_TAG), value.try_cast("double"))
-        .when(value.rlike(rf"\A{_TAG}[+-]?[0-9]+\z"), as_text(value).try_cast("double"))
-    )
-    return F.when(number == F.rint(number), number.try_cast("int"))
+    number = f"try_cast({value} AS double)"
+    return rf"""CASE
+        WHEN startswith({value}, '{_TAG}')
+            THEN if({value} RLIKE r'\A.[+-]?\d+\z', try_cast(substr({value}, 2) AS int), NULL)
+        WHEN {value} = 'true' THEN 1
+        WHEN {value} = 'false' THEN 0
+        WHEN {number} % 1 = 0 THEN try_cast({number} AS int)
+    END"""

@@ -4,59 +4,55 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 
 def as_fraction(value: float) -> Fraction:
     """The decimal that a setting was written as: 0.6 is 3/5, not the nearest binary fraction."""
     return Fraction(str(value))
 
 
-def wide(count: Column) -> Column:
+def wide(count: str) -> str:
     """A count as a 38-digit integer, so that products of counts cannot overflow."""
-    return count.cast("decimal(38,0)")
+    return f"cast({count} AS decimal(38, 0))"
 
 
-def total(value: Column | str) -> Column:
+def total(value: str) -> str:
     """A sum that is 0, not null, when there is nothing to add."""
-    return F.coalesce(F.sum(value), F.lit(0))
+    return f"coalesce(sum({value}), 0)"
 
 
-def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
+def ratio_or_zero(numerator: str, denominator: str) -> str:
     """``numerator / denominator``, or 0 if that is undefined."""
-    return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
+    return f"coalesce(try_divide({numerator}, {denominator}), 0D)"
 
 
-def excess_over(numerator: Column, denominator: Column, threshold: float) -> Column:
-    """An integer with the sign of ``numerator / denominator - threshold``, free of rounding."""
+def ratio_is(numerator: str, denominator: str, comparison: str, threshold: float) -> str:
+    """Compare a ratio of counts with ``threshold`` in whole numbers, free of rounding errors."""
     bound = as_fraction(threshold)
-    return wide(numerator) * bound.denominator - wide(denominator) * bound.numerator
+    return f"({wide(numerator)} * {bound.denominator} {comparison} {wide(denominator)} * {bound.numerator})"
 
 
-def round_ratio(numerator: Column, denominator: Column, decimals: int) -> Column:
-    """Round the exact ratio of two non-negative integers, half to even."""
-    scaled, divisor = wide(numerator) * 10**decimals, wide(denominator)
-    floor = F.call_function("div", scaled, divisor)
-    twice_rest = scaled % divisor * 2
-    up = (twice_rest > divisor) | ((twice_rest == divisor) & (floor % 2 == 1))
-    return (floor + up.cast("long")) / 10**decimals
+def round_ratio(numerator: str, denominator: str, decimals: int) -> str:
+    """The exact ratio of two non-negative integers to ``decimals`` places, half to even."""
+    scaled, divisor = f"({wide(numerator)} * {10**decimals})", wide(denominator)
+    floor = f"({scaled} div {divisor})"
+    # Adding the floor's parity tips an exact half upwards only if the floor is odd.
+    return f"(({floor} + int({scaled} % {divisor} * 2 + {floor} % 2 > {divisor})) / {10**decimals})"
 
 
-def fixed_text(value: Column, decimals: int) -> Column:
+def fixed_text(value: str, decimals: int) -> str:
     """``value`` with exactly ``decimals`` decimals, half to even: 2.2 becomes '2.20'."""
-    return F.bround(value, decimals).cast(f"decimal(30,{decimals})").cast("string")
+    return f"string(cast(bround({value}, {decimals}) AS decimal(30, {decimals})))"
 
 
-def percent(share: Column, decimals: int) -> Column:
+def percent(share: str, decimals: int) -> str:
     """A share as a decimal percentage, half to even.
 
     The share is rounded before it is scaled, because multiplying a double by 100 can move a tie.
     """
-    rounded = F.bround(share, decimals + 2).cast(f"decimal(20,{decimals + 2})")
-    return (rounded * 100).cast(f"decimal(20,{decimals})")
+    rounded = f"cast(bround({share}, {decimals + 2}) AS decimal(12, {decimals + 2}))"
+    return f"cast({rounded} * 100 AS decimal(12, {decimals}))"
 
 
-def percent_text(share: Column, decimals: int) -> Column:
+def percent_text(share: str, decimals: int) -> str:
     """A share as text: 1 in 16 with one decimal is '6.2%'."""
-    return F.concat(percent(share, decimals).cast("string"), F.lit("%"))
+    return f"concat({percent(share, decimals)}, '%')"

@@ -1,44 +1,57 @@
-"""Text helpers: missing-value markers, truth values and natural order."""
+"""Text helpers: missing-value markers, truth values, templates and natural order."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import re
+
+from caseflow.functions.sql import literal, one_of
+from caseflow.schema import UNKNOWN
 
 # Cell contents that mean "no value": the desk's own '?' and the usual spreadsheet spellings.
 MISSING_MARKERS = (
     "", "?", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan", "<NA>",
     "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
-_MARKER_LIST = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
 
 
-def null_if_missing(column: str) -> Column:
-    """The named text column, with null for cells that are wholly a missing-value marker."""
-    return F.expr(f"CASE WHEN `{column}` NOT IN ({_MARKER_LIST}) THEN `{column}` END")
+def is_given(cell: str) -> str:
+    """Whether a raw cell holds something other than a missing-value marker. Never null."""
+    return f"({cell} IS NOT NULL AND NOT {one_of(cell, MISSING_MARKERS)})"
+
 
+def null_if_missing(cell: str) -> str:
+    """A raw cell, or null if it is wholly a missing-value marker."""
+    return f"if({one_of(cell, MISSING_MARKERS)}, NULL, {cell})"
 
-def flag(condition: Column) -> Column:
-    """1 if ``condition`` holds, 0 if it is false or unknown."""
-    return F.when(condition, 1).otherwise(0)
 
+def or_unknown(text: str) -> str:
+    """``text``, or 'Unknown' in place of a null."""
+    return f"coalesce({text}, {literal(UNKNOWN)})"
 
-def says_true(text: Column) -> Column:
+
+def says_true(text: str) -> str:
     """Whether ``text`` is 'true', whatever its case and surrounding white space. Never null."""
-    return F.coalesce(F.lower(text).rlike(r"(?U)\A\s*true\s*\z"), F.lit(False))
+    space = r"(?U:[\s\x1c-\x1f]*+)"
+    return rf"coalesce({text} RLIKE r'\A{space}(?i:true){space}\z', false)"
+
 
+def fill(template: str, **values: str) -> str:
+    """``template`` with each ``<name>`` replaced by the expression of that name."""
+    pieces = re.split(r"<(\w+)>", template)
+    return f"concat({', '.join(values[piece] if index % 2 else literal(piece) for index, piece in enumerate(pieces))})"
 
-def natural_key(text: Column) -> Column:
+
+def natural_key(text: str) -> str:
     """A sort key under which 'Telex 2' precedes 'telex 10'.
 
     The text becomes a list of (letters, digits) runs. Digit runs compare by length and then as
     text once leading zeros are gone, which orders whole numbers of any size.
     """
-    runs = F.lit("([^0-9]*)([0-9]*)")
-
-    def comparable(letters: Column, digits: Column) -> Column:
-        value = F.ltrim(digits, F.lit("0"))
-        size = F.when(digits == "", -1).otherwise(F.length(value))
-        return F.struct(F.lower(letters).alias("letters"), size.alias("size"), value.alias("value"))
-
-    return F.zip_with(F.regexp_extract_all(text, runs, 1), F.regexp_extract_all(text, runs, 2), comparable)
+    runs = "'([^0-9]*)([0-9]*)'"
+    return f"""zip_with(
+        regexp_extract_all({text}, {runs}, 1),
+        regexp_extract_all({text}, {runs}, 2),
+        (letters, digits) -> named_struct(
+            'letters', lower(letters),
+            'size', if(digits = '', -1, length(trim(LEADING '0' FROM digits))),
+            'digits', trim(LEADING '0' FROM digits)))"""

@@ -2,44 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from caseflow.functions.text import or_unknown
 
 # Times in the log are day first, as in '9/1/2024 07:05', in the years 1678 to 2261.
-LOG_TIME_FORMAT = "d/M/yyyy H:m"
-_YEARS = "(?:20[0-9]{2}|167[89]|16[89][0-9]|1[7-9][0-9]{2}|21[0-9]{2}|22[0-5][0-9]|226[01])"
-_LOG_TIME_SHAPE = rf"\A[0-9]{{1,2}}/[0-9]{{1,2}}/{_YEARS} [0-9]{{1,2}}:[0-9]{{1,2}}\z"
+_YEARS = r"(?:20\d\d|167[89]|16[89]\d|1[7-9]\d\d|21\d\d|22[0-5]\d|226[01])"
+_LOG_TIME_SHAPE = rf"\A\d\d?/\d\d?/{_YEARS} \d\d?:\d\d?\z"
 
 
-def parse_log_time(text: Column) -> Column:
-    """Read a log time as ``timestamp_ntz``; any other form and impossible dates give null."""
-    # Spark has no lenient parser without a zone, so read the text as UTC and count from the epoch.
-    instant = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(LOG_TIME_FORMAT + "X"))
-    since_epoch = F.unix_seconds(instant) * F.expr("INTERVAL 1 SECOND")
-    return F.when(text.rlike(_LOG_TIME_SHAPE), F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch)
+def parse_log_time(text: str) -> str:
+    """Read a log time as ``timestamp_ntz``; any other form and impossible dates give null.
+
+    The text is rearranged into ISO order and cast, which is faster than a format-driven parser.
+    """
+    day = f"substring_index({text}, '/', 1)"
+    month = f"substring_index(substring_index({text}, '/', 2), '/', -1)"
+    year_and_clock = f"substring_index({text}, '/', -1)"
+    iso = f"replace({year_and_clock}, ' ', concat('-', {month}, '-', {day}, ' '))"
+    return f"if({text} RLIKE r'{_LOG_TIME_SHAPE}', try_cast({iso} AS timestamp_ntz), NULL)"
 
 
-def minutes_between(start: Column, end: Column) -> Column:
-    """Minutes from ``start`` to ``end`` as a double, to the microsecond.
+def minutes_between(start: str, end: str) -> str:
+    """Whole minutes from one log time to another.
 
-    Durations are carried in minutes because the log's times are whole minutes: their sums are
-    then exact in any order, and hours come from one division at the end.
+    Durations are carried as whole minutes, so that their sums are exact in any order and hours
+    come from one division at the end.
     """
-    return (end - start).cast("decimal(18,6)").cast("double") / 60
+    return f"(bigint({end} - {start}) div 60)"
 
 
-def plus_hours(time: Column, hours: int) -> Column:
-    """``time`` moved on by a number of hours."""
-    return time + F.make_dt_interval(hours=F.lit(hours))
+def hours_between(start: str, end: str) -> str:
+    """Fractional hours between any two timestamps, to the microsecond."""
+    return f"(double(cast({end} - {start} AS decimal(18, 6))) / 3600)"
 
 
-def start_of_hour(time: Column) -> Column:
+def start_of_hour(time: str) -> str:
     """The start of the clock hour that holds ``time``."""
-    return F.make_timestamp_ntz(
-        F.year(time), F.month(time), F.dayofmonth(time), F.hour(time), F.lit(0), F.lit(0)
-    )
+    return f"(cast(date({time}) AS timestamp_ntz) + make_dt_interval(0, hour({time})))"
 
 
-def month_label(time: Column, missing: str) -> Column:
-    """Year and month as in '2025-03', or ``missing`` for a null time."""
-    return F.coalesce(F.substring_index(time.cast("date").cast("string"), "-", 2), F.lit(missing))
+def month_label(time: str) -> str:
+    """Year and month as in '2025-03', or 'Unknown' for a null time."""
+    return or_unknown(f"concat(year({time}), '-', lpad(month({time}), 2, '0'))")

@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Sequence
 
-from caseflow.functions.text import null_if_missing
+from pyspark.sql import DataFrame
+
+from caseflow.functions.sql import literal
+from caseflow.functions.text import is_given, null_if_missing
 from caseflow.functions.times import parse_log_time
-from caseflow.schema import (
-    CORRUPT_STATE,
-    LINK_COLUMNS,
-    LINK_FLAGS,
-    LOG_COLUMNS,
-    TIME_COLUMNS,
-    require_columns,
-)
+from caseflow.schema import CORRUPT_STATE, LINK_COLUMNS, LINK_FLAGS, LOG_COLUMNS, TIME_COLUMNS, require_columns
+
+# Whether a raw row carries the corrupt state. A row without a state is not corrupt.
+IS_CORRUPT = f"(incident_state <=> {literal(CORRUPT_STATE)})"
 
 
 def require_log_columns(raw: DataFrame) -> None:
@@ -22,22 +20,12 @@ def require_log_columns(raw: DataFrame) -> None:
     require_columns(raw, ("line_no", *LOG_COLUMNS), "the incident log")
 
 
-def is_corrupt() -> Column:
-    """Whether a raw row carries the corrupt state. A row without a state is not corrupt."""
-    return F.col("incident_state").eqNullSafe(CORRUPT_STATE)
-
-
-def clean_log(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def clean_log(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Drop corrupt rows, turn missing-value markers into nulls, parse times and flag links.
 
     Repeated updates and rows without a number stay. Columns named in ``keep`` pass through.
     """
     require_log_columns(raw)
-    typed = [
-        (parse_log_time(F.col(name)) if name in TIME_COLUMNS else null_if_missing(name)).alias(name)
-        for name in LOG_COLUMNS
-    ]
-    flags = [
-        null_if_missing(link).isNotNull().cast("int").alias(name) for link, name in zip(LINK_COLUMNS, LINK_FLAGS)
-    ]
-    return raw.where(~is_corrupt()).select(*keep, "line_no", *typed, *flags)
+    typed = [f"{(parse_log_time if name in TIME_COLUMNS else null_if_missing)(name)} AS {name}" for name in LOG_COLUMNS]
+    flags = [f"int({is_given(link)}) AS {name}" for link, name in zip(LINK_COLUMNS, LINK_FLAGS)]
+    return raw.where(f"NOT {IS_CORRUPT}").selectExpr(*keep, "line_no", *typed, *flags)

@@ -1,0 +1,49 @@
+"""What one task does for the isolation forest: grow a tree on its sample, or walk a batch of rows.
+
+The method is that of Liu, Ting and Zhou, "Isolation Forest" (ICDM 2008). A tree is a complete
+binary heap with its root at 1, so a whole batch descends one level per array operation.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+def expected_depth(size: int) -> float:
+    """How many random splits it takes on average to isolate one of ``size`` points."""
+    if size <= 2:
+        return float(max(size - 1, 0))
+    return 2 * (np.log(size - 1) + np.euler_gamma) - 2 * (size - 1) / size
+
+
+def grow(points: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A tree's split columns and thresholds by node, and its path lengths by bottom slot.
+
+    A node that is not split keeps an infinite threshold, so its rows slide to its leftmost slot.
+    """
+    height = (len(points) - 1).bit_length()
+    width = 2**height
+    columns, thresholds, lengths = np.zeros(width, dtype=np.int32), np.full(width, np.inf), np.zeros(width)
+    pending = [(1, 0, points)]
+    while pending:
+        node, depth, held = pending.pop()
+        low, high = held.min(axis=0), held.max(axis=0)
+        varying = np.flatnonzero(low < high)
+        if depth == height or not len(varying):
+            lengths[(node << (height - depth)) - width] = depth + expected_depth(len(held))
+            continue
+        column = varying[random.integers(len(varying))]
+        threshold = min(random.uniform(low[column], high[column]), np.nextafter(high[column], -np.inf))
+        columns[node], thresholds[node] = column, threshold
+        above = held[:, column] > threshold
+        pending += [(2 * node, depth + 1, held[~above]), (2 * node + 1, depth + 1, held[above])]
+    return columns, thresholds, lengths
+
+
+def path_lengths(points: np.ndarray, columns: np.ndarray, thresholds: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The path length of each of ``points`` in one tree."""
+    values, starts = points.ravel(), np.arange(len(points)) * points.shape[1]
+    nodes = np.ones(len(points), dtype=np.intp)
+    for _ in range(len(lengths).bit_length() - 1):
+        nodes = 2 * nodes + (values.take(starts + columns.take(nodes)) > thresholds.take(nodes))
+    return lengths.take(nodes - len(lengths))

@@ -2,221 +2,227 @@
 
 ``Window.partitionBy(key)`` sends a whole group to one task, and a window without keys sends the
 whole table there. ``OrderedGroups`` first looks at a sample to find groups that are too long for
-one task and picks *cuts* in their sort order. Windows then run within the *segments* between
-cuts, and a few rows per segment carry positions, totals and neighbours across the cuts.
+one task and picks *cuts* among their rows. Windows then run within the *segments* between cuts,
+and a few values per segment carry positions, totals and neighbours across the cuts.
 
 The sample only decides how evenly the work is spread. Results are the same for any cuts.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from caseflow.functions.numbers import total
+from caseflow.functions.sql import named, one_of
+from caseflow.operators.scalars import fetch_constant
+from caseflow.sources.scratch import materialize_and_sum
 
 SEGMENT = "_segment"
 
-# Groups below this many rows are never split: one task sorts them faster than they can be stitched.
+# Groups below this many rows are not split: one task sorts them faster than they can be stitched.
 MIN_SEGMENT_ROWS_KEY = "spark.caseflow.minSegmentRows"
 DEFAULT_MIN_SEGMENT_ROWS = 25_000
 
 # Whatever the input size, there are at most about MAX_SEGMENTS cuts. That bounds the sample, the
 # list of cuts in the plan and every per-segment table that is broadcast.
 MAX_SEGMENTS = 32_768
-SEGMENTS_PER_PARTITION = 4
-SAMPLES_PER_SEGMENT = 24
+SEGMENTS_PER_PARTITION = 8
+SAMPLES_PER_SEGMENT = 16
 
 
-def rows_per_task(spark: SparkSession, row_count: int) -> int:
+def _segment_rows(spark: SparkSession, row_count: int) -> int:
     """How many of ``row_count`` rows one group may send to one task before it is worth splitting."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     least = int(spark.conf.get(MIN_SEGMENT_ROWS_KEY, str(DEFAULT_MIN_SEGMENT_ROWS)))
     return max(least, row_count // min(partitions * SEGMENTS_PER_PARTITION, MAX_SEGMENTS), 1)
 
 
-def nulls_last(column: str) -> list[Column]:
-    """Sort keys that put a column in ascending order with its nulls at the end."""
-    return [F.col(column).isNull(), F.col(column)]
+def sort_key(parts: Sequence[str]) -> str:
+    """A struct that compares like ascending order of ``parts``, each with its nulls last."""
+    fields = ", ".join(f"{part} IS NULL AS null{index}, {part} AS part{index}" for index, part in enumerate(parts))
+    return f"struct({fields})"
 
 
-def top_ranked(rows: DataFrame, order: Sequence[Column | str], k: int, rank: str) -> DataFrame:
-    """The first ``k`` rows in ``order``, numbered from 1. Each task keeps only its own best ``k``."""
-    return rows.orderBy(*order).limit(k).withColumn(rank, F.row_number().over(Window.orderBy(*order)))
+def top_ranked(rows: DataFrame, order: Sequence[str], k: int, rank: str) -> DataFrame:
+    """The first ``k`` rows in ascending ``order``, numbered from 1. Each task keeps only its best ``k``."""
+    best = rows.orderBy(*map(F.expr, order)).limit(k)
+    return best.selectExpr(f"row_number() OVER (ORDER BY {', '.join(order)}) AS {rank}", "*")
 
 
-def as_constant(rows: DataFrame) -> tuple[Column, list[dict]]:
-    """Fetch a table of bounded size, as a sorted array constant and as plain records."""
-    text = rows.agg(F.to_json(F.sort_array(F.collect_list(F.struct("*"))))).first()[0]
-    return F.from_json(F.lit(text), ArrayType(rows.schema)), json.loads(text)
-
-
-def _shifted(value: Column | str, offset: int, window: WindowSpec) -> Column:
-    return (F.lead(value, offset) if offset > 0 else F.lag(value, -offset)).over(window)
+def most_frequent(rows: DataFrame, column: str, k: int) -> list:
+    """The ``k`` values of a column that most rows have, in that order; ties go to the lesser value."""
+    counts = rows.groupBy(column).count()
+    return [row[0] for row in counts.orderBy(F.desc("count"), column).limit(k).collect()]
 
 
 class OrderedGroups:
-    """The rows of each group of ``keys`` in ascending ``order``; no keys means one global order.
-
-    ``order`` must tell the rows of a group apart. Building the object counts and samples ``rows``,
-    so they should be a scan with light expressions or a materialized table.
-    """
-
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]):
-        self.rows = rows
-        self.keys = list(keys)
-        self.order = [F.col(part) if isinstance(part, str) else part for part in order]
-        self.row_count = rows.count()
+    """The rows of each group of ``keys`` in ascending ``order``, nulls last. No keys means one global order.
 
-        parts = [F.col(key) for key in self.keys] + self.order
-        self._sort_key = F.struct(*[part.alias(f"part{index}") for index, part in enumerate(parts)])
-        self._group_hash = F.xxhash64(F.lit(0), *self.keys)
-        self._cuts, records = self._choose_cuts()
-        self._cut_count = len(records)
-        self._is_long = self._group_hash.isin(sorted({record["group"] for record in records}))
+    ``order`` is a list of SQL expressions that tell the rows of a group apart. ``lookahead`` names
+    the columns that ``with_following`` may be asked for. Building the object counts and samples
+    ``rows``, so they must be repeatable and should be cheap: a scan with light expressions.
 
-        self._per_group = Window.partitionBy(*self.keys).orderBy(*self.order)
-        self._per_segment = Window.partitionBy(*self.keys, SEGMENT).orderBy(*self.order)
+    ``self.rows`` is the input with a ``SEGMENT`` column. The ``with_`` methods take it, or what
+    another of them returned, and share a single shuffle.
+    """
 
-    def _choose_cuts(self) -> tuple[Column | None, list[dict]]:
-        segment_rows = rows_per_task(self.rows.sparkSession, self.row_count)
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        lookahead: Sequence[str] = (),
+        row_count: int | None = None,
+    ):
+        self.keys, self.order = list(keys), list(order)
+        self.row_count = rows.count() if row_count is None else row_count
+
+        self._ascending = [f"{part} NULLS LAST" for part in order]
+        self._sort_key = sort_key([*keys, *order])
+        self._group_hash = f"xxhash64({', '.join(['0', *keys])})"
+        self._cuts, cut_groups = self._choose_cuts(rows, lookahead)
+        self._cut_count = len(cut_groups)
+
+        self.is_long = one_of(self._group_hash, sorted(set(cut_groups)))
+        self.rows = self._with_segment(rows)
+
+    @classmethod
+    def computed_once(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+        """The same for rows that are costly to compute: they are written to working storage first."""
+        stored, row_count = materialize_and_sum(rows, "ordered", "1")
+        return cls(stored, keys, order, row_count=row_count)
+
+    def _choose_cuts(self, rows: DataFrame, lookahead: Sequence[str]) -> tuple[str, list[int]]:
+        """The cuts as a sorted array constant, and the hash of each cut's group."""
+        segment_rows = _segment_rows(rows.sparkSession, self.row_count)
         if self.row_count <= segment_rows:
-            return None, []
+            return "NULL", []
         every = min(SAMPLES_PER_SEGMENT, segment_rows)
-        sampled = F.sort_array(F.collect_list(self._sort_key))
-        cuts = (
-            self.rows.sample(fraction=every / segment_rows, seed=0)
-            .groupBy(self._group_hash.alias("group"))
-            .agg(F.filter(sampled, lambda _, index: (index > 0) & (index % every == 0)).alias("cuts"))
-            .select(F.explode("cuts").alias("at"), "group")
-        )
-        constant, records = as_constant(cuts)
-        return constant["at"], records
-
-    def segment(self) -> Column:
-        """A row's segment: the number of cuts at or before it, found by binary search."""
-        if not self._cut_count:
-            return F.lit(0)
-        strides = [2**power for power in reversed(range(self._cut_count.bit_length()))]
-
-        def advance(passed: Column, stride: Column) -> Column:
-            reached = F.get(self._cuts, passed + stride - 1) <= self._sort_key
-            return F.when(reached, passed + stride).otherwise(passed)
-
-        return F.when(self._is_long, F.aggregate(F.lit(strides), F.lit(0), advance)).otherwise(0)
+        fields = ", ".join([f"{self._sort_key} AS _at", f"{self._group_hash} AS _group", *self.keys, *lookahead])
+        drawn = rows.sample(fraction=every / segment_rows, seed=0).selectExpr(f"sort_array(collect_set(struct({fields}))) AS drawn")
+        cuts = fetch_constant(drawn, f"filter(drawn, (cut, i) -> i % {every} = 0 AND get(drawn, i - {every})._group = cut._group)")
+        return cuts.sql, [cut["_group"] for cut in cuts.value]
 
-    def with_position(self, name: str) -> DataFrame:
-        """Add each row's place in its group, from 1, as a bigint."""
-        return self.with_running_totals({name: F.lit(1)})
+    def _with_segment(self, rows: DataFrame) -> DataFrame:
+        """Add each row's segment: the number of cuts at or before it, or -1 in a short group.
 
-    def with_running_totals(self, amounts: Mapping[str, Column]) -> DataFrame:
-        """Add, under each name, the sum of an amount over the group up to and including the row."""
-        parts = []
-        if self._has_short_groups():
-            parts.append(self._short_rows().withColumns(self._sums(amounts, self._per_group)))
-        if self._cut_count:
-            parts.append(self._long_totals(amounts).drop(SEGMENT))
-        return reduce(DataFrame.unionByName, parts)
-
-    def with_neighbours(self, shifts: Mapping[str, tuple[str, int]], position: str | None = None) -> DataFrame:
-        """Add columns of nearby rows, and optionally the row's position.
-
-        ``shifts`` maps a new name to (column, offset): offset 1 is the next row, -2 is two rows back.
-        """
-        return reduce(DataFrame.unionByName, self.neighbour_parts(shifts, position))
-
-    def neighbour_parts(
-        self, shifts: Mapping[str, tuple[str, int]], position: str | None = None
-    ) -> list[DataFrame]:
-        """``with_neighbours`` as frames that each hold whole groups.
-
-        The short groups come already partitioned and sorted by key, so aggregating each part on
-        its own spares them a second shuffle.
+        The binary search is unrolled into one column per step, which keeps it in generated code.
         """
-        counter = {position: F.lit(1)} if position else {}
-        parts = []
-        if self._has_short_groups():
-            columns = {name: _shifted(*shift, self._per_group) for name, shift in shifts.items()}
-            parts.append(self._short_rows().withColumns(self._sums(counter, self._per_group) | columns))
-        if self._cut_count:
-            parts.append(self._stitched(self._long_totals(counter), shifts))
-        return parts
-
-    def rows_at(self, positions: Sequence[int], name: str) -> DataFrame:
-        """The rows at a few positions of each group. Only the segments that hold them are sorted."""
-        rows = self.rows.withColumn(SEGMENT, self.segment())
-        before = F.lit(0)
-        if self._cut_count:
-            spans = self._segment_totals({name: F.lit(1)})
-            rows = self._join_segments(rows, spans)
-            before, size = F.coalesce(f"_before_{name}", F.lit(0)), F.col(f"_within_{name}")
-            wanted = F.exists(F.lit(list(positions)), lambda at: (at > before) & (at <= before + size))
-            rows = rows.where(size.isNull() | wanted)
-        numbered = rows.withColumn(name, (before + F.row_number().over(self._per_segment)).cast("long"))
-        return numbered.where(F.col(name).isin(list(positions))).select(*self.rows.columns, name)
-
-    def _has_short_groups(self) -> bool:
-        return bool(self.keys) or not self._cut_count
+        if not self._cut_count:
+            return rows.selectExpr("*", f"-1 AS {SEGMENT}")
+        depth = self._cut_count.bit_length()
+        search = [
+            f"{self._cuts}._at AS _cuts",
+            f"if({self.is_long}, {self._sort_key}, NULL) AS _key",
+            f"if(_key IS NULL, -1, 0) AS _passed{depth}",
+        ]
+        for power in reversed(range(depth)):
+            passed, stride = f"_passed{power + 1}", 2**power
+            search.append(f"{passed} + if(_key >= get(_cuts, {passed} + {stride - 1}), {stride}, 0) AS _passed{power}")
+        return rows.selectExpr("*", *search).selectExpr(*rows.columns, f"_passed0 AS {SEGMENT}")
 
-    def _short_rows(self) -> DataFrame:
-        return self.rows.where(~self._is_long) if self._cut_count else self.rows
+    @staticmethod
+    def _over(partition: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
+        partition_by = f"PARTITION BY {', '.join(partition)}" if partition else ""
+        order_by = f"ORDER BY {', '.join(order)}" if order else ""
+        return f"OVER ({partition_by} {order_by} {frame})"
 
-    def _long_rows(self) -> DataFrame:
-        return self.rows.where(self._is_long).withColumn(SEGMENT, self.segment())
+    def _in_segment(self, frame: str = "") -> str:
+        return self._over([*self.keys, SEGMENT], self._ascending, frame)
 
-    @staticmethod
-    def _sums(amounts: Mapping[str, Column], window: WindowSpec) -> dict[str, Column]:
-        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
+    def _join_segments(self, rows: DataFrame, segments: DataFrame) -> DataFrame:
+        """Attach a table with a row per segment of the long groups: at most two rows for each cut."""
+        identity = F.expr(f"struct({', '.join([*self.keys, SEGMENT])})")
+        segments = segments.withColumn("_identity", identity).drop(*self.keys, SEGMENT)
+        # Joining on a struct lets null keys match.
+        return rows.withColumn("_identity", identity).join(F.broadcast(segments), "_identity", "left")
 
-    def _segment_totals(self, amounts: Mapping[str, Column]) -> DataFrame:
-        """One row per segment of a long group, with each amount's sum within it and before it."""
-        earlier = Window.partitionBy(*self.keys).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
+    def _segment_sums(self, rows: DataFrame, **amounts: str) -> DataFrame:
+        """One row per segment of the long groups, with each amount's sum within it and before it."""
+        earlier = self._over(self.keys, [SEGMENT], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
         return (
-            self._long_rows()
+            rows.where(self.is_long)
             .groupBy(*self.keys, SEGMENT)
-            .agg(*[total(amount).alias(f"_within_{name}") for name, amount in amounts.items()])
-            .withColumns(
-                {f"_before_{name}": F.sum(f"_within_{name}").over(earlier) for name in amounts}
-            )
+            .agg(*named(**{f"_within_{name}": total(amount) for name, amount in amounts.items()}))
+            .selectExpr("*", *[f"sum(_within_{name}) {earlier} AS _before_{name}" for name in amounts])
         )
 
-    def _join_segments(self, rows: DataFrame, segments: DataFrame) -> DataFrame:
-        # Joining on a struct lets null keys match. There are at most twice as many segments as cuts.
-        identity = F.struct(*self.keys, SEGMENT)
-        segments = segments.withColumn("_identity", identity).drop(*self.keys, SEGMENT)
-        return rows.withColumn("_identity", identity).join(F.broadcast(segments), "_identity", "left")
+    def with_running_totals(self, rows: DataFrame, **amounts: str) -> DataFrame:
+        """Add, under each name, the sum of a non-null amount over the group up to and including the row."""
+        so_far = self._in_segment("ROWS UNBOUNDED PRECEDING")
+        if not self._cut_count:
+            return rows.selectExpr("*", *[f"sum({amount}) {so_far} AS {name}" for name, amount in amounts.items()])
+        return self._join_segments(rows, self._segment_sums(rows, **amounts)).selectExpr(
+            *rows.columns,
+            *[f"coalesce(_before_{name}, 0) + sum({amount}) {so_far} AS {name}" for name, amount in amounts.items()],
+        )
 
-    def _long_totals(self, amounts: Mapping[str, Column]) -> DataFrame:
-        rows = self._long_rows()
-        if not amounts:
-            return rows
-        local = rows.withColumns(self._sums(amounts, self._per_segment))
-        carried = [(F.col(name) + F.coalesce(f"_before_{name}", F.lit(0))).alias(name) for name in amounts]
-        return self._join_segments(local, self._segment_totals(amounts)).select(*rows.columns, *carried)
+    def numbered(self, name: str) -> DataFrame:
+        """The input with each row's place in its group, from 1, as a bigint."""
+        return self.with_running_totals(self.rows, **{name: "1"}).drop(SEGMENT)
 
-    def _stitched(self, rows: DataFrame, shifts: Mapping[str, tuple[str, int]]) -> DataFrame:
-        """Find neighbours within segments, then let the rows next to a cut look across it.
+    def with_following(self, rows: DataFrame, **columns: str) -> DataFrame:
+        """Add, under each name, a ``lookahead`` column of the group's next row."""
+        window = self._in_segment()
+        if not self._cut_count:
+            return rows.selectExpr("*", *[f"lead({column}) {window} AS {name}" for name, column in columns.items()])
+        # The row after a segment's last one is the next cut, provided that is in the same group.
+        cut = f"get({self._cuts}, {SEGMENT})"
+        at_cut = " AND ".join(["_is_last", *[f"{cut}.{key} <=> {key}" for key in self.keys]])
+        return rows.selectExpr(
+            "*",
+            f"lead(false, 1, true) {window} AS _is_last",
+            *[f"lead({column}) {window} AS {name}" for name, column in columns.items()],
+        ).selectExpr(*rows.columns, *[f"if({at_cut}, {cut}.{column}, {name}) AS {name}" for name, column in columns.items()])
+
+    def with_preceding(self, rows: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
+        """Add an input ``column`` of the row before as ``names[0]``, of two rows back as ``names[1]``, and so on."""
+        window = self._in_segment()
+        lags = {name: f"lag({column}, {back}) {window}" for back, name in enumerate(names, 1)}
+        if self._cut_count:
+            local = rows.selectExpr("*", f"row_number() {window} AS _place", *[f"{lags[n]} AS {n}" for n in names])
+            return self._join_segments(local, self._tails(column, len(names))).selectExpr(
+                *rows.columns,
+                *[f"if(_place > {back}, {name}, get(_tail, {back} - _place)) AS {name}" for back, name in enumerate(names, 1)],
+            )
+        return rows.selectExpr("*", *[f"{lags[name]} AS {name}" for name in names])
+
+    def _tails(self, column: str, length: int) -> DataFrame:
+        """For each segment, ``column`` of the ``length`` rows before it, nearest first."""
+        backwards = self._over([*self.keys, SEGMENT], [f"{part} DESC NULLS FIRST" for part in self.order])
+        in_group = self._over(self.keys, self._ascending)
+        tail = ", ".join([column, *[f"lag({column}, {back}) {in_group}" for back in range(1, length)]])
+        # Spark applies a limit on row_number in each map task, so few of these rows are shuffled.
+        return (
+            self.rows.where(self.is_long)
+            .selectExpr("*", f"row_number() {backwards} AS _from_end")
+            .where(f"_from_end <= {length}")
+            .selectExpr("*", f"array({tail}) AS _tail")
+            .where("_from_end = 1")
+            .selectExpr(*self.keys, f"{SEGMENT} + 1 AS {SEGMENT}", "_tail")
+        )
 
-        A row near a cut reaches only other rows near cuts, so a second window over just those,
-        a handful per segment, sees the same neighbours as a window over the whole group.
+    def rows_between(self, first: str, last: str) -> DataFrame:
+        """The rows from position ``first`` to ``last`` of each group, with ``position`` and ``group_rows``.
+
+        Both bounds are SQL and may use ``group_rows``. Only the segments that hold such rows are sorted.
         """
-        reach = max(abs(offset) for _, offset in shifts.values())
-        found = {f"_found_{name}": (F.lit(True), offset) for name, (_, offset) in shifts.items()}
-        found |= {"_clear_before": (F.lit(True), -reach), "_clear_after": (F.lit(True), reach)}
-        local = rows.withColumns(
-            {name: _shifted(*shift, self._per_segment) for name, shift in {**shifts, **found}.items()}
-        )
-        near_cut = F.col("_clear_before").isNull() | F.col("_clear_after").isNull()
-        repaired = local.where(near_cut).withColumns(
-            {
-                name: F.when(F.col(f"_found_{name}"), F.col(name)).otherwise(_shifted(*shift, self._per_group))
-                for name, shift in shifts.items()
-            }
+        position = f"bigint(row_number() {self._in_segment()})"
+        group_rows = f"count(*) {self._in_segment('ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING')}"
+        rows = self.rows
+        if self._cut_count:
+            sizes = (
+                self._segment_sums(rows, count="1")
+                .selectExpr("*", "coalesce(_before_count, 0) AS _skipped", f"sum(_within_count) {self._over(self.keys)} AS group_rows")
+                .selectExpr("*", f"_skipped < {last} AND _skipped + _within_count >= {first} AS _wanted")
+            )
+            rows = self._join_segments(rows, sizes).where("_wanted IS NOT false")
+            position, group_rows = f"coalesce(_skipped, 0) + {position}", f"coalesce(group_rows, {group_rows})"
+        return (
+            rows.selectExpr(*self.rows.columns, f"{position} AS position", f"{group_rows} AS group_rows")
+            .where(f"position BETWEEN {first} AND {last}")
+            .drop(SEGMENT)
         )
-        return local.where(~near_cut).unionByName(repaired).drop(SEGMENT, *found)

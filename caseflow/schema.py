@@ -50,6 +50,9 @@ FINISHED_STATES = ("Resolved", "Closed")
 # Stands in for an attribute or a group that a ticket never got.
 UNKNOWN = "Unknown"
 
+# The default seed of every random choice.
+SEED = 42
+
 # Names of the two SLA outcomes, indexed by ``is_breached``.
 OUTCOME_NAMES = ("Met SLA", "Breached SLA")
 

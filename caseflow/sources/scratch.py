@@ -10,9 +10,10 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from caseflow.errors import CaseflowError
+from caseflow.functions.sql import named
 from caseflow.sources import files
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
@@ -43,6 +44,13 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_and_sum(frame: DataFrame, label: str, amount: str) -> tuple[DataFrame, int]:
+    """``materialize``, and the sum of a SQL ``amount`` over the rows, observed while they are written."""
+    observation = Observation()
+    stored = materialize(frame.observe(observation, *named(amount=f"sum({amount})")), label)
+    return stored, observation.get.get("amount") or 0
+
+
 def enable_checkpoints(spark: SparkSession) -> None:
     """Let MLlib cut the lineage of its iterations with reliable checkpoints."""
     if spark.sparkContext.getCheckpointDir() is None:

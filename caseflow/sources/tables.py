@@ -1,0 +1,172 @@
+"""Parquet outputs that change all at once or not at all.
+
+Every write goes to a new folder, and takes effect when a small numbered record that lists the
+current folders is published. A job that dies halfway leaves the previous version readable, and
+nothing is ever deleted. Each output must have only one writer at a time.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Callable, Sequence
+from functools import reduce
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from caseflow.errors import MissingInputError
+from caseflow.sources import files
+
+# Readers apply pending upserts on the fly, so those are folded into the table once there are this many.
+MAX_PENDING_UPSERTS = 8
+
+# This many appends are merged into one folder, which keeps down the number of small files.
+MAX_PENDING_APPENDS = 32
+
+
+class Output:
+    """A versioned output of any kind, such as saved models."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        self._newest_seen = 0
+
+    def _record_path(self, version: int) -> str:
+        return f"{self.path}/_versions/{version:010d}.json"
+
+    @property
+    def version(self) -> int:
+        """The current version, counted from 1; 0 if nothing was ever published."""
+        # Versions have no gaps, so doubling and halving a step finds the last without listing them.
+        newest, step = self._newest_seen, 1
+        while step:
+            found = files.exists(self.spark, self._record_path(newest + step))
+            newest, step = (newest + step, step * 2) if found else (newest, step // 2)
+        self._newest_seen = newest
+        return newest
+
+    def _record(self, version: int | None = None) -> dict:
+        version = version or self.version
+        if not version:
+            raise MissingInputError(f"nothing is stored at {self.path}; run the job that writes it first")
+        return json.loads(files.read_text(self.spark, self._record_path(version)))
+
+    def _new_folder(self, write: Callable[[str], None]) -> str:
+        name = f"data-{uuid.uuid4().hex}"
+        write(f"{self.path}/{name}")
+        return name
+
+    def _publish(self, after: int, record: dict) -> None:
+        files.publish_text(self.spark, self._record_path(after + 1), json.dumps(record))
+
+    @property
+    def notes(self) -> dict[str, Any]:
+        """What the last writer recorded together with its change, such as how far it has read."""
+        return self._record()["notes"] if self.version else {}
+
+    @property
+    def folder(self) -> str:
+        """The folder that the last change wrote."""
+        return f"{self.path}/{self._record()['written']}"
+
+    def save(self, write: Callable[[str], None] = lambda folder: None, **notes: Any) -> None:
+        """Have ``write`` fill a new folder, then make that the current version."""
+        self._publish(self.version, {"written": self._new_folder(write), "notes": notes})
+
+
+class Table(Output):
+    """A table that is replaced, or else either appended to or upserted by key."""
+
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table's rows, now or as of an earlier version."""
+        record = self._record(version)
+        schema = StructType.fromJson(record["schema"])
+        rows = self._scan(record["rows"] + record["appends"], schema)
+        if not record["upserts"]:
+            return rows
+        key, marked = record["key"], StructType(list(schema)).add("_deleted", "boolean")
+        changes = reduce(
+            DataFrame.union,
+            [self._scan([folder], marked).selectExpr("*", f"{turn} AS _turn") for turn, folder in enumerate(record["upserts"])],
+        )
+        rank = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY _turn DESC, _deleted)"
+        newest = changes.selectExpr("*", f"{rank} AS _rank").where("_rank = 1 AND NOT _deleted")
+        return rows.join(changes.select(*key), key, "anti").select(*schema.names).union(newest.select(*schema.names))
+
+    def read_or_empty(self, schema: str) -> DataFrame:
+        """The table's rows, or none with the given DDL ``schema`` if it was never written."""
+        if self.version:
+            return self.read()
+        return self.spark.range(0).selectExpr(f"inline(from_json('[]', 'array<struct<{schema}>>'))")
+
+    def written_since(self, version: int) -> DataFrame | None:
+        """The rows appended or upserted after an earlier ``version``; None if the table was replaced since."""
+        records = [self._record(later) for later in range(version + 1, self.version + 1)]
+        if any(record["rows"] == [record["written"]] for record in records):
+            return None
+        return self._scan([record["written"] for record in records], StructType.fromJson(records[-1]["schema"]))
+
+    def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored."""
+        version, folder = self.version, self._new_folder(rows.write.parquet)
+        layout = {"schema": rows.schema.jsonValue(), "rows": [folder], "appends": [], "upserts": []}
+        self._publish(version, {**layout, "written": folder, "notes": notes})
+        return self._scan([folder], rows.schema)
+
+    def append(self, rows: DataFrame, **notes: Any) -> None:
+        """Add ``rows``, creating the table if need be."""
+        if not (version := self.version):
+            self.replace(rows, **notes)
+            return
+        record = self._record(version)
+        if len(record["appends"]) >= MAX_PENDING_APPENDS:
+            pending = self._scan(record["appends"], StructType.fromJson(record["schema"]))
+            record.update(rows=[*record["rows"], self._new_folder(pending.write.parquet)], appends=[])
+        folder = self._new_folder(rows.write.parquet)
+        self._publish(version, {**record, "appends": [*record["appends"], folder], "written": folder, "notes": notes})
+
+    def append_new(self, rows: DataFrame, id_column: str) -> None:
+        """Append those of ``rows`` whose whole-number id is not stored yet. ``rows`` are read twice.
+
+        Only stored ids in the range of the new ones are compared, so Parquet skips most old files.
+        """
+        if self.version:
+            low, high = rows.selectExpr(f"min({id_column})", f"max({id_column})").first()
+            if low is None:
+                return
+            stored = self.read().where(f"{id_column} BETWEEN {low} AND {high}").select(id_column)
+            rows = rows.join(stored, id_column, "anti")
+        self.append(rows)
+
+    def upsert(self, rows: DataFrame, key: Sequence[str], delete: DataFrame | None = None, **notes: Any) -> None:
+        """Delete the keys in ``delete``, then insert or replace ``rows``. Only the changes are written.
+
+        ``key`` must be unique and never null. The table is created if need be.
+        """
+        if not (version := self.version):
+            self.replace(rows, **notes)
+            return
+        record = self._record(version)
+        if len(record["upserts"]) >= MAX_PENDING_UPSERTS:
+            record.update(rows=[self._new_folder(self.read(version).write.parquet)], appends=[], upserts=[])
+        changes = rows.selectExpr("*", "false AS _deleted")
+        if delete is not None:
+            changes = changes.unionByName(delete.selectExpr(*key, "true AS _deleted"), allowMissingColumns=True)
+        folder = self._new_folder(changes.write.parquet)
+        self._publish(version, {**record, "key": list(key), "upserts": [*record["upserts"], folder], "written": folder, "notes": notes})
+
+    def obsolete_folders(self, oldest_needed: int) -> list[str]:
+        """The data folders that no version from ``oldest_needed`` on refers to, for a retention job to remove."""
+
+        def folders(versions: range) -> set[str]:
+            records = [self._record(version) for version in versions]
+            return {folder for record in records for part in ("rows", "appends", "upserts") for folder in record[part]}
+
+        oldest_needed = max(min(oldest_needed, self.version), 1)
+        unused = folders(range(1, oldest_needed)) - folders(range(oldest_needed, self.version + 1))
+        return sorted(f"{self.path}/{folder}" for folder in unused)

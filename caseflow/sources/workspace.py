@@ -1,0 +1,80 @@
+"""The folder that holds everything the jobs store."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+from caseflow.sources.scratch import scratch_folder
+from caseflow.sources.tables import Output, Table
+
+
+class Workspace:
+    """The outputs of one service desk, each in a subfolder named like its attribute."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+
+        # Importing CSV exports.
+        self.imported_log = self._table("imported_log")
+        self.rejected_lines = self._table("rejected_lines")
+
+        # The six phases of a run, in order.
+        self.cleaning_report = self._table("cleaning_report")
+        self.traces = self._table("traces")
+        self.cases = self._table("cases")
+        self.transitions = self._table("transitions")
+        self.process_features = self._table("process_features")
+        self.feature_store = self._table("feature_store")
+        self.case_profiles = self._table("case_profiles")
+        self.outlier_audit = self._table("outlier_audit")
+        self.rules = self._table("rules")
+        self.models = Output(spark, f"{self.path}/models")
+        self.scored_tickets = self._table("scored_tickets")
+        self.evaluation = self._table("evaluation")
+        self.queue = self._table("queue")
+
+        # Further analyses that are kept.
+        self.rework_rules = self._table("rework_rules")
+        self.intake_dictionary = self._table("intake_dictionary")
+        self.catalog = Output(spark, f"{self.path}/catalog")
+        self.rejected_catalogs = self._table("rejected_catalogs")
+
+        # Scoring intake requests.
+        self.request_cards = self._table("request_cards")
+        self.rejected_requests = self._table("rejected_requests")
+
+        # Refreshing from deliveries of the feed.
+        self.merged_log = self._table("merged_log")
+        self.transition_totals = self._table("transition_totals")
+        self.open_queue = self._table("open_queue")
+
+        # Streaming jobs. The histories hold the updates that a job has seen so far.
+        self.clean_feed = self._table("clean_feed")
+        self.corrupt_messages = self._table("corrupt_messages")
+        self.ticket_status = self._table("ticket_status")
+        self.live_features = self._table("live_features")
+        self.live_features_history = self._table("live_features_history")
+        self.alerts = self._table("alerts")
+        self.alerts_history = self._table("alerts_history")
+        self.intake_volume = self._table("intake_volume")
+
+    @classmethod
+    def temporary(cls, spark: SparkSession) -> Workspace:
+        """A new workspace in shared working storage, which lasts as long as the Spark application."""
+        return cls(spark, scratch_folder(spark, "workspace"))
+
+    def _table(self, name: str) -> Table:
+        return Table(self.spark, f"{self.path}/{name}")
+
+    @property
+    def tables(self) -> dict[str, Table]:
+        """All tables by name, whether or not they have been written."""
+        return {name: output for name, output in vars(self).items() if isinstance(output, Table)}
+
+    def progress(self, phase: str) -> Output:
+        """Where a run notes that it has finished ``phase``."""
+        return Output(self.spark, f"{self.path}/_progress/{phase}")
+
+    def stream_checkpoint(self, job: str) -> str:
+        """Where a streaming job keeps its offsets and state."""
+        return f"{self.path}/_streams/{job}"
