@@ -5,6 +5,10 @@ class CaseflowError(Exception):
     """Base class; the command line prints these without a stack trace."""
 
 
+class InvalidSettingError(CaseflowError, ValueError):
+    """A parameter has a value that no job can work with."""
+
+
 class MissingInputError(CaseflowError):
     """An input file or a stored output of an earlier job does not exist."""
 

@@ -30,4 +30,8 @@ def split_record(line: str) -> str:
 def field_value(field: str) -> str:
     """The content of a field from ``split_record``; null if it is empty."""
     unquoted = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""CASE WHEN {field} IN ('', '""') THEN NULL WHEN startswith({field}, '"') THEN {unquoted} ELSE {field} END"""
+    return f"""CASE
+        WHEN {field} IN ('', '""') THEN NULL
+        WHEN startswith({field}, '"') THEN {unquoted}
+        ELSE {field}
+    END"""

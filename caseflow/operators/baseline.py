@@ -41,7 +41,10 @@ def history_risks(tickets: DataFrame) -> DataFrame:
 
 
 def history_scores(tickets: DataFrame, groups: list[str]) -> DataFrame:
-    """``history_risks`` with a recommendation: the one of ``groups`` that resolved most of the category, else the first."""
+    """``history_risks`` with a recommended group.
+
+    That is the one of ``groups`` that resolved most training tickets of the category, or else the first.
+    """
     usual_groups = (
         tickets.where(f"{IS_TRAIN} AND {one_of('final_resolving_group', groups)}")
         .groupBy("category", "final_resolving_group")
@@ -49,7 +52,9 @@ def history_scores(tickets: DataFrame, groups: list[str]) -> DataFrame:
         .groupBy("category")
         .agg(*named(usual_group="min(struct(-resolved, final_resolving_group)).final_resolving_group"))
     )
-    risks, routes = concurrently(tickets.sparkSession, lambda: history_risks(tickets), lambda: Lookup(usual_groups, ["category"]))
+    risks, routes = concurrently(
+        tickets.sparkSession, lambda: history_risks(tickets), lambda: Lookup(usual_groups, ["category"])
+    )
     return routes.attach(risks, "number").selectExpr(
         "number",
         *HISTORY_COLUMNS,
@@ -68,4 +73,6 @@ def intake_volume(new_tickets: DataFrame) -> DataFrame:
 
 def with_expected_breaches(volume: DataFrame, rates: BreachRates) -> DataFrame:
     """Add to ``intake_volume`` the breaches that each category's history predicts."""
-    return rates.attach(volume, "hour_start", "rate").selectExpr(*volume.columns, "submissions * rate AS expected_breaches")
+    return rates.attach(volume, "hour_start", "rate").selectExpr(
+        *volume.columns, "submissions * rate AS expected_breaches"
+    )

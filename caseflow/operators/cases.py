@@ -76,7 +76,11 @@ def ticket_status(log: DataFrame) -> DataFrame:
     return (
         placed_updates(log)
         .groupBy("number")
-        .agg(*named(**latest, last_updated_at="max(sys_updated_at)", updates="count(*)", is_breached=f"int(NOT {MADE_SLA})"))
+        .agg(
+            *named(
+                **latest, last_updated_at="max(sys_updated_at)", updates="count(*)", is_breached=f"int(NOT {MADE_SLA})"
+            )
+        )
     )
 
 
@@ -93,7 +97,9 @@ def build_feature_store(log: DataFrame) -> DataFrame:
 def sla_distribution(cases: DataFrame) -> DataFrame:
     """How many tickets met their SLA and how many breached it, with their shares."""
     outcomes = cases.groupBy("is_breached").agg(*named(tickets="count(*)"))
-    return outcomes.selectExpr("is_breached", f"{OUTCOME_NAME} AS outcome", "tickets", "tickets / sum(tickets) OVER () AS share")
+    return outcomes.selectExpr(
+        "is_breached", f"{OUTCOME_NAME} AS outcome", "tickets", "tickets / sum(tickets) OVER () AS share"
+    )
 
 
 def slowest_tickets(cases: DataFrame, share: float = 0.03) -> DataFrame:

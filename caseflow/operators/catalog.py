@@ -44,15 +44,19 @@ def read_catalogs(documents: DataFrame) -> DataFrame:
 
     plain = ", ".join(pick_list(name, "''", member(name, "[]")) for name in ("categories", "locations"))
     nested = pick_list("subcategories", json_text.as_text("pair.key"), "pair.value")
+    all_strings = "forall(lists, it -> forall(it.entries, entry -> entry IS NOT NULL))"
     return (
         documents.selectExpr("*", f"explode(array({json_text.parse_document('body')})) AS parsed")
         .selectExpr("*", f"{json_text.document_members('parsed')} AS members")
         .selectExpr("*", f"explode(array({json_text.as_members(member('cat_subcat_map', '{}'))})) AS by_category")
-        .selectExpr("*", f"concat(array({plain}), transform({json_text.last_entries('by_category')}, pair -> {nested})) AS lists")
+        .selectExpr(
+            "*",
+            f"concat(array({plain}), transform({json_text.last_entries('by_category')}, pair -> {nested})) AS lists",
+        )
         .selectExpr(
             *CATALOG_DOCS_SCHEMA.names,
             "lists",
-            "members IS NOT NULL AND forall(lists, it -> forall(it.entries, entry -> entry IS NOT NULL)) IS true AS readable",
+            f"members IS NOT NULL AND {all_strings} IS true AS readable",
         )
     )
 
@@ -64,24 +68,32 @@ def _lists(catalogs: DataFrame) -> DataFrame:
 def catalog_entries(catalogs: DataFrame) -> DataFrame:
     """Every entry of the readable catalogs, numbered in natural order. Locations keep document order."""
     key = f"if(list_name = 'locations', NULL, {natural_key('entry')})"
-    ordered = f"sort_array(transform(entries, (entry, place) -> named_struct('key', {key}, 'place', place, 'entry', entry))).entry"
+    keyed = f"transform(entries, (entry, place) -> named_struct('key', {key}, 'place', place, 'entry', entry))"
     return (
         _lists(catalogs)
-        .selectExpr("catalog_id", *_LIST, f"posexplode({ordered}) AS (place, entry)")
+        .selectExpr("catalog_id", *_LIST, f"posexplode(sort_array({keyed}).entry) AS (place, entry)")
         .selectExpr("catalog_id", *_LIST, "place + 1 AS entry_position", "entry")
     )
 
 
 def catalog_check(new_tickets: DataFrame, catalogs: DataFrame) -> DataFrame:
     """Whether each ticket's category, subcategory and location are in the newest readable catalog."""
-    current = literal(fetch_overall(catalogs.where("readable"), id="max(struct(published_at, catalog_id)).catalog_id")["id"])
-    entries = _lists(catalogs.where(f"catalog_id = {current}")).selectExpr(*_LIST, "explode(entries) AS entry", "true AS listed")
+    current = literal(
+        fetch_overall(catalogs.where("readable"), id="max(struct(published_at, catalog_id)).catalog_id")["id"]
+    )
+    entries = _lists(catalogs.where(f"catalog_id = {current}")).selectExpr(
+        *_LIST, "explode(entries) AS entry", "true AS listed"
+    )
     listed = Lookup(entries.distinct(), _ENTRY)
     checked = new_tickets.select("submission_id", *_TICKET_ENTRIES)
     for field, entry in _TICKET_ENTRIES.items():
         asked = checked.select("*", *named(**dict(zip(_ENTRY, entry))))
-        checked = listed.attach(asked, "submission_id").selectExpr(*checked.columns, f"listed IS true AS {field}_listed")
-    return checked.selectExpr("submission_id", f"bigint({current}) AS catalog_id", *[f"{field}_listed" for field in _TICKET_ENTRIES])
+        checked = listed.attach(asked, "submission_id").selectExpr(
+            *checked.columns, f"listed IS true AS {field}_listed"
+        )
+    return checked.selectExpr(
+        "submission_id", f"bigint({current}) AS catalog_id", *[f"{field}_listed" for field in _TICKET_ENTRIES]
+    )
 
 
 def build_catalog(cases: DataFrame) -> DataFrame:

@@ -40,11 +40,10 @@ _SEED_CANDIDATES = 4
 def _grid(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The mean and ticket count of every occupied cell. Cells widen towards the sparse extremes."""
     spans = fetch_overall(points, **{axis: f"array(asinh(min({axis})), asinh(max({axis})))" for axis in AXES})
-    cell = [
-        f"coalesce(width_bucket(asinh({axis}), double({literal(low)}), double({literal(high)}), {_CELLS_PER_AXIS - 1}), 0)"
+    keys = {
+        f"{axis}_cell": f"width_bucket(asinh({axis}), {literal(low)}, {literal(high)}, {_CELLS_PER_AXIS - 1})"
         for axis, (low, high) in zip(AXES, spans)
-    ]
-    keys = {f"cell{index}": key for index, key in enumerate(cell)}
+    }
     cells = sorted(points.groupBy(*named(**keys)).agg(*named(mean=_MEAN_POINT, tickets="count(*)")).collect())
     return np.array([row["mean"] for row in cells]), np.array([row["tickets"] for row in cells], dtype=float)
 
@@ -61,7 +60,9 @@ def _start_on_grid(cells: np.ndarray, weights: np.ndarray, k: int, random: np.ra
         centres = np.vstack([centres, candidates[(np.minimum(distances(candidates), nearest) @ weights).argmin()]])
     for _ in range(MAX_ITERATIONS):
         labels, previous = distances(centres).argmin(axis=0), centres
-        centres = np.array([np.average(cells, axis=0, weights=weights * (labels == label)) for label in np.unique(labels)])
+        centres = np.array(
+            [np.average(cells, axis=0, weights=weights * (labels == label)) for label in np.unique(labels)]
+        )
         if np.array_equal(centres, previous):
             break
     return distances(centres).min(axis=0) @ weights, sorted(centres.tolist())
@@ -117,7 +118,9 @@ class WorkloadClusters:
         cells, weights = _grid(points)
         if not len(cells):
             return cls(axes, [[0.0] * len(AXES)], [[0.0] * len(AXES)])
-        _, best = min(_start_on_grid(cells, weights, k, np.random.default_rng([seed, start])) for start in range(STARTS))
+        _, best = min(
+            _start_on_grid(cells, weights, k, np.random.default_rng([seed, start])) for start in range(STARTS)
+        )
         return cls(axes, *_settle(points, best, k))
 
     def assign(self, tickets: DataFrame) -> DataFrame:

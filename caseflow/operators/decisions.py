@@ -120,7 +120,9 @@ def with_decisions(scored: DataFrame, rules: RuleBook, wording: Wording) -> Data
         "lift": "string(rule.lift)",
     }
     standard = literal(wording.standard_reason)
-    unexplained = standard if rules.is_empty else _by_tier([fill(wording.high_risk_reason, **facts), standard, standard])
+    unexplained = standard if rules.is_empty else _by_tier(
+        [fill(wording.high_risk_reason, **facts), standard, standard]
+    )
     return scored.selectExpr("*", f"{rules.explaining('category')} AS rule").select(
         "*",
         *named(
@@ -192,5 +194,13 @@ def category_rule_match(cases: DataFrame, mined: DataFrame) -> DataFrame:
         cases.groupBy("category")
         .agg(*named(tickets="count(*)"))
         .selectExpr("*", f"{rules.explaining('category')} AS rule", f"{own_rule}.rule_order AS exact_rule_order")
-        .select("category", "tickets", "rule.rule_order", "rule.antecedent", "rule.confidence", "rule.lift", "exact_rule_order")
+        .select(
+            "category",
+            "tickets",
+            "rule.rule_order",
+            "rule.antecedent",
+            "rule.confidence",
+            "rule.lift",
+            "exact_rule_order",
+        )
     )

@@ -57,7 +57,9 @@ def breach_class_report(scored: DataFrame) -> DataFrame:
         'weighted avg', met.support, breached.support, met.support + breached.support
     ) AS (report_row, met_weight, breached_weight, support)"""
     means = {
-        score: ratio_or_zero(f"met.{score} * met_weight + breached.{score} * breached_weight", "met_weight + breached_weight")
+        score: ratio_or_zero(
+            f"met.{score} * met_weight + breached.{score} * breached_weight", "met_weight + breached_weight"
+        )
         for score in ("precision_score", "recall_score", "f1_score")
     }
     accuracy = ratio_or_zero("count_if(is_breached = predicted_breach_flag)", "count(*)")

@@ -28,7 +28,9 @@ REQUEST_DEFAULTS = {
 }
 
 # What a typed ticket means by a null: no text, no links, opened on a Tuesday at nine.
-TICKET_DEFAULTS = {**dict.fromkeys(INTAKE_TEXT, ""), **dict.fromkeys(LINK_FLAGS, 0), "open_hour": 9, "open_dayofweek": 1}
+TICKET_DEFAULTS = {
+    **dict.fromkeys(INTAKE_TEXT, ""), **dict.fromkeys(LINK_FLAGS, 0), "open_hour": 9, "open_dayofweek": 1
+}
 
 IS_ACCEPTED = "status = 'ok'"
 
@@ -57,7 +59,10 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         .selectExpr("*", *[f"{json_text.member('members', field)} AS _{field}" for field in INTAKE_FIELDS])
         .selectExpr("request_id", "body", "members", *map(read, INTAKE_FIELDS))
         .selectExpr("*", f"nullif(concat_ws(',', {offenders}), '') AS bad_fields")
-        .selectExpr("*", "CASE WHEN members IS NULL THEN 'malformed' WHEN bad_fields IS NULL THEN 'ok' ELSE 'invalid' END AS status")
+        .selectExpr(
+            "*",
+            "CASE WHEN members IS NULL THEN 'malformed' WHEN bad_fields IS NULL THEN 'ok' ELSE 'invalid' END AS status",
+        )
         .selectExpr(
             "request_id",
             "status",

@@ -26,7 +26,7 @@ from caseflow.operators.evaluation import BREACH_FLAG
 from caseflow.operators.split import IS_TRAIN
 from caseflow.schema import INTAKE_FIELDS, INTAKE_NUMBERS, INTAKE_TEXT, SEED, UNKNOWN, require_columns
 from caseflow.sources import files
-from caseflow.sources.scratch import enable_checkpoints
+from caseflow.sources.scratch import enable_checkpoints, materialize_and_sum
 from caseflow.threads import concurrently
 
 PREDICTIONS = ("predicted_breach_risk", "predicted_breach_flag", "recommended_group")
@@ -51,42 +51,53 @@ class TreeSettings:
     routing_leaf_tickets: int = 5
 
 
-def _vocabulary(tickets: DataFrame) -> dict[str, list[str]]:
-    """The values of each text field that get a code of their own, in code order."""
-    frequent = training_values(tickets).where(f"tickets >= {MIN_TICKETS_PER_VALUE} AND field_value <> {literal(UNKNOWN)}")
+def _frequent_values(tickets: DataFrame) -> dict[str, list[str]]:
+    """The values of each text field that deserve a code of their own, most frequent first."""
+    frequent = f"tickets >= {MIN_TICKETS_PER_VALUE} AND field_value <> {literal(UNKNOWN)}"
     # Spark applies a limit on row_number in each map task, so no field is gathered whole.
-    chosen = frequent.selectExpr(
-        "*", "row_number() OVER (PARTITION BY field_name ORDER BY tickets DESC, field_value) AS place"
-    ).where(f"place <= {MAX_VALUES_PER_FIELD}")
-    values = chosen.collect()
-    return {field: sorted(row["field_value"] for row in values if row["field_name"] == field) or [UNKNOWN] for field in INTAKE_TEXT}
+    ranked = (
+        training_values(tickets)
+        .where(frequent)
+        .selectExpr("row_number() OVER (PARTITION BY field_name ORDER BY tickets DESC, field_value) AS place", "*")
+        .where(f"place <= {MAX_VALUES_PER_FIELD}")
+        .collect()
+    )
+    return {
+        field: [row["field_value"] for row in sorted(ranked) if row["field_name"] == field] for field in INTAKE_TEXT
+    }
 
 
 def _with_features(tickets: DataFrame, vocabulary: dict[str, list[str]]) -> DataFrame:
-    """Add the ``features`` vector. Text is categorical, and -1 stands for an unknown number."""
-    codes, numbers = [f"_{field}" for field in INTAKE_TEXT], [f"_{field}" for field in INTAKE_NUMBERS]
-    indexer = StringIndexerModel.from_arrays_of_labels([vocabulary[field] for field in INTAKE_TEXT], list(INTAKE_TEXT), codes, "keep")
-    known = tickets.selectExpr("*", *[f"coalesce({field}, -1) AS _{field}" for field in INTAKE_NUMBERS])
-    return VectorAssembler(inputCols=codes + numbers, outputCol="features").transform(indexer.transform(known))
+    """Add the ``_features`` vector. Text is categorical, and -1 stands for an unknown number."""
+    encoded = tickets.selectExpr("*", *[f"coalesce({field}, -1) AS _{field}" for field in INTAKE_NUMBERS])
+    texts = [field for field in INTAKE_TEXT if vocabulary[field]]
+    if texts:
+        labels, codes = [vocabulary[field] for field in texts], [f"_{field}" for field in texts]
+        encoded = StringIndexerModel.from_arrays_of_labels(labels, texts, codes, "keep").transform(encoded)
+    inputs = [f"_{field}" for field in (*texts, *INTAKE_NUMBERS)]
+    return VectorAssembler(inputCols=inputs, outputCol="_features").transform(encoded)
 
 
-def _examples(train: DataFrame, label: str, classes: int, vocabulary: dict[str, list[str]], partitions: int) -> DataFrame:
-    """Distinct inputs and labels, weighted by their tickets.
+def _training_examples(tickets: DataFrame, groups: list[str]) -> tuple[DataFrame, dict[str, list[str]]]:
+    """The distinct training inputs and labels, weighted by their tickets, and the vocabulary that encodes them.
 
     MLlib's random choices follow the layout of its input, so the rows get a layout that depends
     only on their values. That also makes a recomputed partition equal to the one that was lost.
     """
-    key = [*INTAKE_FIELDS, "label"]
-    distinct = (
-        train.selectExpr(*INTAKE_FIELDS, f"double({label}) AS label")
-        .where("label IS NOT NULL")
-        .groupBy(*key)
-        .agg(*named(weight="double(count(*))"))
-        .repartition(partitions, *key)
-        .sortWithinPartitions(*key)
-        .withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": max(classes, 2)}})
+    key = [*INTAKE_FIELDS, "is_breached", "route"]
+    labelled = tickets.where(IS_TRAIN).selectExpr("*", f"{routing_label(groups)} AS route")
+    distinct = labelled.groupBy(*key).agg(*named(tickets="count(*)"))
+    (examples, count, routed), frequent = concurrently(
+        tickets.sparkSession,
+        lambda: materialize_and_sum(distinct, "examples", "1", "int(route IS NOT NULL)"),
+        lambda: _frequent_values(tickets),
     )
-    return _with_features(distinct, vocabulary).select("features", "label", "weight")
+    # MLlib wants at least as many examples as a field has codes.
+    vocabulary = {field: sorted(values[: routed - 1]) for field, values in frequent.items()}
+    # Every pass merges statistics from all partitions, so their number grows more slowly than the data.
+    arranged = examples.repartition(math.ceil(math.sqrt(count / 4_000)), *key).sortWithinPartitions(*key)
+    classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(groups), 2)}}
+    return _with_features(arranged, vocabulary).withMetadata("route", classes), vocabulary
 
 
 @dataclass(frozen=True)
@@ -99,16 +110,16 @@ class IntakeModels:
     groups: list[str]
 
     @classmethod
-    def train(cls, tickets: DataFrame, groups: list[str], trees: TreeSettings = TreeSettings(), seed: int = SEED) -> IntakeModels:
+    def train(
+        cls, tickets: DataFrame, groups: list[str], trees: TreeSettings = TreeSettings(), seed: int = SEED
+    ) -> IntakeModels:
         """Learn from the training side of split tickets; routing only from those that ``groups`` resolved."""
         spark = tickets.sparkSession
         enable_checkpoints(spark)
-        train, groups = tickets.where(IS_TRAIN), sorted(groups)
-        vocabulary, ticket_count = concurrently(spark, lambda: _vocabulary(tickets), train.count)
-        # Every pass merges statistics from all partitions, so their number grows more slowly than the data.
-        partitions = math.ceil(math.sqrt(ticket_count / 4_000))
-        shared = {"weightCol": "weight", "maxBins": MAX_VALUES_PER_FIELD + 1, "seed": seed}
+        examples, vocabulary = _training_examples(tickets, groups)
+        shared = {"featuresCol": "_features", "weightCol": "tickets", "maxBins": MAX_VALUES_PER_FIELD + 1, "seed": seed}
         booster = GBTClassifier(
+            labelCol="is_breached",
             maxIter=trees.boosted_trees,
             maxDepth=trees.boosted_depth,
             stepSize=trees.learning_rate,
@@ -116,6 +127,7 @@ class IntakeModels:
             **shared,
         )
         bagger = RandomForestClassifier(
+            labelCol="route",
             numTrees=trees.routing_trees,
             maxDepth=trees.routing_depth,
             minInstancesPerNode=trees.routing_leaf_tickets,
@@ -125,12 +137,13 @@ class IntakeModels:
         )
         breach, routing = concurrently(
             spark,
-            lambda: booster.fit(_examples(train, "is_breached", 2, vocabulary, partitions)),
-            lambda: bagger.fit(_examples(train, routing_label(groups), len(groups), vocabulary, partitions)),
+            lambda: booster.fit(examples),
+            lambda: bagger.fit(examples.where("route IS NOT NULL")),
         )
         breach.setRawPredictionCol("").setProbabilityCol("_chances").setPredictionCol("")
-        routing.setRawPredictionCol("").setProbabilityCol("").setPredictionCol("_route")
-        return cls(breach, routing, vocabulary, groups)
+        # A copy has no training summary, which would drag the Spark session into every scoring task.
+        routing = routing.copy().setRawPredictionCol("").setProbabilityCol("").setPredictionCol("_route")
+        return cls(breach, routing, vocabulary, sorted(groups))
 
     def score(self, tickets: DataFrame) -> DataFrame:
         """Add ``PREDICTIONS`` to rows with the intake fields. It works row by row, so also on a stream."""
@@ -145,7 +158,9 @@ class IntakeModels:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write everything that ``load`` needs into a new folder."""
-        concurrently(spark, lambda: self.breach.save(f"{folder}/breach"), lambda: self.routing.save(f"{folder}/routing"))
+        concurrently(
+            spark, lambda: self.breach.save(f"{folder}/breach"), lambda: self.routing.save(f"{folder}/routing")
+        )
         encodings = {"inputs": INTAKE_FIELDS, "vocabulary": self.vocabulary, "groups": self.groups}
         files.publish_text(spark, f"{folder}/encodings.json", json.dumps(encodings))
 

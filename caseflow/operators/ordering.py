@@ -2,10 +2,12 @@
 
 ``Window.partitionBy(key)`` sends a whole group to one task, and a window without keys sends the
 whole table there. ``OrderedGroups`` first looks at a sample to find groups that are too long for
-one task and picks *cuts* among their rows. Windows then run within the *segments* between cuts,
-and a few values per segment carry positions, totals and neighbours across the cuts.
+one task, and picks *cuts* among their rows. Windows then run within the *segments* between cuts:
 
-The sample only decides how evenly the work is spread. Results are the same for any cuts.
+* Neighbours across a cut are seen because the rows around it are copied to both sides.
+* Positions and running totals start from the totals of the earlier segments.
+
+The sample only decides how evenly the work is spread. Results are the same for any sample.
 """
 
 from __future__ import annotations
@@ -22,22 +24,18 @@ from caseflow.sources.scratch import materialize_and_sum
 
 SEGMENT = "_segment"
 
-# Groups below this many rows are not split: one task sorts them faster than they can be stitched.
+# Groups below this many rows are not split: one task sorts them in a moment.
 MIN_SEGMENT_ROWS_KEY = "spark.caseflow.minSegmentRows"
-DEFAULT_MIN_SEGMENT_ROWS = 25_000
+DEFAULT_MIN_SEGMENT_ROWS = 10_000
 
 # Whatever the input size, there are at most about MAX_SEGMENTS cuts. That bounds the sample, the
-# list of cuts in the plan and every per-segment table that is broadcast.
+# list of cuts in the plan and the per-segment totals that are broadcast.
 MAX_SEGMENTS = 32_768
-SEGMENTS_PER_PARTITION = 8
-SAMPLES_PER_SEGMENT = 16
-
+SEGMENTS_PER_PARTITION = 16
+SAMPLES_PER_SEGMENT = 24
 
-def _segment_rows(spark: SparkSession, row_count: int) -> int:
-    """How many of ``row_count`` rows one group may send to one task before it is worth splitting."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    least = int(spark.conf.get(MIN_SEGMENT_ROWS_KEY, str(DEFAULT_MIN_SEGMENT_ROWS)))
-    return max(least, row_count // min(partitions * SEGMENTS_PER_PARTITION, MAX_SEGMENTS), 1)
+# How many rows ``with_neighbours`` can look back.
+REACH = 2
 
 
 def sort_key(parts: Sequence[str]) -> str:
@@ -58,34 +56,40 @@ def most_frequent(rows: DataFrame, column: str, k: int) -> list:
     return [row[0] for row in counts.orderBy(F.desc("count"), column).limit(k).collect()]
 
 
+def _segment_rows(spark: SparkSession, row_count: int) -> int:
+    """How many of ``row_count`` rows one group may send to one task before it is worth splitting."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    least = int(spark.conf.get(MIN_SEGMENT_ROWS_KEY, str(DEFAULT_MIN_SEGMENT_ROWS)))
+    return max(least, row_count // min(partitions * SEGMENTS_PER_PARTITION, MAX_SEGMENTS), REACH)
+
+
+def _over(partition: Sequence[str], order: Sequence[str], frame: str = "") -> str:
+    partition_by = f"PARTITION BY {', '.join(partition)}" if partition else ""
+    return f"OVER ({partition_by} ORDER BY {', '.join(f'{part} NULLS LAST' for part in order)} {frame})"
+
+
 class OrderedGroups:
     """The rows of each group of ``keys`` in ascending ``order``, nulls last. No keys means one global order.
 
-    ``order`` is a list of SQL expressions that tell the rows of a group apart. ``lookahead`` names
-    the columns that ``with_following`` may be asked for. Building the object counts and samples
-    ``rows``, so they must be repeatable and should be cheap: a scan with light expressions.
+    ``order`` is a list of SQL expressions that tell the rows of a group apart. Building the object
+    counts and samples ``rows``, so they must be repeatable and should be cheap: a scan with light
+    expressions. Otherwise use ``computed_once``.
 
-    ``self.rows`` is the input with a ``SEGMENT`` column. The ``with_`` methods take it, or what
-    another of them returned, and share a single shuffle.
+    Attributes:
+        rows: The input with a ``SEGMENT`` column. The ``with_`` methods take it, or what another of
+            them returned, and share a single shuffle.
+        row_count: The number of input rows.
+        is_long: A SQL condition on the keys that holds for the groups that were cut.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        lookahead: Sequence[str] = (),
-        row_count: int | None = None,
-    ):
-        self.keys, self.order = list(keys), list(order)
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None):
         self.row_count = rows.count() if row_count is None else row_count
-
-        self._ascending = [f"{part} NULLS LAST" for part in order]
+        self._keys, self._order = list(keys), list(order)
         self._sort_key = sort_key([*keys, *order])
         self._group_hash = f"xxhash64({', '.join(['0', *keys])})"
-        self._cuts, cut_groups = self._choose_cuts(rows, lookahead)
-        self._cut_count = len(cut_groups)
 
+        self._cuts, cut_groups = self._choose_cuts(rows)
+        self._cut_count = len(cut_groups)
         self.is_long = one_of(self._group_hash, sorted(set(cut_groups)))
         self.rows = self._with_segment(rows)
 
@@ -93,116 +97,47 @@ class OrderedGroups:
     def computed_once(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """The same for rows that are costly to compute: they are written to working storage first."""
         stored, row_count = materialize_and_sum(rows, "ordered", "1")
-        return cls(stored, keys, order, row_count=row_count)
-
-    def _choose_cuts(self, rows: DataFrame, lookahead: Sequence[str]) -> tuple[str, list[int]]:
-        """The cuts as a sorted array constant, and the hash of each cut's group."""
-        segment_rows = _segment_rows(rows.sparkSession, self.row_count)
-        if self.row_count <= segment_rows:
-            return "NULL", []
-        every = min(SAMPLES_PER_SEGMENT, segment_rows)
-        fields = ", ".join([f"{self._sort_key} AS _at", f"{self._group_hash} AS _group", *self.keys, *lookahead])
-        drawn = rows.sample(fraction=every / segment_rows, seed=0).selectExpr(f"sort_array(collect_set(struct({fields}))) AS drawn")
-        cuts = fetch_constant(drawn, f"filter(drawn, (cut, i) -> i % {every} = 0 AND get(drawn, i - {every})._group = cut._group)")
-        return cuts.sql, [cut["_group"] for cut in cuts.value]
+        return cls(stored, keys, order, row_count)
 
-    def _with_segment(self, rows: DataFrame) -> DataFrame:
-        """Add each row's segment: the number of cuts at or before it, or -1 in a short group.
-
-        The binary search is unrolled into one column per step, which keeps it in generated code.
-        """
-        if not self._cut_count:
-            return rows.selectExpr("*", f"-1 AS {SEGMENT}")
-        depth = self._cut_count.bit_length()
-        search = [
-            f"{self._cuts}._at AS _cuts",
-            f"if({self.is_long}, {self._sort_key}, NULL) AS _key",
-            f"if(_key IS NULL, -1, 0) AS _passed{depth}",
-        ]
-        for power in reversed(range(depth)):
-            passed, stride = f"_passed{power + 1}", 2**power
-            search.append(f"{passed} + if(_key >= get(_cuts, {passed} + {stride - 1}), {stride}, 0) AS _passed{power}")
-        return rows.selectExpr("*", *search).selectExpr(*rows.columns, f"_passed0 AS {SEGMENT}")
-
-    @staticmethod
-    def _over(partition: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
-        partition_by = f"PARTITION BY {', '.join(partition)}" if partition else ""
-        order_by = f"ORDER BY {', '.join(order)}" if order else ""
-        return f"OVER ({partition_by} {order_by} {frame})"
-
-    def _in_segment(self, frame: str = "") -> str:
-        return self._over([*self.keys, SEGMENT], self._ascending, frame)
-
-    def _join_segments(self, rows: DataFrame, segments: DataFrame) -> DataFrame:
-        """Attach a table with a row per segment of the long groups: at most two rows for each cut."""
-        identity = F.expr(f"struct({', '.join([*self.keys, SEGMENT])})")
-        segments = segments.withColumn("_identity", identity).drop(*self.keys, SEGMENT)
-        # Joining on a struct lets null keys match.
-        return rows.withColumn("_identity", identity).join(F.broadcast(segments), "_identity", "left")
-
-    def _segment_sums(self, rows: DataFrame, **amounts: str) -> DataFrame:
-        """One row per segment of the long groups, with each amount's sum within it and before it."""
-        earlier = self._over(self.keys, [SEGMENT], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
-        return (
-            rows.where(self.is_long)
-            .groupBy(*self.keys, SEGMENT)
-            .agg(*named(**{f"_within_{name}": total(amount) for name, amount in amounts.items()}))
-            .selectExpr("*", *[f"sum(_within_{name}) {earlier} AS _before_{name}" for name in amounts])
-        )
+    def numbered(self, name: str) -> DataFrame:
+        """The input with each row's place in its group, from 1, as a bigint."""
+        return self.with_running_totals(self.rows, **{name: "1"}).drop(SEGMENT)
 
     def with_running_totals(self, rows: DataFrame, **amounts: str) -> DataFrame:
         """Add, under each name, the sum of a non-null amount over the group up to and including the row."""
         so_far = self._in_segment("ROWS UNBOUNDED PRECEDING")
+        within = rows.selectExpr("*", *[f"sum({amount}) {so_far} AS {name}" for name, amount in amounts.items()])
         if not self._cut_count:
-            return rows.selectExpr("*", *[f"sum({amount}) {so_far} AS {name}" for name, amount in amounts.items()])
-        return self._join_segments(rows, self._segment_sums(rows, **amounts)).selectExpr(
-            *rows.columns,
-            *[f"coalesce(_before_{name}, 0) + sum({amount}) {so_far} AS {name}" for name, amount in amounts.items()],
-        )
+            return within
+        carried = [f"coalesce(_before_{name}, 0) + {name} AS {name}" for name in amounts]
+        return self._with_segment_totals(within, **amounts).selectExpr(*rows.columns, *carried)
 
-    def numbered(self, name: str) -> DataFrame:
-        """The input with each row's place in its group, from 1, as a bigint."""
-        return self.with_running_totals(self.rows, **{name: "1"}).drop(SEGMENT)
+    def with_neighbours(self, rows: DataFrame, **shifts: tuple[str, int]) -> DataFrame:
+        """Add columns of nearby rows, given as ``name=(column, offset)``.
 
-    def with_following(self, rows: DataFrame, **columns: str) -> DataFrame:
-        """Add, under each name, a ``lookahead`` column of the group's next row."""
-        window = self._in_segment()
+        Offset 1 is the group's next row, -1 the one before, and so on back to ``-REACH``.
+        """
+        if not all(-REACH <= offset <= 1 for _, offset in shifts.values()):
+            raise ValueError(f"offsets must lie between -{REACH} and 1")
+        shifted = [
+            f"lead({column}, {offset}) {self._in_segment()} AS {name}" for name, (column, offset) in shifts.items()
+        ]
         if not self._cut_count:
-            return rows.selectExpr("*", *[f"lead({column}) {window} AS {name}" for name, column in columns.items()])
-        # The row after a segment's last one is the next cut, provided that is in the same group.
-        cut = f"get({self._cuts}, {SEGMENT})"
-        at_cut = " AND ".join(["_is_last", *[f"{cut}.{key} <=> {key}" for key in self.keys]])
-        return rows.selectExpr(
-            "*",
-            f"lead(false, 1, true) {window} AS _is_last",
-            *[f"lead({column}) {window} AS {name}" for name, column in columns.items()],
-        ).selectExpr(*rows.columns, *[f"if({at_cut}, {cut}.{column}, {name}) AS {name}" for name, column in columns.items()])
-
-    def with_preceding(self, rows: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
-        """Add an input ``column`` of the row before as ``names[0]``, of two rows back as ``names[1]``, and so on."""
-        window = self._in_segment()
-        lags = {name: f"lag({column}, {back}) {window}" for back, name in enumerate(names, 1)}
-        if self._cut_count:
-            local = rows.selectExpr("*", f"row_number() {window} AS _place", *[f"{lags[n]} AS {n}" for n in names])
-            return self._join_segments(local, self._tails(column, len(names))).selectExpr(
-                *rows.columns,
-                *[f"if(_place > {back}, {name}, get(_tail, {back} - _place)) AS {name}" for back, name in enumerate(names, 1)],
-            )
-        return rows.selectExpr("*", *[f"{lags[name]} AS {name}" for name in names])
-
-    def _tails(self, column: str, length: int) -> DataFrame:
-        """For each segment, ``column`` of the ``length`` rows before it, nearest first."""
-        backwards = self._over([*self.keys, SEGMENT], [f"{part} DESC NULLS FIRST" for part in self.order])
-        in_group = self._over(self.keys, self._ascending)
-        tail = ", ".join([column, *[f"lag({column}, {back}) {in_group}" for back in range(1, length)]])
-        # Spark applies a limit on row_number in each map task, so few of these rows are shuffled.
+            return rows.selectExpr("*", *shifted)
+        # A cut is copied into the segment that ends before it. The rows just before it are copied
+        # forward: all from an earlier sampled row on, which makes sure that they are enough.
+        copies = f"""CASE
+            WHEN {SEGMENT} < 0 THEN array(0)
+            ELSE sequence(
+                if({self._sort_key} = get({self._cuts}.cut, {SEGMENT} - 1), -1, 0),
+                if({self._sort_key} >= get({self._cuts}.overlap_from, {SEGMENT}), 1, 0))
+        END"""
         return (
-            self.rows.where(self.is_long)
-            .selectExpr("*", f"row_number() {backwards} AS _from_end")
-            .where(f"_from_end <= {length}")
-            .selectExpr("*", f"array({tail}) AS _tail")
-            .where("_from_end = 1")
-            .selectExpr(*self.keys, f"{SEGMENT} + 1 AS {SEGMENT}", "_tail")
+            rows.selectExpr("*", f"explode({copies}) AS _moved")
+            .selectExpr(f"* EXCEPT ({SEGMENT})", f"{SEGMENT} + _moved AS {SEGMENT}")
+            .selectExpr("*", *shifted)
+            .where("_moved = 0")
+            .drop("_moved")
         )
 
     def rows_between(self, first: str, last: str) -> DataFrame:
@@ -214,15 +149,70 @@ class OrderedGroups:
         group_rows = f"count(*) {self._in_segment('ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING')}"
         rows = self.rows
         if self._cut_count:
-            sizes = (
-                self._segment_sums(rows, count="1")
-                .selectExpr("*", "coalesce(_before_count, 0) AS _skipped", f"sum(_within_count) {self._over(self.keys)} AS group_rows")
-                .selectExpr("*", f"_skipped < {last} AND _skipped + _within_count >= {first} AS _wanted")
-            )
-            rows = self._join_segments(rows, sizes).where("_wanted IS NOT false")
-            position, group_rows = f"coalesce(_skipped, 0) + {position}", f"coalesce(group_rows, {group_rows})"
+            rows = self._with_segment_totals(rows, rows="1").withColumnRenamed("_overall_rows", "group_rows")
+            rows = rows.where(f"group_rows IS NULL OR _before_rows < {last} AND _through_rows >= {first}")
+            position, group_rows = f"coalesce(_before_rows, 0) + {position}", f"coalesce(group_rows, {group_rows})"
         return (
             rows.selectExpr(*self.rows.columns, f"{position} AS position", f"{group_rows} AS group_rows")
             .where(f"position BETWEEN {first} AND {last}")
             .drop(SEGMENT)
         )
+
+    def _in_segment(self, frame: str = "") -> str:
+        return _over([*self._keys, SEGMENT], self._order, frame)
+
+    def _choose_cuts(self, rows: DataFrame) -> tuple[str, list[int]]:
+        """The cuts as a sorted array constant, and the hash of each cut's group."""
+        segment_rows = _segment_rows(rows.sparkSession, self.row_count)
+        if self.row_count <= 2 * segment_rows:
+            return "NULL", []
+        every = min(SAMPLES_PER_SEGMENT, segment_rows)
+        drawn = rows.sample(fraction=every / segment_rows, seed=0).selectExpr(
+            f"sort_array(collect_set(struct({self._sort_key} AS key, {self._group_hash} AS owner))) AS drawn"
+        )
+        # A group is cut where it has had a whole segment's worth of the sample to itself.
+        cuts = fetch_constant(
+            drawn,
+            f"""array_compact(transform(drawn, (it, i) -> CASE
+                WHEN i % {every} = 0 AND get(drawn, i - {every}).owner = it.owner
+                THEN named_struct('owner', it.owner, 'cut', it.key, 'overlap_from', drawn[i - {REACH}].key)
+            END))""",
+        )
+        return cuts.sql, [cut["owner"] for cut in cuts.value]
+
+    def _with_segment(self, rows: DataFrame) -> DataFrame:
+        """Add each row's segment: the number of cuts at or before it, or -1 in a group without cuts.
+
+        The binary search is unrolled into one column per step, which keeps it in generated code.
+        """
+        if not self._cut_count:
+            return rows.selectExpr("*", f"-1 AS {SEGMENT}")
+        depth = self._cut_count.bit_length()
+        search = [
+            f"{self._cuts}.cut AS _cuts",
+            f"if({self.is_long}, {self._sort_key}, NULL) AS _key",
+            f"if(_key IS NULL, -1, 0) AS _passed{depth}",
+        ]
+        for power in reversed(range(depth)):
+            passed, stride = f"_passed{power + 1}", 2**power
+            search.append(f"{passed} + if(_key >= get(_cuts, {passed} + {stride - 1}), {stride}, 0) AS _passed{power}")
+        return rows.selectExpr("*", *search).selectExpr(*rows.columns, f"_passed0 AS {SEGMENT}")
+
+    def _with_segment_totals(self, rows: DataFrame, /, **amounts: str) -> DataFrame:
+        """In long groups, add each amount's sum ``_before_`` a row's segment, ``_through_`` it and ``_overall_``."""
+        through = _over(self._keys, [SEGMENT])
+        overall = _over(self._keys, [SEGMENT], "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+        sums = {}
+        for name in amounts:
+            sums[f"_before_{name}"] = f"sum(_within_{name}) {through} - _within_{name}"
+            sums[f"_through_{name}"] = f"sum(_within_{name}) {through}"
+            sums[f"_overall_{name}"] = f"sum(_within_{name}) {overall}"
+        # Joining on a struct lets null keys match.
+        identity = f"struct({', '.join([*self._keys, SEGMENT])})"
+        segments = (
+            rows.where(self.is_long)
+            .groupBy(*self._keys, SEGMENT)
+            .agg(*named(**{f"_within_{name}": total(amount) for name, amount in amounts.items()}))
+            .select(*named(_identity=identity, **sums))
+        )
+        return rows.selectExpr("*", f"{identity} AS _identity").join(F.broadcast(segments), "_identity", "left")

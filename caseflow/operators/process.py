@@ -12,7 +12,7 @@ from caseflow.functions.times import hours_between
 from caseflow.functions.trace_order import TRACE_TIME
 from caseflow.operators.ordering import SEGMENT, OrderedGroups, top_ranked
 from caseflow.operators.scalars import with_overall
-from caseflow.operators.traces import IS_WAITING, in_trace_order, steps, with_next_update, with_ping_pong
+from caseflow.operators.traces import IS_WAITING, steps
 from caseflow.schema import ACTIVE_STATE, require_columns
 
 TRANSITION_KEY = ("incident_state", "next_state")
@@ -103,10 +103,10 @@ def directly_follows(events: DataFrame, case: str, time: str, tie_breaks: Sequen
     ties = [f"tie{index}" for index in range(len(tie_breaks))]
     roles = dict(zip(["case_id", "at", *ties, "activity"], map(identifier, [case, time, *tie_breaks, activity])))
     rows = events.select(*named(**roles)).where("case_id IS NOT NULL")
-    cases = OrderedGroups(rows, ["case_id"], ["at", *ties, "activity"], lookahead=["at", "activity"])
+    cases = OrderedGroups(rows, ["case_id"], ["at", *ties, "activity"])
     distinct = cases.rows.groupBy(*roles, SEGMENT).agg(*named(copies="count(*)"))
     return (
-        cases.with_following(distinct, next_at="at", following="activity")
+        cases.with_neighbours(distinct, next_at=("at", 1), following=("activity", 1))
         .selectExpr(
             "activity",
             f"""stack(2, following, 1L, {hours_between("at", "next_at")},
@@ -120,10 +120,9 @@ def directly_follows(events: DataFrame, case: str, time: str, tie_breaks: Sequen
 
 def process_features(log: DataFrame) -> DataFrame:
     """One row per ticket: its events, groups, handoffs, ping-pongs and hours waiting or in active work."""
-    traces = in_trace_order(log)
     is_active = f"incident_state = {literal(ACTIVE_STATE)}"
     return (
-        with_ping_pong(traces, with_next_update(traces, traces.rows))
+        steps(log)
         .groupBy("number")
         .agg(
             *named(
@@ -160,11 +159,10 @@ def ticket_variants(log: DataFrame) -> DataFrame:
     Repeats are dropped and text is joined within segments. Only finished pieces of a long ticket's
     variant meet in one task, to form the one value that they are.
     """
-    traces = in_trace_order(log.where("incident_state IS NOT NULL"))
     separator = literal(VARIANT_SEPARATOR)
     in_order = f"sort_array(collect_list(struct({TRACE_TIME}, line_no, incident_state)))"
     return (
-        traces.with_following(traces.rows, next_state="incident_state")
+        steps(log.where("incident_state IS NOT NULL"))
         .where("NOT incident_state <=> next_state")
         .groupBy("number", SEGMENT)
         .agg(*named(piece=f"array_join({in_order}.incident_state, {separator})"))

@@ -36,16 +36,22 @@ _SEARCHED = ("ticket_id", "category", "recommended_action")
 
 def dispatcher_queue(scored: DataFrame, rules: RuleBook) -> DataFrame:
     """Scored tickets as a numbered queue: by tier name (HIGH, LOW, MEDIUM), then by ticket id."""
-    return OrderedGroups.computed_once(queue_entries(scored, rules), [], ["risk_tier", "ticket_id"]).numbered("queue_position")
+    return OrderedGroups.computed_once(
+        queue_entries(scored, rules), [], ["risk_tier", "ticket_id"]
+    ).numbered("queue_position")
 
 
 def queue_sample(queue: DataFrame) -> DataFrame:
     """The first few tickets of each tier, most severe first, with texts cut to fit a line."""
     heads = [
-        queue.where(f"risk_tier = {literal(tier)}").orderBy("queue_position").limit(size).selectExpr("*", f"{severity} AS severity")
+        queue.where(f"risk_tier = {literal(tier)}").orderBy("queue_position").limit(size).selectExpr(
+            "*", f"{severity} AS severity"
+        )
         for severity, (tier, size) in enumerate(zip(TIERS, SAMPLE_SIZES))
     ]
-    taken = top_ranked(reduce(DataFrame.union, heads), ["severity", "queue_position"], sum(SAMPLE_SIZES), "sample_position")
+    taken = top_ranked(
+        reduce(DataFrame.union, heads), ["severity", "queue_position"], sum(SAMPLE_SIZES), "sample_position"
+    )
     return taken.selectExpr(
         "sample_position",
         "ticket_id",
@@ -59,8 +65,12 @@ def queue_sample(queue: DataFrame) -> DataFrame:
 def _matches(tickets: DataFrame, views: DataFrame, keys: list[str]) -> DataFrame:
     """The tickets that each view keeps, found by joining on the tiers it shows and on any other ``keys``."""
     by_tier = Lookup(views.selectExpr("* EXCEPT (tiers)", "explode(tiers) AS risk_tier"), ["risk_tier", *keys])
-    searchable = tickets.selectExpr("*", f"inline(array(struct({', '.join(f'lower({name}) AS _{name}' for name in _SEARCHED)})))")
-    return by_tier.attach(searchable, "ticket_id", "inner").where(" OR ".join(f"contains(_{name}, search)" for name in _SEARCHED))
+    searchable = tickets.selectExpr(
+        "*", f"inline(array(struct({', '.join(f'lower({name}) AS _{name}' for name in _SEARCHED)})))"
+    )
+    return by_tier.attach(searchable, "ticket_id", "inner").where(
+        " OR ".join(f"contains(_{name}, search)" for name in _SEARCHED)
+    )
 
 
 def queue_pages(queue: DataFrame, views: DataFrame) -> DataFrame:
@@ -104,7 +114,9 @@ def queue_pages(queue: DataFrame, views: DataFrame) -> DataFrame:
         .where("match_position > page_start AND match_position <= page_end")
         .selectExpr(*about_page, *_SHOWN)
     )
-    empty = ranges.where("greatest(page_start, 0) >= least(page_end, total_matches)").selectExpr("*", "0L AS match_position")
+    empty = ranges.where("greatest(page_start, 0) >= least(page_end, total_matches)").selectExpr(
+        "*", "0L AS match_position"
+    )
     return filled.unionByName(empty.selectExpr(*about_page).distinct(), allowMissingColumns=True)
 
 
@@ -129,7 +141,9 @@ def tier_outcomes(scored: DataFrame) -> DataFrame:
 
 def dashboard_kpis(queue: DataFrame, rules: DataFrame, transitions: DataFrame, evaluation: DataFrame) -> DataFrame:
     """One row of headline figures. What an empty input would tell is 0 or null."""
-    label = fill("<a> -> <b> (<hours> hrs)", a="incident_state", b="next_state", hours=fixed_text("avg_duration_hrs", 1))
+    label = fill(
+        "<a> -> <b> (<hours> hrs)", a="incident_state", b="next_state", hours=fixed_text("avg_duration_hrs", 1)
+    )
     slowest = f"min_by({label}, struct(-avg_duration_hrs, incident_state, next_state))"
     figures = queue.agg(*named(total_queued="count(*)", **TIER_COUNTS))
     figures = with_overall(figures, evaluation, model_auc="max(roc_auc)", routing_accuracy="max(routing_accuracy)")

@@ -8,6 +8,7 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame
 
+from caseflow.errors import InvalidSettingError
 from caseflow.functions.numbers import as_fraction, ratio_is, ratio_or_zero, round_ratio, wide
 from caseflow.functions.sql import literal, named, one_of
 from caseflow.operators.ordering import most_frequent, top_ranked
@@ -30,7 +31,8 @@ NAMED_CATEGORIES = 8
 
 RULE_COLUMNS = ("rule_order", "antecedent", "consequent", "support", "confidence", "lift", "frequency")
 RULES_SCHEMA = (
-    "rule_order int, antecedent string, consequent string, support double, confidence double, lift double, frequency bigint"
+    "rule_order int, antecedent string, consequent string, "
+    "support double, confidence double, lift double, frequency bigint"
 )
 
 
@@ -66,7 +68,7 @@ class Thresholds:
 
     def __post_init__(self) -> None:
         if self.support <= 0:
-            raise ValueError("the support threshold must be positive: it bounds the number of rules")
+            raise InvalidSettingError("the support threshold must be positive: it bounds the number of rules")
 
 
 def _band(measure: str, bands: dict[int, str]) -> str:
@@ -163,7 +165,9 @@ def mine_rules(items: DataFrame, target: Target = BREACH, thresholds: Thresholds
     )
     # The antecedents of one set share no ticket, so this many is all that can have enough support.
     most_possible = len(target.condition_sets) * int(1 / as_fraction(thresholds.support))
-    ranked = top_ranked(strong, ["-confidence", "-lift", "set_order", "first_item", "second_item"], most_possible, "rule_order")
+    ranked = top_ranked(
+        strong, ["-confidence", "-lift", "set_order", "first_item", "second_item"], most_possible, "rule_order"
+    )
     return ranked.select(*RULE_COLUMNS, "item_columns", "first_item", "second_item")
 
 

@@ -47,7 +47,9 @@ def approx_outlier_cuts(store: DataFrame, share: float = OUTLIER_SHARE) -> DataF
     ``store`` is read twice: for the estimates, and to count the tickets above them exactly.
     """
     quantile = float(1 - as_fraction(share))
-    cuts = fetch_overall(store, **{name: f"percentile_approx({filled(name)}, {quantile}, {_CUT_ACCURACY})" for name in MEASURES})
+    cuts = fetch_overall(
+        store, **{name: f"percentile_approx({filled(name)}, {quantile}, {_CUT_ACCURACY})" for name in MEASURES}
+    )
     rows = [
         f"""struct(
             '{name}' AS measure_name,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from caseflow.functions.numbers import total
 from caseflow.functions.sql import named, one_of
 from caseflow.functions.text import or_unknown
-from caseflow.operators.traces import in_trace_order, steps, with_next_update
+from caseflow.operators.traces import annotated, in_trace_order, steps
 from caseflow.schema import ACTIVE_STATE, WAITING_STATES
 
 _OWN_GROUP = or_unknown("assignment_group")
@@ -51,10 +51,7 @@ def group_handoff_graph(log: DataFrame, cases: DataFrame) -> DataFrame:
 
 def ping_pong_pairs(log: DataFrame, cases: DataFrame) -> DataFrame:
     """Which group gets tickets straight back from which, and the hours they were away."""
-    traces = in_trace_order(log)
-    away = traces.with_preceding(with_next_update(traces, traces.rows), "assignment_group", ["previous_group"]).where(
-        "is_handoff = 1 AND next_group = previous_group"
-    )
+    away = steps(log).where("is_handoff = 1 AND next_group = previous_group")
     return _pair_totals(away, cases, home_group="next_group", via_group=_OWN_GROUP).selectExpr(
         "home_group", "via_group", "moves AS bounces", "tickets", "breached_tickets", "minutes / 60 AS hours_away"
     )
@@ -82,7 +79,7 @@ def bypass_savings(log: DataFrame, cases: DataFrame) -> DataFrame:
     """Per resolving group, the handoffs and hours that passed before its tickets first reached it."""
     traces = in_trace_order(log)
     minutes = "coalesce(step_minutes, 0)"
-    progress = traces.with_running_totals(with_next_update(traces, traces.rows), step="1", hops="is_handoff", minutes=minutes)
+    progress = traces.with_running_totals(annotated(traces), step="1", hops="is_handoff", minutes=minutes)
     # Running totals never fall, so a group's least ones are those at the ticket's first arrival.
     arrivals = progress.groupBy("number", *named(final_resolving_group="assignment_group")).agg(
         *named(is_direct="min(step) = 1", hops="min(hops - is_handoff)", minutes=f"min(minutes - {minutes})")

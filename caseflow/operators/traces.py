@@ -28,7 +28,7 @@ def placed_updates(log: DataFrame) -> DataFrame:
 def in_trace_order(log: DataFrame) -> OrderedGroups:
     """The rows that belong to a ticket, grouped and ordered for window functions."""
     updates = log.where("number IS NOT NULL").selectExpr(*UPDATE_COLUMNS)
-    return OrderedGroups(updates, ["number"], TRACE_ORDER, lookahead=_STEP_FACTS)
+    return OrderedGroups(updates, ["number"], TRACE_ORDER)
 
 
 def event_traces(log: DataFrame) -> DataFrame:
@@ -41,42 +41,41 @@ def event_traces(log: DataFrame) -> DataFrame:
     )
 
 
-def with_next_update(traces: OrderedGroups, rows: DataFrame) -> DataFrame:
-    """Add the next update's time, state and group, the ``step_minutes`` until then, and ``is_handoff``.
+def annotated(traces: OrderedGroups) -> DataFrame:
+    """The updates of ``in_trace_order`` with what surrounds them. Catalyst drops what a caller does not use.
 
-    Getting a group is a handoff even if the ticket had none; losing it is not.
+    The added columns are ``next_time``, ``next_state``, ``next_group``, ``previous_group`` and:
+
+    * ``step_minutes``, the time until the next update.
+    * ``is_handoff``: the next update has another group. Getting a first group counts; losing one does not.
+    * ``is_ping_pong_step``: the ticket is back with its group after exactly one update elsewhere.
     """
-    following = traces.with_following(
-        rows, next_time="sys_updated_at", next_state="incident_state", next_group="assignment_group"
-    )
-    return following.select(
+    return traces.with_neighbours(
+        traces.rows,
+        next_time=("sys_updated_at", 1),
+        next_state=("incident_state", 1),
+        next_group=("assignment_group", 1),
+        previous_group=("assignment_group", -1),
+        earlier_group=("assignment_group", -2),
+    ).select(
         "*",
         *named(
             step_minutes=minutes_between("sys_updated_at", "next_time"),
             is_handoff=flag("next_group IS NOT NULL AND NOT assignment_group <=> next_group"),
+            is_ping_pong_step=flag("assignment_group = earlier_group AND NOT assignment_group <=> previous_group"),
         ),
     )
 
 
-def with_ping_pong(traces: OrderedGroups, rows: DataFrame) -> DataFrame:
-    """Add ``is_ping_pong_step``: the ticket is back with its group after one update elsewhere."""
-    returned = "assignment_group = earlier_group AND NOT assignment_group <=> previous_group"
-    return traces.with_preceding(rows, "assignment_group", ["previous_group", "earlier_group"]).selectExpr(
-        "*", f"{flag(returned)} AS is_ping_pong_step"
-    )
-
-
 def steps(log: DataFrame) -> DataFrame:
-    """Every ticket update with the columns of ``with_next_update``: one scan and one shuffle."""
-    traces = in_trace_order(log)
-    return with_next_update(traces, traces.rows)
+    """Every ticket update with the columns of ``annotated``, from one scan and one shuffle."""
+    return annotated(in_trace_order(log))
 
 
 def trace_steps(log: DataFrame) -> DataFrame:
     """Every ticket update with its step, what followed, how long it lasted and what kind of step it was."""
     traces = in_trace_order(log)
-    numbered = traces.with_running_totals(traces.rows, step="1")
-    return with_ping_pong(traces, with_next_update(traces, numbered)).selectExpr(
+    return traces.with_running_totals(annotated(traces), step="1").selectExpr(
         "line_no",
         "number",
         "step",

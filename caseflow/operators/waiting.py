@@ -72,11 +72,18 @@ def waiting_backlog(log: DataFrame, hours: int = MILESTONE_HOURS) -> DataFrame:
     )
     by_day = "OVER (PARTITION BY incident_state ORDER BY day)"
     levels = (
-        waits.selectExpr("incident_state", "stack(3, entered, 1, 0, idled, 0, 1, gone, -1, -1) AS (day, change, idle_change)")
+        waits.selectExpr(
+            "incident_state", "stack(3, entered, 1, 0, idled, 0, 1, gone, -1, -1) AS (day, change, idle_change)"
+        )
         .where("day IS NOT NULL")
         .groupBy("incident_state", "day")
         .agg(*named(change="sum(change)", idle_change="sum(idle_change)"))
-        .select("*", *named(tickets=f"sum(change) {by_day}", idle_tickets=f"sum(idle_change) {by_day}", until=f"lead(day) {by_day}"))
+        .select(
+            "*",
+            *named(
+                tickets=f"sum(change) {by_day}", idle_tickets=f"sum(idle_change) {by_day}", until=f"lead(day) {by_day}"
+            ),
+        )
         .where("tickets > 0")
     )
     days = "if(day <= today, sequence(day, least(until - 1, today)), NULL)"

@@ -42,7 +42,9 @@ def prepare(raw: DataFrame, workspace: Workspace) -> None:
         lambda: workspace.traces.replace(event_traces(log)),
         lambda: workspace.cleaning_report.replace(cleaning_report(raw)).first(),
     )
-    logger.info("read %(raw_rows)d rows of %(raw_tickets)d tickets; dropped %(corrupt_rows)d corrupt rows", report.asDict())
+    logger.info(
+        "read %(raw_rows)d rows of %(raw_tickets)d tickets; dropped %(corrupt_rows)d corrupt rows", report.asDict()
+    )
 
 
 def discover(workspace: Workspace) -> None:
@@ -70,7 +72,9 @@ def profile_store(store: DataFrame, workspace: Workspace, settings: Settings = S
     )
     profiles, _ = concurrently(
         workspace.spark,
-        lambda: workspace.case_profiles.replace(clusters.assign(flagged).selectExpr(*flagged.columns, "workload_cluster")),
+        lambda: workspace.case_profiles.replace(
+            clusters.assign(flagged).selectExpr(*flagged.columns, "workload_cluster")
+        ),
         lambda: workspace.outlier_audit.replace(flagged.where("is_pathological = 1")),
     )
     return profiles
@@ -116,7 +120,9 @@ def train_and_score(tickets: DataFrame, workspace: Workspace, settings: Settings
     return workspace.scored_tickets.replace(scored.select("number", *HISTORY_COLUMNS, *PREDICTIONS))
 
 
-def store_evaluation(scored: DataFrame, tickets: DataFrame, workspace: Workspace, settings: Settings = Settings()) -> DataFrame:
+def store_evaluation(
+    scored: DataFrame, tickets: DataFrame, workspace: Workspace, settings: Settings = Settings()
+) -> DataFrame:
     """Write the evaluation report for the ``scored`` test side of split ``tickets``."""
     report = evaluation_report(scored, tickets, routing_groups(tickets, settings.routing_groups))
     return workspace.evaluation.replace(report.selectExpr("*", f"{literal(settings.train_share)} AS train_share"))

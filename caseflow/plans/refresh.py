@@ -28,7 +28,9 @@ from caseflow.threads import concurrently
 def store_log(raw: DataFrame, workspace: Workspace) -> None:
     """Start the merged log afresh from a raw log."""
     require_log_columns(raw)
-    workspace.merged_log.replace(raw.selectExpr("line_no", "'kept' AS change_type", "bigint(NULL) AS feed_id", *LOG_COLUMNS))
+    workspace.merged_log.replace(
+        raw.selectExpr("line_no", "'kept' AS change_type", "bigint(NULL) AS feed_id", *LOG_COLUMNS)
+    )
 
 
 def deliveries(feed: DataFrame, count: int) -> Iterator[DataFrame]:
@@ -60,15 +62,21 @@ def _touched_tickets(log: Table, since: int | None) -> Lookup | None:
     written = since and log.written_since(since)
     if written is None:
         return None
-    overwritten = Lookup(written.select("line_no"), ["line_no"]).attach(log.read(since).select("line_no", "number"), "line_no", "semi")
-    return Lookup(written.select("number").union(overwritten.select("number")).where(is_given("number")).distinct(), ["number"])
+    overwritten = Lookup(written.select("line_no"), ["line_no"]).attach(
+        log.read(since).select("line_no", "number"), "line_no", "semi"
+    )
+    return Lookup(
+        written.select("number").union(overwritten.select("number")).where(is_given("number")).distinct(), ["number"]
+    )
 
 
 def _updates_of(tickets: Lookup, raw: DataFrame) -> DataFrame:
     return clean_log(materialize(tickets.attach(raw, "line_no", "semi"), "touched"))
 
 
-def _refresh_tickets(table: Table, key: str, log: Table, compute: Callable[[DataFrame], DataFrame], basis: object = None) -> None:
+def _refresh_tickets(
+    table: Table, key: str, log: Table, compute: Callable[[DataFrame], DataFrame], basis: object = None
+) -> None:
     """Bring a table with a row per ticket up to date. It is rebuilt if ``basis``, its other inputs, changed."""
     notes, current = table.notes, {"log_version": log.version, "basis": basis}
     if notes == current:
@@ -98,7 +106,10 @@ def refresh_open_queue(workspace: Workspace) -> None:
 
 
 def refresh_transitions(workspace: Workspace) -> None:
-    """Make the transitions reflect the merged log: take out what touched tickets gave, and put in what they give now."""
+    """Make the transitions reflect the merged log.
+
+    What the touched tickets contributed before is taken out of the totals, and what they do now is put in.
+    """
     log, totals, version = workspace.merged_log, workspace.transition_totals, workspace.merged_log.version
     since = totals.notes.get("log_version")
     if since != version:

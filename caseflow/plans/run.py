@@ -9,6 +9,7 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caseflow.errors import InvalidSettingError
 from caseflow.operators.queue import TIER_COUNTS
 from caseflow.operators.scalars import with_overall
 from caseflow.plans import phases
@@ -38,9 +39,9 @@ def run(
     phases that mine the process.
     """
     if unknown := set(only) - set(PHASES):
-        raise ValueError(f"unknown phases: {', '.join(sorted(unknown))}")
+        raise InvalidSettingError(f"unknown phases: {', '.join(sorted(unknown))}")
     if source is None and "prepare" in only:
-        raise ValueError("the prepare phase needs an input log")
+        raise InvalidSettingError("the prepare phase needs an input log")
     space = Workspace(spark, output)
 
     def phase(name: str, job: Callable[[], object], touches: Sequence[Output], given: object = None) -> None:

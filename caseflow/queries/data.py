@@ -33,7 +33,9 @@ def cases(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 def features(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """``number`` and some columns of the feature store, computed once to be read many times."""
-    return materialize(build_feature_store(log(spark, data_dir)).selectExpr("number", *dict.fromkeys(columns)), "features")
+    return materialize(
+        build_feature_store(log(spark, data_dir)).selectExpr("number", *dict.fromkeys(columns)), "features"
+    )
 
 
 def split_cases(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -57,7 +57,9 @@ def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The breach rate and resolution time of pathological tickets beside those of normal ones."""
-    return anomaly.outlier_contrast(anomaly.with_anomaly_flags(data.features(spark, data_dir, "is_breached", *MEASURES)))
+    return anomaly.outlier_contrast(
+        anomaly.with_anomaly_flags(data.features(spark, data_dir, "is_breached", *MEASURES))
+    )
 
 
 def outlier_postmortem(spark: SparkSession, data_dir: str) -> DataFrame:

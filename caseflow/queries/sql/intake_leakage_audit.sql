@@ -4,7 +4,8 @@ WITH histories AS (
     SELECT number, field_name, min(step) FILTER (given IS NOT NULL) AS known_from,
            arg_min(given, step) <> arg_max(given, step) AS changed
     FROM ticket_updates
-    UNPIVOT INCLUDE NULLS (given FOR field_name IN (category, subcategory, contact_type, location, impact, urgency, priority))
+    UNPIVOT INCLUDE NULLS
+        (given FOR field_name IN (category, subcategory, contact_type, location, impact, urgency, priority))
     GROUP BY number, field_name
 )
 SELECT split, field_name, count(*) FILTER (known_from = 1) AS known_at_intake,

@@ -6,7 +6,8 @@ WITH asked AS (
     FROM queue_views
 ), matches AS (
     SELECT view_id, q.*,
-           row_number() OVER (PARTITION BY view_id ORDER BY if(tier = 'ALL', 0, queue_position), ticket_id DESC) AS place
+           row_number() OVER (PARTITION BY view_id ORDER BY if(tier = 'ALL', 0, queue_position), ticket_id DESC)
+               AS place
     FROM asked JOIN history_queue q ON tier IN ('ALL', risk_tier)
     WHERE contains(lower(ticket_id), wanted) OR contains(lower(category), wanted)
        OR contains(lower(recommended_action), wanted)

@@ -1,2 +1,2 @@
--- The raw log that the other statements analyse. An importing statement can put another in its place.
+-- The raw log that the other statements analyse. Some of them put another in its place.
 SELECT * FROM incident_log

@@ -7,7 +7,8 @@ WITH ranked AS (
     FROM split_cases
     GROUP BY final_resolving_group
 )
-SELECT final_resolving_group, group_rank, (row_number() OVER (ORDER BY final_resolving_group) - 1)::INT AS routing_label,
+SELECT final_resolving_group, group_rank,
+       (row_number() OVER (ORDER BY final_resolving_group) - 1)::INT AS routing_label,
        train_tickets, test_tickets
 FROM ranked
 WHERE group_rank <= 12 AND train_tickets > 0

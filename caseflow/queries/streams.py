@@ -28,7 +28,9 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live feed cleaned into a typed table, each message exactly once."""
     workspace = Workspace.temporary(spark)
-    intake.ingest_feed(stream_parquet(spark, data.path(data_dir, "incident_feed"), FEED_SCHEMA), workspace).awaitTermination()
+    intake.ingest_feed(
+        stream_parquet(spark, data.path(data_dir, "incident_feed"), FEED_SCHEMA), workspace
+    ).awaitTermination()
     return workspace.clean_feed.read()
 
 

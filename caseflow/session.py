@@ -10,10 +10,11 @@ from pyspark.sql import SparkSession
 PREFERRED_SETTINGS = {
     # Logs compress some twentyfold, so even files of a few megabytes are worth several tasks.
     "spark.sql.files.openCostInBytes": "1m",
-    # A run compiles more distinct stages than the default cache of generated classes holds.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Streaming state grows with the number of tickets, so it is kept off the heap.
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

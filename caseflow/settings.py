@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from caseflow.errors import InvalidSettingError
 from caseflow.operators.clusters import CLUSTERS
 from caseflow.operators.encoding import ROUTING_GROUPS
 from caseflow.operators.models import TreeSettings
@@ -28,6 +29,6 @@ class Settings:
     def __post_init__(self) -> None:
         for name in ("train_share", "outlier_share"):
             if not 0 < getattr(self, name) < 1:
-                raise ValueError(f"{name} must lie strictly between 0 and 1")
+                raise InvalidSettingError(f"{name} must lie strictly between 0 and 1")
         if self.seed < 0:
-            raise ValueError("seed must not be negative")
+            raise InvalidSettingError("seed must not be negative")

@@ -39,11 +39,16 @@ def _in_reading_order(records: DataFrame, name: str) -> DataFrame:
     split = ["_file", "_start"]
     rows = materialize(
         records.select(
-            "*", *named(_file="_metadata.file_path", _start="_metadata.file_block_start", _id="monotonically_increasing_id()")
+            "*",
+            *named(
+                _file="_metadata.file_path", _start="_metadata.file_block_start", _id="monotonically_increasing_id()"
+            ),
         ),
         "records",
     )
-    splits = OrderedGroups.computed_once(rows.groupBy(*split).agg(*named(held="count(*)", last_id="max(_id)")), [], split)
+    splits = OrderedGroups.computed_once(
+        rows.groupBy(*split).agg(*named(held="count(*)", last_id="max(_id)")), [], split
+    )
     shifts = splits.with_running_totals(splits.rows, so_far="held").selectExpr(*split, "so_far - last_id AS _shift")
     return Lookup(shifts, split).attach(rows, "_id").selectExpr(f"_id + _shift AS {name}", *records.columns)
 
@@ -75,17 +80,13 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     return _in_reading_order(lines.selectExpr("_metadata.file_name", "value AS line_text"), "line_id")
 
 
-def read_json_tickets(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Typed tickets, one JSON object per line. A line that does not fit ``schema`` fails the job."""
-    with _opening(path):
-        return spark.read.json(path, schema=schema, mode="FAILFAST")
-
-
 def read_catalog_files(spark: SparkSession, path: str) -> DataFrame:
     """Whole JSON files as catalog documents, published when they were last modified."""
     with _opening(path):
         texts = spark.read.text(path, wholetext=True)
-    documents = texts.selectExpr("cast(_metadata.file_modification_time AS timestamp_ntz) AS published_at", "value AS body")
+    documents = texts.selectExpr(
+        "cast(_metadata.file_modification_time AS timestamp_ntz) AS published_at", "value AS body"
+    )
     return _in_reading_order(documents, "catalog_id")
 
 

@@ -44,11 +44,12 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def materialize_and_sum(frame: DataFrame, label: str, amount: str) -> tuple[DataFrame, int]:
-    """``materialize``, and the sum of a SQL ``amount`` over the rows, observed while they are written."""
-    observation = Observation()
-    stored = materialize(frame.observe(observation, *named(amount=f"sum({amount})")), label)
-    return stored, observation.get.get("amount") or 0
+def materialize_and_sum(frame: DataFrame, label: str, *amounts: str) -> tuple[DataFrame, *tuple[int, ...]]:
+    """``materialize``, followed by the sums of SQL ``amounts``, which are observed while the rows are written."""
+    observation, sums = Observation(), {f"sum{index}": f"sum({amount})" for index, amount in enumerate(amounts)}
+    stored = materialize(frame.observe(observation, *named(**sums)), label)
+    observed = observation.get
+    return stored, *[observed.get(name) or 0 for name in sums]
 
 
 def enable_checkpoints(spark: SparkSession) -> None:

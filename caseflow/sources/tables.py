@@ -13,10 +13,11 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from caseflow.errors import MissingInputError
+from caseflow.functions.sql import named
 from caseflow.sources import files
 
 # Readers apply pending upserts on the fly, so those are folded into the table once there are this many.
@@ -92,7 +93,10 @@ class Table(Output):
         key, marked = record["key"], StructType(list(schema)).add("_deleted", "boolean")
         changes = reduce(
             DataFrame.union,
-            [self._scan([folder], marked).selectExpr("*", f"{turn} AS _turn") for turn, folder in enumerate(record["upserts"])],
+            [
+                self._scan([folder], marked).selectExpr("*", f"{turn} AS _turn")
+                for turn, folder in enumerate(record["upserts"])
+            ],
         )
         rank = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY _turn DESC, _deleted)"
         newest = changes.selectExpr("*", f"{rank} AS _rank").where("_rank = 1 AND NOT _deleted")
@@ -146,7 +150,8 @@ class Table(Output):
     def upsert(self, rows: DataFrame, key: Sequence[str], delete: DataFrame | None = None, **notes: Any) -> None:
         """Delete the keys in ``delete``, then insert or replace ``rows``. Only the changes are written.
 
-        ``key`` must be unique and never null. The table is created if need be.
+        ``key`` must be unique and never null. The table is created if need be, and
+        keeps its version if there is nothing to change.
         """
         if not (version := self.version):
             self.replace(rows, **notes)
@@ -157,8 +162,14 @@ class Table(Output):
         changes = rows.selectExpr("*", "false AS _deleted")
         if delete is not None:
             changes = changes.unionByName(delete.selectExpr(*key, "true AS _deleted"), allowMissingColumns=True)
-        folder = self._new_folder(changes.write.parquet)
-        self._publish(version, {**record, "key": list(key), "upserts": [*record["upserts"], folder], "written": folder, "notes": notes})
+        observed = Observation()
+        folder = self._new_folder(changes.observe(observed, *named(changes="count(*)")).write.parquet)
+        if not observed.get.get("changes") and notes == record["notes"]:
+            return
+        self._publish(
+            version,
+            {**record, "key": list(key), "upserts": [*record["upserts"], folder], "written": folder, "notes": notes},
+        )
 
     def obsolete_folders(self, oldest_needed: int) -> list[str]:
         """The data folders that no version from ``oldest_needed`` on refers to, for a retention job to remove."""

@@ -59,7 +59,7 @@ def track_features(log: DataFrame, workspace: Workspace, every: str | None = Non
 
 
 def raise_alerts(log: DataFrame, workspace: Workspace, every: str | None = None) -> StreamingQuery:
-    """Keep ``alerts`` current: raise them as log time passes, clear them, and withdraw those that late updates disprove."""
+    """Keep ``alerts`` current: raise them as log time passes, clear them, and withdraw those disproved later."""
 
     def timestamp(text: str | None) -> str:
         return f"cast({literal(text)} AS timestamp_ntz)"
@@ -72,7 +72,9 @@ def raise_alerts(log: DataFrame, workspace: Workspace, every: str | None = None)
         if earlier is not None:
             # Tickets that the batch does not mention can pass their milestone too.
             milestone = f"INTERVAL {MILESTONE_HOURS} HOURS"
-            due = earlier.where(f"sys_updated_at >= {before} - {milestone} AND sys_updated_at < {timestamp(now)} - {milestone}")
+            due = earlier.where(
+                f"sys_updated_at >= {before} - {milestone} AND sys_updated_at < {timestamp(now)} - {milestone}"
+            )
             touched = Lookup(updates.union(due).select("number").distinct(), ["number"])
             outdated = touched.attach(workspace.alerts.read(), "line_no", "semi")
             updates = _whole_traces(touched, updates, earlier)
