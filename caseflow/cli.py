@@ -19,7 +19,7 @@ from caseflow.session import build_session
 from caseflow.settings import Settings
 from caseflow.sources import inputs
 from caseflow.sources.sinks import EXPORT_FORMATS, export
-from caseflow.sources.workspace import Workspace
+from caseflow.storage.workspace import Workspace
 from caseflow.streaming import intake, tickets
 
 Arguments = argparse.Namespace
@@ -94,7 +94,9 @@ def _decide(workspace: Workspace, args: Arguments) -> None:
 
 def _refresh(workspace: Workspace, args: Arguments) -> None:
     """Merge a delivery into the stored log, and bring derived tables up to date."""
-    if args.log:
+    if args.log and args.in_place:
+        refresh.adopt_log(args.log, workspace)
+    elif args.log:
         refresh.store_log(inputs.read_log(workspace.spark, args.log), workspace)
     if args.delivery:
         refresh.merge_delivery(inputs.read_parquet(workspace.spark, args.delivery), workspace)
@@ -171,6 +173,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add = command("refresh", _refresh)
     add("--log", help="start afresh from this raw log")
+    add("--in-place", action="store_true", help="do not copy the log; it must be Parquet and never change")
     add("--delivery", help="a Parquet table of feed messages")
     add("--tables", nargs="*", choices=_REFRESHES, default=["features", "transitions"])
 

@@ -17,7 +17,7 @@ _STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'f
 
 
 def parse_document(text: str) -> str:
-    """Parse ``text`` for ``document_members``. Name the result, so that it is computed once."""
+    """Parse ``text`` for ``document_members``."""
     tagged = f"""regexp_replace({text}, r'{_JSON_STRING}', '"{_TAG}$1')"""
     # The closing object has an untagged name, so no document can imitate it.
     enclosed = f"""concat('[', {tagged}, ',{{"end":1}}]')"""

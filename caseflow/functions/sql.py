@@ -19,6 +19,15 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{sql} AS {identifier(name)}") for name, sql in expressions.items()]
 
 
+def evaluated_once(**expressions: str) -> str:
+    """A select item that yields named columns whose expressions are costly.
+
+    Catalyst copies a plain column's expression into every filter on it. It does not do that with
+    a generator's output, so this is a generator of exactly one row.
+    """
+    return f"inline(array(struct({', '.join(f'{sql} AS {name}' for name, sql in expressions.items())})))"
+
+
 def literal(value: str | int | float | None) -> str:
     """A Python value as a SQL constant. Text may come from the data: it is fully escaped."""
     if value is None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from caseflow.functions.sql import literal, one_of
 from caseflow.schema import UNKNOWN
@@ -14,14 +15,14 @@ MISSING_MARKERS = (
 )
 
 
-def is_given(cell: str) -> str:
+def is_given(cell: str, markers: Sequence[str] = MISSING_MARKERS) -> str:
     """Whether a raw cell holds something other than a missing-value marker. Never null."""
-    return f"({cell} IS NOT NULL AND NOT {one_of(cell, MISSING_MARKERS)})"
+    return f"({cell} IS NOT NULL AND NOT {one_of(cell, markers)})"
 
 
-def null_if_missing(cell: str) -> str:
+def null_if_missing(cell: str, markers: Sequence[str] = MISSING_MARKERS) -> str:
     """A raw cell, or null if it is wholly a missing-value marker."""
-    return f"if({one_of(cell, MISSING_MARKERS)}, NULL, {cell})"
+    return f"if({one_of(cell, markers)}, NULL, {cell})"
 
 
 def or_unknown(text: str) -> str:

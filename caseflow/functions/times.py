@@ -21,13 +21,13 @@ def parse_log_time(text: str) -> str:
     return f"if({text} RLIKE r'{_LOG_TIME_SHAPE}', try_cast({iso} AS timestamp_ntz), NULL)"
 
 
-def minutes_between(start: str, end: str) -> str:
-    """Whole minutes from one log time to another.
+def seconds_between(start: str, end: str) -> str:
+    """Whole seconds from one log time to another.
 
-    Durations are carried as whole minutes, so that their sums are exact in any order and hours
+    Durations are carried as whole numbers, so that their sums are exact in any order and hours
     come from one division at the end.
     """
-    return f"(bigint({end} - {start}) div 60)"
+    return f"bigint({end} - {start})"
 
 
 def hours_between(start: str, end: str) -> str:

@@ -1 +1 @@
-"""DataFrame-to-DataFrame building blocks, free of paths and of any particular dataset."""
+"""DataFrame-to-DataFrame building blocks. They take no paths and store nothing that outlives a job."""

@@ -9,29 +9,25 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.functions.numbers import as_fraction
 from caseflow.functions.sql import flag, literal, named
-from caseflow.operators import isolation_trees
+from caseflow.operators import kernels
 from caseflow.operators.joins import Lookup
 from caseflow.operators.quantiles import exact_quantile
 from caseflow.operators.scaling import MEASURES, OUTLIER_SHARE, filled
 from caseflow.operators.traces import UPDATE_COLUMNS, steps
 from caseflow.schema import SEED
-from caseflow.sources.scratch import materialize
+from caseflow.storage.scratch import materialize
 
 TREES = 100
 TICKETS_PER_TREE = 256
 
-# The tree code travels with the tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(isolation_trees)
 
-
-def _grow_forest(store: DataFrame, ticket_count: int, seed: int) -> list[list[np.ndarray]]:
-    """The trees as arrays: ``TREES`` of them, each with at most ``TICKETS_PER_TREE`` leaves.
+def _grow_forest(store: DataFrame, ticket_count: int, trees: int, seed: int) -> list[list[np.ndarray]]:
+    """The trees as arrays: each with at most ``TICKETS_PER_TREE`` leaves.
 
     A tree takes the tickets with its smallest hashes. Only about twice as many as it needs are
     shuffled to it; the chance that those are too few is below one in 10**30.
@@ -43,42 +39,45 @@ def _grow_forest(store: DataFrame, ticket_count: int, seed: int) -> list[list[np
     def grow(drawn: pd.DataFrame) -> pd.DataFrame:
         tree = int(drawn["tree"].iloc[0])
         points = drawn.nsmallest(TICKETS_PER_TREE, "draw")[measures].to_numpy()
-        return pd.DataFrame([(tree, *isolation_trees.grow(points, np.random.default_rng([seed, tree])))])
+        return pd.DataFrame([(tree, *kernels.grow_tree(points, np.random.default_rng([seed, tree])))])
 
-    trees = (
+    grown = (
         store.select(*named(ticket=f"xxhash64({seed}L, number)", **{name: filled(name) for name in measures}))
-        .selectExpr("*", f"explode(sequence(0, {TREES - 1})) AS tree")
+        .selectExpr("*", f"explode(sequence(0, {trees - 1})) AS tree")
         .selectExpr("tree", "shiftrightunsigned(xxhash64(ticket, tree), 2) AS draw", *measures)
         .where(f"draw <= {admitted}")
-        .repartition(min(TREES, store.sparkSession.sparkContext.defaultParallelism), "tree")
+        .repartition(min(trees, store.sparkSession.sparkContext.defaultParallelism), "tree")
         .groupBy("tree")
         .applyInPandas(grow, "tree int, columns array<int>, thresholds array<double>, lengths array<double>")
     )
-    return [[np.array(part) for part in tree[1:]] for tree in sorted(trees.collect())]
+    return [[np.array(part) for part in tree[1:]] for tree in sorted(grown.collect())]
 
 
-def _anomaly_score(store: DataFrame, seed: int) -> Column:
+def _anomaly_score(store: DataFrame, trees: int, seed: int) -> Column:
     """Grow a forest on ``store`` and return the expression that scores a row with it."""
     ticket_count = store.count()
     if ticket_count < 2:
         return F.lit(0.5)
-    forest = _grow_forest(store, ticket_count, seed)
-    typical = len(forest) * isolation_trees.expected_depth(min(ticket_count, TICKETS_PER_TREE))
+    forest = _grow_forest(store, ticket_count, trees, seed)
+    typical = len(forest) * kernels.expected_depth(min(ticket_count, TICKETS_PER_TREE))
 
-    def score(measures: pd.DataFrame) -> pd.Series:
+    def total_length(measures: pd.DataFrame) -> pd.Series:
         points = np.ascontiguousarray(measures.to_numpy())
-        return pd.Series(2 ** -(sum(isolation_trees.path_lengths(points, *tree) for tree in forest) / typical))
+        return pd.Series(sum(kernels.path_lengths(points, *tree) for tree in forest))
 
-    return F.pandas_udf(score, "double")(F.struct(*named(**{name: filled(name) for name in MEASURES})))
+    point = F.struct(*named(**{name: filled(name) for name in MEASURES}))
+    return F.pow(0.5, F.pandas_udf(total_length, "double")(point) / typical)
 
 
-def with_anomaly_flags(store: DataFrame, share: float = OUTLIER_SHARE, seed: int = SEED) -> DataFrame:
+def with_anomaly_flags(
+    store: DataFrame, share: float = OUTLIER_SHARE, seed: int = SEED, trees: int = TREES
+) -> DataFrame:
     """Add ``anomaly_score``, and ``is_pathological`` for scores strictly above the cut for the top ``share``.
 
     Splits are uniform within a measure's range, so scores are the same whether or not the
     measures are standardized first. ``store`` is read several times.
     """
-    scored = materialize(store.withColumn("anomaly_score", _anomaly_score(store, seed)), "anomaly-scores")
+    scored = materialize(store.withColumn("anomaly_score", _anomaly_score(store, trees, seed)), "anomaly-scores")
     cut = exact_quantile(scored, "anomaly_score", "number", 1 - as_fraction(share))
     return scored.selectExpr("*", f"{flag(f'anomaly_score > {literal(cut)}')} AS is_pathological")
 
@@ -100,8 +99,8 @@ def outlier_postmortem(flagged: DataFrame, log: DataFrame) -> DataFrame:
     """Each pathological ticket with its longest step; the earliest one if several are equally long."""
     outliers = flagged.where("is_pathological = 1")
     updates = Lookup(outliers.select("number"), ["number"]).attach(log.select(*UPDATE_COLUMNS), "line_no", "semi")
-    ranked = "struct(-step_minutes, sys_updated_at, line_no, step_minutes, incident_state, assignment_group)"
-    longest = steps(updates).where("step_minutes IS NOT NULL").groupBy("number").agg(*named(step=f"min({ranked})"))
+    ranked = "struct(-step_seconds, sys_updated_at, line_no, step_seconds, incident_state, assignment_group)"
+    longest = steps(updates).where("step_seconds IS NOT NULL").groupBy("number").agg(*named(step=f"min({ranked})"))
     return outliers.join(longest, "number", "left").selectExpr(
         "number",
         "anomaly_score",
@@ -110,7 +109,7 @@ def outlier_postmortem(flagged: DataFrame, log: DataFrame) -> DataFrame:
         "total_handoffs",
         "ping_pong_count",
         "total_wait_hours",
-        "step.step_minutes / 60 AS longest_step_hrs",
+        "step.step_seconds / 3600 AS longest_step_hrs",
         "step.sys_updated_at AS longest_step_at",
         "step.incident_state AS longest_step_state",
         "step.assignment_group AS longest_step_group",

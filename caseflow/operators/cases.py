@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from caseflow.functions.numbers import as_fraction
 from caseflow.functions.sql import literal, named
 from caseflow.functions.text import or_unknown, says_true
-from caseflow.functions.times import minutes_between, month_label
+from caseflow.functions.times import seconds_between, month_label
 from caseflow.functions.trace_order import first_known, first_known_time, last_known, last_known_time
 from caseflow.operators.process import process_features
 from caseflow.operators.quantiles import exact_quantile, exact_quantiles
@@ -56,7 +56,7 @@ def case_matrix(log: DataFrame, **extras: str) -> DataFrame:
         *[f"int(getbit(links, {bit})) AS {name}" for bit, name in enumerate(LINK_FLAGS)],
         "made_sla",
         "int(NOT made_sla) AS is_breached",
-        f"if(ended_at < opened_at, 0, {minutes_between('opened_at', 'ended_at')}) / 60 AS resolution_time_hrs",
+        f"if(ended_at < opened_at, 0, {seconds_between('opened_at', 'ended_at')}) / 3600 AS resolution_time_hrs",
         "final_resolving_group",
         *extras,
     )

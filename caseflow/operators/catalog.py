@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from caseflow.errors import CaseflowError
 from caseflow.functions import json_text
-from caseflow.functions.sql import literal, named
+from caseflow.functions.sql import evaluated_once, literal, named
 from caseflow.functions.text import natural_key
 from caseflow.operators.joins import Lookup
 from caseflow.operators.ordering import OrderedGroups
@@ -44,20 +44,14 @@ def read_catalogs(documents: DataFrame) -> DataFrame:
 
     plain = ", ".join(pick_list(name, "''", member(name, "[]")) for name in ("categories", "locations"))
     nested = pick_list("subcategories", json_text.as_text("pair.key"), "pair.value")
+    lists = f"concat(array({plain}), transform({json_text.last_entries('by_category')}, pair -> {nested}))"
     all_strings = "forall(lists, it -> forall(it.entries, entry -> entry IS NOT NULL))"
     return (
-        documents.selectExpr("*", f"explode(array({json_text.parse_document('body')})) AS parsed")
+        documents.selectExpr("*", evaluated_once(parsed=json_text.parse_document("body")))
         .selectExpr("*", f"{json_text.document_members('parsed')} AS members")
-        .selectExpr("*", f"explode(array({json_text.as_members(member('cat_subcat_map', '{}'))})) AS by_category")
-        .selectExpr(
-            "*",
-            f"concat(array({plain}), transform({json_text.last_entries('by_category')}, pair -> {nested})) AS lists",
-        )
-        .selectExpr(
-            *CATALOG_DOCS_SCHEMA.names,
-            "lists",
-            f"members IS NOT NULL AND {all_strings} IS true AS readable",
-        )
+        .selectExpr("*", evaluated_once(by_category=json_text.as_members(member("cat_subcat_map", "{}"))))
+        .selectExpr("*", evaluated_once(lists=lists))
+        .selectExpr(*CATALOG_DOCS_SCHEMA.names, "lists", f"members IS NOT NULL AND {all_strings} IS true AS readable")
     )
 
 
@@ -78,22 +72,15 @@ def catalog_entries(catalogs: DataFrame) -> DataFrame:
 
 def catalog_check(new_tickets: DataFrame, catalogs: DataFrame) -> DataFrame:
     """Whether each ticket's category, subcategory and location are in the newest readable catalog."""
-    current = literal(
-        fetch_overall(catalogs.where("readable"), id="max(struct(published_at, catalog_id)).catalog_id")["id"]
-    )
-    entries = _lists(catalogs.where(f"catalog_id = {current}")).selectExpr(
-        *_LIST, "explode(entries) AS entry", "true AS listed"
-    )
-    listed = Lookup(entries.distinct(), _ENTRY)
-    checked = new_tickets.select("submission_id", *_TICKET_ENTRIES)
+    newest = fetch_overall(catalogs.where("readable"), id="max(struct(published_at, catalog_id)).catalog_id")
+    current = f"bigint({literal(newest['id'])})"
+    entries = _lists(catalogs.where(f"catalog_id = {current}")).selectExpr(*_LIST, "explode(entries) AS entry")
+    listed = Lookup(entries.distinct().selectExpr("*", "true AS listed"), _ENTRY)
+    checked = new_tickets.selectExpr("submission_id", f"{current} AS catalog_id", *_TICKET_ENTRIES)
     for field, entry in _TICKET_ENTRIES.items():
-        asked = checked.select("*", *named(**dict(zip(_ENTRY, entry))))
-        checked = listed.attach(asked, "submission_id").selectExpr(
-            *checked.columns, f"listed IS true AS {field}_listed"
-        )
-    return checked.selectExpr(
-        "submission_id", f"bigint({current}) AS catalog_id", *[f"{field}_listed" for field in _TICKET_ENTRIES]
-    )
+        found = listed.attach(checked.select("*", *named(**dict(zip(_ENTRY, entry)))), "submission_id")
+        checked = found.selectExpr(*checked.columns, f"listed IS true AS {field}_listed")
+    return checked.drop(*_TICKET_ENTRIES)
 
 
 def build_catalog(cases: DataFrame) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from caseflow.functions.sql import literal
-from caseflow.functions.text import is_given, null_if_missing
+from caseflow.functions.text import MISSING_MARKERS, is_given, null_if_missing
 from caseflow.functions.times import parse_log_time
 from caseflow.schema import CORRUPT_STATE, LINK_COLUMNS, LINK_FLAGS, LOG_COLUMNS, TIME_COLUMNS, require_columns
 
@@ -20,12 +20,22 @@ def require_log_columns(raw: DataFrame) -> None:
     require_columns(raw, ("line_no", *LOG_COLUMNS), "the incident log")
 
 
-def clean_log(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def clean_log(
+    raw: DataFrame,
+    keep: Sequence[str] = (),
+    *,
+    markers: Sequence[str] = MISSING_MARKERS,
+    is_corrupt: str = IS_CORRUPT,
+    parse_time: Callable[[str], str] = parse_log_time,
+) -> DataFrame:
     """Drop corrupt rows, turn missing-value markers into nulls, parse times and flag links.
 
-    Repeated updates and rows without a number stay. Columns named in ``keep`` pass through.
+    Repeated updates and rows without a number stay. Columns named in ``keep`` pass through. For a
+    log with other conventions, give its ``markers``, a never-null SQL condition ``is_corrupt``, and
+    a function ``parse_time`` from a column name to SQL of type ``timestamp_ntz``.
     """
     require_log_columns(raw)
-    typed = [f"{(parse_log_time if name in TIME_COLUMNS else null_if_missing)(name)} AS {name}" for name in LOG_COLUMNS]
-    flags = [f"int({is_given(link)}) AS {name}" for link, name in zip(LINK_COLUMNS, LINK_FLAGS)]
-    return raw.where(f"NOT {IS_CORRUPT}").selectExpr(*keep, "line_no", *typed, *flags)
+    cells = {name: parse_time(name) if name in TIME_COLUMNS else null_if_missing(name, markers) for name in LOG_COLUMNS}
+    flags = {name: f"int({is_given(link, markers)})" for link, name in zip(LINK_COLUMNS, LINK_FLAGS)}
+    cleaned = [f"{sql} AS {name}" for name, sql in (cells | flags).items()]
+    return raw.where(f"NOT ({is_corrupt})").selectExpr(*keep, "line_no", *cleaned)

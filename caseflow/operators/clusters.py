@@ -1,9 +1,9 @@
 """Segmenting the workload with k-means.
 
 Ten independent runs would read all tickets a few hundred times. Here one aggregate condenses the
-tickets into a weighted grid of fixed size, the starts are tried on that, and only the best is
-carried on over all tickets, one aggregate per iteration, until hardly any ticket changes cluster.
-Unlike a sample, the grid cannot miss a lone extreme ticket that deserves a cluster of its own.
+tickets into a weighted grid of fixed size, and the starts are tried on that in parallel. Only the
+best is carried on over all tickets, one aggregate per iteration, until hardly any ticket changes
+cluster. Unlike a sample, the grid cannot miss a lone extreme ticket that deserves its own cluster.
 """
 
 from __future__ import annotations
@@ -11,9 +11,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Row
 
 from caseflow.functions.sql import literal, named
+from caseflow.operators import kernels
 from caseflow.operators.scalars import fetch_overall
 from caseflow.operators.scaling import standard_scores
 from caseflow.schema import SEED
@@ -33,72 +35,75 @@ SETTLED_SHARE = 0.001
 # The grid has this many cells along each axis, so at most 64,000 in all.
 _CELLS_PER_AXIS = 40
 
-# Each seed is the best of this many candidates drawn by k-means++.
-_SEED_CANDIDATES = 4
+Centres = list[list[float]]
 
 
-def _grid(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and ticket count of every occupied cell. Cells widen towards the sparse extremes."""
+def _grid(points: DataFrame) -> DataFrame:
+    """The ``mean`` and ``tickets`` of every occupied cell. Cells widen towards the sparse extremes."""
     spans = fetch_overall(points, **{axis: f"array(asinh(min({axis})), asinh(max({axis})))" for axis in AXES})
-    keys = {
-        f"{axis}_cell": f"width_bucket(asinh({axis}), {literal(low)}, {literal(high)}, {_CELLS_PER_AXIS - 1})"
+    cell = {
+        axis: f"width_bucket(asinh({axis}), {literal(low)}, {literal(high)}, {_CELLS_PER_AXIS - 1})"
         for axis, (low, high) in zip(AXES, spans)
     }
-    cells = sorted(points.groupBy(*named(**keys)).agg(*named(mean=_MEAN_POINT, tickets="count(*)")).collect())
-    return np.array([row["mean"] for row in cells]), np.array([row["tickets"] for row in cells], dtype=float)
+    return points.groupBy(*named(**cell)).agg(*named(mean=_MEAN_POINT, tickets="double(count(*))"))
 
 
-def _start_on_grid(cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, list]:
-    """The cost and centres that one k-means++ start reaches on the grid."""
+def _best_start(grid: DataFrame, k: int, starts: int, seed: int) -> Centres | None:
+    """The centres of the start with the least cost on the grid, sorted; None if the grid is empty."""
+    cell = list(AXES)
 
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((cells[None] - centres[:, None]) ** 2).sum(axis=2)
+    def try_start(cells: pd.DataFrame) -> pd.DataFrame:
+        cells, start = cells.sort_values(cell), int(cells["start"].iloc[0])
+        points, weights = np.stack(cells["mean"]), cells["tickets"].to_numpy()
+        cost, centres = kernels.k_means_start(points, weights, k, MAX_ITERATIONS, np.random.default_rng([seed, start]))
+        return pd.DataFrame([(cost, start, sorted(centres.tolist()))])
 
-    centres = cells[random.choice(len(cells), 1, p=weights / weights.sum())]
-    while len(centres) < k and (nearest := distances(centres).min(axis=0)).any():
-        candidates = cells[random.choice(len(cells), _SEED_CANDIDATES, p=nearest * weights / (nearest @ weights))]
-        centres = np.vstack([centres, candidates[(np.minimum(distances(candidates), nearest) @ weights).argmin()]])
-    for _ in range(MAX_ITERATIONS):
-        labels, previous = distances(centres).argmin(axis=0), centres
-        centres = np.array(
-            [np.average(cells, axis=0, weights=weights * (labels == label)) for label in np.unique(labels)]
-        )
-        if np.array_equal(centres, previous):
-            break
-    return distances(centres).min(axis=0) @ weights, sorted(centres.tolist())
+    tried = (
+        grid.selectExpr("*", f"explode(sequence(0, {starts - 1})) AS start")
+        .groupBy("start")
+        .applyInPandas(try_start, "cost double, start int, centres array<array<double>>")
+        .collect()
+    )
+    return min(tried)["centres"] if tried else None
 
 
-def _distances(centres: list) -> str:
+def _distances(centres: Centres) -> str:
     """A point's squared distances to ``centres``, as a SQL array."""
     squares = [" + ".join(f"pow({axis} - {literal(at)}, 2)" for axis, at in zip(AXES, centre)) for centre in centres]
     return f"array({', '.join(squares)})"
 
 
-def _nearest(centres: list) -> str:
+def _nearest(centres: Centres) -> str:
     return f"int(array_position({_distances(centres)}, array_min({_distances(centres)})) - 1)"
 
 
-def _fill_empty_cluster(points: DataFrame, centres: list) -> list | None:
-    """Centres that split one cluster in two, or None if every cluster is a single distinct point."""
-    clusters = points.groupBy(*named(cluster=_nearest(centres)))
-    ends = sorted(clusters.agg(*named(mean=_MEAN_POINT, low=f"min({_POINT})", high=f"max({_POINT})")).collect())
-    wide = next((cluster for cluster in ends if cluster["low"] != cluster["high"]), None)
-    return wide and [wide["low"], wide["high"], *[cluster["mean"] for cluster in ends if cluster is not wide]]
+def _clusters(points: DataFrame, centres: Centres, **aggregates: str) -> list[Row]:
+    """The ``cluster`` number, ``mean`` and further aggregates of each centre that has points, in order."""
+    grouped = points.groupBy(*named(cluster=_nearest(centres)))
+    return sorted(grouped.agg(*named(mean=_MEAN_POINT, **aggregates)).collect())
 
 
-def _settle(points: DataFrame, centres: list, k: int) -> tuple[list, list]:
+def _split_a_cluster(points: DataFrame, centres: Centres) -> Centres | None:
+    """Centres that make one cluster two, or None if every cluster is a single distinct point."""
+    clusters = _clusters(points, centres, low=f"min({_POINT})", high=f"max({_POINT})")
+    for wide in clusters:
+        if wide["low"] != wide["high"]:
+            return [wide["low"], wide["high"], *[other["mean"] for other in clusters if other is not wide]]
+    return None
+
+
+def _settle(points: DataFrame, centres: Centres, k: int) -> tuple[Centres, Centres]:
     """Iterate over all tickets. Returns the centres that define the clusters, and the clusters' means."""
     previous = None
     for _ in range(MAX_ITERATIONS):
         moved = f"count_if({_nearest(centres)} <> {_nearest(previous)})" if previous else "count(*)"
-        clusters = points.groupBy(*named(cluster=_nearest(centres)))
-        found = sorted(clusters.agg(*named(mean=_MEAN_POINT, tickets="count(*)", moved=moved)).collect())
-        if sum(row["moved"] for row in found) <= SETTLED_SHARE * sum(row["tickets"] for row in found):
+        clusters = _clusters(points, centres, tickets="count(*)", moved=moved)
+        if sum(row["moved"] for row in clusters) <= SETTLED_SHARE * sum(row["tickets"] for row in clusters):
             break
-        if len(found) < k and (refilled := _fill_empty_cluster(points, centres)):
+        if len(clusters) < k and (refilled := _split_a_cluster(points, centres)):
             previous, centres = None, refilled
-            continue
-        previous, centres = [centres[row["cluster"]] for row in found], [row["mean"] for row in found]
+        else:
+            previous, centres = [centres[row["cluster"]] for row in clusters], [row["mean"] for row in clusters]
     return previous or centres, centres
 
 
@@ -107,21 +112,18 @@ class WorkloadClusters:
     """A fitted segmentation: the scale of its axes, the centres that define the clusters, and their means."""
 
     axes: list[Column]
-    centres: list[list[float]]
-    means: list[list[float]]
+    centres: Centres
+    means: Centres
 
     @classmethod
-    def fit(cls, store: DataFrame, k: int = CLUSTERS, seed: int = SEED) -> WorkloadClusters:
+    def fit(cls, store: DataFrame, k: int = CLUSTERS, seed: int = SEED, starts: int = STARTS) -> WorkloadClusters:
         """Cluster all tickets of ``store``, which is read several times."""
         axes = standard_scores(store, CLUSTER_MEASURES)
         points = store.select(*axes)
-        cells, weights = _grid(points)
-        if not len(cells):
-            return cls(axes, [[0.0] * len(AXES)], [[0.0] * len(AXES)])
-        _, best = min(
-            _start_on_grid(cells, weights, k, np.random.default_rng([seed, start])) for start in range(STARTS)
-        )
-        return cls(axes, *_settle(points, best, k))
+        if best := _best_start(_grid(points), k, starts, seed):
+            return cls(axes, *_settle(points, best, k))
+        origin = [[0.0] * len(AXES)]
+        return cls(axes, origin, origin)
 
     def assign(self, tickets: DataFrame) -> DataFrame:
         """Add the standardized ``AXES``, ``workload_cluster`` and the ``squared_distance`` to its mean."""

@@ -5,7 +5,7 @@ Everything is a row-by-row expression, so decisions need no shuffle and also wor
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,15 +18,54 @@ from caseflow.operators.rules import CATEGORY_PREFIX
 from caseflow.operators.scalars import fetch_constant
 from caseflow.schema import UNKNOWN
 
-# The tiers, most severe first, with the least risk of the first two, their badges and their colours.
+# The tiers, most severe first, with their badges and colours.
 TIERS = ("HIGH RISK", "MEDIUM", "LOW RISK")
-HIGH_RISK_FROM, MEDIUM_RISK_FROM = 0.70, 0.40
 BADGES = ("CRITICAL ALERT", "ELEVATED RISK", "NORMAL WORKLOAD")
 COLORS = ("red", "amber", "emerald")
 
 # Mining at the default support gives at most 1,500 rules. A far larger store is refused.
 MAX_RULES = 100_000
 
+_CATEGORY_ITEM = f"concat({literal(CATEGORY_PREFIX)}, category)"
+
+
+@dataclass(frozen=True)
+class Playbook:
+    """How a desk turns risks into decisions.
+
+    Attributes:
+        high_risk_from: The least risk of the 'HIGH RISK' tier.
+        medium_risk_from: The least risk of the 'MEDIUM' tier.
+        match_whole_category: Explain a ticket only with rules about its own category. By default any
+            rule whose text contains the category will do, so 'Network 4' also finds 'Network 42'.
+        order_by_severity: Put 'MEDIUM' before 'LOW RISK' in the queue. By default tiers go by name.
+    """
+
+    high_risk_from: float = 0.70
+    medium_risk_from: float = 0.40
+    match_whole_category: bool = False
+    order_by_severity: bool = False
+
+    def by_tier(self, choices: Iterable[str]) -> str:
+        """The one of three SQL expressions, most severe first, that fits ``predicted_breach_risk``."""
+        high, medium, low = choices
+        return f"""CASE
+            WHEN predicted_breach_risk >= {literal(self.high_risk_from)} THEN {high}
+            WHEN predicted_breach_risk >= {literal(self.medium_risk_from)} THEN {medium}
+            ELSE {low}
+        END"""
+
+    def text_by_tier(self, texts: Iterable[str]) -> str:
+        """``by_tier`` for three constant texts."""
+        return self.by_tier(map(literal, texts))
+
+    @property
+    def rule_applies(self) -> str:
+        """Whether the rule ``candidate`` may explain a ticket's ``category``, as SQL. Text is taken literally."""
+        if self.match_whole_category:
+            return f"startswith(concat(candidate.antecedent, ' AND '), concat({_CATEGORY_ITEM}, ' AND '))"
+        return "contains(candidate.antecedent, category)"
+
 
 @dataclass(frozen=True)
 class Wording:
@@ -86,27 +125,8 @@ class RuleBook:
         """The strongest rule for which a SQL ``condition`` on ``candidate`` holds, as a struct; else null."""
         return f"get(filter({self._rules}, candidate -> {condition}), 0)"
 
-    def explaining(self, category: str) -> str:
-        """The strongest rule whose antecedent contains ``category`` as literal text."""
-        return self.first(f"contains(candidate.antecedent, {category})")
 
-
-def _by_tier(choices: Iterable[str]) -> str:
-    high, medium, low = choices
-    return f"""CASE
-        WHEN predicted_breach_risk >= {literal(HIGH_RISK_FROM)} THEN {high}
-        WHEN predicted_breach_risk >= {literal(MEDIUM_RISK_FROM)} THEN {medium}
-        ELSE {low} END"""
-
-
-def _text_by_tier(texts: Sequence[str]) -> str:
-    return _by_tier(map(literal, texts))
-
-
-RISK_TIER = _text_by_tier(TIERS)
-
-
-def with_decisions(scored: DataFrame, rules: RuleBook, wording: Wording) -> DataFrame:
+def with_decisions(scored: DataFrame, rules: RuleBook, playbook: Playbook, wording: Wording) -> DataFrame:
     """Add ``risk_tier``, ``recommended_action``, ``explainable_reason`` and the matching ``rule``.
 
     A matching rule explains a ticket in any tier. Without any rules every ticket gets the standard reason.
@@ -120,22 +140,21 @@ def with_decisions(scored: DataFrame, rules: RuleBook, wording: Wording) -> Data
         "lift": "string(rule.lift)",
     }
     standard = literal(wording.standard_reason)
-    unexplained = standard if rules.is_empty else _by_tier(
-        [fill(wording.high_risk_reason, **facts), standard, standard]
-    )
-    return scored.selectExpr("*", f"{rules.explaining('category')} AS rule").select(
+    warning = standard if rules.is_empty else fill(wording.high_risk_reason, **facts)
+    unexplained = playbook.by_tier([warning, standard, standard])
+    return scored.selectExpr("*", f"{rules.first(playbook.rule_applies)} AS rule").select(
         "*",
         *named(
-            risk_tier=RISK_TIER,
-            recommended_action=_by_tier(fill(action, **facts) for action in wording.actions),
+            risk_tier=playbook.text_by_tier(TIERS),
+            recommended_action=playbook.by_tier(fill(action, **facts) for action in wording.actions),
             explainable_reason=f"if(rule IS NULL, {unexplained}, {fill(wording.rule_reason, **facts)})",
         ),
     )
 
 
-def queue_entries(scored: DataFrame, rules: RuleBook) -> DataFrame:
+def queue_entries(scored: DataFrame, rules: RuleBook, playbook: Playbook = Playbook()) -> DataFrame:
     """Scored tickets as dispatchers see them."""
-    return with_decisions(scored, rules, QUEUE_WORDING).selectExpr(
+    return with_decisions(scored, rules, playbook, QUEUE_WORDING).selectExpr(
         "number AS ticket_id",
         "category",
         "priority",
@@ -148,17 +167,17 @@ def queue_entries(scored: DataFrame, rules: RuleBook) -> DataFrame:
     )
 
 
-def request_cards(scored: DataFrame, rules: RuleBook) -> DataFrame:
+def request_cards(scored: DataFrame, rules: RuleBook, playbook: Playbook = Playbook()) -> DataFrame:
     """The decision card that answers each scored intake request."""
-    return with_decisions(scored, rules, REQUEST_WORDING).selectExpr(
+    return with_decisions(scored, rules, playbook, REQUEST_WORDING).selectExpr(
         "request_id",
         "category",
         "subcategory",
         f"double({percent('predicted_breach_risk', 1)}) AS breach_probability",
         "predicted_breach_risk AS breach_probability_raw",
         "risk_tier",
-        f"{_text_by_tier(BADGES)} AS badge",
-        f"{_text_by_tier(COLORS)} AS color",
+        f"{playbook.text_by_tier(BADGES)} AS badge",
+        f"{playbook.text_by_tier(COLORS)} AS color",
         "recommended_group",
         "recommended_action",
         "explainable_reason",
@@ -168,13 +187,13 @@ def request_cards(scored: DataFrame, rules: RuleBook) -> DataFrame:
     )
 
 
-def submission_cards(scored: DataFrame, rules: RuleBook) -> DataFrame:
+def submission_cards(scored: DataFrame, rules: RuleBook, playbook: Playbook = Playbook()) -> DataFrame:
     """The decision for each scored ticket that was handed in for bulk scoring."""
-    return with_decisions(scored, rules, BULK_WORDING).selectExpr(
+    return with_decisions(scored, rules, playbook, BULK_WORDING).selectExpr(
         "submission_id",
         "predicted_breach_risk AS breach_probability",
         "risk_tier",
-        f"concat('[', {_text_by_tier(BADGES)}, ']') AS badge",
+        f"concat('[', {playbook.text_by_tier(BADGES)}, ']') AS badge",
         "recommended_group",
         "recommended_action",
         "rule.rule_order",
@@ -189,18 +208,11 @@ def category_rule_match(cases: DataFrame, mined: DataFrame) -> DataFrame:
     the result of ``mine_rules``, with the items that each rule tests.
     """
     rules = RuleBook(mined)
-    own_rule = rules.first(f"candidate.first_item = concat({literal(CATEGORY_PREFIX)}, category)")
+    own_rule = rules.first(f"candidate.first_item = {_CATEGORY_ITEM}")
+    shown = [f"rule.{name}" for name in ("rule_order", "antecedent", "confidence", "lift")]
     return (
         cases.groupBy("category")
         .agg(*named(tickets="count(*)"))
-        .selectExpr("*", f"{rules.explaining('category')} AS rule", f"{own_rule}.rule_order AS exact_rule_order")
-        .select(
-            "category",
-            "tickets",
-            "rule.rule_order",
-            "rule.antecedent",
-            "rule.confidence",
-            "rule.lift",
-            "exact_rule_order",
-        )
+        .selectExpr("*", f"{rules.first(Playbook().rule_applies)} AS rule")
+        .selectExpr("category", "tickets", *shown, f"{own_rule}.rule_order AS exact_rule_order")
     )

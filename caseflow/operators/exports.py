@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from caseflow.functions.csv_text import field_value, split_record, without_line_marks
-from caseflow.functions.sql import one_of
+from caseflow.functions.sql import evaluated_once, one_of
 from caseflow.schema import EXPORT_LINES_SCHEMA, LOG_COLUMNS, require_columns
 
 _HEADER = ",".join(LOG_COLUMNS)
@@ -14,11 +14,10 @@ _HEADER = ",".join(LOG_COLUMNS)
 def _records(lines: DataFrame) -> DataFrame:
     """The lines that are neither blank nor a header, with their ``fields`` if they have valid ones."""
     require_columns(lines, EXPORT_LINES_SCHEMA.names, "the export")
-    # As a generator's output, the fields are split once rather than again in every filter on them.
     return (
         lines.selectExpr(*EXPORT_LINES_SCHEMA.names, f"{without_line_marks('line_text')} AS record")
         .where(f"NOT {one_of('record', ['', _HEADER])}")
-        .selectExpr("*", f"explode(array({split_record('record')})) AS fields")
+        .selectExpr("*", evaluated_once(fields=split_record("record")))
     )
 
 
@@ -31,8 +30,11 @@ def readable_lines(lines: DataFrame) -> DataFrame:
 
 def unreadable_lines(lines: DataFrame) -> DataFrame:
     """The other lines as they came, with a ``status`` of 'bad_quotes' or 'too_many_fields'."""
+    # Most lines have neither a quote nor a comma too many, and need not be split to know that.
+    suspect = f"""contains(record, '"') OR substring_index(record, ',', {len(LOG_COLUMNS)}) <> record"""
     return (
         _records(lines)
+        .where(suspect)
         .where(f"fields IS NULL OR array_size(fields) > {len(LOG_COLUMNS)}")
         .selectExpr(*EXPORT_LINES_SCHEMA.names, "if(fields IS NULL, 'bad_quotes', 'too_many_fields') AS status")
     )

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from caseflow.functions import json_text
-from caseflow.functions.sql import literal
-from caseflow.schema import INTAKE_FIELDS, INTAKE_TEXT, LINK_FLAGS, require_columns
+from caseflow.functions.sql import evaluated_once, literal, named
+from caseflow.schema import INTAKE_FIELDS, INTAKE_NUMBERS, INTAKE_TEXT, LINK_FLAGS, require_columns
 
 # What a posted request means by each field that it leaves out.
 REQUEST_DEFAULTS = {
@@ -29,13 +30,18 @@ REQUEST_DEFAULTS = {
 
 # What a typed ticket means by a null: no text, no links, opened on a Tuesday at nine.
 TICKET_DEFAULTS = {
-    **dict.fromkeys(INTAKE_TEXT, ""), **dict.fromkeys(LINK_FLAGS, 0), "open_hour": 9, "open_dayofweek": 1
+    **dict.fromkeys(INTAKE_TEXT, ""),
+    **dict.fromkeys(LINK_FLAGS, 0),
+    "open_hour": 9,
+    "open_dayofweek": 1,
 }
 
+Defaults = Mapping[str, str | int]
+
 IS_ACCEPTED = "status = 'ok'"
 
 
-def validate_requests(requests: DataFrame) -> DataFrame:
+def validate_requests(requests: DataFrame, defaults: Defaults = REQUEST_DEFAULTS) -> DataFrame:
     """Check each distinct request's body against the intake fields, and fill in absent ones.
 
     ``status`` is 'ok', 'invalid' (``bad_fields`` names the offenders) or 'malformed' (the body is not
@@ -46,26 +52,21 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     def read(field: str) -> str:
         """The field's value or default; null if it is there but unacceptable."""
         convert = json_text.as_text if field in INTAKE_TEXT else json_text.as_int
-        given = json_text.has_member("members", field)
-        return f"if({given}, {convert(f'_{field}')}, {literal(REQUEST_DEFAULTS[field])}) AS {field}"
+        return f"if({json_text.has_member('members', field)}, {convert(f'_{field}')}, {literal(defaults[field])})"
 
     offenders = ", ".join(f"if({field} IS NULL, '{field}', NULL)" for field in sorted(INTAKE_FIELDS))
-    # As a generator's output, a body is parsed once rather than again in every filter on the result.
+    status = "CASE WHEN members IS NULL THEN 'malformed' WHEN bad_fields IS NULL THEN 'ok' ELSE 'invalid' END"
     return (
         requests.select("request_id", "body")
         .distinct()
-        .selectExpr("*", f"explode(array({json_text.parse_document('body')})) AS parsed")
+        .selectExpr("*", evaluated_once(parsed=json_text.parse_document("body")))
         .selectExpr("*", f"{json_text.document_members('parsed')} AS members")
         .selectExpr("*", *[f"{json_text.member('members', field)} AS _{field}" for field in INTAKE_FIELDS])
-        .selectExpr("request_id", "body", "members", *map(read, INTAKE_FIELDS))
+        .selectExpr("request_id", "body", "members", *[f"{read(field)} AS {field}" for field in INTAKE_FIELDS])
         .selectExpr("*", f"nullif(concat_ws(',', {offenders}), '') AS bad_fields")
-        .selectExpr(
-            "*",
-            "CASE WHEN members IS NULL THEN 'malformed' WHEN bad_fields IS NULL THEN 'ok' ELSE 'invalid' END AS status",
-        )
         .selectExpr(
             "request_id",
-            "status",
+            f"{status} AS status",
             "bad_fields",
             *[f"if({IS_ACCEPTED}, {field}, NULL) AS {field}" for field in INTAKE_FIELDS],
             f"if({IS_ACCEPTED}, NULL, body) AS body",
@@ -78,13 +79,8 @@ def rejected_requests(validated: DataFrame) -> DataFrame:
     return validated.where(f"NOT {IS_ACCEPTED}").select("request_id", "status", "bad_fields", "body")
 
 
-def with_ticket_defaults(tickets: DataFrame) -> DataFrame:
+def with_ticket_defaults(tickets: DataFrame, defaults: Defaults = TICKET_DEFAULTS) -> DataFrame:
     """Fill in null intake fields, and add the flag, hour and weekday columns if they are absent."""
     require_columns(tickets, INTAKE_TEXT, "the tickets to score")
-    present = set(tickets.columns)
-    return tickets.withColumns(
-        {
-            field: F.expr(f"coalesce({field if field in present else 'NULL'}, {literal(default)})")
-            for field, default in TICKET_DEFAULTS.items()
-        }
-    )
+    absent = {field: "int(NULL)" for field in INTAKE_NUMBERS if field not in tickets.columns}
+    return tickets.select("*", *named(**absent)).fillna(dict(defaults))

@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseflow.functions.numbers import total
 from caseflow.operators.ordering import OrderedGroups
-from caseflow.sources.scratch import materialize_and_sum
+from caseflow.operators.scalars import fetch_overall
+from caseflow.storage.scratch import materialize
 
 # A lookup table is broadcast only if it was measured to hold at most this many bytes.
 BROADCAST_BYTES_KEY = "spark.caseflow.broadcastBytes"
@@ -17,14 +19,19 @@ _ROW_OVERHEAD_BYTES = 32
 
 
 class Lookup:
-    """A table with one or a few rows per value of ``keys``, computed once and measured on the way."""
+    """A table with one or a few rows per value of ``keys``, computed once and then measured."""
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
-        row_bytes = f"octet_length(to_json(struct(*))) + {_ROW_OVERHEAD_BYTES}L"
-        self.table, size = materialize_and_sum(table, "lookup", row_bytes)
+        self.table = materialize(table, "lookup")
+        (size,) = fetch_overall(self.table, size=total(f"octet_length(to_json(struct(*))) + {_ROW_OVERHEAD_BYTES}L"))
         self.is_small = size <= int(table.sparkSession.conf.get(BROADCAST_BYTES_KEY, str(DEFAULT_BROADCAST_BYTES)))
 
+    @classmethod
+    def of_values(cls, rows: DataFrame, column: str) -> Lookup:
+        """The distinct values of one column, to filter other rows by."""
+        return cls(rows.select(column).distinct(), [column])
+
     def attach(self, rows: DataFrame, row_id: str, how: str = "left") -> DataFrame:
         """Join ``rows`` with the table; ``how`` is 'left', 'inner', 'semi' or 'anti'.
 

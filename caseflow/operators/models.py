@@ -23,10 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from caseflow.functions.sql import array_of, identifier, literal, named
 from caseflow.operators.encoding import routing_label, training_values
 from caseflow.operators.evaluation import BREACH_FLAG
+from caseflow.operators.scalars import fetch_overall
 from caseflow.operators.split import IS_TRAIN
 from caseflow.schema import INTAKE_FIELDS, INTAKE_NUMBERS, INTAKE_TEXT, SEED, UNKNOWN, require_columns
-from caseflow.sources import files
-from caseflow.sources.scratch import enable_checkpoints, materialize_and_sum
+from caseflow.storage import files
+from caseflow.storage.scratch import enable_checkpoints, materialize
 from caseflow.threads import concurrently
 
 PREDICTIONS = ("predicted_breach_risk", "predicted_breach_flag", "recommended_group")
@@ -87,11 +88,10 @@ def _training_examples(tickets: DataFrame, groups: list[str]) -> tuple[DataFrame
     key = [*INTAKE_FIELDS, "is_breached", "route"]
     labelled = tickets.where(IS_TRAIN).selectExpr("*", f"{routing_label(groups)} AS route")
     distinct = labelled.groupBy(*key).agg(*named(tickets="count(*)"))
-    (examples, count, routed), frequent = concurrently(
-        tickets.sparkSession,
-        lambda: materialize_and_sum(distinct, "examples", "1", "int(route IS NOT NULL)"),
-        lambda: _frequent_values(tickets),
+    examples, frequent = concurrently(
+        tickets.sparkSession, lambda: materialize(distinct, "examples"), lambda: _frequent_values(tickets)
     )
+    count, routed = fetch_overall(examples, count="count(*)", routed="count(route)")
     # MLlib wants at least as many examples as a field has codes.
     vocabulary = {field: sorted(values[: routed - 1]) for field, values in frequent.items()}
     # Every pass merges statistics from all partitions, so their number grows more slowly than the data.

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from caseflow.functions.numbers import total
 from caseflow.functions.sql import named, one_of
 from caseflow.operators.scalars import fetch_constant
-from caseflow.sources.scratch import materialize_and_sum
+from caseflow.storage.scratch import materialize
 
 SEGMENT = "_segment"
 
@@ -82,8 +82,8 @@ class OrderedGroups:
         is_long: A SQL condition on the keys that holds for the groups that were cut.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None):
-        self.row_count = rows.count() if row_count is None else row_count
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+        self.row_count = rows.count()
         self._keys, self._order = list(keys), list(order)
         self._sort_key = sort_key([*keys, *order])
         self._group_hash = f"xxhash64({', '.join(['0', *keys])})"
@@ -96,8 +96,7 @@ class OrderedGroups:
     @classmethod
     def computed_once(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """The same for rows that are costly to compute: they are written to working storage first."""
-        stored, row_count = materialize_and_sum(rows, "ordered", "1")
-        return cls(stored, keys, order, row_count)
+        return cls(materialize(rows, "ordered"), keys, order)
 
     def numbered(self, name: str) -> DataFrame:
         """The input with each row's place in its group, from 1, as a bigint."""

@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from caseflow.functions.numbers import total
-from caseflow.functions.sql import flag, identifier, literal, named
+from caseflow.functions.sql import flag, identifier, literal, named, one_of
 from caseflow.functions.times import hours_between
 from caseflow.functions.trace_order import TRACE_TIME
 from caseflow.operators.ordering import SEGMENT, OrderedGroups, top_ranked
 from caseflow.operators.scalars import with_overall
-from caseflow.operators.traces import IS_WAITING, steps
-from caseflow.schema import ACTIVE_STATE, require_columns
+from caseflow.operators.traces import steps
+from caseflow.schema import ACTIVE_STATE, WAITING_STATES, require_columns
 
 TRANSITION_KEY = ("incident_state", "next_state")
 TRANSITIONS_SCHEMA = "incident_state string, next_state string, frequency bigint, avg_duration_hrs double"
@@ -34,7 +34,7 @@ def transition_totals(log: DataFrame) -> DataFrame:
     return (
         _transitions(log)
         .groupBy(*TRANSITION_KEY)
-        .agg(*named(frequency="count(*)", timed="count(step_minutes)", minutes=total("step_minutes")))
+        .agg(*named(frequency="count(*)", timed="count(step_seconds)", seconds=total("step_seconds")))
     )
 
 
@@ -53,7 +53,7 @@ def adjust_totals(totals: DataFrame, removed: DataFrame, added: DataFrame) -> Da
 
 def average_durations(totals: DataFrame) -> DataFrame:
     """The directly-follows graph that ``transition_totals`` describe."""
-    return totals.selectExpr(*TRANSITION_KEY, "frequency", "try_divide(minutes, timed * 60) AS avg_duration_hrs")
+    return totals.selectExpr(*TRANSITION_KEY, "frequency", "try_divide(seconds, timed * 3600) AS avg_duration_hrs")
 
 
 def process_bottlenecks(log: DataFrame) -> DataFrame:
@@ -80,15 +80,15 @@ def compare_transitions(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def approx_transition_percentiles(log: DataFrame) -> DataFrame:
     """The median and tail durations of each transition, from mergeable sketches of bounded size."""
-    estimates = f"percentile_approx(step_minutes, array(0.5, 0.9, 0.99), {PERCENTILE_ACCURACY})"
+    estimates = f"percentile_approx(step_seconds, array(0.5, 0.9, 0.99), {PERCENTILE_ACCURACY})"
     return (
         _transitions(log)
         .groupBy(*TRANSITION_KEY)
-        .agg(*named(timed_transitions="count(step_minutes)", minutes=estimates))
+        .agg(*named(timed_transitions="count(step_seconds)", seconds=estimates))
         .select(
             *TRANSITION_KEY,
             "timed_transitions",
-            *named(p50_hrs="minutes[0] / 60", p90_hrs="minutes[1] / 60", p99_hrs="minutes[2] / 60"),
+            *named(p50_hrs="seconds[0] / 3600", p90_hrs="seconds[1] / 3600", p99_hrs="seconds[2] / 3600"),
         )
     )
 
@@ -118,24 +118,24 @@ def directly_follows(events: DataFrame, case: str, time: str, tie_breaks: Sequen
     )
 
 
-def process_features(log: DataFrame) -> DataFrame:
+def process_features(
+    log: DataFrame, waiting_states: Sequence[str] = WAITING_STATES, active_states: Sequence[str] = (ACTIVE_STATE,)
+) -> DataFrame:
     """One row per ticket: its events, groups, handoffs, ping-pongs and hours waiting or in active work."""
-    is_active = f"incident_state = {literal(ACTIVE_STATE)}"
-    return (
-        steps(log)
-        .groupBy("number")
-        .agg(
-            *named(
-                total_events="count(incident_state)",
-                unique_groups="count(DISTINCT assignment_group)",
-                total_handoffs="sum(is_handoff)",
-                ping_pong_count="sum(is_ping_pong_step)",
-                total_wait_hours=f"{total(f'if({IS_WAITING}, step_minutes, 0)')} / 60",
-                total_active_hours=f"{total(f'if({is_active}, step_minutes, 0)')} / 60",
-                is_ping_pong=flag("sum(is_ping_pong_step) > 0"),
-            )
-        )
+
+    def hours_in(states: Sequence[str]) -> str:
+        return total(f"if({one_of('incident_state', states)}, step_seconds, 0)") + " / 3600"
+
+    measures = named(
+        total_events="count(incident_state)",
+        unique_groups="count(DISTINCT assignment_group)",
+        total_handoffs="sum(is_handoff)",
+        ping_pong_count="sum(is_ping_pong_step)",
+        total_wait_hours=hours_in(waiting_states),
+        total_active_hours=hours_in(active_states),
+        is_ping_pong=flag("sum(is_ping_pong_step) > 0"),
     )
+    return steps(log).groupBy("number").agg(*measures)
 
 
 def process_summary(features: DataFrame) -> DataFrame:

@@ -7,13 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from caseflow.functions.numbers import fixed_text
-from caseflow.functions.sql import array_of, literal, named
+from caseflow.functions.sql import array_of, evaluated_once, literal, named
 from caseflow.functions.text import fill
-from caseflow.operators.decisions import RISK_TIER, TIERS, RuleBook, queue_entries
+from caseflow.operators.decisions import TIERS, Playbook, RuleBook, queue_entries
 from caseflow.operators.joins import Lookup
 from caseflow.operators.ordering import SEGMENT, OrderedGroups, top_ranked
 from caseflow.operators.scalars import with_overall
-from caseflow.sources.scratch import materialize
+from caseflow.storage.scratch import materialize
 
 QUEUE_SCHEMA = (
     "ticket_id string, category string, priority string, predicted_breach_risk double, recommended_group string, "
@@ -33,26 +33,20 @@ DEFAULT_PAGE_SIZE = 50
 _SHOWN = ("ticket_id", "category", "priority", "breach_risk", "risk_tier", "recommended_action", "explainable_reason")
 _SEARCHED = ("ticket_id", "category", "recommended_action")
 
+_SEVERITY = f"array_position({array_of(TIERS)}, risk_tier)"
 
-def dispatcher_queue(scored: DataFrame, rules: RuleBook) -> DataFrame:
-    """Scored tickets as a numbered queue: by tier name (HIGH, LOW, MEDIUM), then by ticket id."""
-    return OrderedGroups.computed_once(
-        queue_entries(scored, rules), [], ["risk_tier", "ticket_id"]
-    ).numbered("queue_position")
+
+def dispatcher_queue(scored: DataFrame, rules: RuleBook, playbook: Playbook = Playbook()) -> DataFrame:
+    """Scored tickets as a queue that is numbered by tier and then by ticket id."""
+    order = [_SEVERITY if playbook.order_by_severity else "risk_tier", "ticket_id"]
+    return OrderedGroups.computed_once(queue_entries(scored, rules, playbook), [], order).numbered("queue_position")
 
 
 def queue_sample(queue: DataFrame) -> DataFrame:
     """The first few tickets of each tier, most severe first, with texts cut to fit a line."""
-    heads = [
-        queue.where(f"risk_tier = {literal(tier)}").orderBy("queue_position").limit(size).selectExpr(
-            "*", f"{severity} AS severity"
-        )
-        for severity, (tier, size) in enumerate(zip(TIERS, SAMPLE_SIZES))
-    ]
-    taken = top_ranked(
-        reduce(DataFrame.union, heads), ["severity", "queue_position"], sum(SAMPLE_SIZES), "sample_position"
-    )
-    return taken.selectExpr(
+    heads = [head_of_tier(queue, tier, size) for tier, size in zip(TIERS, SAMPLE_SIZES)]
+    order = [_SEVERITY, "queue_position"]
+    return top_ranked(reduce(DataFrame.union, heads), order, sum(SAMPLE_SIZES), "sample_position").selectExpr(
         "sample_position",
         "ticket_id",
         "breach_risk",
@@ -62,14 +56,32 @@ def queue_sample(queue: DataFrame) -> DataFrame:
     )
 
 
-def _matches(tickets: DataFrame, views: DataFrame, keys: list[str]) -> DataFrame:
+def head_of_tier(queue: DataFrame, tier: str, count: int) -> DataFrame:
+    """The first ``count`` tickets of one tier."""
+    return queue.where(f"risk_tier = {literal(tier)}").orderBy("queue_position").limit(count)
+
+
+def _matches(tickets: DataFrame, views: DataFrame, *keys: str) -> DataFrame:
     """The tickets that each view keeps, found by joining on the tiers it shows and on any other ``keys``."""
     by_tier = Lookup(views.selectExpr("* EXCEPT (tiers)", "explode(tiers) AS risk_tier"), ["risk_tier", *keys])
-    searchable = tickets.selectExpr(
-        "*", f"inline(array(struct({', '.join(f'lower({name}) AS _{name}' for name in _SEARCHED)})))"
-    )
-    return by_tier.attach(searchable, "ticket_id", "inner").where(
-        " OR ".join(f"contains(_{name}, search)" for name in _SEARCHED)
+    lowered = evaluated_once(**{f"_{name}": f"lower({name})" for name in _SEARCHED})
+    is_found = " OR ".join(f"contains(_{name}, search)" for name in _SEARCHED)
+    return by_tier.attach(tickets.selectExpr("*", lowered), "ticket_id", "inner").where(is_found)
+
+
+def _match_counts(tickets: DataFrame, views: DataFrame) -> DataFrame:
+    """Per view and segment of the queue, the matches ``held`` there and ``skipped`` before it, and their total."""
+    in_view_order = f"OVER (PARTITION BY view_id ORDER BY if(all_tiers, -{SEGMENT}, {SEGMENT}))"
+    return (
+        _matches(tickets, views.select("view_id", "tiers", "search"))
+        .groupBy("view_id", SEGMENT)
+        .agg(*named(held="count(*)"))
+        .join(views, "view_id", "right")
+        .selectExpr(
+            "*",
+            f"sum(held) {in_view_order} - held AS skipped",
+            "coalesce(sum(held) OVER (PARTITION BY view_id), 0) AS total_matches",
+        )
     )
 
 
@@ -91,59 +103,44 @@ def queue_pages(queue: DataFrame, views: DataFrame) -> DataFrame:
         ),
     )
     tickets = OrderedGroups(queue.select(*_SHOWN), [], ["ticket_id"]).rows
-    in_view_order = f"OVER (PARTITION BY view_id ORDER BY if(all_tiers, -{SEGMENT}, {SEGMENT}))"
-    ranges = materialize(
-        _matches(tickets, views.select("view_id", "tiers", "search"), [])
-        .groupBy("view_id", SEGMENT)
-        .agg(*named(held="count(*)"))
-        .join(views, "view_id", "right")
-        .select(
-            "*",
-            *named(
-                skipped=f"sum(held) {in_view_order} - held",
-                total_matches="coalesce(sum(held) OVER (PARTITION BY view_id), 0)",
-            ),
-        ),
-        "page-ranges",
-    )
+    counts = materialize(_match_counts(tickets, views), "match-counts")
+
     place = f"row_number() OVER (PARTITION BY view_id, {SEGMENT} ORDER BY ticket_id)"
-    about_page = ["view_id", "match_position", "total_matches", "page_end < total_matches AS has_more"]
-    filled = (
-        _matches(tickets, ranges.where("skipped < page_end AND skipped + held > page_start"), [SEGMENT])
+    totals = ["total_matches", "page_end < total_matches AS has_more"]
+    filled_pages = (
+        _matches(tickets, counts.where("skipped < page_end AND skipped + held > page_start"), SEGMENT)
         .selectExpr("*", f"skipped + if(all_tiers, held + 1 - {place}, {place}) AS match_position")
         .where("match_position > page_start AND match_position <= page_end")
-        .selectExpr(*about_page, *_SHOWN)
+        .selectExpr("view_id", "match_position", *totals, *_SHOWN)
     )
-    empty = ranges.where("greatest(page_start, 0) >= least(page_end, total_matches)").selectExpr(
-        "*", "0L AS match_position"
+    empty_pages = (
+        counts.where("greatest(page_start, 0) >= least(page_end, total_matches)")
+        .selectExpr("view_id", "0L AS match_position", *totals)
+        .distinct()
     )
-    return filled.unionByName(empty.selectExpr(*about_page).distinct(), allowMissingColumns=True)
+    return filled_pages.unionByName(empty_pages, allowMissingColumns=True)
 
 
-def tier_outcomes(scored: DataFrame) -> DataFrame:
+def tier_outcomes(scored: DataFrame, playbook: Playbook = Playbook()) -> DataFrame:
     """What really happened to the tickets of each tier. ``scored`` are feature store rows with a risk."""
-    return (
-        scored.groupBy(*named(risk_tier=RISK_TIER))
-        .agg(
-            *named(
-                tickets="count(*)",
-                breached="sum(is_breached)",
-                breach_rate="avg(is_breached)",
-                avg_predicted_risk="avg(predicted_breach_risk)",
-                share_of_breaches="try_divide(sum(is_breached), sum(sum(is_breached)) OVER ())",
-                avg_handoffs="avg(total_handoffs)",
-                avg_wait_hours="avg(total_wait_hours)",
-                avg_resolution_hrs="avg(resolution_time_hrs)",
-            )
+    return scored.groupBy(*named(risk_tier=playbook.text_by_tier(TIERS))).agg(
+        *named(
+            tickets="count(*)",
+            breached="sum(is_breached)",
+            breach_rate="avg(is_breached)",
+            avg_predicted_risk="avg(predicted_breach_risk)",
+            share_of_breaches="try_divide(sum(is_breached), sum(sum(is_breached)) OVER ())",
+            avg_handoffs="avg(total_handoffs)",
+            avg_wait_hours="avg(total_wait_hours)",
+            avg_resolution_hrs="avg(resolution_time_hrs)",
         )
     )
 
 
 def dashboard_kpis(queue: DataFrame, rules: DataFrame, transitions: DataFrame, evaluation: DataFrame) -> DataFrame:
     """One row of headline figures. What an empty input would tell is 0 or null."""
-    label = fill(
-        "<a> -> <b> (<hours> hrs)", a="incident_state", b="next_state", hours=fixed_text("avg_duration_hrs", 1)
-    )
+    hours = fixed_text("avg_duration_hrs", 1)
+    label = fill("<state> -> <next> (<hours> hrs)", state="incident_state", next="next_state", hours=hours)
     slowest = f"min_by({label}, struct(-avg_duration_hrs, incident_state, next_state))"
     figures = queue.agg(*named(total_queued="count(*)", **TIER_COUNTS))
     figures = with_overall(figures, evaluation, model_auc="max(roc_auc)", routing_accuracy="max(routing_accuracy)")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -71,12 +71,17 @@ class Thresholds:
             raise InvalidSettingError("the support threshold must be positive: it bounds the number of rules")
 
 
-def _band(measure: str, bands: dict[int, str]) -> str:
+def _band(measure: str, bands: Mapping[int, str]) -> str:
     branches = " ".join(f"WHEN {measure} <= {bound} THEN {literal(item)}" for bound, item in bands.items())
     return f"CASE {branches} ELSE {literal(BEYOND_BANDS)} END"
 
 
-def case_items(store: DataFrame, categories: Sequence[str] | None = None) -> DataFrame:
+def case_items(
+    store: DataFrame,
+    categories: Sequence[str] | None = None,
+    handoff_bands: Mapping[int, str] = HANDOFF_BANDS,
+    wait_hour_bands: Mapping[int, str] = WAIT_HOUR_BANDS,
+) -> DataFrame:
     """Each ticket as five labelled items and an outcome.
 
     Only ``categories`` are named. By default ``store`` is read once more to find the most frequent.
@@ -89,8 +94,8 @@ def case_items(store: DataFrame, categories: Sequence[str] | None = None) -> Dat
         *named(
             category_item=f"concat({literal(CATEGORY_PREFIX)}, {category})",
             priority_item=f"concat({literal(PRIORITY_PREFIX)}, priority)",
-            handoffs_item=_band("total_handoffs", HANDOFF_BANDS),
-            wait_item=_band("total_wait_hours", WAIT_HOUR_BANDS),
+            handoffs_item=_band("total_handoffs", handoff_bands),
+            wait_item=_band("total_wait_hours", wait_hour_bands),
             ping_pong_item=f"if(is_ping_pong = 1, {literal(PING_PONG)}, {literal(NO_PING_PONG)})",
             outcome=f"if(is_breached = 1, {literal(SLA_BREACHED)}, {literal(SLA_MET)})",
         ),

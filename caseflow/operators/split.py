@@ -11,7 +11,7 @@ from caseflow.operators.cases import case_matrix
 from caseflow.operators.ordering import OrderedGroups, sort_key
 from caseflow.operators.scalars import fetch_constant
 from caseflow.schema import INTAKE_TEXT
-from caseflow.sources.scratch import materialize
+from caseflow.storage.scratch import materialize
 
 TRAIN_SHARE = 0.8
 

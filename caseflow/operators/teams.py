@@ -18,17 +18,17 @@ _OWN_GROUP = or_unknown("assignment_group")
 
 
 def _pair_totals(moves: DataFrame, cases: DataFrame, **pair: str) -> DataFrame:
-    """Per pair of groups: its moves, their minutes, and the tickets and breached tickets concerned."""
+    """Per pair of groups: its moves, their seconds, and the tickets and breached tickets concerned."""
     return (
         moves.groupBy("number", *named(**pair))
-        .agg(*named(moves="count(*)", timed="count(step_minutes)", minutes="sum(step_minutes)"))
+        .agg(*named(moves="count(*)", timed="count(step_seconds)", seconds="sum(step_seconds)"))
         .join(cases.select("number", "is_breached"), "number")
         .groupBy(*pair)
         .agg(
             *named(
                 moves="sum(moves)",
                 timed="sum(timed)",
-                minutes=total("minutes"),
+                seconds=total("seconds"),
                 tickets="count(*)",
                 breached_tickets="sum(is_breached)",
             )
@@ -45,7 +45,7 @@ def group_handoff_graph(log: DataFrame, cases: DataFrame) -> DataFrame:
         "moves AS handoffs",
         "tickets",
         "breached_tickets",
-        "try_divide(minutes, timed * 60) AS avg_step_hrs",
+        "try_divide(seconds, timed * 3600) AS avg_step_hrs",
     )
 
 
@@ -53,7 +53,7 @@ def ping_pong_pairs(log: DataFrame, cases: DataFrame) -> DataFrame:
     """Which group gets tickets straight back from which, and the hours they were away."""
     away = steps(log).where("is_handoff = 1 AND next_group = previous_group")
     return _pair_totals(away, cases, home_group="next_group", via_group=_OWN_GROUP).selectExpr(
-        "home_group", "via_group", "moves AS bounces", "tickets", "breached_tickets", "minutes / 60 AS hours_away"
+        "home_group", "via_group", "moves AS bounces", "tickets", "breached_tickets", "seconds / 3600 AS hours_away"
     )
 
 
@@ -67,9 +67,9 @@ def group_dwell(log: DataFrame) -> DataFrame:
             *named(
                 updates="count(*)",
                 tickets="count(DISTINCT number)",
-                total_hours=f"{total('step_minutes')} / 60",
-                avg_hours="try_divide(sum(step_minutes), count(step_minutes) * 60)",
-                max_hours="max(step_minutes) / 60",
+                total_hours=f"{total('step_seconds')} / 3600",
+                avg_hours="try_divide(sum(step_seconds), count(step_seconds) * 3600)",
+                max_hours="max(step_seconds) / 3600",
             )
         )
     )
@@ -78,11 +78,11 @@ def group_dwell(log: DataFrame) -> DataFrame:
 def bypass_savings(log: DataFrame, cases: DataFrame) -> DataFrame:
     """Per resolving group, the handoffs and hours that passed before its tickets first reached it."""
     traces = in_trace_order(log)
-    minutes = "coalesce(step_minutes, 0)"
-    progress = traces.with_running_totals(annotated(traces), step="1", hops="is_handoff", minutes=minutes)
+    seconds = "coalesce(step_seconds, 0)"
+    progress = traces.with_running_totals(annotated(traces), step="1", hops="is_handoff", seconds=seconds)
     # Running totals never fall, so a group's least ones are those at the ticket's first arrival.
     arrivals = progress.groupBy("number", *named(final_resolving_group="assignment_group")).agg(
-        *named(is_direct="min(step) = 1", hops="min(hops - is_handoff)", minutes=f"min(minutes - {minutes})")
+        *named(is_direct="min(step) = 1", hops="min(hops - is_handoff)", seconds=f"min(seconds - {seconds})")
     )
     return (
         arrivals.join(cases, ["number", "final_resolving_group"])
@@ -92,7 +92,7 @@ def bypass_savings(log: DataFrame, cases: DataFrame) -> DataFrame:
                 tickets="count(*)",
                 direct_tickets="count_if(is_direct)",
                 avoidable_hops="sum(hops)",
-                avoidable_hours="sum(minutes) / 60",
+                avoidable_hours="sum(seconds) / 3600",
                 direct_breach_rate="avg(if(is_direct, is_breached, NULL))",
                 indirect_breach_rate="avg(if(is_direct, NULL, is_breached))",
             )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from caseflow.functions.sql import flag, named, one_of
-from caseflow.functions.times import minutes_between
+from caseflow.functions.times import seconds_between
 from caseflow.functions.trace_order import PLACE, TRACE_ORDER
 from caseflow.operators.ordering import OrderedGroups
 from caseflow.schema import WAITING_STATES
@@ -46,7 +46,7 @@ def annotated(traces: OrderedGroups) -> DataFrame:
 
     The added columns are ``next_time``, ``next_state``, ``next_group``, ``previous_group`` and:
 
-    * ``step_minutes``, the time until the next update.
+    * ``step_seconds``, the time until the next update.
     * ``is_handoff``: the next update has another group. Getting a first group counts; losing one does not.
     * ``is_ping_pong_step``: the ticket is back with its group after exactly one update elsewhere.
     """
@@ -60,7 +60,7 @@ def annotated(traces: OrderedGroups) -> DataFrame:
     ).select(
         "*",
         *named(
-            step_minutes=minutes_between("sys_updated_at", "next_time"),
+            step_seconds=seconds_between("sys_updated_at", "next_time"),
             is_handoff=flag("next_group IS NOT NULL AND NOT assignment_group <=> next_group"),
             is_ping_pong_step=flag("assignment_group = earlier_group AND NOT assignment_group <=> previous_group"),
         ),
@@ -82,7 +82,7 @@ def trace_steps(log: DataFrame) -> DataFrame:
         *_STEP_FACTS,
         "next_state",
         "next_group",
-        "step_minutes / 60 AS step_duration_hrs",
+        "step_seconds / 3600 AS step_duration_hrs",
         f"{flag(IS_WAITING)} AS is_waiting",
         "is_handoff",
         "is_ping_pong_step",

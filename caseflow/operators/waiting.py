@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from caseflow.functions.sql import named, one_of
-from caseflow.functions.times import minutes_between
+from caseflow.functions.times import seconds_between
 from caseflow.functions.trace_order import last_known
 from caseflow.operators.cases import IS_OPEN, case_matrix
 from caseflow.operators.joins import Lookup
@@ -42,7 +42,7 @@ def stalled_tickets(log: DataFrame, hours: int = MILESTONE_HOURS) -> DataFrame:
     )
     return (
         with_overall(runs, log, now="max(sys_updated_at)")
-        .selectExpr(*described, "waiting_since", f"{minutes_between('waiting_since', 'now')} / 60 AS waiting_hours")
+        .selectExpr(*described, "waiting_since", f"{seconds_between('waiting_since', 'now')} / 3600 AS waiting_hours")
         .where(f"waiting_hours > {hours}")
     )
 

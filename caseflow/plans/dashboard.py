@@ -8,7 +8,7 @@ from caseflow.functions.sql import literal, named
 from caseflow.operators import process, queue
 from caseflow.operators.decisions import TIERS
 from caseflow.plans.phases import stored_rules
-from caseflow.sources.workspace import Workspace
+from caseflow.storage.workspace import Workspace
 
 
 def _queue(workspace: Workspace) -> DataFrame:
@@ -61,4 +61,4 @@ def queue_sample(workspace: Workspace) -> DataFrame:
 
 def next_urgent_ticket(workspace: Workspace) -> DataFrame:
     """The high-risk ticket at the head of the queue, if there is one."""
-    return _queue(workspace).where(f"risk_tier = {literal(TIERS[0])}").orderBy("queue_position").limit(1)
+    return queue.head_of_tier(_queue(workspace), TIERS[0], 1)

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from caseflow.operators import catalog, exports
-from caseflow.sources.workspace import Workspace
+from caseflow.storage.workspace import Workspace
 from caseflow.threads import concurrently
 
 logger = logging.getLogger(__name__)

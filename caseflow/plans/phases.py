@@ -24,10 +24,10 @@ from caseflow.operators.models import NO_PREDICTIONS, PREDICTIONS, IntakeModels
 from caseflow.operators.quality import cleaning_report
 from caseflow.operators.queue import dispatcher_queue
 from caseflow.operators.rules import BREACH, RULE_COLUMNS, RULES_SCHEMA, case_items, mine_rules
-from caseflow.operators.split import IS_TEST, temporal_split
+from caseflow.operators.split import IS_TEST, IS_TRAIN, temporal_split
 from caseflow.operators.traces import event_traces
 from caseflow.settings import Settings
-from caseflow.sources.workspace import Workspace
+from caseflow.storage.workspace import Workspace
 from caseflow.threads import concurrently
 
 logger = logging.getLogger(__name__)
@@ -70,11 +70,10 @@ def profile_store(store: DataFrame, workspace: Workspace, settings: Settings = S
         lambda: with_anomaly_flags(store, settings.outlier_share, settings.seed).drop("anomaly_score"),
         lambda: WorkloadClusters.fit(store, settings.clusters, settings.seed),
     )
+    clustered = clusters.assign(flagged).selectExpr(*flagged.columns, "workload_cluster")
     profiles, _ = concurrently(
         workspace.spark,
-        lambda: workspace.case_profiles.replace(
-            clusters.assign(flagged).selectExpr(*flagged.columns, "workload_cluster")
-        ),
+        lambda: workspace.case_profiles.replace(clustered),
         lambda: workspace.outlier_audit.replace(flagged.where("is_pathological = 1")),
     )
     return profiles
@@ -87,6 +86,8 @@ def explain(workspace: Workspace, settings: Settings = Settings()) -> None:
 
 def store_rules(store: DataFrame, workspace: Workspace, settings: Settings = Settings()) -> DataFrame:
     """Write the rule store. It has its columns even if no rule qualifies."""
+    if settings.rules_from_training_only:
+        store = temporal_split(store, settings.train_share).where(IS_TRAIN)
     return workspace.rules.replace(mine_rules(case_items(store), BREACH, settings.thresholds).select(*RULE_COLUMNS))
 
 
@@ -113,7 +114,7 @@ def store_models(tickets: DataFrame, workspace: Workspace, settings: Settings =
 
 def train_and_score(tickets: DataFrame, workspace: Workspace, settings: Settings = Settings()) -> DataFrame:
     """``store_models``, and store their predictions for the test side. Without training tickets there are none."""
-    if tickets.where(f"NOT {IS_TEST}").isEmpty():
+    if tickets.where(IS_TRAIN).isEmpty():
         scored = tickets.limit(0).selectExpr("*", *NO_PREDICTIONS)
     else:
         scored = store_models(tickets, workspace, settings).score(tickets.where(IS_TEST))
@@ -128,6 +129,7 @@ def store_evaluation(
     return workspace.evaluation.replace(report.selectExpr("*", f"{literal(settings.train_share)} AS train_share"))
 
 
-def dispatch(workspace: Workspace) -> DataFrame:
+def dispatch(workspace: Workspace, settings: Settings = Settings()) -> DataFrame:
     """Turn the stored scores and rules into the dispatcher queue."""
-    return workspace.queue.replace(dispatcher_queue(workspace.scored_tickets.read(), RuleBook(stored_rules(workspace))))
+    scored, rules = workspace.scored_tickets.read(), RuleBook(stored_rules(workspace))
+    return workspace.queue.replace(dispatcher_queue(scored, rules, settings.playbook))

@@ -8,29 +8,50 @@ repeated, or interrupted and started again, and the tables can be refreshed at d
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from caseflow.functions.sql import named
 from caseflow.functions.text import is_given
 from caseflow.operators import cases, process
 from caseflow.operators.cleaning import clean_log, require_log_columns
+from caseflow.operators.decisions import Playbook
 from caseflow.operators.joins import Lookup
 from caseflow.operators.scalars import fetch_overall
+from caseflow.operators.traces import UPDATE_COLUMNS
 from caseflow.plans.scoring import Scorer
-from caseflow.schema import LOG_COLUMNS, require_columns
-from caseflow.sources.scratch import materialize
-from caseflow.sources.tables import Table
-from caseflow.sources.workspace import Workspace
+from caseflow.schema import LOG_COLUMNS, LOG_SCHEMA, require_columns
+from caseflow.sources.inputs import read_parquet
+from caseflow.storage.scratch import materialize, scratch_scope
+from caseflow.storage.tables import Table
+from caseflow.storage.workspace import Workspace
 from caseflow.threads import concurrently
 
+# A function from cleaned log lines to one row per ticket.
+PerTicket = Callable[[DataFrame], DataFrame]
+
+# Both further columns are null until a message gives the line.
+_MERGED_SCHEMA = StructType(list(LOG_SCHEMA)).add("feed_id", "long").add("is_inserted", "boolean")
+
 
 def store_log(raw: DataFrame, workspace: Workspace) -> None:
-    """Start the merged log afresh from a raw log."""
+    """Start the merged log afresh from a copy of a raw log."""
     require_log_columns(raw)
-    workspace.merged_log.replace(
-        raw.selectExpr("line_no", "'kept' AS change_type", "bigint(NULL) AS feed_id", *LOG_COLUMNS)
-    )
+    workspace.merged_log.replace(raw.select(*LOG_SCHEMA.names).to(_MERGED_SCHEMA))
+
+
+def adopt_log(path: str, workspace: Workspace) -> None:
+    """Start the merged log afresh from a Parquet log that stays as it is and where it is."""
+    require_log_columns(read_parquet(workspace.spark, path))
+    workspace.merged_log.adopt(path, _MERGED_SCHEMA)
+
+
+def merged_lines(workspace: Workspace) -> DataFrame:
+    """The merged log, with whether each line was 'kept', 'inserted' or 'replaced', and by which message."""
+    change_type = "CASE WHEN feed_id IS NULL THEN 'kept' WHEN is_inserted THEN 'inserted' ELSE 'replaced' END"
+    return workspace.merged_log.read().selectExpr("line_no", f"{change_type} AS change_type", "feed_id", *LOG_COLUMNS)
 
 
 def deliveries(feed: DataFrame, count: int) -> Iterator[DataFrame]:
@@ -43,86 +64,96 @@ def deliveries(feed: DataFrame, count: int) -> Iterator[DataFrame]:
             yield feed.where(f"{day} BETWEEN {start} AND {start + days - 1}")
 
 
+@scratch_scope()
 def merge_delivery(delivery: DataFrame, workspace: Workspace) -> None:
     """Upsert a delivery into the merged log by ``line_no``. The greatest ``feed_id`` wins, whenever it came."""
     require_columns(delivery, ("feed_id", "line_no", *LOG_COLUMNS), "the feed")
     newest = delivery.groupBy("line_no").agg(*named(message=f"max(struct(feed_id, {', '.join(LOG_COLUMNS)}))"))
-    lines = Lookup(delivery.select("line_no").distinct(), ["line_no"])
-    stored = workspace.merged_log.read().selectExpr("line_no", "change_type AS earlier_change", "feed_id AS earlier_id")
+    stored = workspace.merged_log.read().selectExpr("line_no", "feed_id", "is_inserted IS NOT true AS is_original")
+    overwritten = Lookup.of_values(delivery, "line_no").attach(stored, "line_no", "semi")
     changes = (
-        newest.join(lines.attach(stored, "line_no", "semi"), "line_no", "left")
-        .where("earlier_id IS NULL OR message.feed_id > earlier_id")
-        .selectExpr("line_no", "if(earlier_change <> 'inserted', 'replaced', 'inserted') AS change_type", "message.*")
+        newest.join(overwritten, "line_no", "left")
+        .where("feed_id IS NULL OR message.feed_id > feed_id")
+        .selectExpr("line_no", "message.*", "is_original IS NOT true AS is_inserted")
     )
     workspace.merged_log.upsert(changes, ["line_no"])
 
 
 def _touched_tickets(log: Table, since: int | None) -> Lookup | None:
     """The tickets that gained, lost or changed a line after version ``since``; None if that may be any."""
-    written = since and log.written_since(since)
+    written = log.written_since(since) if since else None
     if written is None:
         return None
-    overwritten = Lookup(written.select("line_no"), ["line_no"]).attach(
-        log.read(since).select("line_no", "number"), "line_no", "semi"
-    )
-    return Lookup(
-        written.select("number").union(overwritten.select("number")).where(is_given("number")).distinct(), ["number"]
-    )
-
-
-def _updates_of(tickets: Lookup, raw: DataFrame) -> DataFrame:
-    return clean_log(materialize(tickets.attach(raw, "line_no", "semi"), "touched"))
+    earlier = log.read(since).select("line_no", "number")
+    overwritten = Lookup.of_values(written, "line_no").attach(earlier, "line_no", "semi")
+    numbers = written.select("number").union(overwritten.select("number"))
+    return Lookup.of_values(numbers.where(is_given("number")), "number")
 
 
+@scratch_scope()
 def _refresh_tickets(
-    table: Table, key: str, log: Table, compute: Callable[[DataFrame], DataFrame], basis: object = None
+    table: Table, key: str, log: Table, build: PerTicket, rebuild: PerTicket, basis: object = None
 ) -> None:
-    """Bring a table with a row per ticket up to date. It is rebuilt if ``basis``, its other inputs, changed."""
+    """Bring a table with a row per ticket up to date.
+
+    ``rebuild`` gets the cleaned lines of the touched tickets. ``build`` gets the whole log instead
+    the first time, and whenever ``basis``, which stands for the table's other inputs, has changed.
+    """
     notes, current = table.notes, {"log_version": log.version, "basis": basis}
     if notes == current:
         return
     raw = log.read(current["log_version"])
-    touched = _touched_tickets(log, notes.get("log_version") if notes.get("basis") == basis else None)
+    touched = _touched_tickets(log, notes.get("log_version")) if notes.get("basis") == basis else None
     if touched is None:
-        table.replace(compute(clean_log(raw)), **current)
+        table.replace(build(clean_log(raw)), **current)
     else:
-        table.upsert(compute(_updates_of(touched, raw)), [key], delete=touched.table.toDF(key), **current)
+        changed = rebuild(clean_log(touched.attach(raw, "line_no", "semi")))
+        table.upsert(changed, [key], delete=touched.table.toDF(key), **current)
+
+
+def _traces_of(touched_lines: DataFrame) -> DataFrame:
+    """Trace operators read their input several times, so the search for these lines is done only once."""
+    return materialize(touched_lines.select(*UPDATE_COLUMNS), "touched")
 
 
 def refresh_feature_store(workspace: Workspace) -> None:
     """Make the feature store reflect the merged log. Tickets left without usable lines are deleted."""
-    _refresh_tickets(workspace.feature_store, "number", workspace.merged_log, cases.build_feature_store)
 
+    def rebuild(lines: DataFrame) -> DataFrame:
+        return cases.feature_store(cases.case_matrix(lines), process.process_features(_traces_of(lines)))
+
+    _refresh_tickets(workspace.feature_store, "number", workspace.merged_log, cases.build_feature_store, rebuild)
 
-def refresh_open_queue(workspace: Workspace) -> None:
+
+def refresh_open_queue(workspace: Workspace, playbook: Playbook = Playbook()) -> None:
     """Make the queue of unresolved tickets reflect the merged log and the saved models and rules."""
-    _refresh_tickets(
-        workspace.open_queue,
-        "ticket_id",
-        workspace.merged_log,
-        lambda log: Scorer(workspace).queue_entries(cases.open_cases(log)),
-        basis=[workspace.models.version, workspace.rules.version],
-    )
 
+    def entries(log: DataFrame) -> DataFrame:
+        return Scorer(workspace, playbook).queue_entries(cases.open_cases(log))
 
-def refresh_transitions(workspace: Workspace) -> None:
-    """Make the transitions reflect the merged log.
+    basis = [workspace.models.version, workspace.rules.version, asdict(playbook)]
+    _refresh_tickets(workspace.open_queue, "ticket_id", workspace.merged_log, entries, entries, basis)
 
-    What the touched tickets contributed before is taken out of the totals, and what they do now is put in.
-    """
-    log, totals, version = workspace.merged_log, workspace.transition_totals, workspace.merged_log.version
+
+def _caught_up_totals(totals: Table, log: Table, version: int) -> DataFrame:
+    """Take out of the totals what the touched tickets contributed before, and put in what they do now."""
     since = totals.notes.get("log_version")
-    if since != version:
-        touched = _touched_tickets(log, since)
-        if touched is None:
-            updated = process.transition_totals(clean_log(log.read(version)))
-        else:
-            removed, added = concurrently(
-                workspace.spark,
-                lambda: process.transition_totals(_updates_of(touched, log.read(since))),
-                lambda: process.transition_totals(_updates_of(touched, log.read(version))),
-            )
-            updated = process.adjust_totals(totals.read(), removed, added)
-        totals.replace(updated, log_version=version)
+    touched = _touched_tickets(log, since)
+    if touched is None:
+        return process.transition_totals(clean_log(log.read(version)))
+
+    def contribution(as_of: int) -> DataFrame:
+        return process.transition_totals(_traces_of(clean_log(touched.attach(log.read(as_of), "line_no", "semi"))))
+
+    removed, added = concurrently(log.spark, lambda: contribution(since), lambda: contribution(version))
+    return process.adjust_totals(totals.read(), removed, added)
+
+
+@scratch_scope()
+def refresh_transitions(workspace: Workspace) -> None:
+    """Make the transitions reflect the merged log. Those that no longer occur are removed."""
+    totals, version = workspace.transition_totals, workspace.merged_log.version
+    if totals.notes.get("log_version") != version:
+        totals.replace(_caught_up_totals(totals, workspace.merged_log, version), log_version=version)
     if workspace.transitions.notes.get("log_version") != version:
         workspace.transitions.replace(process.average_durations(totals.read()), log_version=version)

@@ -15,8 +15,9 @@ from caseflow.operators.scalars import with_overall
 from caseflow.plans import phases
 from caseflow.settings import Settings
 from caseflow.sources.inputs import fingerprint, read_log
-from caseflow.sources.tables import Output
-from caseflow.sources.workspace import Workspace
+from caseflow.storage.scratch import scratch_scope
+from caseflow.storage.tables import Output
+from caseflow.storage.workspace import Workspace
 from caseflow.threads import concurrently
 
 logger = logging.getLogger(__name__)
@@ -54,7 +55,8 @@ def run(
             logger.info("%s is up to date", name)
             return
         started = time.monotonic()
-        job()
+        with scratch_scope():
+            job()
         space.progress(name).save(**state())
         logger.info("%s took %.1f s", name, time.monotonic() - started)
 
@@ -72,7 +74,8 @@ def run(
         prepared = [space.traces, space.cases, space.cleaning_report]
         phase("prepare", lambda: phases.prepare(read_log(spark, source), space), prepared, fingerprint(spark, source))
     concurrently(spark, mine_process, train_models)
-    phase("dispatch", lambda: phases.dispatch(space), [space.scored_tickets, space.rules, space.queue])
+    dispatched = [space.scored_tickets, space.rules, space.queue]
+    phase("dispatch", lambda: phases.dispatch(space, settings), dispatched, asdict(settings))
     return space
 
 

@@ -6,20 +6,22 @@ from pyspark.sql import DataFrame
 
 from caseflow.errors import MissingModelsError
 from caseflow.operators import decisions
+from caseflow.operators.decisions import Playbook
 from caseflow.operators.intake import IS_ACCEPTED, rejected_requests, validate_requests, with_ticket_defaults
 from caseflow.operators.models import IntakeModels
 from caseflow.plans.phases import stored_rules
-from caseflow.sources.scratch import materialize
-from caseflow.sources.workspace import Workspace
+from caseflow.storage.scratch import materialize
+from caseflow.storage.workspace import Workspace
 from caseflow.threads import concurrently
 
 
 class Scorer:
     """A workspace's models and rules as they are when it is made. A missing rule store counts as empty."""
 
-    def __init__(self, workspace: Workspace):
+    def __init__(self, workspace: Workspace, playbook: Playbook = Playbook()):
         if not workspace.models.version:
             raise MissingModelsError(f"there are no saved models in {workspace.path}; run the train phase first")
+        self.playbook = playbook
         self.models, self.rules = concurrently(
             workspace.spark,
             lambda: IntakeModels.load(workspace.spark, workspace.models.folder),
@@ -28,15 +30,15 @@ class Scorer:
 
     def request_cards(self, validated: DataFrame) -> DataFrame:
         """A decision card for each accepted row of ``validate_requests``."""
-        return decisions.request_cards(self.models.score(validated.where(IS_ACCEPTED)), self.rules)
+        return decisions.request_cards(self.models.score(validated.where(IS_ACCEPTED)), self.rules, self.playbook)
 
     def submission_cards(self, tickets: DataFrame) -> DataFrame:
         """A decision for each typed ticket with a ``submission_id``. Absent fields get their defaults."""
-        return decisions.submission_cards(self.models.score(with_ticket_defaults(tickets)), self.rules)
+        return decisions.submission_cards(self.models.score(with_ticket_defaults(tickets)), self.rules, self.playbook)
 
     def queue_entries(self, cases: DataFrame) -> DataFrame:
         """A queue entry for each row of a case matrix."""
-        return decisions.queue_entries(self.models.score(cases), self.rules)
+        return decisions.queue_entries(self.models.score(cases), self.rules, self.playbook)
 
 
 def check_requests(requests: DataFrame, workspace: Workspace) -> DataFrame:
@@ -46,12 +48,12 @@ def check_requests(requests: DataFrame, workspace: Workspace) -> DataFrame:
     return validated.drop("body")
 
 
-def score_requests(requests: DataFrame, workspace: Workspace) -> DataFrame:
+def score_requests(requests: DataFrame, workspace: Workspace, playbook: Playbook = Playbook()) -> DataFrame:
     """Answer every valid request with a decision card, and quarantine the others."""
-    scorer = Scorer(workspace)
+    scorer = Scorer(workspace, playbook)
     return scorer.request_cards(check_requests(requests, workspace))
 
 
-def score_tickets(tickets: DataFrame, workspace: Workspace) -> DataFrame:
+def score_tickets(tickets: DataFrame, workspace: Workspace, playbook: Playbook = Playbook()) -> DataFrame:
     """Score typed tickets in bulk."""
-    return Scorer(workspace).submission_cards(tickets)
+    return Scorer(workspace, playbook).submission_cards(tickets)

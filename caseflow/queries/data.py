@@ -8,7 +8,7 @@ from caseflow.operators.cases import build_feature_store, case_matrix
 from caseflow.operators.cleaning import clean_log
 from caseflow.operators.split import temporal_split
 from caseflow.sources.inputs import read_parquet
-from caseflow.sources.scratch import materialize
+from caseflow.storage.scratch import materialize
 
 
 def path(data_dir: str, name: str) -> str:

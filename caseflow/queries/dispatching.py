@@ -14,7 +14,7 @@ from caseflow.plans import dashboard, phases
 from caseflow.plans.run import run, run_summary
 from caseflow.queries import data
 from caseflow.schema import INTAKE_FIELDS
-from caseflow.sources.workspace import Workspace
+from caseflow.storage.workspace import Workspace
 from caseflow.threads import concurrently
 
 

@@ -8,7 +8,7 @@ from caseflow.operators import process, teams, traces, waiting
 from caseflow.operators.cases import case_matrix
 from caseflow.plans import dashboard
 from caseflow.queries import data
-from caseflow.sources.workspace import Workspace
+from caseflow.storage.workspace import Workspace
 
 
 def trace_steps(spark: SparkSession, data_dir: str) -> DataFrame:

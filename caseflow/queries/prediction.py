@@ -9,7 +9,7 @@ from caseflow.operators.baseline import HISTORY_COLUMNS
 from caseflow.plans import phases
 from caseflow.queries import data
 from caseflow.schema import INTAKE_FIELDS, INTAKE_TEXT
-from caseflow.sources.workspace import Workspace
+from caseflow.storage.workspace import Workspace
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:

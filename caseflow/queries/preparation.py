@@ -11,7 +11,7 @@ from caseflow.operators import cases, cleaning, quality, traces
 from caseflow.plans import ingest, phases
 from caseflow.queries import data
 from caseflow.schema import LOG_COLUMNS
-from caseflow.sources.workspace import Workspace
+from caseflow.storage.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 

@@ -8,7 +8,7 @@ from caseflow.operators import anomaly, cases, clusters, scaling
 from caseflow.operators.scaling import MEASURES
 from caseflow.plans import phases
 from caseflow.queries import data
-from caseflow.sources.workspace import Workspace
+from caseflow.storage.workspace import Workspace
 
 
 def feature_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,17 +10,12 @@ from caseflow.operators.process import compare_transitions
 from caseflow.plans import refresh
 from caseflow.queries import data
 from caseflow.queries.serving import prepare_for_scoring
-from caseflow.sources.workspace import Workspace
-from caseflow.threads import concurrently
-
-
-def _with_stored_log(data_dir: str, workspace: Workspace) -> Workspace:
-    refresh.store_log(data.table(workspace.spark, data_dir, "incident_log"), workspace)
-    return workspace
+from caseflow.storage.workspace import Workspace
 
 
 def _before_and_after_feed(job: Callable[[Workspace], None], data_dir: str, workspace: Workspace) -> None:
     """Let a refresh job build version 1 of its table from the log, and then catch up with the feed."""
+    refresh.adopt_log(data.path(data_dir, "incident_log"), workspace)
     job(workspace)
     refresh.merge_delivery(data.table(workspace.spark, data_dir, "incident_feed"), workspace)
     job(workspace)
@@ -28,15 +23,16 @@ def _before_and_after_feed(job: Callable[[Workspace], None], data_dir: str, work
 
 def merge_log_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log and merge the feed's new, late and corrected lines into it, in two deliveries."""
-    workspace = _with_stored_log(data_dir, Workspace.temporary(spark))
+    workspace = Workspace.temporary(spark)
+    refresh.store_log(data.table(spark, data_dir, "incident_log"), workspace)
     for delivery in refresh.deliveries(data.table(spark, data_dir, "incident_feed"), count=2):
         refresh.merge_delivery(delivery, workspace)
-    return workspace.merged_log.read()
+    return refresh.merged_lines(workspace)
 
 
 def refresh_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature store after the feed, with only touched tickets recomputed; ``is_new`` marks those it added."""
-    workspace = _with_stored_log(data_dir, Workspace.temporary(spark))
+    workspace = Workspace.temporary(spark)
     _before_and_after_feed(refresh.refresh_feature_store, data_dir, workspace)
     store, known = workspace.feature_store.read(), workspace.feature_store.read(1).selectExpr("number", "true AS known")
     return store.join(known, "number", "left").selectExpr(*store.columns, "known IS NULL AS is_new")
@@ -44,14 +40,13 @@ def refresh_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the stored transitions from the feed, and show each of them before and after."""
-    workspace = _with_stored_log(data_dir, Workspace.temporary(spark))
+    workspace = Workspace.temporary(spark)
     _before_and_after_feed(refresh.refresh_transitions, data_dir, workspace)
     return compare_transitions(workspace.transitions.read(1), workspace.transitions.read())
 
 
 def refresh_open_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queue of unresolved tickets after the feed, kept current with saved models and rules."""
-    workspace = Workspace.temporary(spark)
-    concurrently(spark, lambda: prepare_for_scoring(data_dir, workspace), lambda: _with_stored_log(data_dir, workspace))
+    workspace = prepare_for_scoring(data_dir, Workspace.temporary(spark))
     _before_and_after_feed(refresh.refresh_open_queue, data_dir, workspace)
     return workspace.open_queue.read()

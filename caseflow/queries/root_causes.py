@@ -9,7 +9,7 @@ from caseflow.operators.rules import ITEM_SOURCES
 from caseflow.operators.split import temporal_split
 from caseflow.plans import dashboard, phases
 from caseflow.queries import data
-from caseflow.sources.workspace import Workspace
+from caseflow.storage.workspace import Workspace
 
 
 def case_items(spark: SparkSession, data_dir: str) -> DataFrame:

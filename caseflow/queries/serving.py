@@ -12,7 +12,7 @@ from caseflow.operators.split import temporal_split
 from caseflow.plans import ingest, phases, scoring
 from caseflow.queries import data
 from caseflow.schema import INTAKE_FIELDS
-from caseflow.sources.workspace import Workspace
+from caseflow.storage.workspace import Workspace
 from caseflow.threads import concurrently
 
 

@@ -9,7 +9,7 @@ from caseflow.queries import data
 from caseflow.queries.serving import prepare_for_scoring
 from caseflow.schema import FEED_SCHEMA, LOG_SCHEMA, NEW_TICKETS_SCHEMA, REQUESTS_SCHEMA
 from caseflow.sources.inputs import stream_parquet
-from caseflow.sources.workspace import Workspace
+from caseflow.storage.workspace import Workspace
 from caseflow.streaming import intake, tickets
 
 

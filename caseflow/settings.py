@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from caseflow.errors import InvalidSettingError
 from caseflow.operators.clusters import CLUSTERS
+from caseflow.operators.decisions import Playbook
 from caseflow.operators.encoding import ROUTING_GROUPS
 from caseflow.operators.models import TreeSettings
 from caseflow.operators.rules import Thresholds
@@ -16,15 +17,26 @@ from caseflow.schema import SEED
 
 @dataclass(frozen=True)
 class Settings:
-    """Everything that decides a run's results, apart from its input."""
+    """Everything that decides a run's results, apart from its input.
+
+    Attributes:
+        train_share: The share of tickets, oldest first, that the models learn from.
+        outlier_share: The share of tickets that are flagged as pathological.
+        seed: The seed of every random choice.
+        clusters: The number of workload types.
+        routing_groups: How many of the busiest resolving groups the routing model chooses among.
+        rules_from_training_only: Keep the newer tickets out of rule mining too, not only out of the models.
+    """
 
     train_share: float = TRAIN_SHARE
     outlier_share: float = OUTLIER_SHARE
     seed: int = SEED
     clusters: int = CLUSTERS
     routing_groups: int = ROUTING_GROUPS
+    rules_from_training_only: bool = False
     thresholds: Thresholds = Thresholds()
     trees: TreeSettings = TreeSettings()
+    playbook: Playbook = Playbook()
 
     def __post_init__(self) -> None:
         for name in ("train_share", "outlier_share"):

@@ -1 +1 @@
-"""Readers for raw inputs, and the places where results are stored."""
+"""Reading raw inputs from files, and writing results out for other tools."""

@@ -16,8 +16,8 @@ from caseflow.operators.joins import Lookup
 from caseflow.operators.ordering import OrderedGroups
 from caseflow.operators.scalars import fetch_overall
 from caseflow.schema import LOG_COLUMNS, require_columns
-from caseflow.sources import files
-from caseflow.sources.scratch import materialize
+from caseflow.storage import files
+from caseflow.storage.scratch import materialize
 
 
 @contextmanager

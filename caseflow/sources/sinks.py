@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from caseflow.errors import CaseflowError
-from caseflow.sources import files
+from caseflow.storage import files
 
 # Writer options by format. The CSV is the kind spreadsheets read, and no text is trimmed.
 EXPORT_FORMATS = {

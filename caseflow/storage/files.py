@@ -12,6 +12,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and from the root, so that it means the same to any later job."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
     system, location = _resolve(spark, path)
@@ -47,9 +53,17 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"could not publish {path}: is another job writing here?")
 
 
-def make_transient_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed again when this Spark application exits."""
-    system, location = _resolve(spark, path)
-    if system.exists(location) or not system.mkdirs(location):
-        raise OSError(f"could not create {path} as a new folder")
-    system.deleteOnExit(location)
+class TransientFolder:
+    """A new folder with a unique name, which is removed when this Spark application exits at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
+        self._system, self._location = _resolve(spark, self.path)
+        if self._system.exists(self._location) or not self._system.mkdirs(self._location):
+            raise OSError(f"could not create {self.path} as a new folder")
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

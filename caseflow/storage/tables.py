@@ -13,12 +13,12 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from caseflow.errors import MissingInputError
-from caseflow.functions.sql import named
-from caseflow.sources import files
+from caseflow.storage import files
+from caseflow.storage.scratch import materialize
 
 # Readers apply pending upserts on the fly, so those are folded into the table once there are this many.
 MAX_PENDING_UPSERTS = 8
@@ -27,6 +27,11 @@ MAX_PENDING_UPSERTS = 8
 MAX_PENDING_APPENDS = 32
 
 
+def _is_own(folder: str) -> bool:
+    """Whether a record names one of the output's own folders, rather than the full path of adopted files."""
+    return "/" not in folder
+
+
 class Output:
     """A versioned output of any kind, such as saved models."""
 
@@ -81,7 +86,8 @@ class Table(Output):
     """A table that is replaced, or else either appended to or upserted by key."""
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
+        paths = [f"{self.path}/{folder}" if _is_own(folder) else folder for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table's rows, now or as of an earlier version."""
@@ -115,13 +121,23 @@ class Table(Output):
             return None
         return self._scan([record["written"] for record in records], StructType.fromJson(records[-1]["schema"]))
 
+    def _start_from(self, folder: str, schema: StructType, notes: dict) -> None:
+        layout = {"schema": schema.jsonValue(), "rows": [folder], "appends": [], "upserts": []}
+        self._publish(self.version, {**layout, "written": folder, "notes": notes})
+
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        version, folder = self.version, self._new_folder(rows.write.parquet)
-        layout = {"schema": rows.schema.jsonValue(), "rows": [folder], "appends": [], "upserts": []}
-        self._publish(version, {**layout, "written": folder, "notes": notes})
+        folder = self._new_folder(rows.write.parquet)
+        self._start_from(folder, rows.schema, notes)
         return self._scan([folder], rows.schema)
 
+    def adopt(self, path: str, schema: StructType) -> None:
+        """Make existing Parquet files the whole table without copying them. They must not change afterwards.
+
+        Columns of ``schema`` that the files lack are null.
+        """
+        self._start_from(files.full_path(self.spark, path), schema, {})
+
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add ``rows``, creating the table if need be."""
         if not (version := self.version):
@@ -140,11 +156,12 @@ class Table(Output):
         Only stored ids in the range of the new ones are compared, so Parquet skips most old files.
         """
         if self.version:
-            low, high = rows.selectExpr(f"min({id_column})", f"max({id_column})").first()
+            ids = materialize(rows.select(id_column), "ids")
+            low, high = ids.selectExpr(f"min({id_column})", f"max({id_column})").first()
             if low is None:
                 return
-            stored = self.read().where(f"{id_column} BETWEEN {low} AND {high}").select(id_column)
-            rows = rows.join(stored, id_column, "anti")
+            seen = self.read().where(f"{id_column} BETWEEN {low} AND {high}").join(ids, id_column, "semi")
+            rows = rows.join(seen, id_column, "anti")
         self.append(rows)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], delete: DataFrame | None = None, **notes: Any) -> None:
@@ -162,9 +179,8 @@ class Table(Output):
         changes = rows.selectExpr("*", "false AS _deleted")
         if delete is not None:
             changes = changes.unionByName(delete.selectExpr(*key, "true AS _deleted"), allowMissingColumns=True)
-        observed = Observation()
-        folder = self._new_folder(changes.observe(observed, *named(changes="count(*)")).write.parquet)
-        if not observed.get.get("changes") and notes == record["notes"]:
+        folder = self._new_folder(changes.write.parquet)
+        if notes == record["notes"] and self._scan([folder], changes.schema).isEmpty():
             return
         self._publish(
             version,
@@ -180,4 +196,4 @@ class Table(Output):
 
         oldest_needed = max(min(oldest_needed, self.version), 1)
         unused = folders(range(1, oldest_needed)) - folders(range(oldest_needed, self.version + 1))
-        return sorted(f"{self.path}/{folder}" for folder in unused)
+        return sorted(f"{self.path}/{folder}" for folder in unused if _is_own(folder))

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from caseflow.sources.scratch import scratch_folder
-from caseflow.sources.tables import Output, Table
+from caseflow.storage.scratch import scratch_folder
+from caseflow.storage.tables import Output, Table
 
 
 class Workspace:
@@ -61,7 +61,7 @@ class Workspace:
     @classmethod
     def temporary(cls, spark: SparkSession) -> Workspace:
         """A new workspace in shared working storage, which lasts as long as the Spark application."""
-        return cls(spark, scratch_folder(spark, "workspace"))
+        return cls(spark, scratch_folder(spark, "workspace").path)
 
     def _table(self, name: str) -> Table:
         return Table(self.spark, f"{self.path}/{name}")

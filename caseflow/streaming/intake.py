@@ -11,17 +11,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from caseflow.operators import baseline
 from caseflow.operators.cleaning import IS_CORRUPT, clean_log
+from caseflow.operators.decisions import Playbook
 from caseflow.plans.scoring import Scorer, check_requests
-from caseflow.sources.workspace import Workspace
+from caseflow.storage.workspace import Workspace
 from caseflow.streaming.runner import start
 
 
-def score_requests(requests: DataFrame, workspace: Workspace, every: str | None = None) -> StreamingQuery:
+def score_requests(
+    requests: DataFrame, workspace: Workspace, every: str | None = None, playbook: Playbook = Playbook()
+) -> StreamingQuery:
     """Append one decision card per valid request to ``request_cards``, and quarantine the others.
 
     The models and rules are those saved when the stream starts.
     """
-    scorer = Scorer(workspace)
+    scorer = Scorer(workspace, playbook)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         workspace.request_cards.append_new(scorer.request_cards(check_requests(batch, workspace)), "request_id")

@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from caseflow.sources.workspace import Workspace
+from caseflow.storage.scratch import scratch_scope
+from caseflow.storage.workspace import Workspace
 
 
 def start(
@@ -21,12 +22,13 @@ def start(
 
     It runs a batch ``every`` interval, such as '1 minute'; with None it works off what has arrived
     and ends. After a failure Spark repeats the last batch, so ``apply_batch`` must be idempotent.
+    What a batch puts in working storage is removed when it ends.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", workspace.stream_checkpoint(job))
-        .foreachBatch(apply_batch)
+        .foreachBatch(scratch_scope()(apply_batch))
         .trigger(**trigger)
         .start()
     )

@@ -2,8 +2,8 @@
 
 Status is a running aggregate with one small state row per ticket. Features and alerts depend on
 the neighbours of each update, and a late one can land anywhere in a ticket of any length, which no
-single state value could hold. Those jobs keep the updates in a table instead, and recompute the
-tickets that a batch touches with the batch operators, which spread a long ticket over many tasks.
+single state value could hold. Those jobs keep the updates in a table instead, and work out each
+batch's effect from the updates around it.
 """
 
 from __future__ import annotations
@@ -14,27 +14,31 @@ from pyspark.sql.streaming import StreamingQuery
 from caseflow.functions.sql import literal
 from caseflow.operators.cases import ticket_status
 from caseflow.operators.cleaning import clean_log
-from caseflow.operators.joins import Lookup
+from caseflow.operators.increments import advanced_features, alert_changes
 from caseflow.operators.process import process_features
 from caseflow.operators.scalars import fetch_overall
 from caseflow.operators.traces import UPDATE_COLUMNS
-from caseflow.operators.waiting import MILESTONE_HOURS, inactivity_alerts
-from caseflow.sources.scratch import materialize
-from caseflow.sources.tables import Table
-from caseflow.sources.workspace import Workspace
+from caseflow.operators.waiting import inactivity_alerts
+from caseflow.storage.tables import Table
+from caseflow.storage.workspace import Workspace
 from caseflow.streaming.runner import start
 
 
-def _remember(history: Table, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame | None]:
-    """Add a batch to ``history`` unless it is a repeat. Returns its updates, and any earlier ones."""
-    if history.notes.get("batch_id") != batch_id:
+def _has_taken(table: Table, batch_id: int) -> bool:
+    """Whether a batch that Spark repeats after a failure had already changed ``table``."""
+    return table.notes.get("batch_id") == batch_id
+
+
+def _remember(history: Table, batch: DataFrame, batch_id: int) -> tuple[DataFrame | None, DataFrame]:
+    """Add a batch to ``history``. Returns the earlier updates, None for the first batch, and its own."""
+    if not _has_taken(history, batch_id):
         history.append(batch, batch_id=batch_id)
     before = history.version - 1
-    return (history.written_since(before), history.read(before)) if before else (history.read(), None)
+    return (history.read(before), history.written_since(before)) if before else (None, history.read())
 
 
-def _whole_traces(tickets: Lookup, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
-    return arrived.unionByName(materialize(tickets.attach(earlier, "line_no", "semi"), "touched"))
+def _timestamp(text: str | None) -> str:
+    return f"cast({literal(text)} AS timestamp_ntz)"
 
 
 def track_status(log: DataFrame, workspace: Workspace, every: str | None = None) -> StreamingQuery:
@@ -48,36 +52,32 @@ def track_status(log: DataFrame, workspace: Workspace, every: str | None = None)
 
 def track_features(log: DataFrame, workspace: Workspace, every: str | None = None) -> StreamingQuery:
     """Keep ``live_features`` equal to the process features of all updates seen so far."""
+    table = workspace.live_features
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        updates, earlier = _remember(workspace.live_features_history, batch, batch_id)
-        if earlier is not None:
-            updates = _whole_traces(Lookup(updates.select("number").distinct(), ["number"]), updates, earlier)
-        workspace.live_features.upsert(process_features(updates), ["number"])
+        if _has_taken(table, batch_id):
+            return
+        earlier, arrived = _remember(workspace.live_features_history, batch, batch_id)
+        changed = process_features(arrived) if earlier is None else advanced_features(table.read(), earlier, arrived)
+        table.upsert(changed, ["number"], batch_id=batch_id)
 
     return start(clean_log(log).select(*UPDATE_COLUMNS), workspace, "track_features", apply_batch, every)
 
 
 def raise_alerts(log: DataFrame, workspace: Workspace, every: str | None = None) -> StreamingQuery:
     """Keep ``alerts`` current: raise them as log time passes, clear them, and withdraw those disproved later."""
-
-    def timestamp(text: str | None) -> str:
-        return f"cast({literal(text)} AS timestamp_ntz)"
+    table = workspace.alerts
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        updates, earlier = _remember(workspace.alerts_history, batch, batch_id)
-        before = timestamp(workspace.alerts.notes.get("now"))
-        now = fetch_overall(updates, now=f"string(greatest(max(sys_updated_at), {before}))")["now"]
-        outdated = None
-        if earlier is not None:
-            # Tickets that the batch does not mention can pass their milestone too.
-            milestone = f"INTERVAL {MILESTONE_HOURS} HOURS"
-            due = earlier.where(
-                f"sys_updated_at >= {before} - {milestone} AND sys_updated_at < {timestamp(now)} - {milestone}"
-            )
-            touched = Lookup(updates.union(due).select("number").distinct(), ["number"])
-            outdated = touched.attach(workspace.alerts.read(), "line_no", "semi")
-            updates = _whole_traces(touched, updates, earlier)
-        workspace.alerts.upsert(inactivity_alerts(updates, timestamp(now)), ["line_no"], delete=outdated, now=now)
+        if _has_taken(table, batch_id):
+            return
+        earlier, arrived = _remember(workspace.alerts_history, batch, batch_id)
+        then = _timestamp(table.notes.get("now"))
+        now = fetch_overall(arrived, now=f"string(greatest(max(sys_updated_at), {then}))")["now"]
+        if earlier is None:
+            outdated, raised = None, inactivity_alerts(arrived, _timestamp(now))
+        else:
+            outdated, raised = alert_changes(earlier, arrived, then, _timestamp(now))
+        table.upsert(raised, ["line_no"], delete=outdated, batch_id=batch_id, now=now)
 
     return start(clean_log(log).select(*UPDATE_COLUMNS), workspace, "raise_alerts", apply_batch, every)

@@ -11,8 +11,8 @@ from pyspark.sql import SparkSession
 from caseflow.operators.joins import BROADCAST_BYTES_KEY
 from caseflow.operators.ordering import MIN_SEGMENT_ROWS_KEY
 from caseflow.plans.run import run
-from caseflow.sources.scratch import CHECKPOINT_DIR_KEY
-from caseflow.sources.workspace import Workspace
+from caseflow.storage.scratch import CHECKPOINT_DIR_KEY
+from caseflow.storage.workspace import Workspace
 from tests import made_up
 
 
@@ -24,6 +24,12 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        # Tests run thousands of tiny jobs, so starting quickly matters more than peak speed.
+        .config(
+            "spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
+        )
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.buffer.pageSize", "1m")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

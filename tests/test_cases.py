@@ -26,6 +26,14 @@ def test_only_the_exact_corrupt_state_is_dropped_and_the_count_is_reported(spark
     assert "2 corrupt rows" in caplog.text
 
 
+def test_a_log_with_other_conventions_can_be_cleaned(spark):
+    raw = raw_log(spark, update("A", state="void"), update("?", group="-", sys_updated_at="2024-03-09T01:00:00"))
+    cleaned = clean_log(
+        raw, markers=["-"], is_corrupt="incident_state <=> 'void'", parse_time="try_cast({} AS timestamp_ntz)".format
+    )
+    assert [(row.number, row.assignment_group, row.sys_updated_at) for row in cleaned.collect()] == [("?", None, at(1))]
+
+
 def test_missing_columns_are_all_named(spark):
     with pytest.raises(MissingColumnsError, match="opened_at, made_sla"):
         clean_log(raw_log(spark).drop("opened_at", "made_sla"))

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from caseflow.operators import isolation_trees
+from caseflow.operators import kernels
 from caseflow.operators.anomaly import with_anomaly_flags
 from caseflow.operators.clusters import AXES, WorkloadClusters
 from caseflow.operators.scaling import MEASURES
@@ -52,16 +52,16 @@ def features(data_dir):
 def test_batch_path_lengths_equal_splitting_the_sample_point_by_point():
     random = np.random.default_rng(1)
     sample, points = random.poisson(1.5, (200, 3)).astype(float), random.normal(2, 3, (300, 3))
-    columns, thresholds, lengths = isolation_trees.grow(sample, random)
+    columns, thresholds, lengths = kernels.grow_tree(sample, random)
 
     def walk(point, held, node=1, depth=0):
         if depth == 8 or len(np.unique(held, axis=0)) == 1:
-            return depth + isolation_trees.expected_depth(len(held))
+            return depth + kernels.expected_depth(len(held))
         values, side = held[:, columns[node]], point[columns[node]] > thresholds[node]
         assert values.min() <= thresholds[node] < values.max()
         return walk(point, held[(values > thresholds[node]) == side], 2 * node + side, depth + 1)
 
-    assert isolation_trees.path_lengths(points, columns, thresholds, lengths).tolist() == [
+    assert kernels.path_lengths(points, columns, thresholds, lengths).tolist() == [
         walk(point, sample) for point in points
     ]
 

@@ -7,7 +7,7 @@ import pytest
 from caseflow.plans import refresh
 from caseflow.plans.scoring import Scorer
 from caseflow.queries import data, refreshing
-from caseflow.sources import files
+from caseflow.storage import files
 from tests import brute_force, made_up
 from tests.compare import assert_matches_plain_sql, assert_same_rows, rows_of, run_plain_sql
 from tests.made_up import update
@@ -46,7 +46,7 @@ def test_deliveries_may_come_in_any_order_twice_and_with_stops(spark, odd_dir, w
     refresh.merge_delivery(data.table(spark, odd_dir, "incident_feed"), workspace)
     refresh_all(workspace)
     assert workspace.merged_log.version == merged
-    assert_matches_plain_sql(workspace.merged_log.read(), "merge_log_feed", odd_dir)
+    assert_matches_plain_sql(refresh.merged_lines(workspace), "merge_log_feed", odd_dir)
     assert_same_rows(
         workspace.feature_store.read(), [row[:-1] for row in run_plain_sql("refresh_feature_store", odd_dir).fetchall()]
     )

@@ -6,7 +6,7 @@ import pytest
 
 from caseflow.errors import InvalidSettingError
 from caseflow.operators import rules
-from caseflow.operators.decisions import RuleBook, queue_entries
+from caseflow.operators.decisions import Playbook, RuleBook, queue_entries
 from caseflow.operators.queue import dispatcher_queue
 from tests.compare import rows_of
 from tests.made_up import frame
@@ -114,3 +114,13 @@ def test_reasons_match_categories_as_literal_text(spark):
     assert {
         entry.explainable_reason for entry in queue_entries(tickets, rule_book(spark)).collect()
     } == {"Standard ticket characteristics."}
+
+
+def test_a_playbook_can_move_the_cuts_order_by_severity_and_match_whole_categories(spark):
+    playbook = Playbook(high_risk_from=0.9, medium_risk_from=0.2, match_whole_category=True, order_by_severity=True)
+    tickets = frame(spark, SCORED, [("T1", "Net", "P", 0.1, "G"), ("T2", "Net 4", "P", 0.8, "G")])
+    queue = dispatcher_queue(tickets, rule_book(spark, "Cat: Net 42", "Cat: Net 4 AND nan"), playbook)
+    assert rows_of(queue.orderBy("queue_position").select("risk_tier", "explainable_reason")) == [
+        ("MEDIUM", "Matches Rule: {Cat: Net 4 AND nan} (Historical Confidence: 82%)"),
+        ("LOW RISK", "Standard ticket characteristics."),
+    ]

@@ -13,9 +13,11 @@ from pyspark.errors import PySparkException
 from caseflow.errors import CaseflowError, MissingColumnsError, MissingInputError
 from caseflow.plans.ingest import import_exports
 from caseflow.schema import LOG_COLUMNS
-from caseflow.sources import files, inputs, tables
-from caseflow.sources.scratch import CHECKPOINT_DIR_KEY, materialize
+from caseflow.sources import inputs
 from caseflow.sources.sinks import export
+from caseflow.storage import files, tables
+from caseflow.storage.scratch import CHECKPOINT_DIR_KEY, materialize, scratch_scope
+from caseflow.threads import concurrently
 from tests import made_up
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up import frame
@@ -78,12 +80,16 @@ def test_a_published_file_is_never_overwritten(spark, tmp_path):
     assert files.read_text(spark, str(tmp_path / "record")) == "first é"
 
 
-def test_working_storage_is_the_folder_that_the_session_names(spark, tmp_path):
+def test_working_storage_is_where_the_session_says_and_a_scope_removes_only_its_own(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     session.conf.set(CHECKPOINT_DIR_KEY, str(tmp_path))
     stored = materialize(session.range(3), "numbers")
-    assert stored.count() == 3 and all(str(tmp_path) in file for file in stored.inputFiles())
+    with scratch_scope():
+        concurrently(session, lambda: materialize(stored, "copy"), lambda: materialize(stored, "copy"))
+        assert len(list(tmp_path.iterdir())) == 3
+    assert len(list(tmp_path.iterdir())) == 1
+    assert stored.count() == 3
 
 
 def test_csv_logs_are_numbered_in_reading_order_across_files_and_splits(strained_spark, tmp_path):
