@@ -19,19 +19,10 @@ def without_line_marks(line: str) -> str:
 
 
 def split_record(line: str) -> str:
-    """The fields of a record, still quoted; null if the line is not a series of valid fields."""
+    """The unquoted fields of a record; null if the line is not a series of valid fields."""
+    fields = f"regexp_extract_all(concat({line}, ','), r'({_FIELD}),', 1)"
+    unquoted = """if(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
     return rf"""CASE
         WHEN NOT contains({line}, '"') THEN split({line}, ',')
-        WHEN concat({line}, ',') RLIKE r'\A(?:{_FIELD},)++\z'
-            THEN regexp_extract_all(concat({line}, ','), r'({_FIELD}),', 1)
-    END"""
-
-
-def field_value(field: str) -> str:
-    """The content of a field from ``split_record``; null if it is empty."""
-    unquoted = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""CASE
-        WHEN {field} IN ('', '""') THEN NULL
-        WHEN startswith({field}, '"') THEN {unquoted}
-        ELSE {field}
+        WHEN concat({line}, ',') RLIKE r'\A(?:{_FIELD},)++\z' THEN transform({fields}, field -> {unquoted})
     END"""

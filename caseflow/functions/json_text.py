@@ -8,7 +8,10 @@ JSON source, in which nested strings keep their tags.
 
 from __future__ import annotations
 
-from caseflow.functions.sql import literal
+import json
+from collections.abc import Mapping
+
+from caseflow.functions.sql import array_of, literal
 
 _TAG = "~"
 # A string that is never closed matches too, and stays unclosed. That keeps the scan linear.
@@ -29,15 +32,18 @@ def document_members(parsed: str) -> str:
     return f"if(array_size({parsed}) = 2 AND map_contains_key(get({parsed}, 1), 'end'), get({parsed}, 0), NULL)"
 
 
-def has_member(members: str, name: str) -> str:
-    """Whether an object has a member called exactly ``name``, even one that is null."""
-    return f"map_contains_key({members}, {literal(_TAG + name)})"
+def with_defaults(members: str, defaults: Mapping[str, object]) -> str:
+    """An object for ``member`` to search: its own members, last first, followed by ``defaults``."""
+    names = array_of(_TAG + name for name in defaults)
+    values = array_of(_TAG + value if isinstance(value, str) else json.dumps(value) for value in defaults.values())
+    return f"""named_struct(
+        'names', concat(reverse(map_keys({members})), {names}),
+        'values', concat(reverse(map_values({members})), {values}))"""
 
 
-def member(members: str, name: str) -> str:
-    """The value of the last member called ``name``; null if it is absent or null."""
-    from_end = f"int(array_position(reverse(map_keys({members})), {literal(_TAG + name)}))"
-    return f"get(map_values({members}), size({members}) - {from_end})"
+def member(searchable: str, name: str) -> str:
+    """The value of the last member called exactly ``name``, or its default if there is none."""
+    return f"get({searchable}.values, int(array_position({searchable}.names, {literal(_TAG + name)})) - 1)"
 
 
 def last_entries(members: str) -> str:

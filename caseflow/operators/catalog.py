@@ -13,6 +13,8 @@ from caseflow.operators.ordering import OrderedGroups
 from caseflow.operators.scalars import fetch_overall
 from caseflow.schema import CATALOG_DOCS_SCHEMA, UNKNOWN, require_columns
 
+_EMPTY_DOCUMENT = {"categories": [], "cat_subcat_map": {}, "locations": []}
+
 _LIST = ["list_name", "parent_category"]
 _ENTRY = [*_LIST, "entry"]
 
@@ -35,21 +37,22 @@ def read_catalogs(documents: DataFrame) -> DataFrame:
     """
     require_columns(documents, CATALOG_DOCS_SCHEMA.names, "the catalog documents")
 
-    def member(name: str, default: str) -> str:
-        return f"coalesce({json_text.member('members', name)}, '{default}')"
+    def member(name: str) -> str:
+        return f"coalesce({json_text.member('document', name)}, '{_EMPTY_DOCUMENT[name]}')"
 
     def pick_list(name: str, parent: str, value: str) -> str:
         entries = f"transform({json_text.as_list(value)}, item -> {json_text.as_text('item')})"
         return f"named_struct('list_name', '{name}', 'parent_category', {parent}, 'entries', {entries})"
 
-    plain = ", ".join(pick_list(name, "''", member(name, "[]")) for name in ("categories", "locations"))
+    plain = ", ".join(pick_list(name, "''", member(name)) for name in ("categories", "locations"))
     nested = pick_list("subcategories", json_text.as_text("pair.key"), "pair.value")
     lists = f"concat(array({plain}), transform({json_text.last_entries('by_category')}, pair -> {nested}))"
     all_strings = "forall(lists, it -> forall(it.entries, entry -> entry IS NOT NULL))"
     return (
         documents.selectExpr("*", evaluated_once(parsed=json_text.parse_document("body")))
         .selectExpr("*", f"{json_text.document_members('parsed')} AS members")
-        .selectExpr("*", evaluated_once(by_category=json_text.as_members(member("cat_subcat_map", "{}"))))
+        .selectExpr("*", f"{json_text.with_defaults('members', _EMPTY_DOCUMENT)} AS document")
+        .selectExpr("*", evaluated_once(by_category=json_text.as_members(member("cat_subcat_map"))))
         .selectExpr("*", evaluated_once(lists=lists))
         .selectExpr(*CATALOG_DOCS_SCHEMA.names, "lists", f"members IS NOT NULL AND {all_strings} IS true AS readable")
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from caseflow.functions.csv_text import field_value, split_record, without_line_marks
+from caseflow.functions.csv_text import split_record, without_line_marks
 from caseflow.functions.sql import evaluated_once, one_of
 from caseflow.schema import EXPORT_LINES_SCHEMA, LOG_COLUMNS, require_columns
 
@@ -23,7 +23,7 @@ def _records(lines: DataFrame) -> DataFrame:
 
 def readable_lines(lines: DataFrame) -> DataFrame:
     """The raw log in an export, with each line's id as ``line_no``. Short lines end in nulls."""
-    values = [f"{field_value(f'get(fields, {index})')} AS {name}" for index, name in enumerate(LOG_COLUMNS)]
+    values = [f"nullif(get(fields, {index}), '') AS {name}" for index, name in enumerate(LOG_COLUMNS)]
     fitting = _records(lines).where(f"array_size(fields) <= {len(LOG_COLUMNS)}")
     return fitting.selectExpr("line_id AS line_no", "file_name", *values)
 

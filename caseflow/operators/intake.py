@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from caseflow.functions import json_text
-from caseflow.functions.sql import evaluated_once, literal, named
+from caseflow.functions.sql import evaluated_once, named
 from caseflow.schema import INTAKE_FIELDS, INTAKE_NUMBERS, INTAKE_TEXT, LINK_FLAGS, require_columns
 
 # What a posted request means by each field that it leaves out.
@@ -49,20 +49,35 @@ def validate_requests(requests: DataFrame, defaults: Defaults = REQUEST_DEFAULTS
     """
     require_columns(requests, ["request_id", "body"], "the intake requests")
 
-    def read(field: str) -> str:
-        """The field's value or default; null if it is there but unacceptable."""
-        convert = json_text.as_text if field in INTAKE_TEXT else json_text.as_int
-        return f"if({json_text.has_member('members', field)}, {convert(f'_{field}')}, {literal(defaults[field])})"
+    def values(fields: Sequence[str]) -> str:
+        return f"array({', '.join(json_text.member('posted', field) for field in fields)})"
 
+    # Unacceptable values become null. Converting them one by one would be too much code for the JIT compiler.
+    converted = evaluated_once(
+        texts=f"transform(posted_texts, value -> {json_text.as_text('value')})",
+        numbers=f"transform(posted_numbers, value -> {json_text.as_int('value')})",
+    )
     offenders = ", ".join(f"if({field} IS NULL, '{field}', NULL)" for field in sorted(INTAKE_FIELDS))
-    status = "CASE WHEN members IS NULL THEN 'malformed' WHEN bad_fields IS NULL THEN 'ok' ELSE 'invalid' END"
+    status = "CASE WHEN NOT is_object THEN 'malformed' WHEN bad_fields IS NULL THEN 'ok' ELSE 'invalid' END"
     return (
         requests.select("request_id", "body")
         .distinct()
         .selectExpr("*", evaluated_once(parsed=json_text.parse_document("body")))
         .selectExpr("*", f"{json_text.document_members('parsed')} AS members")
-        .selectExpr("*", *[f"{json_text.member('members', field)} AS _{field}" for field in INTAKE_FIELDS])
-        .selectExpr("request_id", "body", "members", *[f"{read(field)} AS {field}" for field in INTAKE_FIELDS])
+        .selectExpr("*", f"{json_text.with_defaults('members', defaults)} AS posted")
+        .selectExpr(
+            "request_id",
+            "body",
+            "members IS NOT NULL AS is_object",
+            f"{values(INTAKE_TEXT)} AS posted_texts",
+            f"{values(INTAKE_NUMBERS)} AS posted_numbers",
+        )
+        .selectExpr("*", converted)
+        .selectExpr(
+            "*",
+            *[f"texts[{index}] AS {field}" for index, field in enumerate(INTAKE_TEXT)],
+            *[f"numbers[{index}] AS {field}" for index, field in enumerate(INTAKE_NUMBERS)],
+        )
         .selectExpr("*", f"nullif(concat_ws(',', {offenders}), '') AS bad_fields")
         .selectExpr(
             "request_id",

@@ -189,7 +189,8 @@ class OrderedGroups:
         depth = self._cut_count.bit_length()
         search = [
             f"{self._cuts}.cut AS _cuts",
-            f"if({self.is_long}, {self._sort_key}, NULL) AS _key",
+            # A null taken from the cuts gives the key their exact type, so it is not cast anew at each step.
+            f"if({self.is_long}, {self._sort_key}, get(_cuts, -1)) AS _key",
             f"if(_key IS NULL, -1, 0) AS _passed{depth}",
         ]
         for power in reversed(range(depth)):

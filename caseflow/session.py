@@ -6,9 +6,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Applied only where neither spark-submit nor the cluster's defaults say otherwise.
+from caseflow.storage.scratch import is_local
+
 PREFERRED_SETTINGS = {
-    # Logs compress some twentyfold, so even files of a few megabytes are worth several tasks.
+    # Logs compress some tenfold, so even a few megabytes are worth spreading over several tasks.
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Streaming state grows with the number of tickets, so it is kept off the heap.
@@ -19,9 +20,15 @@ PREFERRED_SETTINGS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or start a session with ``settings``, and with ``PREFERRED_SETTINGS`` for what is left unset."""
+    """Get or start a session with ``settings``.
+
+    ``PREFERRED_SETTINGS`` fill in what neither those, spark-submit nor the cluster's defaults have set.
+    """
     spark = SparkSession.builder.appName("caseflow").config(map=dict(settings or {})).getOrCreate()
-    for key, value in PREFERRED_SETTINGS.items():
+    preferred = dict(PREFERRED_SETTINGS)
+    if is_local(spark):
+        preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in preferred.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -22,12 +22,15 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 _made_in_scope: ContextVar[list[TransientFolder]] = ContextVar("made_in_scope")
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in this one process, so that a local folder is a shared one."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_DIR_KEY, None) or context.getCheckpointDir()
-    if configured:
+    if configured := spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir():
         return configured.rstrip("/")
-    if re.fullmatch(r"local(\[.*\])?", context.master):
+    if is_local(spark):
         return tempfile.gettempdir()
     raise InvalidSettingError(f"set {CHECKPOINT_DIR_KEY} to a folder that all executors can reach")
 

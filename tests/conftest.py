@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import time
+from functools import partial
 
 import pytest
 from pyspark.sql import SparkSession
@@ -11,8 +12,10 @@ from pyspark.sql import SparkSession
 from caseflow.operators.joins import BROADCAST_BYTES_KEY
 from caseflow.operators.ordering import MIN_SEGMENT_ROWS_KEY
 from caseflow.plans.run import run
+from caseflow.queries import dispatching, prediction, profiling, refreshing, serving, streams
 from caseflow.storage.scratch import CHECKPOINT_DIR_KEY
 from caseflow.storage.workspace import Workspace
+from caseflow.threads import concurrently
 from tests import made_up
 
 
@@ -75,3 +78,37 @@ def workspace(spark, tmp_path):
 def finished_run(spark, data_dir, tmp_path_factory):
     """The workspace of one complete run. Tests must not replace its outputs."""
     return run(spark, f"{data_dir}/incident_log.parquet", str(tmp_path_factory.mktemp("run")))
+
+
+def _side_by_side(spark, data_dir, *queries) -> dict:
+    results = concurrently(spark, *[partial(query, spark, data_dir) for query in queries])
+    return {query.__name__: result for query, result in zip(queries, results)}
+
+
+@pytest.fixture(scope="session")
+def modelled(spark, data_dir):
+    """The results of the queries that train models, by name. They are slow, so they run side by side."""
+    return _side_by_side(
+        spark,
+        data_dir,
+        prediction.model_evaluation,
+        dispatching.dispatcher_queue,
+        serving.score_intake_requests,
+        serving.score_new_tickets,
+        refreshing.refresh_open_queue,
+        streams.stream_score_requests,
+    )
+
+
+@pytest.fixture(scope="session")
+def profiled(spark, data_dir):
+    """Likewise for the queries that find outliers or clusters."""
+    return _side_by_side(
+        spark,
+        data_dir,
+        profiling.anomaly_scores,
+        profiling.outlier_contrast,
+        profiling.workload_clusters,
+        profiling.cluster_profile,
+        profiling.profile_cases,
+    )

@@ -10,7 +10,7 @@ from caseflow.operators.intake import with_ticket_defaults
 from caseflow.operators.models import PREDICTIONS, IntakeModels, TreeSettings
 from caseflow.operators.split import temporal_split
 from caseflow.plans import phases, scoring
-from caseflow.queries import data, dispatching, prediction, serving
+from caseflow.queries import data, prediction, serving
 from caseflow.settings import Settings
 from tests import brute_force, made_up
 from tests.compare import assert_same_rows, run_plain_sql
@@ -46,9 +46,9 @@ def test_both_models_beat_the_historical_baseline_on_newer_tickets(finished_run,
     assert report.routing_accuracy > run_plain_sql("routing_accuracy", data_dir).df().accuracy[0]
 
 
-def test_the_queries_train_the_same_models_as_a_run(spark, data_dir, finished_run):
-    assert_same_rows(prediction.model_evaluation(spark, data_dir), finished_run.evaluation.read().drop("train_share"))
-    assert_same_rows(dispatching.dispatcher_queue(spark, data_dir), finished_run.queue.read())
+def test_the_queries_train_the_same_models_as_a_run(finished_run, modelled):
+    assert_same_rows(modelled["model_evaluation"], finished_run.evaluation.read().drop("train_share"))
+    assert_same_rows(modelled["dispatcher_queue"], finished_run.queue.read())
 
 
 def test_reloaded_models_predict_the_same(finished_run, scorer):
@@ -93,7 +93,7 @@ def test_the_queue_follows_the_playbook(finished_run, rules):
     assert [tuple(entry)[5:9] for entry in queue] == [brute_force.queue_texts(entry, rules) for entry in queue]
 
 
-def test_each_valid_request_gets_its_card(spark, data_dir, scorer, rules):
+def test_each_valid_request_gets_its_card(spark, data_dir, scorer, rules, modelled):
     accepted = serving.validate_intake_requests(spark, data_dir).where("status = 'ok'")
 
     def card(request) -> tuple:
@@ -118,10 +118,10 @@ def test_each_valid_request_gets_its_card(spark, data_dir, scorer, rules):
         asked = request.request_id, request.category, request.subcategory
         return *asked, float(brute_force.percent(risk, 1)), risk, *tier, request.recommended_group, action, *why
 
-    assert_same_rows(serving.score_intake_requests(spark, data_dir), map(card, scorer.models.score(accepted).collect()))
+    assert_same_rows(modelled["score_intake_requests"], map(card, scorer.models.score(accepted).collect()))
 
 
-def test_each_new_ticket_gets_its_decision(spark, data_dir, scorer, rules):
+def test_each_new_ticket_gets_its_decision(spark, data_dir, scorer, rules, modelled):
     tickets = with_ticket_defaults(data.table(spark, data_dir, "new_tickets"))
 
     def decision(ticket) -> tuple:
@@ -144,7 +144,7 @@ def test_each_new_ticket_gets_its_decision(spark, data_dir, scorer, rules):
             why = (rule.rule_order, f"Matches Rule: IF {{{rule.antecedent}}} => SLA Breach ({figures})")
         return ticket.submission_id, risk, *tier, group, action, *why
 
-    assert_same_rows(serving.score_new_tickets(spark, data_dir), map(decision, scorer.models.score(tickets).collect()))
+    assert_same_rows(modelled["score_new_tickets"], map(decision, scorer.models.score(tickets).collect()))
 
 
 def test_scoring_needs_models_but_not_rules(spark, odd_dir, workspace, scorer):

@@ -35,13 +35,13 @@ def cost(points: np.ndarray, labels: np.ndarray) -> float:
 
 
 @pytest.fixture(scope="module")
-def scores(spark, data_dir):
-    return profiling.anomaly_scores(spark, data_dir).toPandas().set_index("number")
+def scores(profiled):
+    return profiled["anomaly_scores"].toPandas().set_index("number")
 
 
 @pytest.fixture(scope="module")
-def clusters(spark, data_dir):
-    return profiling.workload_clusters(spark, data_dir).toPandas().set_index("number")
+def clusters(profiled):
+    return profiled["workload_clusters"].toPandas().set_index("number")
 
 
 @pytest.fixture(scope="module")
@@ -93,7 +93,7 @@ def test_identical_tickets_are_never_flagged(spark, count):
     assert_same_rows(flagged.select("anomaly_score", "is_pathological"), [(0.5, 0)] * count)
 
 
-def test_outliers_are_contrasted_with_the_rest(spark, data_dir, scores, features):
+def test_outliers_are_contrasted_with_the_rest(scores, features, profiled):
     expected = [
         (
             flag,
@@ -105,7 +105,7 @@ def test_outliers_are_contrasted_with_the_rest(spark, data_dir, scores, features
         )
         for flag, t in features.groupby(scores.is_pathological)
     ]
-    assert_same_rows(profiling.outlier_contrast(spark, data_dir), expected)
+    assert_same_rows(profiled["outlier_contrast"], expected)
     assert expected[1][4] > expected[0][4] and expected[1][5] > expected[0][5]
 
 
@@ -184,7 +184,7 @@ def test_there_are_three_clusters_unless_there_are_fewer_distinct_points(spark,
     assert found.squared_distance.sum() == pytest.approx(0)
 
 
-def test_clusters_are_profiled_in_the_measures_own_units(spark, data_dir, clusters, features):
+def test_clusters_are_profiled_in_the_measures_own_units(clusters, features, profiled):
     expected = [
         (
             cluster,
@@ -196,12 +196,14 @@ def test_clusters_are_profiled_in_the_measures_own_units(spark, data_dir, cluste
         )
         for cluster, t in features.groupby(clusters.workload_cluster)
     ]
-    assert_same_rows(profiling.cluster_profile(spark, data_dir), expected)
+    assert_same_rows(profiled["cluster_profile"], expected)
 
 
-def test_profiles_keep_every_ticket_and_the_audit_holds_the_outliers(spark, data_dir, scores, clusters, finished_run):
+def test_profiles_keep_every_ticket_and_the_audit_holds_the_outliers(
+    data_dir, scores, clusters, finished_run, profiled
+):
     flags, labels = scores.is_pathological.to_dict(), clusters.workload_cluster.to_dict()
     expected = [(*row, flags[row[0]], labels[row[0]]) for row in run_plain_sql("feature_store", data_dir).fetchall()]
-    assert_same_rows(profiling.profile_cases(spark, data_dir), expected)
+    assert_same_rows(profiled["profile_cases"], expected)
     assert_same_rows(finished_run.case_profiles.read(), expected)
     assert_same_rows(finished_run.outlier_audit.read(), [row[:-1] for row in expected if row[-2]])

@@ -6,7 +6,7 @@ import pytest
 
 from caseflow.plans import refresh
 from caseflow.plans.scoring import Scorer
-from caseflow.queries import data, refreshing
+from caseflow.queries import data
 from caseflow.storage import files
 from tests import brute_force, made_up
 from tests.compare import assert_matches_plain_sql, assert_same_rows, rows_of, run_plain_sql
@@ -76,8 +76,8 @@ def test_only_touched_tickets_are_rewritten(spark, workspace):
     assert rows_of(workspace.feature_store.read().select("number")) == [("fresh start",)]
 
 
-def test_the_open_queue_holds_the_open_tickets_of_the_merged_log(spark, data_dir, finished_run):
-    queue = refreshing.refresh_open_queue(spark, data_dir).collect()
+def test_the_open_queue_holds_the_open_tickets_of_the_merged_log(spark, data_dir, finished_run, modelled):
+    queue = modelled["refresh_open_queue"].collect()
     cases = spark.createDataFrame(run_plain_sql("open_cases_after_feed", data_dir).to_arrow_table())
     scored = Scorer(finished_run).models.score(cases).select(
         "number", "category", "priority", "predicted_breach_risk", "recommended_group"
