@@ -8,6 +8,7 @@ import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from caseflow.errors import CaseflowError
 from caseflow.functions.sql import literal
@@ -45,6 +46,13 @@ _VIEWS = {
     "next-urgent": dashboard.next_urgent_ticket,
     "run-summary": run_summary,
 }
+# Sort keys of the tables whose rows have an order of their own.
+_TABLE_ORDERS = {
+    "traces": ["number IS NULL", "number", "step", "line_no"],
+    "transitions": ["-frequency", "incident_state", "next_state"],
+    "rules": ["rule_order"],
+    "queue": ["queue_position"],
+}
 
 
 def _print(frame: DataFrame, rows: int = 25) -> None:
@@ -55,7 +63,8 @@ def _named_result(workspace: Workspace, name: str) -> DataFrame:
     if name in _VIEWS:
         return _VIEWS[name](workspace)
     if name in workspace.tables:
-        return workspace.tables[name].read()
+        rows = workspace.tables[name].read()
+        return rows.orderBy(*map(F.expr, _TABLE_ORDERS[name])) if name in _TABLE_ORDERS else rows
     raise CaseflowError(f"{name} is none of: {', '.join([*_VIEWS, *workspace.tables])}")
 
 
@@ -82,13 +91,11 @@ def _score(workspace: Workspace, args: Arguments) -> None:
 
 def _decide(workspace: Workspace, args: Arguments) -> None:
     """Print the decision card for one ticket, given as a JSON object."""
-    request = validate_requests(
-        workspace.spark.range(1).selectExpr("id AS request_id", f"{literal(args.ticket)} AS body")
-    )
+    posted = workspace.spark.range(1).selectExpr("id AS request_id", f"{literal(args.ticket)} AS body")
+    request = validate_requests(posted)
     if rejected := rejected_requests(request).first():
-        raise CaseflowError(
-            f"the ticket is {rejected['status']}: {rejected['bad_fields'] or 'expected one JSON object'}"
-        )
+        reason = rejected["bad_fields"] or "expected one JSON object"
+        raise CaseflowError(f"the ticket is {rejected['status']}: {reason}")
     _print(scoring.Scorer(workspace).request_cards(request).drop("request_id"))
 
 
@@ -154,7 +161,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add = command("run", _run)
     add("--log", help="the raw log: a Parquet table, or files that end in .csv")
-    add("--phases", nargs="+", choices=PHASES, default=PHASES, help="run only these, from stored outputs")
+    add("--phases", nargs="+", choices=PHASES, default=list(PHASES), help="run only these, from stored outputs")
     add("--resume", action="store_true", help="skip the phases that are up to date")
     add("--train-share", type=float, default=Settings.train_share, help="the share of tickets to train on")
     add("--outlier-share", type=float, default=Settings.outlier_share, help="the share of tickets to flag")

@@ -27,7 +27,7 @@ TICKETS_PER_TREE = 256
 
 
 def _grow_forest(store: DataFrame, ticket_count: int, trees: int, seed: int) -> list[list[np.ndarray]]:
-    """The trees as arrays: each with at most ``TICKETS_PER_TREE`` leaves.
+    """The trees as arrays, each with at most ``TICKETS_PER_TREE`` leaves.
 
     A tree takes the tickets with its smallest hashes. Only about twice as many as it needs are
     shuffled to it; the chance that those are too few is below one in 10**30.

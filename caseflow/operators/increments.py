@@ -20,6 +20,10 @@ from caseflow.storage.scratch import materialize
 
 _DAY = f"date({TRACE_TIME}) AS day"
 
+# The process features that are sums over a ticket's updates.
+_COUNTS = ("total_events", "total_handoffs", "ping_pong_count")
+_HOURS = ("total_wait_hours", "total_active_hours")
+
 
 def surroundings(earlier: DataFrame, changed: DataFrame) -> DataFrame:
     """The ``earlier`` updates that a ticket had on the day of a ``changed`` one, or on its nearest other days.
@@ -44,23 +48,18 @@ def _signed(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def advanced_features(features: DataFrame, earlier: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The process features of the tickets in ``arrived``, given the ``features`` of all ``earlier`` updates."""
-    touched = Lookup.of_values(arrived, "number")
-    features, earlier = touched.attach(features, "number", "semi"), touched.attach(earlier, "line_no", "semi")
+    """The process features of the tickets in ``arrived``, given their ``earlier`` updates and those ``features``."""
     near = surroundings(earlier, arrived)
-    counts = {name: f"sum(sign * {name})" for name in ("total_events", "total_handoffs", "ping_pong_count")}
+    counts = {name: f"sum(sign * {name})" for name in _COUNTS}
     # Hours are added as whole seconds, so that no rounding error builds up from batch to batch.
-    hours = {
-        name: f"sum(sign * bigint(rint({name} * 3600))) / 3600" for name in ("total_wait_hours", "total_active_hours")
-    }
+    hours = {name: f"sum(sign * bigint(rint({name} * 3600))) / 3600" for name in _HOURS}
     sums = (
         _signed(process_features(near), process_features(near.unionByName(arrived)).unionByName(features))
         .groupBy("number")
         .agg(*named(**counts, **hours, is_ping_pong=flag(f"{counts['ping_pong_count']} > 0")))
     )
-    groups = earlier.unionByName(arrived).groupBy("number").agg(
-        *named(unique_groups="count(DISTINCT assignment_group)")
-    )
+    updates = earlier.unionByName(arrived)
+    groups = updates.groupBy("number").agg(*named(unique_groups="count(DISTINCT assignment_group)"))
     return sums.join(groups, "number").select(*features.columns)
 
 

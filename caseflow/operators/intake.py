@@ -78,7 +78,7 @@ def validate_requests(requests: DataFrame, defaults: Defaults = REQUEST_DEFAULTS
             *[f"texts[{index}] AS {field}" for index, field in enumerate(INTAKE_TEXT)],
             *[f"numbers[{index}] AS {field}" for index, field in enumerate(INTAKE_NUMBERS)],
         )
-        .selectExpr("*", f"nullif(concat_ws(',', {offenders}), '') AS bad_fields")
+        .selectExpr("*", f"if(is_object, nullif(concat_ws(',', {offenders}), ''), NULL) AS bad_fields")
         .selectExpr(
             "request_id",
             f"{status} AS status",

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.functions.numbers import total
+from caseflow.functions.sql import named
 from caseflow.operators.ordering import OrderedGroups
 from caseflow.operators.scalars import fetch_overall
 from caseflow.storage.scratch import materialize
@@ -15,7 +16,10 @@ from caseflow.storage.scratch import materialize
 # A lookup table is broadcast only if it was measured to hold at most this many bytes.
 BROADCAST_BYTES_KEY = "spark.caseflow.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
-_ROW_OVERHEAD_BYTES = 32
+_ROW_OVERHEAD_BYTES = 16
+
+# A frequent key is spread over this many salts for each shuffle partition.
+_SALTS_PER_PARTITION = 4
 
 
 class Lookup:
@@ -24,8 +28,9 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
         self.table = materialize(table, "lookup")
+        self._limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_KEY, str(DEFAULT_BROADCAST_BYTES)))
         (size,) = fetch_overall(self.table, size=total(f"octet_length(to_json(struct(*))) + {_ROW_OVERHEAD_BYTES}L"))
-        self.is_small = size <= int(table.sparkSession.conf.get(BROADCAST_BYTES_KEY, str(DEFAULT_BROADCAST_BYTES)))
+        self.is_small = size <= self._limit
 
     @classmethod
     def of_values(cls, rows: DataFrame, column: str) -> Lookup:
@@ -41,7 +46,25 @@ class Lookup:
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
         is_frequent = OrderedGroups(rows, self.keys, [row_id]).is_long
-        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
+        if how in ("inner", "semi"):
+            rows = self.likely_matches(rows)
+        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _SALTS_PER_PARTITION
         salted = rows.selectExpr("*", f"if({is_frequent}, pmod(hash({row_id}), {salts}), 0) AS _salt")
         copies = self.table.selectExpr("*", f"explode(sequence(0, if({is_frequent}, {salts - 1}, 0))) AS _salt")
         return salted.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+
+    def selector(self, row_id: str) -> Callable[[DataFrame], DataFrame]:
+        """A function that keeps the rows whose key is in the table."""
+        return lambda rows: self.attach(rows, row_id, "semi").selectExpr(*rows.columns)
+
+    def likely_matches(self, rows: DataFrame) -> DataFrame:
+        """Drop most rows without a match before they are shuffled, by a Bloom filter that fits the broadcast limit.
+
+        A key sets three bits in one 64-bit word, and the filter has a row per word.
+        """
+        digest = f"xxhash64({', '.join(self.keys)})"
+        word = f"shiftrightunsigned({digest}, 18) % {max(self._limit // _ROW_OVERHEAD_BYTES, 16)} AS _word"
+        bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {start}) & 63))" for start in (0, 6, 12))
+        words = self.table.selectExpr("*", word).groupBy("_word").agg(*named(_set=f"bit_or({bits})"))
+        probed = rows.selectExpr("*", word).join(F.broadcast(words), "_word")
+        return probed.where(f"({bits}) & ~_set = 0").drop("_word", "_set")

@@ -42,9 +42,7 @@ def prepare(raw: DataFrame, workspace: Workspace) -> None:
         lambda: workspace.traces.replace(event_traces(log)),
         lambda: workspace.cleaning_report.replace(cleaning_report(raw)).first(),
     )
-    logger.info(
-        "read %(raw_rows)d rows of %(raw_tickets)d tickets; dropped %(corrupt_rows)d corrupt rows", report.asDict()
-    )
+    logger.info("%d rows, %d tickets, %d corrupt rows", report.raw_rows, report.raw_tickets, report.corrupt_rows)
 
 
 def discover(workspace: Workspace) -> None:

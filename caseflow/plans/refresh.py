@@ -69,8 +69,8 @@ def merge_delivery(delivery: DataFrame, workspace: Workspace) -> None:
     """Upsert a delivery into the merged log by ``line_no``. The greatest ``feed_id`` wins, whenever it came."""
     require_columns(delivery, ("feed_id", "line_no", *LOG_COLUMNS), "the feed")
     newest = delivery.groupBy("line_no").agg(*named(message=f"max(struct(feed_id, {', '.join(LOG_COLUMNS)}))"))
-    stored = workspace.merged_log.read().selectExpr("line_no", "feed_id", "is_inserted IS NOT true AS is_original")
-    overwritten = Lookup.of_values(delivery, "line_no").attach(stored, "line_no", "semi")
+    stored = workspace.merged_log.read(only=Lookup.of_values(delivery, "line_no").selector("line_no"))
+    overwritten = stored.selectExpr("line_no", "feed_id", "is_inserted IS NOT true AS is_original")
     changes = (
         newest.join(overwritten, "line_no", "left")
         .where("feed_id IS NULL OR message.feed_id > feed_id")
@@ -84,8 +84,7 @@ def _touched_tickets(log: Table, since: int | None) -> Lookup | None:
     written = log.written_since(since) if since else None
     if written is None:
         return None
-    earlier = log.read(since).select("line_no", "number")
-    overwritten = Lookup.of_values(written, "line_no").attach(earlier, "line_no", "semi")
+    overwritten = log.read(since, only=Lookup.of_values(written, "line_no").selector("line_no"))
     numbers = written.select("number").union(overwritten.select("number"))
     return Lookup.of_values(numbers.where(is_given("number")), "number")
 
@@ -99,15 +98,15 @@ def _refresh_tickets(
     ``rebuild`` gets the cleaned lines of the touched tickets. ``build`` gets the whole log instead
     the first time, and whenever ``basis``, which stands for the table's other inputs, has changed.
     """
-    notes, current = table.notes, {"log_version": log.version, "basis": basis}
+    notes, version = table.notes, log.version
+    current = {"log_version": version, "basis": basis}
     if notes == current:
         return
-    raw = log.read(current["log_version"])
     touched = _touched_tickets(log, notes.get("log_version")) if notes.get("basis") == basis else None
     if touched is None:
-        table.replace(build(clean_log(raw)), **current)
+        table.replace(build(clean_log(log.read(version))), **current)
     else:
-        changed = rebuild(clean_log(touched.attach(raw, "line_no", "semi")))
+        changed = rebuild(clean_log(log.read(version, only=touched.selector("line_no"))))
         table.upsert(changed, [key], delete=touched.table.toDF(key), **current)
 
 
@@ -143,7 +142,7 @@ def _caught_up_totals(totals: Table, log: Table, version: int) -> DataFrame:
         return process.transition_totals(clean_log(log.read(version)))
 
     def contribution(as_of: int) -> DataFrame:
-        return process.transition_totals(_traces_of(clean_log(touched.attach(log.read(as_of), "line_no", "semi"))))
+        return process.transition_totals(_traces_of(clean_log(log.read(as_of, only=touched.selector("line_no")))))
 
     removed, added = concurrently(log.spark, lambda: contribution(since), lambda: contribution(version))
     return process.adjust_totals(totals.read(), removed, added)

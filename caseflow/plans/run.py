@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,13 +15,37 @@ from caseflow.plans import phases
 from caseflow.settings import Settings
 from caseflow.sources.inputs import fingerprint, read_log
 from caseflow.storage.scratch import scratch_scope
-from caseflow.storage.tables import Output
 from caseflow.storage.workspace import Workspace
 from caseflow.threads import concurrently
 
 logger = logging.getLogger(__name__)
 
-PHASES = ("prepare", "discover", "profile", "explain", "train", "dispatch")
+# The phases in order, each with the stored outputs that it reads or writes.
+PHASES = {
+    "prepare": ("traces", "cases", "cleaning_report"),
+    "discover": ("traces", "transitions", "process_features"),
+    "profile": ("cases", "process_features", "feature_store", "case_profiles", "outlier_audit"),
+    "explain": ("feature_store", "rules"),
+    "train": ("cases", "models", "scored_tickets", "evaluation"),
+    "dispatch": ("scored_tickets", "rules", "queue"),
+}
+
+
+def _run_phase(workspace: Workspace, name: str, job: Callable[[], object], given: object, resume: bool) -> None:
+    """Run a phase and note what it was ``given`` and which versions it left. Resuming skips it if those still hold."""
+
+    def state() -> dict:
+        return {"given": repr(given), "versions": {part: getattr(workspace, part).version for part in PHASES[name]}}
+
+    progress = workspace.progress(name)
+    if resume and progress.notes == state():
+        logger.info("%s is up to date", name)
+        return
+    started = time.monotonic()
+    with scratch_scope():
+        job()
+    progress.save(**state())
+    logger.info("%s took %.1f s", name, time.monotonic() - started)
 
 
 def run(
@@ -30,7 +53,7 @@ def run(
     source: str | None,
     output: str,
     settings: Settings = Settings(),
-    only: Collection[str] = PHASES,
+    only: Collection[str] = tuple(PHASES),
     resume: bool = False,
 ) -> Workspace:
     """Run the phases named in ``only`` on the log at ``source``, storing their outputs under ``output``.
@@ -43,40 +66,23 @@ def run(
         raise InvalidSettingError(f"unknown phases: {', '.join(sorted(unknown))}")
     if source is None and "prepare" in only:
         raise InvalidSettingError("the prepare phase needs an input log")
-    space = Workspace(spark, output)
-
-    def phase(name: str, job: Callable[[], object], touches: Sequence[Output], given: object = None) -> None:
-        def state() -> dict:
-            return {"given": given, "versions": [stored.version for stored in touches]}
-
-        if name not in only:
-            return
-        if resume and space.progress(name).notes == state():
-            logger.info("%s is up to date", name)
-            return
-        started = time.monotonic()
-        with scratch_scope():
-            job()
-        space.progress(name).save(**state())
-        logger.info("%s took %.1f s", name, time.monotonic() - started)
+    workspace = Workspace(spark, output)
 
-    def mine_process() -> None:
-        phase("discover", lambda: phases.discover(space), [space.traces, space.transitions, space.process_features])
-        profiled = [space.cases, space.process_features, space.feature_store, space.case_profiles, space.outlier_audit]
-        phase("profile", lambda: phases.profile(space, settings), profiled, asdict(settings))
-        phase("explain", lambda: phases.explain(space, settings), [space.feature_store, space.rules], asdict(settings))
+    def phase(name: str, job: Callable[..., object], *arguments: object) -> None:
+        if name in only:
+            _run_phase(workspace, name, lambda: job(workspace, *arguments), arguments, resume)
 
-    def train_models() -> None:
-        trained = [space.cases, space.models, space.scored_tickets, space.evaluation]
-        phase("train", lambda: phases.train(space, settings), trained, asdict(settings))
+    def mine_process() -> None:
+        phase("discover", phases.discover)
+        phase("profile", phases.profile, settings)
+        phase("explain", phases.explain, settings)
 
     if "prepare" in only:
-        prepared = [space.traces, space.cases, space.cleaning_report]
-        phase("prepare", lambda: phases.prepare(read_log(spark, source), space), prepared, fingerprint(spark, source))
-    concurrently(spark, mine_process, train_models)
-    dispatched = [space.scored_tickets, space.rules, space.queue]
-    phase("dispatch", lambda: phases.dispatch(space, settings), dispatched, asdict(settings))
-    return space
+        log_files = fingerprint(spark, source)
+        _run_phase(workspace, "prepare", lambda: phases.prepare(read_log(spark, source), workspace), log_files, resume)
+    concurrently(spark, mine_process, lambda: phase("train", phases.train, settings))
+    phase("dispatch", phases.dispatch, settings)
+    return workspace
 
 
 def run_summary(workspace: Workspace) -> DataFrame:

@@ -21,12 +21,14 @@ from caseflow.storage.scratch import materialize
 
 
 @contextmanager
-def _opening(path: str) -> Iterator[None]:
+def _opening(spark: SparkSession, path: str) -> Iterator[None]:
+    if not files.matches_any(spark, path):
+        raise MissingInputError(f"there is no input at {path}")
     try:
         yield
     except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise MissingInputError(f"there is no input at {path}") from None
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            raise MissingInputError(f"there are no data files in {path}") from None
         raise
 
 
@@ -55,13 +57,13 @@ def _in_reading_order(records: DataFrame, name: str) -> DataFrame:
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet file or folder. Raises ``MissingInputError`` if there is none."""
-    with _opening(path):
+    with _opening(spark, path):
         return spark.read.parquet(path)
 
 
 def read_csv_log(spark: SparkSession, path: str) -> DataFrame:
     """The raw log in CSV files with a header, numbered in reading order. Further columns are ignored."""
-    with _opening(path):
+    with _opening(spark, path):
         records = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
     require_columns(records, LOG_COLUMNS, path)
     return _in_reading_order(records.select(*LOG_COLUMNS), "line_no")
@@ -75,14 +77,14 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text files line by line, as ``line_id``, ``file_name`` and ``line_text``."""
-    with _opening(path):
+    with _opening(spark, path):
         lines = spark.read.text(path, lineSep="\n")
     return _in_reading_order(lines.selectExpr("_metadata.file_name", "value AS line_text"), "line_id")
 
 
 def read_catalog_files(spark: SparkSession, path: str) -> DataFrame:
     """Whole JSON files as catalog documents, published when they were last modified."""
-    with _opening(path):
+    with _opening(spark, path):
         texts = spark.read.text(path, wholetext=True)
     documents = texts.selectExpr(
         "cast(_metadata.file_modification_time AS timestamp_ntz) AS published_at", "value AS body"
@@ -92,7 +94,7 @@ def read_catalog_files(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that are in a folder or arrive there, or one such file, as a stream."""
-    if not files.exists(spark, path):
+    if not files.matches_any(spark, path):
         raise MissingInputError(f"there is no input at {path}")
     if files.is_file(spark, path):
         # The file source takes only folders and patterns, so make a pattern with a single match.
@@ -103,6 +105,6 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType, files_per
 
 def fingerprint(spark: SparkSession, path: str) -> int | None:
     """A number that changes when files under ``path`` are added, removed or rewritten. No content is read."""
-    with _opening(path):
+    with _opening(spark, path):
         listing = spark.read.format("binaryFile").load(path)
     return fetch_overall(listing, digest="bit_xor(xxhash64(path, length, modificationTime))")["digest"]

@@ -24,6 +24,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path, which may be a glob pattern, names at least one file or folder."""
+    system, location = _resolve(spark, pattern)
+    return bool(system.globStatus(location))
+
+
+def size(spark: SparkSession, pattern: str) -> int:
+    """The bytes in the files and folders that a path or glob pattern names."""
+    system, location = _resolve(spark, pattern)
+    return sum(system.getContentSummary(match.getPath()).getLength() for match in system.globStatus(location))
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file rather than a folder."""
     system, location = _resolve(spark, path)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import Any
 
@@ -20,16 +21,31 @@ from caseflow.errors import MissingInputError
 from caseflow.storage import files
 from caseflow.storage.scratch import materialize
 
-# Readers apply pending upserts on the fly, so those are folded into the table once there are this many.
+# Readers apply pending upserts on the fly, so those are merged into one once there are this many.
 MAX_PENDING_UPSERTS = 8
 
+# The whole table is rewritten only once its pending upserts have grown to this share of its size.
+MAX_PENDING_SHARE = 0.25
+
 # This many appends are merged into one folder, which keeps down the number of small files.
 MAX_PENDING_APPENDS = 32
 
 
-def _is_own(folder: str) -> bool:
-    """Whether a record names one of the output's own folders, rather than the full path of adopted files."""
-    return "/" not in folder
+@dataclass
+class _Record:
+    """What makes up one version. Folders are names inside the output, or full paths of adopted files."""
+
+    written: str
+    notes: dict[str, Any]
+    schema: dict | None = None
+    key: list[str] = field(default_factory=list)
+    rows: list[str] = field(default_factory=list)
+    appends: list[str] = field(default_factory=list)
+    upserts: list[str] = field(default_factory=list)
+
+    @property
+    def columns(self) -> StructType:
+        return StructType.fromJson(self.schema)
 
 
 class Output:
@@ -39,9 +55,6 @@ class Output:
         self.spark, self.path = spark, path
         self._newest_seen = 0
 
-    def _record_path(self, version: int) -> str:
-        return f"{self.path}/_versions/{version:010d}.json"
-
     @property
     def version(self) -> int:
         """The current version, counted from 1; 0 if nothing was ever published."""
@@ -53,60 +66,56 @@ class Output:
         self._newest_seen = newest
         return newest
 
-    def _record(self, version: int | None = None) -> dict:
-        version = version or self.version
-        if not version:
-            raise MissingInputError(f"nothing is stored at {self.path}; run the job that writes it first")
-        return json.loads(files.read_text(self.spark, self._record_path(version)))
-
-    def _new_folder(self, write: Callable[[str], None]) -> str:
-        name = f"data-{uuid.uuid4().hex}"
-        write(f"{self.path}/{name}")
-        return name
-
-    def _publish(self, after: int, record: dict) -> None:
-        files.publish_text(self.spark, self._record_path(after + 1), json.dumps(record))
-
     @property
     def notes(self) -> dict[str, Any]:
         """What the last writer recorded together with its change, such as how far it has read."""
-        return self._record()["notes"] if self.version else {}
+        return self._record().notes if self.version else {}
 
     @property
     def folder(self) -> str:
         """The folder that the last change wrote."""
-        return f"{self.path}/{self._record()['written']}"
+        return self._locate(self._record().written)
 
     def save(self, write: Callable[[str], None] = lambda folder: None, **notes: Any) -> None:
         """Have ``write`` fill a new folder, then make that the current version."""
-        self._publish(self.version, {"written": self._new_folder(write), "notes": notes})
+        self._publish(self.version, _Record(self._new_folder(write), notes))
+
+    def _locate(self, folder: str) -> str:
+        return folder if "/" in folder else f"{self.path}/{folder}"
+
+    def _new_folder(self, write: Callable[[str], None]) -> str:
+        name = f"data-{uuid.uuid4().hex}"
+        write(self._locate(name))
+        return name
+
+    def _record_path(self, version: int) -> str:
+        return f"{self.path}/_versions/{version:010d}.json"
+
+    def _record(self, version: int | None = None) -> _Record:
+        version = version or self.version
+        if not version:
+            raise MissingInputError(f"nothing is stored at {self.path}; run the job that writes it first")
+        return _Record(**json.loads(files.read_text(self.spark, self._record_path(version))))
+
+    def _publish(self, after: int, record: _Record) -> None:
+        files.publish_text(self.spark, self._record_path(after + 1), json.dumps(asdict(record)))
 
 
 class Table(Output):
     """A table that is replaced, or else either appended to or upserted by key."""
 
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        paths = [f"{self.path}/{folder}" if _is_own(folder) else folder for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths)
+    def read(self, version: int | None = None, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table's rows, now or as of an earlier version.
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table's rows, now or as of an earlier version."""
+        ``only`` picks some of them. It runs before pending upserts are applied, so the others are never shuffled.
+        """
         record = self._record(version)
-        schema = StructType.fromJson(record["schema"])
-        rows = self._scan(record["rows"] + record["appends"], schema)
-        if not record["upserts"]:
+        rows = only(self._scan(record.rows + record.appends, record.columns))
+        if not record.upserts:
             return rows
-        key, marked = record["key"], StructType(list(schema)).add("_deleted", "boolean")
-        changes = reduce(
-            DataFrame.union,
-            [
-                self._scan([folder], marked).selectExpr("*", f"{turn} AS _turn")
-                for turn, folder in enumerate(record["upserts"])
-            ],
-        )
-        rank = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY _turn DESC, _deleted)"
-        newest = changes.selectExpr("*", f"{rank} AS _rank").where("_rank = 1 AND NOT _deleted")
-        return rows.join(changes.select(*key), key, "anti").select(*schema.names).union(newest.select(*schema.names))
+        unchanged = rows.join(self._scan(record.upserts, record.columns).select(*record.key), record.key, "anti")
+        changed = only(self._newest_changes(record).where("NOT _deleted").drop("_deleted"))
+        return unchanged.selectExpr(*rows.columns).unionByName(changed)
 
     def read_or_empty(self, schema: str) -> DataFrame:
         """The table's rows, or none with the given DDL ``schema`` if it was never written."""
@@ -115,20 +124,16 @@ class Table(Output):
         return self.spark.range(0).selectExpr(f"inline(from_json('[]', 'array<struct<{schema}>>'))")
 
     def written_since(self, version: int) -> DataFrame | None:
-        """The rows appended or upserted after an earlier ``version``; None if the table was replaced since."""
+        """The rows appended, upserted or deleted after an earlier ``version``; None if the table was replaced since."""
         records = [self._record(later) for later in range(version + 1, self.version + 1)]
-        if any(record["rows"] == [record["written"]] for record in records):
+        if any(record.rows == [record.written] for record in records):
             return None
-        return self._scan([record["written"] for record in records], StructType.fromJson(records[-1]["schema"]))
-
-    def _start_from(self, folder: str, schema: StructType, notes: dict) -> None:
-        layout = {"schema": schema.jsonValue(), "rows": [folder], "appends": [], "upserts": []}
-        self._publish(self.version, {**layout, "written": folder, "notes": notes})
+        return self._scan([record.written for record in records], records[-1].columns)
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         folder = self._new_folder(rows.write.parquet)
-        self._start_from(folder, rows.schema, notes)
+        self._publish(self.version, _Record(folder, notes, rows.schema.jsonValue(), rows=[folder]))
         return self._scan([folder], rows.schema)
 
     def adopt(self, path: str, schema: StructType) -> None:
@@ -136,7 +141,8 @@ class Table(Output):
 
         Columns of ``schema`` that the files lack are null.
         """
-        self._start_from(files.full_path(self.spark, path), schema, {})
+        folder = files.full_path(self.spark, path)
+        self._publish(self.version, _Record(folder, {}, schema.jsonValue(), rows=[folder]))
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add ``rows``, creating the table if need be."""
@@ -144,11 +150,12 @@ class Table(Output):
             self.replace(rows, **notes)
             return
         record = self._record(version)
-        if len(record["appends"]) >= MAX_PENDING_APPENDS:
-            pending = self._scan(record["appends"], StructType.fromJson(record["schema"]))
-            record.update(rows=[*record["rows"], self._new_folder(pending.write.parquet)], appends=[])
-        folder = self._new_folder(rows.write.parquet)
-        self._publish(version, {**record, "appends": [*record["appends"], folder], "written": folder, "notes": notes})
+        if len(record.appends) >= MAX_PENDING_APPENDS:
+            record.rows.append(self._new_folder(self._scan(record.appends, record.columns).write.parquet))
+            record.appends = []
+        record.written, record.notes = self._new_folder(rows.write.parquet), notes
+        record.appends.append(record.written)
+        self._publish(version, record)
 
     def append_new(self, rows: DataFrame, id_column: str) -> None:
         """Append those of ``rows`` whose whole-number id is not stored yet. ``rows`` are read twice.
@@ -167,33 +174,51 @@ class Table(Output):
     def upsert(self, rows: DataFrame, key: Sequence[str], delete: DataFrame | None = None, **notes: Any) -> None:
         """Delete the keys in ``delete``, then insert or replace ``rows``. Only the changes are written.
 
-        ``key`` must be unique and never null. The table is created if need be, and
-        keeps its version if there is nothing to change.
+        ``key`` must be unique and never null. The table is created if need be, and keeps its version
+        if there is nothing to change.
         """
         if not (version := self.version):
             self.replace(rows, **notes)
             return
-        record = self._record(version)
-        if len(record["upserts"]) >= MAX_PENDING_UPSERTS:
-            record.update(rows=[self._new_folder(self.read(version).write.parquet)], appends=[], upserts=[])
         changes = rows.selectExpr("*", "false AS _deleted")
         if delete is not None:
             changes = changes.unionByName(delete.selectExpr(*key, "true AS _deleted"), allowMissingColumns=True)
-        folder = self._new_folder(changes.write.parquet)
-        if notes == record["notes"] and self._scan([folder], changes.schema).isEmpty():
+        record, folder = self._record(version), self._new_folder(changes.write.parquet)
+        if notes == record.notes and self._scan([folder], changes.schema).isEmpty():
             return
-        self._publish(
-            version,
-            {**record, "key": list(key), "upserts": [*record["upserts"], folder], "written": folder, "notes": notes},
-        )
+        if len(record.upserts) >= MAX_PENDING_UPSERTS:
+            if self._size(record.upserts) > MAX_PENDING_SHARE * self._size(record.rows):
+                record.rows = [self._new_folder(self.read(version).write.parquet)]
+                record.appends, record.upserts = [], []
+            else:
+                record.upserts = [self._new_folder(self._newest_changes(record).write.parquet)]
+        record.written, record.notes, record.key = folder, notes, list(key)
+        record.upserts.append(folder)
+        self._publish(version, record)
 
     def obsolete_folders(self, oldest_needed: int) -> list[str]:
-        """The data folders that no version from ``oldest_needed`` on refers to, for a retention job to remove."""
+        """The table's own folders that no version from ``oldest_needed`` on uses, for a retention job to remove."""
 
-        def folders(versions: range) -> set[str]:
+        def used(versions: range) -> set[str]:
             records = [self._record(version) for version in versions]
-            return {folder for record in records for part in ("rows", "appends", "upserts") for folder in record[part]}
+            return {folder for record in records for folder in record.rows + record.appends + record.upserts}
 
         oldest_needed = max(min(oldest_needed, self.version), 1)
-        unused = folders(range(1, oldest_needed)) - folders(range(oldest_needed, self.version + 1))
-        return sorted(f"{self.path}/{folder}" for folder in unused if _is_own(folder))
+        unused = used(range(1, oldest_needed)) - used(range(oldest_needed, self.version + 1))
+        return sorted(self._locate(folder) for folder in unused if "/" not in folder)
+
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*map(self._locate, folders))
+
+    def _size(self, folders: Sequence[str]) -> int:
+        return sum(files.size(self.spark, self._locate(folder)) for folder in folders)
+
+    def _newest_changes(self, record: _Record) -> DataFrame:
+        """The last pending change of each key. Within one upsert, a row wins over a deletion."""
+        schema = record.columns.add("_deleted", "boolean")
+        turns = [
+            self._scan([folder], schema).selectExpr("*", f"{turn} AS _turn")
+            for turn, folder in enumerate(record.upserts)
+        ]
+        rank = f"row_number() OVER (PARTITION BY {', '.join(record.key)} ORDER BY _turn DESC, _deleted) AS _rank"
+        return reduce(DataFrame.union, turns).selectExpr("*", rank).where("_rank = 1").drop("_turn", "_rank")

@@ -15,6 +15,7 @@ from caseflow.functions.sql import literal
 from caseflow.operators.cases import ticket_status
 from caseflow.operators.cleaning import clean_log
 from caseflow.operators.increments import advanced_features, alert_changes
+from caseflow.operators.joins import Lookup
 from caseflow.operators.process import process_features
 from caseflow.operators.scalars import fetch_overall
 from caseflow.operators.traces import UPDATE_COLUMNS
@@ -58,7 +59,12 @@ def track_features(log: DataFrame, workspace: Workspace, every: str | None = Non
         if _has_taken(table, batch_id):
             return
         earlier, arrived = _remember(workspace.live_features_history, batch, batch_id)
-        changed = process_features(arrived) if earlier is None else advanced_features(table.read(), earlier, arrived)
+        if earlier is None:
+            changed = process_features(arrived)
+        else:
+            touched = Lookup.of_values(arrived, "number")
+            so_far = table.read(only=touched.selector("number"))
+            changed = advanced_features(so_far, touched.attach(earlier, "line_no", "semi"), arrived)
         table.upsert(changed, ["number"], batch_id=batch_id)
 
     return start(clean_log(log).select(*UPDATE_COLUMNS), workspace, "track_features", apply_batch, every)

@@ -27,10 +27,8 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        # Tests run thousands of tiny jobs, so starting quickly matters more than peak speed.
-        .config(
-            "spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
-        )
+        # Tests run thousands of tiny jobs, and these three settings cut the overhead of each.
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.buffer.pageSize", "1m")
         .config("spark.ui.enabled", "false")

@@ -16,6 +16,7 @@ from pyspark.sql.types import LongType, StringType, StructType, TimestampNTZType
 
 from caseflow import schema
 from caseflow.operators.cleaning import clean_log
+from caseflow.schema import WAITING_STATES
 
 SCHEMAS = {
     "incident_log": schema.LOG_SCHEMA,
@@ -35,15 +36,9 @@ SCHEMAS = {
 # Clocks in New York skip an hour on the day after this one.
 START = datetime(2024, 3, 9)
 
-CATEGORIES = [
-    "Net 4", "Net 42", "net 042", "It's \\ ${x}", "A AND B", "Other", "Réseau 😀", "Mail 9", "mail 10", "7", "?"
-]
-GROUPS = [
-    "Team 1", "Team 10", "Team 2", "team 2", "Unknown", 'Team "7", nights', *(f"Desk {n}" for n in range(9)), "?", None
-]
-STATES = [
-    "New", "Active", "Active", "active", *schema.WAITING_STATES, "Resolved", "Closed", "-100", "-100 ", "NA", None
-]
+CATEGORIES = ["Net 4", "Net 42", "net 042", "It's \\ ${x}", "A AND B", "Other", "Réseau 😀", "Fax 9", "fax 10", "7", "?"]
+GROUPS = ["Team 1", "Team 10", "Team 2", "team 2", "Unknown", 'Team "7", nights', *"ABCDEFGHI", "?", None]
+STATES = ["New", "Active", "Active", "active", *WAITING_STATES, "Resolved", "Closed", "-100", "-100 ", "NA", None]
 BAD_TIMES = ["31/2/2024 10:00", "1/1/2024 24:00", "1/1/1677 0:0", "2024-03-09 10:00", "1/1/2024 1:00 ", "?", None]
 
 
@@ -54,9 +49,8 @@ def arrow_table(rows: list[dict], table_schema: StructType) -> pa.Table:
 def frame(spark: SparkSession, ddl: str, rows: list[tuple]) -> DataFrame:
     """A small DataFrame that needs no Python worker to be read."""
     table_schema = StructType.fromDDL(ddl)
-    return spark.createDataFrame(
-        arrow_table([dict(zip(table_schema.names, row)) for row in rows], table_schema), table_schema
-    )
+    records = [dict(zip(table_schema.names, row)) for row in rows]
+    return spark.createDataFrame(arrow_table(records, table_schema), table_schema)
 
 
 def table_frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
@@ -82,9 +76,7 @@ def update(
     number: str | None, hours: float | None = 0, state: str | None = "Active", group: str | None = None, **cells
 ) -> dict:
     """One raw log row, ``hours`` after ``START``."""
-    return {
-        "number": number, "sys_updated_at": log_time(hours), "incident_state": state, "assignment_group": group, **cells
-    }
+    return dict(number=number, sys_updated_at=log_time(hours), incident_state=state, assignment_group=group) | cells
 
 
 def numbered(updates: list[dict]) -> list[dict]:
@@ -106,17 +98,18 @@ def _odd_ticket(chance: random.Random, number: str | None, length: int) -> list[
     opened, category = chance.randrange(40) * 13, chance.choice(CATEGORIES[: chance.choice([2, len(CATEGORIES)])])
     groups = chance.sample(GROUPS[: chance.choice([4, len(GROUPS)])], 2)
     resolved = log_time(opened + chance.randrange(-5, 90)) if chance.random() < 0.6 else "?"
-    made_sla = "False" if chance.random() < (0.9 if category == "Net 42" else 0.2) else chance.choice(
-        ["True", " TRUE\t"]
-    )
+    breached = chance.random() < (0.9 if category == "Net 42" else 0.2)
+    made_sla = "False" if breached else chance.choice(["True", " TRUE\t"])
+
+    def some_time() -> str:
+        return log_time(opened + chance.randrange(length * 4) * 6 + chance.choice([0, 0, 2.5]))
+
     return [
         update(
             number,
             state=chance.choice(STATES),
             group=mostly(groups[step % 2 if category == "Net 4" else 0], *GROUPS),
-            sys_updated_at=mostly(
-                log_time(opened + chance.randrange(length * 4) * 6 + chance.choice([0, 0, 2.5])), *BAD_TIMES
-            ),
+            sys_updated_at=mostly(some_time(), *BAD_TIMES),
             opened_at=mostly(log_time(opened), *BAD_TIMES),
             resolved_at=mostly(resolved, *BAD_TIMES),
             closed_at=log_time(opened + chance.randrange(100, 400)) if chance.random() < 0.05 else "nan",
@@ -140,66 +133,53 @@ def _csv_line(row: dict) -> str:
     return text.getvalue()
 
 
-def odd_tables(seed: int = 7, tickets: int = 400) -> dict[str, list[dict]]:
-    """Tables full of ties, nulls, copies and broken text, in which one ticket has a third of the log."""
-    chance = random.Random(seed)
+def _odd_updates(chance: random.Random, tickets: int) -> list[dict]:
     rows = [row for n in range(tickets) for row in _odd_ticket(chance, f"INC{n}", chance.randrange(1, 7))]
-    rows += _odd_ticket(
-        chance, "it's ${hot} \\", len(rows) // 2
-    ) + _odd_ticket(chance, None, 40) + _odd_ticket(chance, "?", 9)
+    for number, length in [("it's ${hot} \\", len(rows) // 2), (None, 40), ("?", 9)]:
+        rows += _odd_ticket(chance, number, length)
     rows += chance.sample(rows, 30)
     chance.shuffle(rows)
-    log_rows = [{"line_no": (place - 500) * 2**40, **row} for place, row in enumerate(rows)]
-    chance.shuffle(log_rows)
+    return rows
 
-    arriving = [row for n in range(tickets - 20, tickets + 20) for row in _odd_ticket(chance, f"INC{n}", 3)] + rows[:30]
-    voided = [{**row, "incident_state": "-100"} for row in log_rows if row["number"] in ("INC1", "INC2")]
+
+def _odd_feed(chance: random.Random, tickets: int, updates: list[dict], lines: list[dict]) -> list[dict]:
+    """Messages that add lines, overwrite them with those of other tickets, void two tickets, and come again."""
+    arriving = [row for n in range(tickets - 20, tickets + 20) for row in _odd_ticket(chance, f"INC{n}", 3)]
     messages = [
-        {"line_no": chance.choice([chance.randrange(60), chance.choice(log_rows)["line_no"]]), **row}
-        for row in arriving
-    ]
-    feed = [{"feed_id": n, "delivered_at": at(chance.randrange(200)), **row} for n, row in enumerate(messages + voided)]
-
-    header = ",".join(schema.LOG_COLUMNS)
-    damage = [
-        str,
-        str,
-        str,
-        lambda t: t + "\r",
-        lambda t: "\N{BYTE ORDER MARK}" + t,
-        lambda t: t[:45],
-        lambda t: t + ",",
-        lambda t: t + '"',
-    ]
-    lines = [
-        header,
-        f"\N{BYTE ORDER MARK}{header}\r",
-        "",
-        "\r",
-        None,
-        '""',
-        *(chance.choice(damage)(_csv_line(row)) for row in rows[:400]),
+        {"line_no": chance.choice([chance.randrange(60), chance.choice(lines)["line_no"]]), **row}
+        for row in arriving + updates[:30]
     ]
+    messages += [{**row, "incident_state": "-100"} for row in lines if row["number"] in ("INC1", "INC2")]
+    feed = [{"feed_id": n, "delivered_at": at(chance.randrange(200)), **row} for n, row in enumerate(messages)]
+    return feed + feed[::3] + feed[:1] * 60
 
-    submissions = [
-        {
-            **row,
-            "submission_id": n,
-            "received_at": at(24 + chance.random() * 4),
-            "open_hour": chance.choice([3, 99, None]),
-        }
-        for n, row in enumerate(rows[:200])
+
+def _odd_export(chance: random.Random, updates: list[dict]) -> list[dict]:
+    def damaged(line: str) -> str:
+        return chance.choice([line, line, line, f"{line}\r", f"{mark}{line}", line[:45], f"{line},", f'{line}"'])
+
+    header, mark = ",".join(schema.LOG_COLUMNS), "\N{BYTE ORDER MARK}"
+    lines = [header, f"{mark}{header}\r", "", "\r", None, '""', *(damaged(_csv_line(row)) for row in updates)]
+    return [{"line_id": n, "file_name": f"desk{n % 3}.csv", "line_text": text} for n, text in enumerate(lines)]
+
+
+def _odd_submissions(chance: random.Random, updates: list[dict]) -> list[dict]:
+    return [
+        dict(row, submission_id=n, received_at=at(24 + chance.random() * 4), open_hour=chance.choice([3, 99, None]))
+        for n, row in enumerate(updates)
     ]
+
+
+def _odd_views(chance: random.Random) -> list[dict]:
     views = [
-        {
-            "tier": tier,
-            "search_text": search,
-            "page_limit": chance.choice([None, 0, 3, 2**31 - 1]),
-            "page_offset": offset,
-        }
+        dict(tier=tier, search_text=search, page_limit=chance.choice([None, 0, 3, 2**31 - 1]), page_offset=offset)
         for tier in (None, "", "all", "high risk", "LOW RISK", " MEDIUM")
         for search, offset in [(None, None), ("", 7), ("RÉSEAU", 0), ("net 4", 2), ("%", 0), ("inc", 2**31 - 1)]
     ]
+    return [{"view_id": n, **view} for n, view in enumerate(views)]
+
+
+def _odd_events(chance: random.Random) -> list[dict]:
     events = [
         {
             "event_id": chance.randrange(5),
@@ -209,13 +189,20 @@ def odd_tables(seed: int = 7, tickets: int = 400) -> dict[str, list[dict]]:
         }
         for _ in range(600)
     ]
+    return events + [{"event_id": 1, "ts": at(26), "user_id": 1, "event_type": "view"}] * 300
+
+
+def odd_tables(seed: int = 7, tickets: int = 400) -> dict[str, list[dict]]:
+    """Tables full of ties, nulls, copies and broken text, in which one ticket has a third of the log."""
+    chance = random.Random(seed)
+    updates = _odd_updates(chance, tickets)
+    lines = [{"line_no": (place - 500) * 2**40, **row} for place, row in enumerate(updates)]
+    chance.shuffle(lines)
     return {
-        "incident_log": log_rows,
-        "incident_feed": feed + feed[::3] + feed[:1] * 60,
-        "export_lines": [
-            {"line_id": n, "file_name": f"desk{n % 3}.csv", "line_text": text} for n, text in enumerate(lines)
-        ],
-        "new_tickets": submissions,
-        "queue_views": [{"view_id": n, **view} for n, view in enumerate(views)],
-        "events": events + [{"event_id": 1, "ts": at(26), "user_id": 1, "event_type": "view"}] * 300,
+        "incident_log": lines,
+        "incident_feed": _odd_feed(chance, tickets, updates, lines),
+        "export_lines": _odd_export(chance, updates[:400]),
+        "new_tickets": _odd_submissions(chance, updates[:200]),
+        "queue_views": _odd_views(chance),
+        "events": _odd_events(chance),
     }

@@ -17,90 +17,26 @@ from tests.made_up import frame
 
 # Made up for the test, and mostly broken on purpose.
 HOURS = [
-    *("14", "14.0", "1.4e1", "-0", "-0.0", "14.5", "1e400", "2147483647", "2147483648", "-2147483648", "-2147483649"),
-    *(
-        "2147483648.0",
-        "1" + "0" * 30,
-        "true",
-        "false",
-        "null",
-        "[]",
-        "[1]",
-        "{}",
-        "NaN",
-        "-Infinity",
-        "014",
-        "+1",
-        "1.",
-        ".5",
-        "True",
-    ),
-    *(
-        '"15"',
-        '"+007"',
-        '"-3"',
-        '" 15"',
-        '"15\\n"',
-        '"1.0"',
-        '"true"',
-        '""',
-        '"~1"',
-        '"٣"',
-        '"2147483648"',
-        '"\\u0031"',
-        '"' + "0" * 40 + '7"',
-    ),
+    *("14", "14.0", "1.4e1", "-0", "-0.0", "14.5", "1e400", "1" + "0" * 30),
+    *("2147483647", "2147483648", "2147483648.0", "-2147483648", "-2147483649"),
+    *("true", "false", "null", "[]", "[1]", "{}", "NaN", "-Infinity", "014", "+1", "1.", ".5", "True"),
+    *('"15"', '"+007"', '"-3"', '" 15"', r'"15\n"', '"1.0"', '"true"', '""', '"~1"', '"2147483648"'),
+    *('"\N{ARABIC-INDIC DIGIT THREE}"', r'"\u0031"', '"' + "0" * 40 + '7"'),
 ]
 TEXTS = [
-    '""',
-    '"~"',
-    '"null"',
-    '"a\\"b\\\\"',
-    '"\\ud83d\\ude00 \\/"',
-    '"{\\"x\\": 1}"',
-    '"$1"',
-    "2",
-    "null",
-    '["a"]',
-    '"\\q"',
-    '"a\nb"',
-    "'a'",
+    *('""', '"~"', '"null"', r'"a\"b\\"', r'"\ud83d\ude00 \/"', r'"{\"x\": 1}"', '"$1"'),
+    *("2", "null", '["a"]', r'"\q"', '"a\nb"', "'a'"),
 ]
 BODIES = [
     *(f'{{"open_hour": {value}}}' for value in HOURS),
     *(f'{{"category": {value}}}' for value in TEXTS),
-    *(
-        None,
-        "",
-        " ",
-        "null",
-        "7",
-        '"text"',
-        "[]",
-        "[{}]",
-        "{}",
-        " \n{ }\t",
-        "{}{}",
-        "{},{}",
-        "{} x",
-        "{}]",
-        "{},",
-        "{",
-        '{"a": 1,}',
-    ),
-    *(
-        '{},{"end":1}]',
-        '{a: 1}',
-        '{"a": 1} // note',
-        '{"a": "cut',
-        '{"a": "cut\\',
-        '{"x": {"category": 1}}',
-        "\N{BYTE ORDER MARK}{}",
-    ),
-    '{"Category": 5, "\\u0063ategory": "escaped name"}',
+    *(None, "", " ", "null", "7", '"text"', "[]", "[{}]", "{}", " \n{ }\t", "\N{BYTE ORDER MARK}{}"),
+    *("{}{}", "{},{}", "{} x", "{}]", "{},", "{", '{"a": 1,}', '{},{"end":1}]', "{a: 1}", '{"a": 1} // note'),
+    *('{"a": "cut', '{"a": "cut\\', '{"x": {"category": 1}}'),
+    r'{"Category": 5, "\u0063ategory": "escaped name"}',
     '{"has_rfc": "bad", "has_rfc": 1, "impact": "good", "impact": 1}',
     '{"urgency": 1, "has_rfc": null, "category": {}}',
-    '{"ignored": [1, {"deep": "\\x"}]}',
+    r'{"ignored": [1, {"deep": "\x"}]}',
     json.dumps({"subcategory": 'long "text" ' * 30_000}),
 ]
 

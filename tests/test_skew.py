@@ -8,7 +8,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from caseflow.operators.joins import Lookup
+from caseflow.operators.joins import BROADCAST_BYTES_KEY, Lookup
 from caseflow.operators.ordering import MIN_SEGMENT_ROWS_KEY, SEGMENT, OrderedGroups
 from caseflow.operators.quantiles import exact_quantiles
 from tests.compare import assert_same_rows
@@ -67,3 +67,12 @@ def test_a_lookup_too_large_to_broadcast_is_salted_and_joins_the_same(strained_s
     lookup = Lookup(table, ["key"])
     assert not lookup.is_small
     assert_same_rows(lookup.attach(rows, "id", how), rows.join(table, "key", how))
+
+
+def test_rows_that_a_large_lookup_lacks_are_mostly_dropped_before_the_shuffle(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES_KEY, 20_000)
+    lookup = Lookup(session.range(0, 500_000, 100), ["id"])
+    assert not lookup.is_small
+    assert lookup.likely_matches(session.range(500_000)).count() < 15_000
+    assert lookup.attach(session.range(500_000), "id", "semi").count() == 5_000

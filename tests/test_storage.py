@@ -49,7 +49,9 @@ def test_a_write_that_dies_leaves_the_previous_version(spark, table):
     assert rows_of(table.read(1)) == [(1, "old")]
 
 
-def test_upserts_and_deletes_behave_like_a_dictionary_across_compactions(spark, table, monkeypatch):
+@pytest.mark.parametrize("pending_share", [pytest.param(0, id="rewriting"), pytest.param(1_000, id="merging changes")])
+def test_upserts_and_deletes_behave_like_a_dictionary_across_compactions(spark, table, monkeypatch, pending_share):
+    monkeypatch.setattr(tables, "MAX_PENDING_SHARE", pending_share)
     monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 2)
     chance, expected = random.Random(0), {}
     for turn in range(7):
@@ -61,10 +63,23 @@ def test_upserts_and_deletes_behave_like_a_dictionary_across_compactions(spark,
         )
         expected = {key: value for key, value in expected.items() if key not in deleted} | written
         assert_same_rows(table.read(), expected.items())
+    picked = table.read(only=lambda rows: rows.where("value < 'turn 5'"))
+    assert_same_rows(picked, [(key, value) for key, value in expected.items() if value < "turn 5"])
     obsolete = table.obsolete_folders(table.version)
     assert obsolete and not any(folder in file for folder in obsolete for file in table.read().inputFiles())
 
 
+def test_adopted_files_are_neither_copied_nor_ever_called_obsolete(spark, table, tmp_path):
+    spark.range(2).write.parquet(str(tmp_path / "given"))
+    table.adopt(str(tmp_path / "given"), frame(spark, PAIRS, []).schema)
+    assert not list(Path(table.path).glob("data-*"))
+    table.upsert(frame(spark, PAIRS, [(1, "changed")]), ["id"])
+    assert_same_rows(table.read(), [(0, None), (1, "changed")])
+    upserted = table.folder
+    table.replace(table.read())
+    assert table.obsolete_folders(table.version) == [upserted]
+
+
 def test_appends_skip_stored_ids_across_compactions(spark, table, monkeypatch):
     monkeypatch.setattr(tables, "MAX_PENDING_APPENDS", 2)
     for turn in range(6):
