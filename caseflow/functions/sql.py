@@ -33,7 +33,7 @@ def literal(value: str | int | float | None) -> str:
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        # An unescaped '$' could start a variable reference, which the parser expands even in strings.
+        # An unescaped '$' could start a variable name, which the parser expands even in strings.
         return "'" + re.sub(r"[\\'$\x00-\x1f]", lambda match: f"\\u{ord(match[0]):04x}", value) + "'"
     return f"double('{float(value)!r}')" if isinstance(value, float) else str(value)
 

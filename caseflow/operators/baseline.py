@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from caseflow.functions.sql import literal, named, one_of
 from caseflow.functions.text import or_unknown
 from caseflow.functions.times import start_of_hour
-from caseflow.operators.evaluation import BREACH_FLAG
+from caseflow.operators.evaluation import with_breach_flag
 from caseflow.operators.joins import Lookup
 from caseflow.operators.scalars import fetch_overall
 from caseflow.operators.split import IS_TEST, IS_TRAIN
@@ -37,7 +37,7 @@ def history_risks(tickets: DataFrame) -> DataFrame:
     """The test side of split tickets, each with the training side's breach rate for its category and priority."""
     rates = BreachRates(tickets.where(IS_TRAIN), ["category", "priority"])
     scored = rates.attach(tickets.where(IS_TEST), "number", "predicted_breach_risk")
-    return scored.where("predicted_breach_risk IS NOT NULL").selectExpr("*", f"{BREACH_FLAG} AS predicted_breach_flag")
+    return with_breach_flag(scored.where("predicted_breach_risk IS NOT NULL"))
 
 
 def history_scores(tickets: DataFrame, groups: list[str]) -> DataFrame:
@@ -73,6 +73,5 @@ def intake_volume(new_tickets: DataFrame) -> DataFrame:
 
 def with_expected_breaches(volume: DataFrame, rates: BreachRates) -> DataFrame:
     """Add to ``intake_volume`` the breaches that each category's history predicts."""
-    return rates.attach(volume, "hour_start", "rate").selectExpr(
-        *volume.columns, "submissions * rate AS expected_breaches"
-    )
+    rated = rates.attach(volume, "hour_start", "rate")
+    return rated.selectExpr(*volume.columns, "submissions * rate AS expected_breaches")

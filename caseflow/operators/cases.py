@@ -31,22 +31,18 @@ def case_matrix(log: DataFrame, **extras: str) -> DataFrame:
     Attributes are each column's first known value and outcomes its last, so they may come from
     different updates. ``extras`` are further aggregates to compute in the same pass.
     """
-    tickets = (
-        placed_updates(log)
-        .groupBy("number")
-        .agg(
-            *named(
-                opened_at=first_known_time("opened_at"),
-                **{name: or_unknown(first_known(name)) for name in _ATTRIBUTES},
-                # The flags are never null, so they all come from the first update: one bit each.
-                links=f"min_by({' + '.join(f'{name} * {2**bit}' for bit, name in enumerate(LINK_FLAGS))}, place)",
-                made_sla=MADE_SLA,
-                ended_at=f"coalesce({last_known_time('resolved_at')}, {last_known_time('closed_at')})",
-                final_resolving_group=or_unknown(last_known("assignment_group")),
-                **extras,
-            )
-        )
+    # The link flags are never null, so they all come from the first update: one bit each.
+    link_bits = " + ".join(f"{name} * {2**bit}" for bit, name in enumerate(LINK_FLAGS))
+    aggregates = named(
+        opened_at=first_known_time("opened_at"),
+        **{name: or_unknown(first_known(name)) for name in _ATTRIBUTES},
+        links=f"min_by({link_bits}, place)",
+        made_sla=MADE_SLA,
+        ended_at=f"coalesce({last_known_time('resolved_at')}, {last_known_time('closed_at')})",
+        final_resolving_group=or_unknown(last_known("assignment_group")),
+        **extras,
     )
+    tickets = placed_updates(log).groupBy("number").agg(*aggregates)
     return tickets.selectExpr(
         "number",
         "opened_at",
@@ -72,16 +68,13 @@ def ticket_status(log: DataFrame) -> DataFrame:
 
     It is a single aggregate that ignores arrival order, so it also runs on a stream.
     """
-    latest = {name: last_known(name) for name in ("incident_state", "assignment_group", "assigned_to")}
-    return (
-        placed_updates(log)
-        .groupBy("number")
-        .agg(
-            *named(
-                **latest, last_updated_at="max(sys_updated_at)", updates="count(*)", is_breached=f"int(NOT {MADE_SLA})"
-            )
-        )
+    aggregates = named(
+        **{name: last_known(name) for name in ("incident_state", "assignment_group", "assigned_to")},
+        last_updated_at="max(sys_updated_at)",
+        updates="count(*)",
+        is_breached=f"int(NOT {MADE_SLA})",
     )
+    return placed_updates(log).groupBy("number").agg(*aggregates)
 
 
 def feature_store(cases: DataFrame, features: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from caseflow.functions.numbers import ratio_or_zero, total, wide
 from caseflow.functions.sql import flag, literal, named, one_of
@@ -13,8 +14,13 @@ from caseflow.operators.scalars import with_overall
 from caseflow.operators.split import IS_TEST, IS_TRAIN
 from caseflow.schema import OUTCOME_NAMES
 
-# A ticket is predicted to breach from a risk of one half.
-BREACH_FLAG = flag("predicted_breach_risk >= 0.5D")
+# A ticket is predicted to breach from this risk up.
+BREACH_FROM = 0.5
+
+
+def with_breach_flag(scored: DataFrame, breach_from: float = BREACH_FROM) -> DataFrame:
+    """Add ``predicted_breach_flag``, or replace it to see how another cut would do."""
+    return scored.withColumn("predicted_breach_flag", F.expr(flag(f"predicted_breach_risk >= {literal(breach_from)}")))
 
 
 def breach_roc_auc(scored: DataFrame) -> DataFrame:

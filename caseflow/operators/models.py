@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.functions.sql import array_of, identifier, literal, named
 from caseflow.operators.encoding import routing_label, training_values
-from caseflow.operators.evaluation import BREACH_FLAG
+from caseflow.operators.evaluation import with_breach_flag
 from caseflow.operators.scalars import fetch_overall
 from caseflow.operators.split import IS_TRAIN
 from caseflow.schema import INTAKE_FIELDS, INTAKE_NUMBERS, INTAKE_TEXT, SEED, UNKNOWN, require_columns
@@ -41,7 +41,11 @@ MIN_TICKETS_PER_VALUE = 5
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Sizes of the two ensembles. Each level of a boosted tree is one pass over the training data."""
+    """Sizes of the two ensembles.
+
+    Each level of a boosted tree is one pass over the training data. One split can already separate
+    any set of categories from the rest, so shallow trees do best; more of them buy a little more accuracy.
+    """
 
     boosted_trees: int = 30
     boosted_depth: int = 2
@@ -149,10 +153,11 @@ class IntakeModels:
         """Add ``PREDICTIONS`` to rows with the intake fields. It works row by row, so also on a stream."""
         require_columns(tickets, INTAKE_FIELDS, "the tickets to score")
         predicted = self.routing.transform(self.breach.transform(_with_features(tickets, self.vocabulary)))
-        return predicted.withColumn("predicted_breach_risk", vector_to_array("_chances")[1]).selectExpr(
+        scored = predicted.withColumn("predicted_breach_risk", vector_to_array("_chances")[1])
+        return with_breach_flag(scored).selectExpr(
             *map(identifier, tickets.columns),
             "predicted_breach_risk",
-            f"{BREACH_FLAG} AS predicted_breach_flag",
+            "predicted_breach_flag",
             f"{array_of(self.groups)}[int(_route)] AS recommended_group",
         )
 

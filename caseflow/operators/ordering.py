@@ -31,9 +31,12 @@ DEFAULT_MIN_SEGMENT_ROWS = 10_000
 # Whatever the input size, there are at most about MAX_SEGMENTS cuts. That bounds the sample, the
 # list of cuts in the plan and the per-segment totals that are broadcast.
 MAX_SEGMENTS = 32_768
-SEGMENTS_PER_PARTITION = 16
 SAMPLES_PER_SEGMENT = 24
 
+# Within that limit, segments are made small enough for both of these.
+SEGMENTS_PER_PARTITION = 16
+COMFORTABLE_SEGMENT_ROWS = 5_000_000
+
 # How many rows ``with_neighbours`` can look back.
 REACH = 2
 
@@ -60,7 +63,8 @@ def _segment_rows(spark: SparkSession, row_count: int) -> int:
     """How many of ``row_count`` rows one group may send to one task before it is worth splitting."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     least = int(spark.conf.get(MIN_SEGMENT_ROWS_KEY, str(DEFAULT_MIN_SEGMENT_ROWS)))
-    return max(least, row_count // min(partitions * SEGMENTS_PER_PARTITION, MAX_SEGMENTS), REACH)
+    wanted = max(partitions * SEGMENTS_PER_PARTITION, row_count // COMFORTABLE_SEGMENT_ROWS)
+    return max(least, row_count // min(wanted, MAX_SEGMENTS), REACH)
 
 
 def _over(partition: Sequence[str], order: Sequence[str], frame: str = "") -> str:

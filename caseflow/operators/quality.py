@@ -9,6 +9,8 @@ from caseflow.functions.sql import named
 from caseflow.functions.text import is_given, null_if_missing
 from caseflow.functions.times import month_label, parse_log_time
 from caseflow.operators.cleaning import IS_CORRUPT, require_log_columns
+from caseflow.operators.joins import Lookup
+from caseflow.operators.scalars import with_overall
 from caseflow.schema import LOG_COLUMNS, TIME_COLUMNS
 
 # A column is sparse if more than this share of its cells is missing.
@@ -18,12 +20,11 @@ SPARSE_SHARE = 0.98
 _SKETCH_BITS = 14
 
 
-def _reconcile(updates: DataFrame) -> DataFrame:
-    """Totals over raw updates that each stand for ``copies`` rows, aggregated by ticket first."""
-    tickets = updates.groupBy(*named(ticket=null_if_missing("number"))).agg(
-        *named(raw="sum(copies)", corrupt=f"sum(if({IS_CORRUPT}, copies, 0))", repeats="sum(copies - 1)")
-    )
-    return tickets.agg(
+def cleaning_report(raw: DataFrame) -> DataFrame:
+    """One row that reconciles the raw log with the cleaned one. It reads only two columns."""
+    require_log_columns(raw)
+    by_ticket = raw.groupBy(*named(ticket=null_if_missing("number")))
+    return by_ticket.agg(*named(raw="count(*)", corrupt=f"count_if({IS_CORRUPT})")).agg(
         *named(
             raw_rows=total("raw"),
             raw_tickets="count(ticket)",
@@ -31,21 +32,21 @@ def _reconcile(updates: DataFrame) -> DataFrame:
             clean_rows=total("raw - corrupt"),
             tickets="count_if(ticket IS NOT NULL AND raw > corrupt)",
             rows_without_number=total("if(ticket IS NULL, raw - corrupt, 0)"),
-            repeated_updates=total("repeats"),
         )
     )
 
 
-def cleaning_report(raw: DataFrame) -> DataFrame:
-    """One row that reconciles the raw log with the cleaned one. It reads only two columns."""
-    require_log_columns(raw)
-    return _reconcile(raw.selectExpr("*", "1 AS copies")).drop("repeated_updates")
-
-
 def log_profile(raw: DataFrame) -> DataFrame:
-    """``cleaning_report``, and how many rows repeat another in all their text."""
-    require_log_columns(raw)
-    return _reconcile(raw.groupBy(*LOG_COLUMNS).agg(*named(copies="count(*)")))
+    """``cleaning_report``, and exactly how many rows repeat another in all their text.
+
+    A row whose hash is unique repeats nothing. So only hashes are shuffled for the whole log, and
+    full text just for the rows that share one.
+    """
+    report = cleaning_report(raw)
+    hashed = raw.selectExpr("*", f"xxhash64({', '.join(LOG_COLUMNS)}) AS digest")
+    shared = Lookup(hashed.groupBy("digest").count().where("count > 1").select("digest"), ["digest"])
+    texts = shared.attach(hashed, "line_no", "semi").groupBy(*LOG_COLUMNS).agg(*named(copies="count(*)"))
+    return with_overall(report, texts, repeated_updates=total("copies - 1"))
 
 
 def column_quality(raw: DataFrame) -> DataFrame:

@@ -43,14 +43,18 @@ class Target:
     column: str
     item: str
     conditions: tuple[str, ...]
+    allow_pairs: bool = True
 
     @property
     def is_met(self) -> str:
+        """Whether a row of items has the target, as SQL."""
         return f"{self.column} = {literal(self.item)}"
 
     @property
     def condition_sets(self) -> list[tuple[str, ...]]:
-        return [*combinations(self.conditions, 1), *combinations(self.conditions, 2)]
+        """The kinds of item that one antecedent may test, single ones first."""
+        lengths = (1, 2) if self.allow_pairs else (1,)
+        return [kinds for length in lengths for kinds in combinations(self.conditions, length)]
 
 
 BREACH = Target("outcome", SLA_BREACHED, ("category", "priority", "handoffs", "wait", "ping_pong"))

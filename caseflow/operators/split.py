@@ -1,4 +1,4 @@
-"""The chronological split: models learn from older tickets and are judged on newer ones."""
+"""The chronological split: models learn from older tickets and are tested on newer ones."""
 
 from __future__ import annotations
 

@@ -71,18 +71,17 @@ def waiting_backlog(log: DataFrame, hours: int = MILESTONE_HOURS) -> DataFrame:
         )
     )
     by_day = "OVER (PARTITION BY incident_state ORDER BY day)"
+    changes = "stack(3, entered, 1, 0, idled, 0, 1, gone, -1, -1) AS (day, change, idle_change)"
     levels = (
-        waits.selectExpr(
-            "incident_state", "stack(3, entered, 1, 0, idled, 0, 1, gone, -1, -1) AS (day, change, idle_change)"
-        )
+        waits.selectExpr("incident_state", changes)
         .where("day IS NOT NULL")
         .groupBy("incident_state", "day")
         .agg(*named(change="sum(change)", idle_change="sum(idle_change)"))
-        .select(
+        .selectExpr(
             "*",
-            *named(
-                tickets=f"sum(change) {by_day}", idle_tickets=f"sum(idle_change) {by_day}", until=f"lead(day) {by_day}"
-            ),
+            f"sum(change) {by_day} AS tickets",
+            f"sum(idle_change) {by_day} AS idle_tickets",
+            f"lead(day) {by_day} AS until",
         )
         .where("tickets > 0")
     )

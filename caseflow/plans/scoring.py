@@ -10,6 +10,7 @@ from caseflow.operators.decisions import Playbook
 from caseflow.operators.intake import IS_ACCEPTED, rejected_requests, validate_requests, with_ticket_defaults
 from caseflow.operators.models import IntakeModels
 from caseflow.plans.phases import stored_rules
+from caseflow.schema import require_columns
 from caseflow.storage.scratch import materialize
 from caseflow.storage.workspace import Workspace
 from caseflow.threads import concurrently
@@ -34,6 +35,7 @@ class Scorer:
 
     def submission_cards(self, tickets: DataFrame) -> DataFrame:
         """A decision for each typed ticket with a ``submission_id``. Absent fields get their defaults."""
+        require_columns(tickets, ["submission_id"], "the tickets to score")
         return decisions.submission_cards(self.models.score(with_ticket_defaults(tickets)), self.rules, self.playbook)
 
     def queue_entries(self, cases: DataFrame) -> DataFrame:

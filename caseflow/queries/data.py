@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.operators.cases import build_feature_store, case_matrix
@@ -26,16 +28,19 @@ def log(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_log(table(spark, data_dir, "incident_log"))
 
 
+def _computed_once(tickets: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Only the named columns are computed, so only the log columns behind them are read."""
+    return materialize(tickets.selectExpr("number", *dict.fromkeys(columns)), "tickets")
+
+
 def cases(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """``number`` and some columns of the case matrix, computed once to be read many times."""
-    return materialize(case_matrix(log(spark, data_dir)).selectExpr("number", *dict.fromkeys(columns)), "cases")
+    return _computed_once(case_matrix(log(spark, data_dir)), columns)
 
 
 def features(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """``number`` and some columns of the feature store, computed once to be read many times."""
-    return materialize(
-        build_feature_store(log(spark, data_dir)).selectExpr("number", *dict.fromkeys(columns)), "features"
-    )
+    return _computed_once(build_feature_store(log(spark, data_dir)), columns)
 
 
 def split_cases(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

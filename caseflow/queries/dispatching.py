@@ -85,9 +85,10 @@ def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
         tickets = _dispatch_from_history(data_dir, workspace)
         phases.store_evaluation(workspace.scored_tickets.read(), tickets, workspace)
 
-    concurrently(
-        spark, queue_and_evaluate, lambda: workspace.transitions.replace(process_bottlenecks(data.log(spark, data_dir)))
-    )
+    def mine_transitions() -> None:
+        workspace.transitions.replace(process_bottlenecks(data.log(spark, data_dir)))
+
+    concurrently(spark, queue_and_evaluate, mine_transitions)
     return dashboard.kpis(workspace)
 
 

@@ -9,7 +9,7 @@ WITH records AS (
         'number,incident_state,assignment_group,assigned_to,sys_updated_at,opened_at,resolved_at,closed_at,'
         || 'category,subcategory,contact_type,location,impact,urgency,priority,caller_id,'
         || 'cmdb_ci,problem_id,rfc,vendor,caused_by,made_sla'
-), judged AS (
+), checked AS (
     SELECT line_id, file_name,
            CASE WHEN array_to_string(raw_fields, ',') <> record THEN 'bad_quotes'
                 WHEN len(raw_fields) > 22 THEN 'too_many_fields' ELSE 'ok' END AS status,
@@ -26,4 +26,4 @@ SELECT line_id, file_name, status,
        fields[16] AS caller_id, fields[17] AS cmdb_ci, fields[18] AS problem_id,
        fields[19] AS rfc, fields[20] AS vendor, fields[21] AS caused_by,
        fields[22] AS made_sla
-FROM judged
+FROM checked

@@ -25,18 +25,16 @@ def test_distinct_counts_are_within_five_percent(spark, folder):
     log = run_plain_sql("clean_log", folder).df()
     months = {"ALL": log, **dict(list(log.groupby(log.sys_updated_at.dt.strftime("%Y-%m").fillna("Unknown"))))}
     estimates = preparation.approx_log_activity(spark, folder).collect()
-    assert sorted((row.update_month, row.updates) for row in estimates) == sorted(
-        (month, len(rows)) for month, rows in months.items()
-    )
+    updates = [(month, len(rows)) for month, rows in months.items()]
+    assert sorted((row.update_month, row.updates) for row in estimates) == sorted(updates)
     for row in estimates:
         exact = months[row.update_month][["number", "caller_id", "assigned_to"]].nunique().tolist()
         assert [row.tickets, row.callers, row.assignees] == pytest.approx(exact, rel=0.05)
 
 
 def test_duration_percentiles_are_within_half_a_percent_in_rank(spark, folder):
-    durations = dict(
-        list(run_plain_sql("trace_steps", folder).df().groupby(["incident_state", "next_state"]).step_duration_hrs)
-    )
+    steps = run_plain_sql("trace_steps", folder).df()
+    durations = dict(list(steps.groupby(["incident_state", "next_state"]).step_duration_hrs))
     estimates = mining.approx_transition_percentiles(spark, folder).collect()
     assert len(estimates) == len(durations)
     for row in estimates:
@@ -53,9 +51,8 @@ def test_outlier_cuts_are_within_a_tenth_of_a_percent_in_rank(spark, folder):
     for row in cuts:
         values = store[row.measure_name].fillna(0)
         assert row.cutoff in near_quantile(values, 0.97, 0.001)
-        assert (row.tickets, row.tickets_above, row.max_value) == (
-            len(values), (values > row.cutoff).sum(), values.max()
-        )
+        assert (row.tickets, row.max_value) == (len(values), values.max())
+        assert row.tickets_above == (values > row.cutoff).sum()
 
 
 def test_an_empty_log_gives_zero_counts(spark, tmp_path):

@@ -5,6 +5,8 @@ from __future__ import annotations
 from datetime import datetime
 from fractions import Fraction
 
+import pytest
+
 from caseflow.functions import numbers, text, times
 from caseflow.functions.sql import literal
 from tests import brute_force
@@ -12,9 +14,8 @@ from tests.made_up import frame
 
 
 def evaluate(spark, expression: str, values: list, kind: str = "string") -> list:
-    return [
-        row[0] for row in frame(spark, f"x {kind}", [(value,) for value in values]).selectExpr(expression).collect()
-    ]
+    rows = frame(spark, f"x {kind}", [(value,) for value in values])
+    return [row[0] for row in rows.selectExpr(expression).collect()]
 
 
 def test_log_times_are_day_first_and_independent_of_the_time_zone(strained_spark):
@@ -53,16 +54,12 @@ def test_any_text_survives_as_a_literal(spark):
     assert list(spark.range(1).selectExpr(*map(literal, awkward)).first()) == awkward
 
 
-def test_ratios_round_exactly_half_to_even(spark):
-    pairs = [(a, b) for b in (8, 16, 32, 160, 800, 997) for a in range(0, b + 1, 3)] + [
-        (2**62 + 1, 2**62), (5 * 10**13 + 1, 10**18)
-    ]
-    rounded = frame(spark, "a bigint, b bigint", pairs).selectExpr(
-        numbers.round_ratio("a", "b", 4), numbers.round_ratio("a", "b", 2)
-    )
-    assert [tuple(row) for row in rounded.collect()] == [
-        (float(round(Fraction(*p), 4)), float(round(Fraction(*p), 2))) for p in pairs
-    ]
+@pytest.mark.parametrize("decimals", [2, 4])
+def test_ratios_round_exactly_half_to_even(spark, decimals):
+    pairs = [(a, b) for b in (8, 16, 32, 160, 800, 997) for a in range(0, b + 1, 3)]
+    pairs += [(2**62 + 1, 2**62), (5 * 10**13 + 1, 10**18)]
+    rounded = frame(spark, "a bigint, b bigint", pairs).selectExpr(numbers.round_ratio("a", "b", decimals))
+    assert [row[0] for row in rounded.collect()] == [float(round(Fraction(*pair), decimals)) for pair in pairs]
 
 
 def test_every_tied_percentage_rounds_to_even(spark):

@@ -41,14 +41,14 @@ BODIES = [
 ]
 
 
-def test_odd_bodies_are_judged_like_a_strict_json_parser_would(spark):
+def test_odd_bodies_are_checked_like_a_strict_json_parser_would(spark):
     requests = frame(spark, "request_id bigint, body string", list(enumerate(BODIES)) * 2)
-    judged = {row.request_id: tuple(row)[1:] for row in validate_requests(requests).drop("body").collect()}
-    wrong = {body: judged[n][:2] for n, body in enumerate(BODIES) if judged[n] != brute_force.validated(body)}
+    checked = {row.request_id: tuple(row)[1:] for row in validate_requests(requests).drop("body").collect()}
+    wrong = {body: checked[n][:2] for n, body in enumerate(BODIES) if checked[n] != brute_force.validated(body)}
     assert not wrong
 
 
-def test_the_supplied_requests_are_judged_the_same_way(spark, data_dir):
+def test_the_supplied_requests_are_checked_the_same_way(spark, data_dir):
     posted = {row.request_id: row.body for row in data.table(spark, data_dir, "intake_requests").collect()}
     expected = [(request_id, *brute_force.validated(body)) for request_id, body in posted.items()]
     assert_same_rows(serving.validate_intake_requests(spark, data_dir), expected)

@@ -69,13 +69,11 @@ def test_any_event_table_can_be_mined_by_naming_its_columns(spark):
 def test_a_ticket_is_stalled_from_the_start_of_its_last_run_of_waits(spark):
     updates = log(
         spark,
-        *(
-            update("A", 0, WAITING),
-            update("A", 5),
-            update("A", 10, "Awaiting Problem"),
-            update("A", 20, None),
-            update("A", 95, WAITING),
-        ),
+        update("A", 0, WAITING),
+        update("A", 5),
+        update("A", 10, "Awaiting Problem"),
+        update("A", 20, None),
+        update("A", 95, WAITING),
         update("exactly a day", 76, WAITING),
         update("closed", 0, WAITING, closed_at="1/1/2024 0:00"),
         update(None, 100),

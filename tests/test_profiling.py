@@ -21,9 +21,8 @@ from tests.made_up import frame
 def store(spark, measures: list[tuple]):
     """Tickets given as (resolution hours, handoffs, waiting hours)."""
     ddl = "number string, resolution_time_hrs double, total_handoffs bigint, total_wait_hours double"
-    return frame(spark, ddl, [(f"T{n}", *row) for n, row in enumerate(measures)]).selectExpr(
-        "*", "3L AS total_events", "0L AS ping_pong_count"
-    )
+    tickets = frame(spark, ddl, [(f"T{n}", *row) for n, row in enumerate(measures)])
+    return tickets.selectExpr("*", "3L AS total_events", "0L AS ping_pong_count")
 
 
 def clustered(tickets) -> pd.DataFrame:
@@ -61,9 +60,8 @@ def test_batch_path_lengths_equal_splitting_the_sample_point_by_point():
         assert values.min() <= thresholds[node] < values.max()
         return walk(point, held[(values > thresholds[node]) == side], 2 * node + side, depth + 1)
 
-    assert kernels.path_lengths(points, columns, thresholds, lengths).tolist() == [
-        walk(point, sample) for point in points
-    ]
+    expected = [walk(point, sample) for point in points]
+    assert kernels.path_lengths(points, columns, thresholds, lengths).tolist() == expected
 
 
 def test_the_flags_are_the_top_three_percent_and_hold_the_extreme_tickets(scores, data_dir):
@@ -113,31 +111,26 @@ def test_the_postmortem_finds_each_outliers_first_longest_step(strained_spark, o
     report = profiling.outlier_postmortem(strained_spark, odd_dir)
     flagged = profiling.anomaly_scores(strained_spark, odd_dir).where("is_pathological = 1")
     assert_same_rows(report.select("number", "anomaly_score"), flagged.select("number", "anomaly_score"))
-    steps = run_plain_sql("trace_steps", odd_dir).filter("step_duration_hrs IS NOT NULL").order(
-        "step_duration_hrs, step DESC"
+    shortest_first = (
+        run_plain_sql("trace_steps", odd_dir)
+        .filter("step_duration_hrs IS NOT NULL")
+        .order("step_duration_hrs, step DESC")
+        .select("number, step_duration_hrs, sys_updated_at, incident_state, assignment_group")
     )
-    longest = {
-        row[0]: row[1:]
-        for row in steps.select(
-            "number, step_duration_hrs, sys_updated_at, incident_state, assignment_group"
-        ).fetchall()
-    }
-    assert [tuple(row)[-4:] for row in report.collect()] == [
-        longest.get(row.number, (None,) * 4) for row in report.collect()
-    ] != []
+    longest = {step[0]: step[1:] for step in shortest_first.fetchall()}
+    outliers = report.collect()
+    assert outliers
+    assert [row[-4:] for row in outliers] == [longest.get(row.number, (None,) * 4) for row in outliers]
 
 
 def test_clusters_are_settled_and_near_the_best_of_many_plain_starts(clusters, data_dir):
     points, labels = clusters[list(AXES)].to_numpy(), clusters.workload_cluster.to_numpy()
-    assert np.allclose(
-        points,
-        run_plain_sql("standardized_features", data_dir).df().set_index("number").loc[clusters.index, list(AXES)],
-    )
+    standardized = run_plain_sql("standardized_features", data_dir).df().set_index("number")
+    assert np.allclose(points, standardized.loc[clusters.index, list(AXES)])
 
     def distances_to_means(labels):
-        return (
-            (points[:, None] - np.array([points[labels == label].mean(axis=0) for label in np.unique(labels)])) ** 2
-        ).sum(axis=2)
+        means = np.array([points[labels == label].mean(axis=0) for label in np.unique(labels)])
+        return ((points[:, None] - means) ** 2).sum(axis=2)
 
     assert set(labels) == {0, 1, 2}
     assert np.allclose(
@@ -156,20 +149,8 @@ def test_clusters_are_settled_and_near_the_best_of_many_plain_starts(clusters, d
 
 
 def test_a_few_tickets_get_the_best_possible_partition(spark):
-    found = clustered(
-        store(
-            spark,
-            [
-                (1.0, 0, 0.0),
-                (None, 1, 2.0),
-                (5.0, 0, 0.5),
-                (90.0, 2, 70.0),
-                (99.0, 3, 60.0),
-                (4.0, 40, 0.0),
-                (4.0, 40, 0.0),
-            ],
-        )
-    )
+    quick, slow = [(1.0, 0, 0.0), (None, 1, 2.0), (5.0, 0, 0.5)], [(90.0, 2, 70.0), (99.0, 3, 60.0)]
+    found = clustered(store(spark, quick + slow + [(4.0, 40, 0.0)] * 2))
     points = found[list(AXES)].to_numpy()
     best = min(cost(points, np.array(labels)) for labels in itertools.product(range(3), repeat=len(points)))
     assert found.squared_distance.sum() == pytest.approx(best)

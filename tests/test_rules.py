@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 
 from caseflow.errors import InvalidSettingError
 from caseflow.operators import rules
 from caseflow.operators.decisions import Playbook, RuleBook, queue_entries
 from caseflow.operators.queue import dispatcher_queue
-from tests.compare import rows_of
+from caseflow.plans import phases
+from caseflow.queries import data
+from caseflow.settings import Settings
+from tests.compare import assert_same_rows, rows_of, run_plain_sql
 from tests.made_up import frame
 
 STORE = (
@@ -76,6 +81,19 @@ def test_equally_strong_rules_are_ordered_by_length_columns_and_text(spark):
     ]
 
 
+def test_rules_can_be_limited_to_single_items(spark):
+    singles = replace(rules.BREACH, allow_pairs=False)
+    mined = rules.mine_rules(rules.case_items(store(spark, A=(50, 0), B=(0, 50))), singles)
+    assert [rule.antecedent for rule in mined.collect()] == ["Cat: A"]
+
+
+def test_rules_can_be_mined_from_training_tickets_only(spark, odd_dir, workspace):
+    features = data.features(spark, odd_dir, "opened_at", *rules.ITEM_SOURCES)
+    stored = phases.store_rules(features, workspace, Settings(rules_from_training_only=True))
+    expected = [row[:4] for row in run_plain_sql("rule_holdout_check", odd_dir).fetchall()]
+    assert_same_rows(stored.select("rule_order", "antecedent", "confidence", "lift"), expected)
+
+
 def test_a_support_threshold_of_zero_is_refused():
     with pytest.raises(InvalidSettingError):
         rules.Thresholds(support=0)
