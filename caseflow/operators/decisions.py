@@ -78,6 +78,7 @@ class Wording:
     unknown_group: str = UNKNOWN
 
 
+# The exact texts shown in the queue, on a request's card and for bulk scoring.
 QUEUE_WORDING = Wording(
     actions=(
         "URGENT: Bypass L1 -> Dispatch direct to <group>",

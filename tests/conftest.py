@@ -57,11 +57,6 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def small_data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-
-
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     return made_up.write_data_folder(tmp_path_factory.mktemp("odd"), **made_up.odd_tables())

@@ -6,7 +6,8 @@ import re
 
 import pytest
 
-from caseflow.operators import cases, process
+from caseflow.operators import cases, exports, intake, process
+from caseflow.plans.scoring import Scorer
 from caseflow.queries import data, mining, preparation
 
 
@@ -66,3 +67,19 @@ def test_unused_case_columns_are_not_read(large_spark, data_dir, plan_of):
 )
 def test_work_on_updates_stays_in_the_jvm_and_never_pairs_rows_up(large_spark, data_dir, plan_of, query):
     assert not re.search("Python|Pandas|Arrow|CartesianProduct|NestedLoop", plan_of(query(large_spark, data_dir)))
+
+
+def test_wide_row_by_row_steps_stay_short_enough_for_the_jit_compiler(spark, data_dir, finished_run, capsys):
+    # The JVM interprets methods of over 8,000 bytes, which makes them several times slower.
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    steps = [
+        data.log(session, data_dir),
+        preparation.case_matrix(session, data_dir),
+        exports.readable_lines(data.table(session, data_dir, "export_lines")),
+        intake.validate_requests(data.table(session, data_dir, "intake_requests")),
+        Scorer(finished_run).submission_cards(data.table(session, data_dir, "new_tickets")),
+    ]
+    for step in steps:
+        step.explain("codegen")
+        assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
