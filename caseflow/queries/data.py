@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caseflow.operators.baseline import HISTORY_COLUMNS
 from caseflow.operators.cases import build_feature_store, case_matrix
 from caseflow.operators.cleaning import clean_log
+from caseflow.operators.rules import ITEM_SOURCES
 from caseflow.operators.split import temporal_split
+from caseflow.plans import phases
+from caseflow.schema import INTAKE_FIELDS
 from caseflow.sources.inputs import read_parquet
 from caseflow.storage.scratch import materialize
+from caseflow.storage.workspace import Workspace
+from caseflow.threads import concurrently
 
 
 def path(data_dir: str, name: str) -> str:
@@ -46,3 +52,20 @@ def features(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 def split_cases(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """``cases`` with each ticket's opening time and side of the temporal split."""
     return temporal_split(cases(spark, data_dir, "opened_at", *columns))
+
+
+def learn_beside_rules(
+    data_dir: str, workspace: Workspace, columns: Iterable[str], learn: Callable[[DataFrame, Workspace], object]
+) -> None:
+    """Store the breach rules, and meanwhile call ``learn`` with the split tickets, their outcomes and ``columns``."""
+    store = features(workspace.spark, data_dir, "opened_at", *HISTORY_COLUMNS, *ITEM_SOURCES, *columns)
+    concurrently(
+        workspace.spark, lambda: learn(temporal_split(store), workspace), lambda: phases.store_rules(store, workspace)
+    )
+
+
+def scoring_workspace(spark: SparkSession, data_dir: str) -> Workspace:
+    """A temporary workspace with saved models and rules that are made from the incident log alone."""
+    workspace = Workspace.temporary(spark)
+    learn_beside_rules(data_dir, workspace, INTAKE_FIELDS, phases.store_models)
+    return workspace

@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.operators import baseline, queue
-from caseflow.operators.baseline import HISTORY_COLUMNS
 from caseflow.operators.encoding import routing_groups
 from caseflow.operators.process import process_bottlenecks
-from caseflow.operators.rules import ITEM_SOURCES
 from caseflow.operators.split import temporal_split
 from caseflow.plans import dashboard, phases
 from caseflow.plans.run import run, run_summary
@@ -26,69 +24,56 @@ def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def dispatcher_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the tiered, explained queue of the newer tickets, from trained models and mined rules."""
     workspace = Workspace.temporary(spark)
-    store = data.features(spark, data_dir, "opened_at", *INTAKE_FIELDS, *HISTORY_COLUMNS, *ITEM_SOURCES)
-    concurrently(
-        spark,
-        lambda: phases.train_and_score(temporal_split(store), workspace),
-        lambda: phases.store_rules(store, workspace),
-    )
+    data.learn_beside_rules(data_dir, workspace, INTAKE_FIELDS, phases.train_and_score)
     return phases.dispatch(workspace)
 
 
-def _dispatch_from_history(data_dir: str, workspace: Workspace) -> DataFrame:
-    """Store rules, scores and the queue with the baseline in place of the models. Returns the split tickets."""
-    store = data.features(workspace.spark, data_dir, "opened_at", *HISTORY_COLUMNS, *ITEM_SOURCES)
+def _score_from_history(tickets: DataFrame, workspace: Workspace) -> DataFrame:
+    return workspace.scored_tickets.replace(baseline.history_scores(tickets, routing_groups(tickets)))
 
-    def score() -> DataFrame:
-        tickets = temporal_split(store)
-        workspace.scored_tickets.replace(baseline.history_scores(tickets, routing_groups(tickets)))
-        return tickets
 
-    tickets, _ = concurrently(workspace.spark, score, lambda: phases.store_rules(store, workspace))
+def _dispatched_from_history(spark: SparkSession, data_dir: str) -> Workspace:
+    """A temporary workspace with rules, scores and the queue, with the baseline in place of the models."""
+    workspace = Workspace.temporary(spark)
+    data.learn_beside_rules(data_dir, workspace, [], _score_from_history)
     phases.dispatch(workspace)
-    return tickets
+    return workspace
 
 
 def history_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dispatcher queue that the historical baseline gives, which needs no training."""
-    workspace = Workspace.temporary(spark)
-    _dispatch_from_history(data_dir, workspace)
-    return workspace.queue.read()
+    return _dispatched_from_history(spark, data_dir).queue.read()
 
 
 def queue_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten entries of the baseline's queue across the three risk tiers."""
-    workspace = Workspace.temporary(spark)
-    _dispatch_from_history(data_dir, workspace)
-    return dashboard.queue_sample(workspace)
+    return dashboard.queue_sample(_dispatched_from_history(spark, data_dir))
 
 
 def next_urgent_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
     """The high-risk ticket at the head of the baseline's queue: the one to dispatch first."""
-    workspace = Workspace.temporary(spark)
-    _dispatch_from_history(data_dir, workspace)
-    return dashboard.next_urgent_ticket(workspace)
+    return dashboard.next_urgent_ticket(_dispatched_from_history(spark, data_dir))
 
 
 def queue_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve every saved view of the baseline's queue: filtered by tier, searched, ordered and paged."""
-    workspace = Workspace.temporary(spark)
-    _dispatch_from_history(data_dir, workspace)
-    return dashboard.queue_pages(workspace, data.table(spark, data_dir, "queue_views"))
+    views = data.table(spark, data_dir, "queue_views")
+    return dashboard.queue_pages(_dispatched_from_history(spark, data_dir), views)
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline figures for the baseline: queue size by tier, quality, rules and worst bottleneck."""
     workspace = Workspace.temporary(spark)
 
-    def queue_and_evaluate() -> None:
-        tickets = _dispatch_from_history(data_dir, workspace)
-        phases.store_evaluation(workspace.scored_tickets.read(), tickets, workspace)
-
-    def mine_transitions() -> None:
-        workspace.transitions.replace(process_bottlenecks(data.log(spark, data_dir)))
+    def score_and_evaluate(tickets: DataFrame, into: Workspace) -> None:
+        phases.store_evaluation(_score_from_history(tickets, into), tickets, into)
 
-    concurrently(spark, queue_and_evaluate, mine_transitions)
+    concurrently(
+        spark,
+        lambda: data.learn_beside_rules(data_dir, workspace, [], score_and_evaluate),
+        lambda: workspace.transitions.replace(process_bottlenecks(data.log(spark, data_dir))),
+    )
+    phases.dispatch(workspace)
     return dashboard.kpis(workspace)
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from caseflow.operators.process import compare_transitions
 from caseflow.plans import refresh
 from caseflow.queries import data
-from caseflow.queries.serving import prepare_for_scoring
 from caseflow.storage.workspace import Workspace
 
 
@@ -47,6 +46,6 @@ def refresh_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_open_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queue of unresolved tickets after the feed, kept current with saved models and rules."""
-    workspace = prepare_for_scoring(data_dir, Workspace.temporary(spark))
+    workspace = data.scoring_workspace(spark, data_dir)
     _before_and_after_feed(refresh.refresh_open_queue, data_dir, workspace)
     return workspace.open_queue.read()

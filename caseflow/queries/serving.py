@@ -5,26 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.operators import catalog
-from caseflow.operators.baseline import HISTORY_COLUMNS
 from caseflow.operators.cases import case_matrix
-from caseflow.operators.rules import ITEM_SOURCES
-from caseflow.operators.split import temporal_split
-from caseflow.plans import ingest, phases, scoring
+from caseflow.plans import ingest, scoring
 from caseflow.queries import data
-from caseflow.schema import INTAKE_FIELDS
 from caseflow.storage.workspace import Workspace
-from caseflow.threads import concurrently
-
-
-def prepare_for_scoring(data_dir: str, workspace: Workspace) -> Workspace:
-    """Save models and rules that are made from the incident log alone."""
-    store = data.features(workspace.spark, data_dir, "opened_at", *INTAKE_FIELDS, *HISTORY_COLUMNS, *ITEM_SOURCES)
-    concurrently(
-        workspace.spark,
-        lambda: phases.store_models(temporal_split(store), workspace),
-        lambda: phases.store_rules(store, workspace),
-    )
-    return workspace
 
 
 def validate_intake_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,13 +19,13 @@ def validate_intake_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_intake_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every valid intake request with a decision card from saved models and rules."""
     requests = data.table(spark, data_dir, "intake_requests")
-    return scoring.score_requests(requests, prepare_for_scoring(data_dir, Workspace.temporary(spark)))
+    return scoring.score_requests(requests, data.scoring_workspace(spark, data_dir))
 
 
 def score_new_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score typed new tickets in bulk from saved models and rules, filling in absent fields."""
     tickets = data.table(spark, data_dir, "new_tickets")
-    return scoring.score_tickets(tickets, prepare_for_scoring(data_dir, Workspace.temporary(spark)))
+    return scoring.score_tickets(tickets, data.scoring_workspace(spark, data_dir))
 
 
 def build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

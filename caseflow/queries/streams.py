@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.operators.cases import case_matrix
 from caseflow.queries import data
-from caseflow.queries.serving import prepare_for_scoring
 from caseflow.schema import FEED_SCHEMA, LOG_SCHEMA, NEW_TICKETS_SCHEMA, REQUESTS_SCHEMA
 from caseflow.sources.inputs import stream_parquet
 from caseflow.storage.workspace import Workspace
@@ -20,7 +19,7 @@ def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decision cards appended for a stream of intake requests: exactly one for each valid request."""
     requests = stream_parquet(spark, data.path(data_dir, "intake_requests"), REQUESTS_SCHEMA)
-    workspace = prepare_for_scoring(data_dir, Workspace.temporary(spark))
+    workspace = data.scoring_workspace(spark, data_dir)
     intake.score_requests(requests, workspace).awaitTermination()
     return workspace.request_cards.read()
 
