@@ -98,7 +98,7 @@ def outlier_contrast(flagged: DataFrame) -> DataFrame:
 def outlier_postmortem(flagged: DataFrame, log: DataFrame) -> DataFrame:
     """Each pathological ticket with its longest step; the earliest one if several are equally long."""
     outliers = flagged.where("is_pathological = 1")
-    updates = Lookup(outliers.select("number"), ["number"]).attach(log.select(*UPDATE_COLUMNS), "line_no", "semi")
+    updates = Lookup(outliers.select("number"), ["number"]).matching(log.select(*UPDATE_COLUMNS))
     ranked = "struct(-step_seconds, sys_updated_at, line_no, step_seconds, incident_state, assignment_group)"
     longest = steps(updates).where("step_seconds IS NOT NULL").groupBy("number").agg(*named(step=f"min({ranked})"))
     return outliers.join(longest, "number", "left").selectExpr(

@@ -27,16 +27,16 @@ class BreachRates:
         self._known = Lookup(counts, keys)
         self._overall = fetch_overall(self._known.table, rate="sum(_breached) / sum(_tickets)")["rate"]
 
-    def attach(self, rows: DataFrame, row_id: str, name: str) -> DataFrame:
+    def attach(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's rate as ``name``. It is null only if there were no past tickets at all."""
         rate = f"coalesce(_breached / _tickets, {literal(self._overall)})"
-        return self._known.attach(rows, row_id).selectExpr(*rows.columns, f"{rate} AS {name}")
+        return self._known.attach(rows).selectExpr(*rows.columns, f"{rate} AS {name}")
 
 
 def history_risks(tickets: DataFrame) -> DataFrame:
     """The test side of split tickets, each with the training side's breach rate for its category and priority."""
     rates = BreachRates(tickets.where(IS_TRAIN), ["category", "priority"])
-    scored = rates.attach(tickets.where(IS_TEST), "number", "predicted_breach_risk")
+    scored = rates.attach(tickets.where(IS_TEST), "predicted_breach_risk")
     return with_breach_flag(scored.where("predicted_breach_risk IS NOT NULL"))
 
 
@@ -55,7 +55,7 @@ def history_scores(tickets: DataFrame, groups: list[str]) -> DataFrame:
     risks, routes = concurrently(
         tickets.sparkSession, lambda: history_risks(tickets), lambda: Lookup(usual_groups, ["category"])
     )
-    return routes.attach(risks, "number").selectExpr(
+    return routes.attach(risks).selectExpr(
         "number",
         *HISTORY_COLUMNS,
         "predicted_breach_risk",
@@ -73,5 +73,5 @@ def intake_volume(new_tickets: DataFrame) -> DataFrame:
 
 def with_expected_breaches(volume: DataFrame, rates: BreachRates) -> DataFrame:
     """Add to ``intake_volume`` the breaches that each category's history predicts."""
-    rated = rates.attach(volume, "hour_start", "rate")
+    rated = rates.attach(volume, "rate")
     return rated.selectExpr(*volume.columns, "submissions * rate AS expected_breaches")

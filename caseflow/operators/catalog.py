@@ -81,7 +81,7 @@ def catalog_check(new_tickets: DataFrame, catalogs: DataFrame) -> DataFrame:
     listed = Lookup(entries.distinct().selectExpr("*", "true AS listed"), _ENTRY)
     checked = new_tickets.selectExpr("submission_id", f"{current} AS catalog_id", *_TICKET_ENTRIES)
     for field, entry in _TICKET_ENTRIES.items():
-        found = listed.attach(checked.select("*", *named(**dict(zip(_ENTRY, entry)))), "submission_id")
+        found = listed.attach(checked.select("*", *named(**dict(zip(_ENTRY, entry)))))
         checked = found.selectExpr(*checked.columns, f"listed IS true AS {field}_listed")
     return checked.drop(*_TICKET_ENTRIES)
 

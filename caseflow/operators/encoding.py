@@ -65,7 +65,7 @@ def encoded_intake(tickets: DataFrame, dictionary: DataFrame, groups: list[str])
     codes = Lookup(dictionary.select(*_ENTRY, "code"), _ENTRY)
     for field in INTAKE_TEXT:
         asked = tickets.selectExpr("*", f"'{field}' AS field_name", f"{field} AS field_value")
-        tickets = codes.attach(asked, "number").selectExpr(*tickets.columns, f"coalesce(code, -1) AS {field}_code")
+        tickets = codes.attach(asked).selectExpr(*tickets.columns, f"coalesce(code, -1) AS {field}_code")
     return tickets.selectExpr(
         "number",
         "split",
@@ -83,7 +83,7 @@ def decoded_intake(encoded: DataFrame, dictionary: DataFrame) -> DataFrame:
     values = Lookup(dictionary.select(*_ENTRY, "code"), ["field_name", "code"])
     for field in INTAKE_TEXT:
         asked = encoded.selectExpr("*", f"'{field}' AS field_name", f"{field}_code AS code")
-        encoded = values.attach(asked, "number").selectExpr(*encoded.columns, f"field_value AS {field}")
+        encoded = values.attach(asked).selectExpr(*encoded.columns, f"field_value AS {field}")
     return encoded
 
 

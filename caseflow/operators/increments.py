@@ -39,7 +39,7 @@ def surroundings(earlier: DataFrame, changed: DataFrame) -> DataFrame:
         .agg(*named(is_near=f"max(max(is_changed)) OVER ({nearby})"))
         .where("is_near")
     )
-    near = Lookup(days, ["number", "day"]).attach(earlier.selectExpr("*", _DAY), "line_no", "semi")
+    near = Lookup(days, ["number", "day"]).matching(earlier.selectExpr("*", _DAY))
     return materialize(near.select(*earlier.columns), "surroundings")
 
 
@@ -71,7 +71,7 @@ def alert_changes(earlier: DataFrame, arrived: DataFrame, then: str, now: str) -
     milestone = f"INTERVAL {MILESTONE_HOURS} HOURS"
     due = earlier.where(f"sys_updated_at >= {then} - {milestone} AND sys_updated_at < {now} - {milestone}")
     changed = arrived.unionByName(due)
-    near = surroundings(Lookup.of_values(changed, "number").attach(earlier, "line_no", "semi"), changed)
+    near = surroundings(Lookup.of_values(changed, "number").matching(earlier), changed)
     before, after = inactivity_alerts(near, then), inactivity_alerts(near.unionByName(arrived), now)
     balance = _signed(before, after).groupBy(*after.columns).agg(*named(sign="sum(sign)"))
     changes = materialize(balance.where("sign <> 0"), "alert-changes")

@@ -1,15 +1,14 @@
-"""Attaching summaries to detail rows, whatever the size of the summary and the skew of the rows."""
+"""Attaching summaries to detail rows, whatever the size of the summary."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.functions.numbers import total
-from caseflow.functions.sql import named
-from caseflow.operators.ordering import OrderedGroups
+from caseflow.functions.sql import identifier
 from caseflow.operators.scalars import fetch_overall
 from caseflow.storage.scratch import materialize
 
@@ -18,53 +17,30 @@ BROADCAST_BYTES_KEY = "spark.caseflow.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 _ROW_OVERHEAD_BYTES = 16
 
-# A frequent key is spread over this many salts for each shuffle partition.
-_SALTS_PER_PARTITION = 4
-
 
 class Lookup:
-    """A table with one or a few rows per value of ``keys``, computed once and then measured."""
+    """A table with one or a few rows per value of ``keys``, computed once and then measured.
+
+    A small one is broadcast. A large one is joined like any table: it is always on the right, so
+    adaptive execution can split the partitions of frequent keys.
+    """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
         self.table = materialize(table, "lookup")
-        self._limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_KEY, str(DEFAULT_BROADCAST_BYTES)))
+        limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_KEY, str(DEFAULT_BROADCAST_BYTES)))
         (size,) = fetch_overall(self.table, size=total(f"octet_length(to_json(struct(*))) + {_ROW_OVERHEAD_BYTES}L"))
-        self.is_small = size <= self._limit
+        self.is_small = size <= limit
 
     @classmethod
     def of_values(cls, rows: DataFrame, column: str) -> Lookup:
         """The distinct values of one column, to filter other rows by."""
         return cls(rows.select(column).distinct(), [column])
 
-    def attach(self, rows: DataFrame, row_id: str, how: str = "left") -> DataFrame:
-        """Join ``rows`` with the table; ``how`` is 'left', 'inner', 'semi' or 'anti'.
-
-        A small table is broadcast. Otherwise both sides are shuffled, and rows of frequent keys are
-        salted by the expression ``row_id``, with a copy of their table row for every salt.
-        """
-        if self.is_small:
-            return rows.join(F.broadcast(self.table), self.keys, how)
-        is_frequent = OrderedGroups(rows, self.keys, [row_id]).is_long
-        if how in ("inner", "semi"):
-            rows = self.likely_matches(rows)
-        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _SALTS_PER_PARTITION
-        salted = rows.selectExpr("*", f"if({is_frequent}, pmod(hash({row_id}), {salts}), 0) AS _salt")
-        copies = self.table.selectExpr("*", f"explode(sequence(0, if({is_frequent}, {salts - 1}, 0))) AS _salt")
-        return salted.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
-
-    def selector(self, row_id: str) -> Callable[[DataFrame], DataFrame]:
-        """A function that keeps the rows whose key is in the table."""
-        return lambda rows: self.attach(rows, row_id, "semi").selectExpr(*rows.columns)
-
-    def likely_matches(self, rows: DataFrame) -> DataFrame:
-        """Drop most rows without a match before they are shuffled, by a Bloom filter that fits the broadcast limit.
+    def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Join ``rows`` with the table; ``how`` is 'left', 'inner', 'semi' or 'anti'."""
+        return rows.join(F.broadcast(self.table) if self.is_small else self.table, self.keys, how)
 
-        A key sets three bits in one 64-bit word, and the filter has a row per word.
-        """
-        digest = f"xxhash64({', '.join(self.keys)})"
-        word = f"shiftrightunsigned({digest}, 18) % {max(self._limit // _ROW_OVERHEAD_BYTES, 16)} AS _word"
-        bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {start}) & 63))" for start in (0, 6, 12))
-        words = self.table.selectExpr("*", word).groupBy("_word").agg(*named(_set=f"bit_or({bits})"))
-        probed = rows.selectExpr("*", word).join(F.broadcast(words), "_word")
-        return probed.where(f"({bits}) & ~_set = 0").drop("_word", "_set")
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` whose key is in the table, with their columns in the same order."""
+        return self.attach(rows, "semi").selectExpr(*map(identifier, rows.columns))

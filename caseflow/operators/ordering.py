@@ -28,6 +28,9 @@ SEGMENT = "_segment"
 MIN_SEGMENT_ROWS_KEY = "spark.caseflow.minSegmentRows"
 DEFAULT_MIN_SEGMENT_ROWS = 10_000
 
+# The same for wide rows, or where a few groups are to be spread evenly over all tasks.
+FINE_SEGMENT_ROWS = 100
+
 # Whatever the input size, there are at most about MAX_SEGMENTS cuts. That bounds the sample, the
 # list of cuts in the plan and the per-segment totals that are broadcast.
 MAX_SEGMENTS = 32_768
@@ -59,10 +62,10 @@ def most_frequent(rows: DataFrame, column: str, k: int) -> list:
     return [row[0] for row in counts.orderBy(F.desc("count"), column).limit(k).collect()]
 
 
-def _segment_rows(spark: SparkSession, row_count: int) -> int:
+def _segment_rows(spark: SparkSession, row_count: int, least_rows: int) -> int:
     """How many of ``row_count`` rows one group may send to one task before it is worth splitting."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    least = int(spark.conf.get(MIN_SEGMENT_ROWS_KEY, str(DEFAULT_MIN_SEGMENT_ROWS)))
+    least = int(spark.conf.get(MIN_SEGMENT_ROWS_KEY, str(least_rows)))
     wanted = max(partitions * SEGMENTS_PER_PARTITION, row_count // COMFORTABLE_SEGMENT_ROWS)
     return max(least, row_count // min(wanted, MAX_SEGMENTS), REACH)
 
@@ -77,7 +80,7 @@ class OrderedGroups:
 
     ``order`` is a list of SQL expressions that tell the rows of a group apart. Building the object
     counts and samples ``rows``, so they must be repeatable and should be cheap: a scan with light
-    expressions. Otherwise use ``computed_once``.
+    expressions. Otherwise use ``computed_once``. Lower ``least_rows``, the smallest segment, for wide rows.
 
     Attributes:
         rows: The input with a ``SEGMENT`` column. The ``with_`` methods take it, or what another of
@@ -86,13 +89,15 @@ class OrderedGroups:
         is_long: A SQL condition on the keys that holds for the groups that were cut.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], least_rows: int = DEFAULT_MIN_SEGMENT_ROWS
+    ):
         self.row_count = rows.count()
         self._keys, self._order = list(keys), list(order)
         self._sort_key = sort_key([*keys, *order])
         self._group_hash = f"xxhash64({', '.join(['0', *keys])})"
 
-        self._cuts, cut_groups = self._choose_cuts(rows)
+        self._cuts, cut_groups = self._choose_cuts(rows, least_rows)
         self._cut_count = len(cut_groups)
         self.is_long = one_of(self._group_hash, sorted(set(cut_groups)))
         self.rows = self._with_segment(rows)
@@ -164,9 +169,9 @@ class OrderedGroups:
     def _in_segment(self, frame: str = "") -> str:
         return _over([*self._keys, SEGMENT], self._order, frame)
 
-    def _choose_cuts(self, rows: DataFrame) -> tuple[str, list[int]]:
+    def _choose_cuts(self, rows: DataFrame, least_rows: int) -> tuple[str, list[int]]:
         """The cuts as a sorted array constant, and the hash of each cut's group."""
-        segment_rows = _segment_rows(rows.sparkSession, self.row_count)
+        segment_rows = _segment_rows(rows.sparkSession, self.row_count, least_rows)
         if self.row_count <= 2 * segment_rows:
             return "NULL", []
         every = min(SAMPLES_PER_SEGMENT, segment_rows)

@@ -45,7 +45,7 @@ def log_profile(raw: DataFrame) -> DataFrame:
     report = cleaning_report(raw)
     hashed = raw.selectExpr("*", f"xxhash64({', '.join(LOG_COLUMNS)}) AS digest")
     shared = Lookup(hashed.groupBy("digest").count().where("count > 1").select("digest"), ["digest"])
-    texts = shared.attach(hashed, "line_no", "semi").groupBy(*LOG_COLUMNS).agg(*named(copies="count(*)"))
+    texts = shared.matching(hashed).groupBy(*LOG_COLUMNS).agg(*named(copies="count(*)"))
     return with_overall(report, texts, repeated_updates=total("copies - 1"))
 
 

@@ -66,7 +66,7 @@ def _matches(tickets: DataFrame, views: DataFrame, *keys: str) -> DataFrame:
     by_tier = Lookup(views.selectExpr("* EXCEPT (tiers)", "explode(tiers) AS risk_tier"), ["risk_tier", *keys])
     lowered = evaluated_once(**{f"_{name}": f"lower({name})" for name in _SEARCHED})
     is_found = " OR ".join(f"contains(_{name}, search)" for name in _SEARCHED)
-    return by_tier.attach(tickets.selectExpr("*", lowered), "ticket_id", "inner").where(is_found)
+    return by_tier.attach(tickets.selectExpr("*", lowered), "inner").where(is_found)
 
 
 def _match_counts(tickets: DataFrame, views: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def stalled_tickets(log: DataFrame, hours: int = MILESTONE_HOURS) -> DataFrame:
     waiting = Lookup(tickets.where(f"is_open AND {IS_WAITING}").select(*described, "last_moving"), ["number"])
     waits = placed_updates(log.where(IS_WAITING)).select("number", "line_no", "sys_updated_at", "place")
     runs = (
-        waiting.attach(waits, "line_no", "inner")
+        waiting.attach(waits, "inner")
         .where("last_moving IS NULL OR place > last_moving")
         .groupBy(*described)
         .agg(*named(waiting_since="min(sys_updated_at)"))

@@ -69,7 +69,7 @@ def merge_delivery(delivery: DataFrame, workspace: Workspace) -> None:
     """Upsert a delivery into the merged log by ``line_no``. The greatest ``feed_id`` wins, whenever it came."""
     require_columns(delivery, ("feed_id", "line_no", *LOG_COLUMNS), "the feed")
     newest = delivery.groupBy("line_no").agg(*named(message=f"max(struct(feed_id, {', '.join(LOG_COLUMNS)}))"))
-    stored = workspace.merged_log.read(only=Lookup.of_values(delivery, "line_no").selector("line_no"))
+    stored = workspace.merged_log.read(only=Lookup.of_values(delivery, "line_no").matching)
     overwritten = stored.selectExpr("line_no", "feed_id", "is_inserted IS NOT true AS is_original")
     changes = (
         newest.join(overwritten, "line_no", "left")
@@ -84,7 +84,7 @@ def _touched_tickets(log: Table, since: int | None) -> Lookup | None:
     written = log.written_since(since) if since else None
     if written is None:
         return None
-    overwritten = log.read(since, only=Lookup.of_values(written, "line_no").selector("line_no"))
+    overwritten = log.read(since, only=Lookup.of_values(written, "line_no").matching)
     numbers = written.select("number").union(overwritten.select("number"))
     return Lookup.of_values(numbers.where(is_given("number")), "number")
 
@@ -106,7 +106,7 @@ def _refresh_tickets(
     if touched is None:
         table.replace(build(clean_log(log.read(version))), **current)
     else:
-        changed = rebuild(clean_log(log.read(version, only=touched.selector("line_no"))))
+        changed = rebuild(clean_log(log.read(version, only=touched.matching)))
         table.upsert(changed, [key], delete=touched.table.toDF(key), **current)
 
 
@@ -142,7 +142,7 @@ def _caught_up_totals(totals: Table, log: Table, version: int) -> DataFrame:
         return process.transition_totals(clean_log(log.read(version)))
 
     def contribution(as_of: int) -> DataFrame:
-        return process.transition_totals(_traces_of(clean_log(log.read(as_of, only=touched.selector("line_no")))))
+        return process.transition_totals(_traces_of(clean_log(log.read(as_of, only=touched.matching))))
 
     removed, added = concurrently(log.spark, lambda: contribution(since), lambda: contribution(version))
     return process.adjust_totals(totals.read(), removed, added)

@@ -52,7 +52,7 @@ def _in_reading_order(records: DataFrame, name: str) -> DataFrame:
         rows.groupBy(*split).agg(*named(held="count(*)", last_id="max(_id)")), [], split
     )
     shifts = splits.with_running_totals(splits.rows, so_far="held").selectExpr(*split, "so_far - last_id AS _shift")
-    return Lookup(shifts, split).attach(rows, "_id").selectExpr(f"_id + _shift AS {name}", *records.columns)
+    return Lookup(shifts, split).attach(rows).selectExpr(f"_id + _shift AS {name}", *records.columns)
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:

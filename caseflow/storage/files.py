@@ -52,15 +52,21 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that readers see either whole or not at all. It must not exist yet."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. It must not exist yet."""
     system, location = _resolve(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = system.create(draft, False)
+    stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that readers see either whole or not at all. It must not exist yet."""
+    system, location = _resolve(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    write_bytes(spark, draft.toString(), text.encode())
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(f"could not publish {path}: is another job writing here?")
 

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,14 +54,30 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(frame: DataFrame, label: str) -> DataFrame:
-    """Compute ``frame`` once, and return it as a scan of working storage."""
+def _store(frame: DataFrame, label: str, scope: list[TransientFolder]) -> DataFrame:
     folder = scratch_folder(frame.sparkSession, label)
-    _made_in_scope.get([]).append(folder)
+    scope.append(folder)
     frame.write.parquet(f"{folder.path}/rows")
     return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder.path}/rows")
 
 
+def materialize(frame: DataFrame, label: str) -> DataFrame:
+    """Compute ``frame`` once, and return it as a scan of working storage."""
+    return _store(frame, label, _made_in_scope.get([]))
+
+
+def keeps_only_result[**P](build: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function store the DataFrame that it returns, and remove all else that it materialized."""
+
+    @wraps(build)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        callers_scope = _made_in_scope.get([])
+        with scratch_scope():
+            return _store(build(*args, **kwargs), "result", callers_scope)
+
+    return run
+
+
 def enable_checkpoints(spark: SparkSession) -> None:
     """Let MLlib cut the lineage of its iterations with reliable checkpoints."""
     if spark.sparkContext.getCheckpointDir() is None:

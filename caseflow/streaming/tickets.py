@@ -63,8 +63,8 @@ def track_features(log: DataFrame, workspace: Workspace, every: str | None = Non
             changed = process_features(arrived)
         else:
             touched = Lookup.of_values(arrived, "number")
-            so_far = table.read(only=touched.selector("number"))
-            changed = advanced_features(so_far, touched.attach(earlier, "line_no", "semi"), arrived)
+            so_far = table.read(only=touched.matching)
+            changed = advanced_features(so_far, touched.matching(earlier), arrived)
         table.upsert(changed, ["number"], batch_id=batch_id)
 
     return start(clean_log(log).select(*UPDATE_COLUMNS), workspace, "track_features", apply_batch, every)

@@ -61,18 +61,31 @@ def test_quantiles_are_exact(strained_spark, q):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
-def test_a_lookup_too_large_to_broadcast_is_salted_and_joins_the_same(strained_spark, how):
+def test_a_lookup_too_large_to_broadcast_joins_the_same(strained_spark, how):
     rows = skewed_rows(strained_spark, 300)
     table = frame(strained_spark, "key string, label int", [("hot", 1), ("cold3", 2), ("unused", 3)])
     lookup = Lookup(table, ["key"])
     assert not lookup.is_small
-    assert_same_rows(lookup.attach(rows, "id", how), rows.join(table, "key", how))
+    assert_same_rows(lookup.attach(rows, how), rows.join(table, "key", how))
 
 
-def test_rows_that_a_large_lookup_lacks_are_mostly_dropped_before_the_shuffle(spark):
+def test_a_frequent_key_of_a_large_lookup_is_split_and_its_input_computed_once(spark):
     session = spark.newSession()
-    session.conf.set(BROADCAST_BYTES_KEY, 20_000)
-    lookup = Lookup(session.range(0, 500_000, 100), ["id"])
-    assert not lookup.is_small
-    assert lookup.likely_matches(session.range(500_000)).count() < 15_000
-    assert lookup.attach(session.range(500_000), "id", "semi").count() == 5_000
+    session.conf.set(BROADCAST_BYTES_KEY, -1)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 2)
+    computed = session.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = session.range(300_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key").mapInArrow(counted, "id long, key long")
+    lookup = Lookup(session.range(1_000).selectExpr("id AS key", "-id AS label"), ["key"])
+    joined = lookup.attach(rows).selectExpr("count(label)", "max(id)")
+    assert joined.collect()[0][0] == 100_666
+    assert computed.value == 300_000
+    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
