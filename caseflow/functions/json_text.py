@@ -2,8 +2,8 @@
 
 On its own ``from_json`` is too forgiving for validation: it ignores whatever follows the first
 value and reads the number 2 as the text "2". So every JSON string gets a tag before parsing.
-A *value* below is then tagged text if it was a string, null if it was null, and otherwise its
-JSON source, in which nested strings keep their tags.
+Numbers become strings with another tag, which keeps all their digits. A *value* below is then tagged
+text if it was a string or a number, null if it was null, and otherwise its JSON source, with tags inside.
 """
 
 from __future__ import annotations
@@ -11,17 +11,22 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping
 
-from caseflow.functions.sql import array_of, literal
+from caseflow.functions.sql import array_of, let, literal
 
-_TAG = "~"
+_TAG, _NUMBER_TAG = "~", "#"
 # A string that is never closed matches too, and stays unclosed. That keeps the scan linear.
 _JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+# All from the end of the last number to the end of the next, unless that stands where a name should.
+_UP_TO_NUMBER = (
+    r'(?s)\G((?:"(?:[^"\\]++|\\.)*+"?|[^"\d-]++)*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)'
+)
 _STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
 def parse_document(text: str) -> str:
     """Parse ``text`` for ``document_members``."""
     tagged = f"""regexp_replace({text}, r'{_JSON_STRING}', '"{_TAG}$1')"""
+    tagged = f"""regexp_replace({tagged}, r'{_UP_TO_NUMBER}', '$1"{_NUMBER_TAG}$2"')"""
     # The closing object has an untagged name, so no document can imitate it.
     enclosed = f"""concat('[', {tagged}, ',{{"end":1}}]')"""
     return f"from_json({enclosed}, 'array<map<string,string>>', {_STANDARD_JSON})"
@@ -48,9 +53,8 @@ def member(searchable: str, name: str) -> str:
 
 def last_entries(members: str) -> str:
     """An object's (key, value) entries, without those overridden by a later one of the same name."""
-    return f"""filter(
-        reverse(map_entries({members})),
-        (entry, index) -> array_position(reverse(map_keys({members})), entry.key) = index + 1)"""
+    placed = f"transform(map_entries({members}), (it, place) -> struct(it.key AS key, place, it.value AS value))"
+    return let("sorted", f"sort_array({placed})", "filter(sorted, (it, i) -> NOT it.key <=> get(sorted, i + 1).key)")
 
 
 def as_text(value: str) -> str:
@@ -68,13 +72,20 @@ def as_members(value: str) -> str:
     return f"if(startswith({value}, '{{'), from_json({value}, 'map<string,string>'), NULL)"
 
 
+def _is_whole(number: str) -> str:
+    """Whether the text of a JSON number stands for a whole one, however many digits it has."""
+    before, after, exponent = (rf"regexp_extract({number}, r'(\d+)\.?(\d*)[eE]?(.*)', {part})" for part in (1, 2, 3))
+    significant = f"length(trim(TRAILING '0' FROM {before} || {after}))"
+    return f"{significant} <= greatest(length({before}) + coalesce(try_cast({exponent} AS double), 0), 0)"
+
+
 def as_int(value: str) -> str:
     """A 32-bit integer from a whole number, a boolean or a string of digits; otherwise null."""
-    number = f"try_cast({value} AS double)"
+    content = f"substr({value}, 2)"
     return rf"""CASE
-        WHEN startswith({value}, '{_TAG}')
-            THEN if({value} RLIKE r'\A.[+-]?\d+\z', try_cast(substr({value}, 2) AS int), NULL)
+        WHEN {value} RLIKE r'\A[{_TAG}{_NUMBER_TAG}][+-]?\d++\z' THEN try_cast({content} AS int)
         WHEN {value} = 'true' THEN 1
         WHEN {value} = 'false' THEN 0
-        WHEN {number} % 1 = 0 THEN try_cast({number} AS int)
+        WHEN startswith({value}, '{_NUMBER_TAG}') AND {_is_whole(value)}
+            THEN try_cast(try_cast({content} AS double) AS int)
     END"""

@@ -15,7 +15,7 @@ def json_object(body: str | None) -> dict | None:
         raise ValueError(constant)
 
     try:
-        value = json.loads(body, parse_constant=refuse)
+        value = json.loads(body, parse_float=Decimal, parse_constant=refuse)
     except (TypeError, ValueError):
         return None
     return value if isinstance(value, dict) else None
@@ -23,7 +23,7 @@ def json_object(body: str | None) -> dict | None:
 
 def _integer(value) -> int | None:
     is_digits = isinstance(value, str) and re.fullmatch(r"[+-]?[0-9]+", value)
-    if is_digits or isinstance(value, int) or (isinstance(value, float) and value.is_integer()):
+    if is_digits or isinstance(value, int) or (isinstance(value, Decimal) and value == int(value)):
         return int(value) if -(2**31) <= int(value) < 2**31 else None
     return None
 

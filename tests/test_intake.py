@@ -18,6 +18,7 @@ from tests.made_up import frame
 # Made up for the test, and mostly broken on purpose.
 HOURS = [
     *("14", "14.0", "1.4e1", "-0", "-0.0", "14.5", "1e400", "1" + "0" * 30),
+    *("1e-400", "0e-400", "14.00000000000000000001", "1400e-2", "1401E-2", "0.014e+3", "9" * 1_200, "7." + "0" * 1_200),
     *("2147483647", "2147483648", "2147483648.0", "-2147483648", "-2147483649"),
     *("true", "false", "null", "[]", "[1]", "{}", "NaN", "-Infinity", "014", "+1", "1.", ".5", "True"),
     *('"15"', '"+007"', '"-3"', '" 15"', r'"15\n"', '"1.0"', '"true"', '""', '"~1"', '"2147483648"'),
@@ -33,6 +34,7 @@ BODIES = [
     *(None, "", " ", "null", "7", '"text"', "[]", "[{}]", "{}", " \n{ }\t", "\N{BYTE ORDER MARK}{}"),
     *("{}{}", "{},{}", "{} x", "{}]", "{},", "{", '{"a": 1,}', '{},{"end":1}]', "{a: 1}", '{"a": 1} // note'),
     *('{"a": "cut', '{"a": "cut\\', '{"x": {"category": 1}}'),
+    *("{1: 2}", '{"a": 1 2}', '{"a": -}', '{"a": 1e}', '{"a": [-1.5e3, "7"]}', '{"ignored": ' + "9" * 1_200 + "}"),
     r'{"Category": 5, "\u0063ategory": "escaped name"}',
     '{"has_rfc": "bad", "has_rfc": 1, "impact": "good", "impact": 1}',
     '{"urgency": 1, "has_rfc": null, "category": {}}',
