@@ -45,14 +45,15 @@ def fill(template: str, **values: str) -> str:
 def natural_key(text: str) -> str:
     """A sort key under which 'Telex 2' precedes 'telex 10'.
 
-    The text becomes a list of (letters, digits) runs. Digit runs compare by length and then as
-    text once leading zeros are gone, which orders whole numbers of any size.
+    It is itself text, made of runs of letters and of digits. Digit runs compare by length and then as
+    text once leading zeros are gone, which orders whole numbers of any size. Two NULs end a run of letters.
     """
-    runs = "'([^0-9]*)([0-9]*)'"
-    return f"""zip_with(
+    runs, number = "'([^0-9]*)([0-9]*)'", "trim(LEADING '0' FROM digits)"
+    return rf"""array_join(zip_with(
         regexp_extract_all({text}, {runs}, 1),
         regexp_extract_all({text}, {runs}, 2),
-        (letters, digits) -> named_struct(
-            'letters', lower(letters),
-            'size', if(digits = '', -1, length(trim(LEADING '0' FROM digits))),
-            'digits', trim(LEADING '0' FROM digits)))"""
+        (letters, digits) -> concat(
+            replace(lower(letters), '\u0000', '\u0000\u0001'),
+            '\u0000\u0000',
+            lpad(hex(if(digits = '', 0, length({number}) + 1)), 8, '0'),
+            {number})), '')"""

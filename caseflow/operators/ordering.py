@@ -16,6 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from caseflow.functions.numbers import total
 from caseflow.functions.sql import named, one_of
@@ -40,6 +41,9 @@ SAMPLES_PER_SEGMENT = 24
 SEGMENTS_PER_PARTITION = 16
 COMFORTABLE_SEGMENT_ROWS = 5_000_000
 
+# A cut holds at most this many characters of a text, which bounds the bytes that reach the plan.
+CUT_CHARS = 200
+
 # How many rows ``with_neighbours`` can look back.
 REACH = 2
 
@@ -50,6 +54,17 @@ def sort_key(parts: Sequence[str]) -> str:
     return f"struct({fields})"
 
 
+def _cut_key(rows: DataFrame, parts: Sequence[str]) -> str:
+    """A ``sort_key`` of bounded size that never contradicts the full one: all after a shortened text is left out."""
+    shortened, is_whole = [], ["true"]
+    for part, field in zip(parts, rows.selectExpr(*parts).schema):
+        is_text = isinstance(field.dataType, StringType)
+        shortened.append(f"if({' AND '.join(is_whole)}, {f'left({part}, {CUT_CHARS})' if is_text else part}, NULL)")
+        if is_text:
+            is_whole.append(f"({part} IS NULL OR octet_length({part}) < {CUT_CHARS} OR length({part}) < {CUT_CHARS})")
+    return sort_key(shortened)
+
+
 def top_ranked(rows: DataFrame, order: Sequence[str], k: int, rank: str) -> DataFrame:
     """The first ``k`` rows in ascending ``order``, numbered from 1. Each task keeps only its best ``k``."""
     best = rows.orderBy(*map(F.expr, order)).limit(k)
@@ -81,6 +96,7 @@ class OrderedGroups:
     ``order`` is a list of SQL expressions that tell the rows of a group apart. Building the object
     counts and samples ``rows``, so they must be repeatable and should be cheap: a scan with light
     expressions. Otherwise use ``computed_once``. Lower ``least_rows``, the smallest segment, for wide rows.
+    A ``row_count`` that is known already saves a scan.
 
     Attributes:
         rows: The input with a ``SEGMENT`` column. The ``with_`` methods take it, or what another of
@@ -90,11 +106,16 @@ class OrderedGroups:
     """
 
     def __init__(
-        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], least_rows: int = DEFAULT_MIN_SEGMENT_ROWS
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        least_rows: int = DEFAULT_MIN_SEGMENT_ROWS,
+        row_count: int | None = None,
     ):
-        self.row_count = rows.count()
+        self.row_count = rows.count() if row_count is None else row_count
         self._keys, self._order = list(keys), list(order)
-        self._sort_key = sort_key([*keys, *order])
+        self._sort_key = _cut_key(rows, [*keys, *order])
         self._group_hash = f"xxhash64({', '.join(['0', *keys])})"
 
         self._cuts, cut_groups = self._choose_cuts(rows, least_rows)

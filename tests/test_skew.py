@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 
 from caseflow.operators.joins import BROADCAST_BYTES_KEY, Lookup
-from caseflow.operators.ordering import MIN_SEGMENT_ROWS_KEY, SEGMENT, OrderedGroups
+from caseflow.operators.ordering import CUT_CHARS, MIN_SEGMENT_ROWS_KEY, SEGMENT, OrderedGroups
 from caseflow.operators.quantiles import exact_quantiles
+from caseflow.storage.scratch import materialize
 from tests.compare import assert_same_rows
 from tests.made_up import frame
 
@@ -52,6 +53,22 @@ def test_no_task_gets_much_of_a_key_that_holds_a_third_of_the_rows_at_one_instan
     assert largest < 0.05 * groups.row_count
 
 
+def test_long_texts_are_ordered_exactly_but_stay_out_of_the_plan(strained_spark):
+    lengths = [0, CUT_CHARS - 2, CUT_CHARS - 1, CUT_CHARS, 50 * CUT_CHARS]
+    texts = [None, *(f"{start}{'é' * length}{end}" for start in "ab" for length in lengths for end in ("", "a", "z"))]
+    rows = materialize(
+        frame(strained_spark, "text string, id int", [(texts[n * 7 % 31], n) for n in range(310)]), "texts"
+    )
+    ordered = OrderedGroups(rows, [], ["text", "id"])
+    found = ordered.with_running_totals(
+        ordered.with_neighbours(ordered.rows, after=("id", 1), back=("id", -2)), place="1"
+    )
+    plain = [f"{sql} OVER (ORDER BY text NULLS LAST, id)" for sql in ("lead(id)", "lag(id, 2)", "count(*)")]
+    assert_same_rows(found.drop(SEGMENT), rows.selectExpr("*", *plain))
+    assert "é" * (CUT_CHARS - 1) in (plan := found._jdf.queryExecution().analyzed().toString())
+    assert "é" * CUT_CHARS not in plan
+
+
 @pytest.mark.parametrize("q", [Fraction(0), Fraction(1, 2), Fraction(97, 100), Fraction(1)])
 def test_quantiles_are_exact(strained_spark, q):
     rows = skewed_rows(strained_spark, 500)
@@ -83,7 +100,9 @@ def test_a_frequent_key_of_a_large_lookup_is_split_and_its_input_computed_once(s
             computed.add(batch.num_rows)
             yield batch
 
-    rows = session.range(300_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key").mapInArrow(counted, "id long, key long")
+    rows = session.range(300_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key").mapInArrow(
+        counted, "id long, key long"
+    )
     lookup = Lookup(session.range(1_000).selectExpr("id AS key", "-id AS label"), ["key"])
     joined = lookup.attach(rows).selectExpr("count(label)", "max(id)")
     assert joined.collect()[0][0] == 100_666
