@@ -149,7 +149,9 @@ def _compare_tiles(rows: pa.Table, threshold: float) -> pa.Table:
 def _tiled_leaves(planted: DataFrame, tile_rows: int) -> DataFrame:
     """A row for each vector, leaf and pair of tiles that it takes part in, with its leaves before that one."""
     sizes = planted.selectExpr("explode(leaves) AS leaf").groupBy("leaf").count()
-    crowded = Lookup(sizes.where(f"count > {tile_rows}").selectExpr("leaf", f"ceil(count / {tile_rows}) AS tiles"), ["leaf"])
+    crowded = Lookup(
+        sizes.where(f"count > {tile_rows}").selectExpr("leaf", f"ceil(count / {tile_rows}) AS tiles"), ["leaf"]
+    )
     in_leaves = planted.selectExpr("*", "posexplode(leaves) AS (turn, leaf)").selectExpr(
         "vec_id", "copies", "vector", "leaf", "slice(leaves, 1, turn) AS earlier"
     )
@@ -178,7 +180,9 @@ def near_duplicate_vectors(embeddings: DataFrame, forest: Forest = Forest()) ->
     usable = rows.where(_IS_USABLE)
     distinct = materialize(usable.groupBy("vector").agg(*named(vec_id="min(vec_id)", copies="count(*)")), "vectors")
     depth, trees = forest.shape(distinct.count())
-    planted = with_computed(distinct, "leaves", partial(forest.leaves, depth=depth, trees=trees), "vector", "array<long>")
+    planted = with_computed(
+        distinct, "leaves", partial(forest.leaves, depth=depth, trees=trees), "vector", "array<long>"
+    )
     found = map_groups(
         _tiled_leaves(materialize(planted, "leaves"), forest.tile_rows),
         ["leaf", "low_tile", "high_tile"],

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 
 from caseflow.errors import InvalidSettingError
 from caseflow.functions.numbers import ratio_or_zero
-from caseflow.functions.sql import named
+from caseflow.functions.sql import let, named
 from caseflow.llm.records import unwrapped, wrapped
-from caseflow.llm.text_sql import let, lower_words, shingle_hashes
+from caseflow.llm.text_sql import lower_words, shingle_hashes
 
 FRACTION = 1 / 8
 SHINGLE_WORDS = 5
@@ -51,7 +51,9 @@ def resemblance(first: str, second: str) -> str:
     return _estimate(first, second, f"size({first}.hashes) + size({second}.hashes) - shared")
 
 
-def with_fingerprints(documents: DataFrame, text: str = "text", name: str = "fingerprint", **options: float) -> DataFrame:
+def with_fingerprints(
+    documents: DataFrame, text: str = "text", name: str = "fingerprint", **options: float
+) -> DataFrame:
     """Add the fingerprint of the expression ``text`` to every row, in place of any column called ``name``.
 
     Rows are independent of each other: repeated rows stay repeated, and no rows give no rows.

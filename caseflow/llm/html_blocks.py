@@ -30,7 +30,8 @@ _BLOCKS = frozenset(
 )
 
 # The open elements that a start tag ends.
-_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_TERMS, _CELLS = ("dd", "dt"), ("td", "th")
+_ENDS = {"li": ("li",), "dd": _TERMS, "dt": _TERMS, "td": _CELLS, "th": _CELLS, "tr": (*_CELLS, "tr")}
 
 # Tags, and words in class names, ids and roles, by which sites mark their furniture and their content.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -56,6 +57,9 @@ _PATH_PLACES = np.unique(list(_PATH_BITS.values()))
 
 WORD_BUCKETS = 96
 
+# A site's own word for its furniture is the surest sign there is, so that one input stands out among the many.
+_FURNITURE_SCALE = 4
+
 _MARKUP = re.compile(
     rf"""<(?: !--.*?(?:-->|\Z)
         | (?P<raw>{_RAW_TEXT})(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)
@@ -80,8 +84,6 @@ def _marks(attributes: str) -> tuple[bool, bool, bool]:
 class _Element:
     """A node of the page. ``prose`` counts the characters below it that are not in links."""
 
-    __slots__ = "tag", "parent", "block", "path", "is_unseen", "is_named_furniture", "in_furniture", "has_title", "prose"
-
     def __init__(self, tag: str, attributes: str, parent: _Element | None):
         self.is_named_furniture, is_content, is_hidden = _marks(attributes)
         self.tag, self.parent = tag, parent or self
@@ -162,7 +164,7 @@ FEATURES = len(_PATH_PLACES) + len(Block._fields[2:]) + WORD_BUCKETS
 
 def read_blocks(page: str | None) -> list[Block]:
     """The visible blocks of a page in order, with references decoded and white space made single spaces."""
-    reader = _Reader((page or "").removeprefix("﻿"))
+    reader = _Reader((page or "").removeprefix("\N{BYTE ORDER MARK}"))
     held = Counter()
     for text, element, link_share in reader.leaves:
         element.prose += len(text) * (1 - link_share)
@@ -205,6 +207,9 @@ def block_vectors(blocks: Sequence[Block]) -> np.ndarray:
     paths = numbers[:, :1].astype(np.int64) & _PATH_PLACES > 0
     words = Words.of(pc.ascii_lower(pa.array([block.text for block in blocks], pa.string())))
     buckets = (text_hashes(words.vocabulary) % np.uint64(WORD_BUCKETS)).astype(np.int64)
-    counts = np.bincount(owners_of(words.counts) * WORD_BUCKETS + buckets[words.codes], None, len(blocks) * WORD_BUCKETS)
+    counts = np.bincount(
+        owners_of(words.counts) * WORD_BUCKETS + buckets[words.codes], None, len(blocks) * WORD_BUCKETS
+    )
     shares = counts.reshape(-1, WORD_BUCKETS) / (words.counts[:, None] + 4)
+    numbers[:, Block._fields.index("in_furniture")] *= _FURNITURE_SCALE
     return np.concatenate([paths, numbers[:, 1:], shares], axis=1, dtype=np.float32)

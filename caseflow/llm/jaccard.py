@@ -129,7 +129,9 @@ class _Join:
             )
         )
         neighbours = fronts.join(pivots.where("held > 1"), "cell").where(can_match("smallest"))
-        return materialize(neighbours.selectExpr("best.doc_id AS pivot", "best.rank", "doc_id", "size").distinct(), "dealt")
+        return materialize(
+            neighbours.selectExpr("best.doc_id AS pivot", "best.rank", "doc_id", "size").distinct(), "dealt"
+        )
 
     def _tiles(self, load: str) -> str:
         return f"int(ceil({load} / {self._similarity.tile_shingles}))"
@@ -163,8 +165,8 @@ class _Join:
         parts = placed.groupBy("pivot", "component").agg(*named(load=f"sum({_LOAD})"))
         parts = parts.selectExpr("*", f"if(load >= {self._similarity.tile_shingles}, component, NULL) AS side")
         parts = materialize(parts.join(parts.groupBy("pivot").count().where("count > 1"), "pivot", "semi"), "parts")
-        sides = Lookup(parts.groupBy("pivot", "side").agg(*named(tiles=self._tiles("sum(load)"))).toDF(
-            "pivot", "met_side", "tiles"), ["pivot"])
+        by_side = parts.groupBy("pivot", *named(met_side="side"))
+        sides = Lookup(by_side.agg(*named(tiles=self._tiles("sum(load)"))), ["pivot"])
         at_home = (
             sides.attach(placed.join(parts, ["pivot", "component"]), "inner")
             .where("side <=> met_side")
@@ -178,7 +180,11 @@ class _Join:
                 "pivot",
                 "doc_id",
                 "component",
-                *named(task="concat(least(home, met), greatest(home, met))", is_probe="home <= met", is_indexed="home >= met"),
+                *named(
+                    task="concat(least(home, met), greatest(home, met))",
+                    is_probe="home <= met",
+                    is_indexed="home >= met",
+                ),
             )
         )
         return self._links(seats, spanning=components is not None)

@@ -80,7 +80,9 @@ def _lexicon(words: Words, labels: np.ndarray, size: int) -> dict[str, int]:
     return {word: numbers[languages] for word, languages in common_in.items()}
 
 
-def _spliced_batches(words: Words, labels: np.ndarray, training: LanguageTraining) -> Iterator[tuple[Words, np.ndarray]]:
+def _spliced_batches(
+    words: Words, labels: np.ndarray, training: LanguageTraining
+) -> Iterator[tuple[Words, np.ndarray]]:
     """Chains whose stretches start at random words of random languages, with the label of each word."""
     chance = np.random.default_rng(training.seed)
     by_language, held = np.argsort(labels, kind="stable"), np.bincount(labels)

@@ -13,7 +13,10 @@ from collections.abc import Sequence
 from caseflow.llm.html_blocks import Block, read_blocks
 
 # Stands in the composed main text so that its blocks can be told apart, and is removed before they are used.
-_MAIN = ""
+_MAIN = "\ue000"
+
+# The kinds of passage in an article, and their odds.
+_PASSAGES = {"paragraph": 24, "heading": 3, "list": 2, "table": 1, "blockquote": 1, "pre": 1, "figure": 1}
 
 # Stock phrases of page furniture.
 _NOTICES = ("We use cookies to improve your experience.", "By using this site you accept our privacy policy.")
@@ -23,6 +26,8 @@ _RIGHTS = ("&copy; 2020", "Copyright", "All rights reserved.")
 
 
 class _Page:
+    """One site's way of marking up a page. Each public method gives a random part of that kind."""
+
     def __init__(self, words: Sequence[str], chance: random.Random):
         self._words, self._chance = words, chance
         self._style = chance.choice(["tags", "tags", "names", "names", "plain", "table"])
@@ -62,7 +67,8 @@ class _Page:
 
     def header(self) -> str:
         name = "<{0}>{1}</{0}>".format(self._chance.choice(["h1", "h2", "div", "a"]), self._text(1, 3))
-        return self._box("header", "header", name + self._maybe(0.4, f"<p>{self._text(3, 9)}</p>") + self._maybe(0.5, self.menu()))
+        slogan = self._maybe(0.4, f"<p>{self._text(3, 9)}</p>")
+        return self._box("header", "header", name + slogan + self._maybe(0.5, self.menu()))
 
     def notice(self) -> str:
         text = f"{self._maybe(0.6, self._chance.choice(_NOTICES))} {self._sentence(3, 30)}"
@@ -82,23 +88,26 @@ class _Page:
     def comments(self) -> str:
         tag = self._chance.choice(["div", "div", "li", "article" if self._style == "tags" else "div"])
         author = self._chance.choice(["<div>{}</div>", "<a>{}</a>", "<h4>{}</h4>", "<b>{} says:</b>", "<!-- {} -->"])
-        posts = [f"<{tag}>{author.format(self._text(1, 2))}<p>{self._sentence(4, 90)}</p></{tag}>" for _ in self._some(1, 5)]
-        return self._box("div", "comments", self._maybe(0.8, self._heading(self._chance.choice(_REPLIES))) + "".join(posts))
+        posts = [
+            f"<{tag}>{author.format(self._text(1, 2))}<p>{self._sentence(4, 90)}</p></{tag}>" for _ in self._some(1, 5)
+        ]
+        heading = self._maybe(0.8, self._heading(self._chance.choice(_REPLIES)))
+        return self._box("div", "comments", heading + "".join(posts))
 
     def footer(self) -> str:
         rights = f"{self._maybe(0.8, self._chance.choice(_RIGHTS))} {self._sentence(2, 30)}"
         return self._box("footer", "footer", self._maybe(0.5, self._links(2)) + self._paragraph(rights))
 
     def _passage(self, paragraph: str) -> str:
-        kind = self._chance.choices(["paragraph", "heading", "list", "table", "quote", "code", "figure"], [24, 3, 2, 1, 1, 1, 1])[0]
+        (kind,) = self._chance.choices(list(_PASSAGES), _PASSAGES.values())
         if kind == "heading":
             return self._heading(_MAIN + self._text(1, 8)) + paragraph.format(_MAIN + self._sentence(8, 120))
         if kind == "list":
             return f"<ul>{''.join(f'<li>{_MAIN}{self._sentence(1, 20)}' for _ in self._some(2, 5))}</ul>"
         if kind == "table":
             return f"<table><tr>{''.join(f'<td>{_MAIN}{self._text(1, 5)}' for _ in self._some(2, 8))}</table>"
-        frames = {"quote": "<blockquote>{}</blockquote>", "code": "<pre>{}</pre>", "figure": "<figure><figcaption>{}</figure>"}
-        return frames.get(kind, paragraph).format(_MAIN + self._sentence(*self._chance.choice([(1, 30), (12, 150), (12, 150)])))
+        text = _MAIN + self._sentence(*self._chance.choice([(1, 30), (12, 150), (12, 150)]))
+        return paragraph.format(text) if kind == "paragraph" else f"<{kind}>{self._paragraph(text)}</{kind}>"
 
     def article(self) -> str:
         paragraph = self._chance.choice(["<p>{}</p>"] * 5 + ["<div>{}</div>", "{}<br><br>"])
@@ -108,7 +117,8 @@ class _Page:
         for inset in (self.advert(is_named=True), self._box("aside", "related", self._links(8))):
             parts.insert(self._chance.randint(1, len(parts)), self._maybe(0.25, inset))
         body = self._chance.choice(["{}", "{}", self._box("div", "content", "{}")]).format("".join(parts))
-        title = self._maybe(0.85, "<{0}>{1}</{0}>".format(self._chance.choice(["h1"] * 5 + ["h2"]), _MAIN + self._text(2, 12)))
+        level = self._chance.choice([1] * 5 + [2])
+        title = self._maybe(0.85, f"<h{level}>{_MAIN}{self._text(2, 12)}</h{level}>")
         title = self._box("header", "entry-header", title) if self._chance.random() < 0.25 else title
         closing = self._maybe(0.1, self.footer()) + self._maybe(0.1, self.comments()) + self._maybe(0.1, self.form())
         return self._box(self._chance.choice(["article", "article", "main"]), "post", title + body + closing)

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.errors import InvalidSettingError
 from caseflow.functions.numbers import as_fraction, ratio_is
-from caseflow.functions.sql import evaluated_once, literal, named, one_of
+from caseflow.functions.sql import evaluated_once, let, literal, named, one_of
 from caseflow.llm.license_templates import TEMPLATES, Template
-from caseflow.llm.text_sql import let, lower_words, shingle_hashes
+from caseflow.llm.text_sql import lower_words, shingle_hashes
 from caseflow.operators.joins import Lookup
 from caseflow.storage.scratch import keeps_only_result, materialize
 
@@ -51,7 +51,9 @@ def bands_needed(similarity: float, miss_chance: float) -> int:
 def _with_bands(rows: DataFrame, bands: int, kept: str) -> DataFrame:
     """The column ``kept`` with each ``band`` of the array ``run``. Unrolled hashing stays in generated code."""
     members = {f"member{place}": f"coalesce(get(run, {place}), run[0])" for place in range(WINDOW)}
-    minima = [f"least({', '.join(f'xxhash64(band_no, {row}, {name})' for name in members)})" for row in range(BAND_ROWS)]
+    minima = [
+        f"least({', '.join(f'xxhash64(band_no, {row}, {name})' for name in members)})" for row in range(BAND_ROWS)
+    ]
     return (
         rows.select(kept, *named(**members))
         .selectExpr("*", f"explode(sequence(1, {bands})) AS band_no")
@@ -91,7 +93,7 @@ class _Index:
             f"WHEN {one_of('it', [it for it, least in self._least_need.items() if least == need])} THEN {whole // need}"
             for need in sorted(set(self._least_need.values()))
         )
-        hits = f"transform({shingles}, (it, place) -> if({one_of('it', self._least_need)}, place - place % {STRIDE}, -1))"
+        hits = f"transform({shingles}, (it, i) -> if({one_of('it', self._least_need)}, i - i % {STRIDE}, -1))"
         held = f"aggregate(slice({shingles}, at + 1, {WINDOW}), 0, (so_far, it) -> so_far + CASE {worth} ELSE 0 END)"
         return f"filter(array_distinct(filter({hits}, at -> at >= 0)), at -> {held} >= {whole})"
 
@@ -125,7 +127,9 @@ def _verified(candidates: DataFrame, min_containment: float) -> DataFrame:
         )
         .where(ratio_is("found", "sought", ">=", min_containment))
         .selectExpr(
-            "* EXCEPT (places)", "array_min(places) AS first_word", f"array_max(places) + {SHINGLE_WORDS - 1} AS last_word"
+            "* EXCEPT (places)",
+            "array_min(places) AS first_word",
+            f"array_max(places) + {SHINGLE_WORDS - 1} AS last_word",
         )
     )
 
@@ -134,7 +138,8 @@ def _best_of_overlapping(matches: DataFrame) -> DataFrame:
     """Templates of related licenses match the same words. Shingles that are missing count double against one."""
     in_order = "PARTITION BY doc_id ORDER BY first_word"
     reached = f"max(last_word) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    ranked = "struct(2 * (sought - found) - found AS cost, license, found / sought AS containment, first_word, last_word)"
+    cost = "2 * (sought - found) - found"
+    ranked = f"struct({cost} AS cost, license, found / sought AS containment, first_word, last_word)"
     return (
         matches.selectExpr("*", f"coalesce(first_word > {reached}, true) AS is_apart")
         .selectExpr("*", f"count_if(is_apart) OVER ({in_order}) AS notice_no")
@@ -172,7 +177,7 @@ def find_notices(
 
 
 def license_report(documents: DataFrame, notices: DataFrame) -> DataFrame:
-    """For each row of ``documents``: its ``n_notices``, its sorted ``licenses``, and the best ``containment`` or null."""
+    """For each document's row: its ``n_notices``, its sorted ``licenses``, and the best ``containment`` or null."""
     found = notices.groupBy("doc_id").agg(
         *named(n_notices="count(*)", licenses="sort_array(collect_set(license))", containment="max(containment)")
     )

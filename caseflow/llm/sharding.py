@@ -77,7 +77,9 @@ class ShardTree:
         self._levels = [_Level(shards, depth) for depth in (1, 2, 3)]
         self._is_reserved = np.array([shard.is_reserved for shard in shards])
         self._places = pa.array(
-            [shard[:3] for shard in shards], pa.struct({"region": pa.string(), "rack": pa.string(), "shard": pa.int32()})
+            [shard[:3] for shard in shards], pa.struct(
+                {"region": pa.string(), "rack": pa.string(), "shard": pa.int32()}
+            )
         )
 
     @classmethod

@@ -8,11 +8,6 @@ from caseflow.functions.sql import literal
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def let(name: str, value: str, body: str) -> str:
-    """``body`` with ``name`` standing for ``value``, which is computed once even if ``body`` uses it in a loop."""
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
 def word_count(text: str) -> str:
     """The number of words, 0 for null."""
     return f"bigint(coalesce(regexp_count({text}, {literal(WORD)}), 0))"

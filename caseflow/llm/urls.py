@@ -14,7 +14,6 @@ from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from caseflow.errors import InvalidSettingError
 from caseflow.functions.numbers import ratio_is
@@ -29,6 +28,8 @@ ALLOW, BLOCK = "allow", "block"
 # The host, the path and the query of a URL.
 _PARTS = literal(r"://([^/?#]*)([^?#]*)([^#]*)")
 
+_BASKET = "unhex(md5(array_join(tokens, ' ')))"
+
 
 class SiteRule(NamedTuple):
     """A verdict for a host and all its subdomains, where the path starts with ``path``."""
@@ -63,8 +64,10 @@ class Mining:
     basket_tokens: int = 12
 
     def __post_init__(self) -> None:
-        if not (0 < self.min_support <= 1 and 0 < self.min_confidence <= 1 and 1 <= self.max_length <= self.basket_tokens):
-            raise InvalidSettingError("support and confidence must be shares above 0, and a rule must fit in a basket")
+        if not (0 < self.min_support <= 1 and 0 < self.min_confidence <= 1):
+            raise InvalidSettingError("support and confidence must lie above 0 and at most at 1")
+        if not 1 <= self.max_length <= self.basket_tokens:
+            raise InvalidSettingError("a rule must have a token, and fit in a basket")
 
 
 def url_host(url: str) -> str:
@@ -88,10 +91,15 @@ def url_tokens(url: str) -> str:
 
 
 def _matches(baskets: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each basket with every rule whose ``items`` are all among its ``tokens``."""
-    probes = baskets.selectExpr("*", "explode(tokens) AS index_token")
-    met = Lookup(rules, ["index_token"]).attach(probes, "inner")
-    return met.where("forall(items, item -> array_contains(tokens, item))")
+    """Each of the distinct ``baskets`` with every rule whose ``items`` are all among its ``tokens``.
+
+    The tokens are replaced by their digest, ``basket``, so those of a long URL are not copied for each of them.
+    """
+    keyed = baskets.selectExpr("*", evaluated_once(basket=_BASKET))
+    postings = keyed.selectExpr("* EXCEPT (tokens)", "explode(tokens) AS token")
+    met = Lookup(rules, ["index_token"]).attach(postings.withColumnRenamed("token", "index_token"), "inner")
+    found = met.selectExpr("*", "explode(items) AS token").join(postings, ["basket", "token"], "semi")
+    return found.groupBy(*met.columns).count().where("count = size(items)").drop("count")
 
 
 def _frequent_combinations(labelled: DataFrame, baskets: DataFrame, mining: Mining) -> DataFrame:
@@ -147,8 +155,8 @@ def mine_rules(labels: DataFrame, mining: Mining = Mining()) -> DataFrame:
         .selectExpr("items", "index_token", "support", "support / urls AS confidence"),
         "rules",
     )
-    implied = _matches(confident.selectExpr("items AS tokens"), confident).where("size(items) < size(tokens)")
-    return confident.join(implied.selectExpr("tokens AS items"), "items", "anti")
+    implied = _matches(confident.selectExpr("items AS tokens", "items AS longer"), confident).where("items <> longer")
+    return confident.join(implied.selectExpr("longer AS items"), "items", "anti")
 
 
 def _site_rule(site_rules: Sequence[SiteRule]) -> str:
@@ -173,14 +181,14 @@ def judge_urls(pages: DataFrame, mined_rules: DataFrame, site_rules: Sequence[Si
         ``pages`` with these columns, in place of any so named: ``host``, ``path``, the site ``rule`` or null,
         ``verdict``, and the most confident ``mined_rule`` (the first by name on a tie) with its ``confidence``.
     """
-    baskets = pages.selectExpr(f"{url_tokens('url')} AS tokens").distinct()
+    baskets = materialize(pages.selectExpr(f"{url_tokens('url')} AS tokens").distinct(), "baskets")
     strongest = "min(struct(-confidence AS doubt, array_join(items, ' & ') AS name))"
-    blocked = Lookup(_matches(baskets, mined_rules).groupBy("tokens").agg(*named(mined=strongest)), ["tokens"])
+    blocked = Lookup(_matches(baskets, mined_rules).groupBy("basket").agg(*named(mined=strongest)), ["basket"])
     parsed = wrapped(pages, url="url").selectExpr(
         "*", evaluated_once(host=url_host("url"), path=url_path("url"), tokens=url_tokens("url"))
     )
     return unwrapped(
-        blocked.attach(parsed).withColumn("site", F.expr(_site_rule(site_rules))),
+        blocked.attach(parsed.select("*", *named(basket=_BASKET, site=_site_rule(site_rules)))),
         host="host",
         path="path",
         rule="site.name",
