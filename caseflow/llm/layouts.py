@@ -78,6 +78,9 @@ class _Page:
         text = f"{self._chance.choice(_ADVERTS)} {self._sentence(3, 25)}"
         return self._box("div", "ad", self._paragraph(self._chance.choice([text, f"<a>{text}</a>"])), is_named)
 
+    def inset(self) -> str:
+        return '<{0} class="promo">{1}</{0}>'.format(self._chance.choice(["p", "div"]), self._sentence(2, 60))
+
     def sidebar(self) -> str:
         about = "".join(f"<p>{self._sentence(8, 60)}</p>" for _ in self._some(-1, 2))
         return self._box("aside", "sidebar", self._heading(self._text(1, 3)) + about + self._links(8))
@@ -114,8 +117,8 @@ class _Page:
         parts = [self._passage(paragraph) for _ in self._some(1, self._chance.choice([3, 8, 14]))]
         if self._chance.random() < 0.2:
             parts = [f"<section>{''.join(parts[start : start + 2])}</section>" for start in range(0, len(parts), 2)]
-        for inset in (self.advert(is_named=True), self._box("aside", "related", self._links(8))):
-            parts.insert(self._chance.randint(1, len(parts)), self._maybe(0.25, inset))
+        for inset in (self.advert(is_named=True), self.inset(), self._box("aside", "related", self._links(8))):
+            parts.insert(self._chance.randint(0, len(parts)), self._maybe(0.35, inset))
         body = self._chance.choice(["{}", "{}", self._box("div", "content", "{}")]).format("".join(parts))
         level = self._chance.choice([1] * 5 + [2])
         title = self._maybe(0.85, f"<h{level}>{_MAIN}{self._text(2, 12)}</h{level}>")
