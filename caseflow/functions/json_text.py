@@ -8,7 +8,6 @@ text if it was a string or a number, null if it was null, and otherwise its JSON
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping
 
 from caseflow.functions.sql import array_of, let, literal
@@ -38,9 +37,13 @@ def document_members(parsed: str) -> str:
 
 
 def with_defaults(members: str, defaults: Mapping[str, object]) -> str:
-    """An object for ``member`` to search: its own members, last first, followed by ``defaults``."""
+    """An object for ``member`` to search: its own members, last first, followed by ``defaults``.
+
+    A default is a text, a whole number, or an empty list or dictionary.
+    """
     names = array_of(_TAG + name for name in defaults)
-    values = array_of(_TAG + value if isinstance(value, str) else json.dumps(value) for value in defaults.values())
+    tags = {str: _TAG, int: _NUMBER_TAG}
+    values = array_of(f"{tags.get(type(value), '')}{value}" for value in defaults.values())
     return f"""named_struct(
         'names', concat(reverse(map_keys({members})), {names}),
         'values', concat(reverse(map_values({members})), {values}))"""
