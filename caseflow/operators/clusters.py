@@ -1,110 +1,104 @@
 """Segmenting the workload with k-means.
 
-Ten independent runs would read all tickets a few hundred times. Here one aggregate condenses the
-tickets into a weighted grid of fixed size, and the starts are tried on that in parallel. Only the
-best is carried on over all tickets, one aggregate per iteration, until hardly any ticket changes
-cluster. Unlike a sample, the grid cannot miss a lone extreme ticket that deserves its own cluster.
+All starts run on all tickets, and they run together: one aggregate draws the next k-means++ seed of every
+start (Arthur and Vassilvitskii, 2007), and one aggregate is an iteration of every start that has not settled.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 
 from caseflow.functions.sql import literal, named
-from caseflow.operators import kernels
-from caseflow.operators.scalars import fetch_overall
 from caseflow.operators.scaling import standard_scores
 from caseflow.schema import SEED
 
 CLUSTER_MEASURES = ("resolution_time_hrs", "total_handoffs", "total_wait_hours")
 AXES = tuple(f"z_{measure}" for measure in CLUSTER_MEASURES)
-_POINT = f"array({', '.join(AXES)})"
-_MEAN_POINT = f"array({', '.join(f'avg({axis})' for axis in AXES)})"
 
 CLUSTERS = 3
 STARTS = 10
-MAX_ITERATIONS = 100
 
-# Iteration ends once no more than this share of tickets is nearer to another cluster's mean.
+# A start has settled once no more than this share of tickets is nearer to another cluster's mean.
 SETTLED_SHARE = 0.001
 
-# The grid has this many cells along each axis, so at most 64,000 in all.
-_CELLS_PER_AXIS = 40
-
 Centres = list[list[float]]
 
-
-def _grid(points: DataFrame) -> DataFrame:
-    """The ``mean`` and ``tickets`` of every occupied cell. Cells widen towards the sparse extremes."""
-    spans = fetch_overall(points, **{axis: f"array(asinh(min({axis})), asinh(max({axis})))" for axis in AXES})
-    cell = {
-        axis: f"width_bucket(asinh({axis}), {literal(low)}, {literal(high)}, {_CELLS_PER_AXIS - 1})"
-        for axis, (low, high) in zip(AXES, spans)
-    }
-    return points.groupBy(*named(**cell)).agg(*named(mean=_MEAN_POINT, tickets="double(count(*))"))
-
-
-def _best_start(grid: DataFrame, k: int, starts: int, seed: int) -> Centres | None:
-    """The centres of the start with the least cost on the grid, sorted; None if the grid is empty."""
-    cell = list(AXES)
-
-    def try_start(cells: pd.DataFrame) -> pd.DataFrame:
-        cells, start = cells.sort_values(cell), int(cells["start"].iloc[0])
-        points, weights = np.stack(cells["mean"]), cells["tickets"].to_numpy()
-        cost, centres = kernels.k_means_start(points, weights, k, MAX_ITERATIONS, np.random.default_rng([seed, start]))
-        return pd.DataFrame([(cost, start, sorted(centres.tolist()))])
-
-    tried = (
-        grid.selectExpr("*", f"explode(sequence(0, {starts - 1})) AS start")
-        .groupBy("start")
-        .applyInPandas(try_start, "cost double, start int, centres array<array<double>>")
-        .collect()
-    )
-    return min(tried)["centres"] if tried else None
+# Stands in for a centre that a start lacks. No point is ever nearest to it.
+_NOWHERE = [float("inf")] * len(AXES)
 
 
-def _distances(centres: Centres) -> str:
-    """A point's squared distances to ``centres``, as a SQL array."""
-    squares = [" + ".join(f"pow({axis} - {literal(at)}, 2)" for axis, at in zip(AXES, centre)) for centre in centres]
-    return f"array({', '.join(squares)})"
+def _constant(values: list | float) -> str:
+    return f"array({', '.join(map(_constant, values))})" if isinstance(values, list) else literal(values)
 
 
-def _nearest(centres: Centres) -> str:
-    return f"int(array_position({_distances(centres)}, array_min({_distances(centres)})) - 1)"
+def _distances(centres: str, k: int) -> list[str]:
+    """A point's squared distance to each of the ``k`` points in a SQL array."""
+    return [" + ".join(f"pow({axis} - {centres}[{n}][{i}], 2)" for i, axis in enumerate(AXES)) for n in range(k)]
 
 
-def _clusters(points: DataFrame, centres: Centres, **aggregates: str) -> list[Row]:
-    """The ``cluster`` number, ``mean`` and further aggregates of each centre that has points, in order."""
-    grouped = points.groupBy(*named(cluster=_nearest(centres)))
-    return sorted(grouped.agg(*named(mean=_MEAN_POINT, **aggregates)).collect())
+def _nearest(centres: str, k: int) -> str:
+    distances = f"array({', '.join(_distances(centres, k))})"
+    return f"int(array_position({distances}, array_min({distances})) - 1)"
 
 
-def _split_a_cluster(points: DataFrame, centres: Centres) -> Centres | None:
-    """Centres that make one cluster two, or None if every cluster is a single distinct point."""
-    clusters = _clusters(points, centres, low=f"min({_POINT})", high=f"max({_POINT})")
-    for wide in clusters:
-        if wide["low"] != wide["high"]:
-            return [wide["low"], wide["high"], *[other["mean"] for other in clusters if other is not wide]]
-    return None
+def _beside(points: DataFrame, k: int, **centres: dict[int, Centres]) -> DataFrame:
+    """Each point once for every ``start``, with its ``centres``. The generated code is the same for any values."""
+    starts = [
+        f"struct({start} AS start, "
+        + ", ".join(f"{_constant((given[start] + [_NOWHERE] * k)[:k])} AS {name}" for name, given in centres.items())
+        + ")"
+        for start in centres["now"]
+    ]
+    return points.selectExpr("*", f"inline(array({', '.join(starts)}))")
 
 
-def _settle(points: DataFrame, centres: Centres, k: int) -> tuple[Centres, Centres]:
-    """Iterate over all tickets. Returns the centres that define the clusters, and the clusters' means."""
-    previous = None
-    for _ in range(MAX_ITERATIONS):
-        moved = f"count_if({_nearest(centres)} <> {_nearest(previous)})" if previous else "count(*)"
-        clusters = _clusters(points, centres, tickets="count(*)", moved=moved)
-        if sum(row["moved"] for row in clusters) <= SETTLED_SHARE * sum(row["tickets"] for row in clusters):
-            break
-        if len(clusters) < k and (refilled := _split_a_cluster(points, centres)):
-            previous, centres = None, refilled
-        else:
-            previous, centres = [centres[row["cluster"]] for row in clusters], [row["mean"] for row in clusters]
-    return previous or centres, centres
+def _filled_up(points: DataFrame, starts: dict[int, Centres], k: int) -> dict[int, Centres]:
+    """Give each start ``k`` centres, or all distinct points. Tickets are drawn by squared distance to those it has."""
+    starts, short = dict(starts), {start: centres for start, centres in starts.items() if len(centres) < k}
+    while short:
+        chance = f"least({', '.join(_distances('now', k))}, 1e100)"
+        wait = f"-log((shiftrightunsigned(xxhash64(draw, start, now), 12) + 0.5D) / {2**52}) / chance"
+        drawn = (
+            _beside(points, k, now=short)
+            .selectExpr("*", f"{chance} AS chance")
+            .where("chance > 1e-24")
+            .groupBy("start")
+            .agg(*named(**{axis: f"min_by({axis}, {wait})" for axis in AXES}))
+        )
+        grown = {start: [*short[start], point] for start, *point in drawn.collect()}
+        starts, short = starts | grown, {start: centres for start, centres in grown.items() if len(centres) < k}
+    return starts
+
+
+def _best_start(points: DataFrame, k: int, starts: int) -> tuple[Centres, Centres] | None:
+    """The centres that define the cheapest start's clusters, and those clusters' means; None without points."""
+    before = {start: [] for start in range(starts)}
+    now, settled = {start: centres for start, centres in _filled_up(points, before, k).items() if centres}, []
+    while now:
+        # Rounding hides the order in which partial sums were added, so reruns take the same steps.
+        summary = named(
+            mean=f"array({', '.join(f'round(avg({axis}), 12)' for axis in AXES)})",
+            tickets="count(*)",
+            moved=f"count_if(cluster <> {_nearest('before', k)})",
+            cost=f"sum(least({', '.join(_distances('now', k))}, double('inf')))",
+        )
+        assigned = _beside(points, k, now=now, before=before).selectExpr("*", f"{_nearest('now', k)} AS cluster")
+        found, unsettled = defaultdict(list), {}
+        for row in sorted(assigned.groupBy("start", "cluster").agg(*summary).collect()):
+            found[row.start].append(row)
+        for start, clusters in found.items():
+            tickets, moved, cost = (sum(row[name] for row in clusters) for name in ("tickets", "moved", "cost"))
+            if before[start] and moved <= SETTLED_SHARE * tickets:
+                settled.append((round(cost / tickets, 9), start, before[start], now[start]))
+            else:
+                unsettled[start] = [row.mean for row in clusters]
+                before[start] = now[start] if len(clusters) == len(now[start]) else []
+        emptied = {start: means for start, means in unsettled.items() if not before[start]}
+        now = unsettled | _filled_up(points, emptied, k)
+    return min(settled)[2:] if settled else None
 
 
 @dataclass(frozen=True)
@@ -119,18 +113,17 @@ class WorkloadClusters:
     def fit(cls, store: DataFrame, k: int = CLUSTERS, seed: int = SEED, starts: int = STARTS) -> WorkloadClusters:
         """Cluster all tickets of ``store``, which is read several times."""
         axes = standard_scores(store, CLUSTER_MEASURES)
-        points = store.select(*axes)
-        if best := _best_start(_grid(points), k, starts, seed):
-            return cls(axes, *_settle(points, best, k))
+        points = store.select(*axes, *named(draw=f"xxhash64({seed}L, number)"))
         origin = [[0.0] * len(AXES)]
-        return cls(axes, origin, origin)
+        return cls(axes, *(_best_start(points, k, starts) or (origin, origin)))
 
     def assign(self, tickets: DataFrame) -> DataFrame:
         """Add the standardized ``AXES``, ``workload_cluster`` and the ``squared_distance`` to its mean."""
+        distances = _distances(_constant(self.means), len(self.means))
         return (
             tickets.select("*", *self.axes)
-            .selectExpr("*", f"{_nearest(self.centres)} AS workload_cluster")
-            .selectExpr("*", f"{_distances(self.means)}[workload_cluster] AS squared_distance")
+            .selectExpr("*", f"{_nearest(_constant(self.centres), len(self.centres))} AS workload_cluster")
+            .selectExpr("*", f"array({', '.join(distances)})[workload_cluster] AS squared_distance")
         )
 
 

@@ -1,22 +1,28 @@
 """The few NumPy routines that run inside tasks, on a bounded group or on one Arrow batch.
 
-An isolation tree (Liu, Ting and Zhou, "Isolation Forest", 2008) is kept as a complete binary heap
-with its root at 1, so a whole batch descends one level per array operation. K-means is seeded as
-in Arthur and Vassilvitskii, "k-means++: The Advantages of Careful Seeding", 2007.
+Isolation trees (Liu, Ting and Zhou, "Isolation Forest", 2008) and boosted trees (Friedman, "Greedy Function
+Approximation", 2001) are kept as complete binary heaps with their root at 1, so a whole batch descends one
+level per array operation.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 
 # This code travels with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Each k-means seed is the best of this many candidates.
-_SEED_CANDIDATES = 4
+# The inputs of boosted trees are whole numbers below this.
+BINS = 128
+
+# Added to the weight of every boosted leaf, which draws the values of small ones towards zero.
+_LEAF_PRIOR = 10.0
 
 
 def expected_depth(size: int) -> float:
@@ -50,35 +56,103 @@ def grow_tree(points: np.ndarray, random: np.random.Generator) -> tuple[np.ndarr
     return columns, thresholds, lengths
 
 
-def path_lengths(points: np.ndarray, columns: np.ndarray, thresholds: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The path length of each of ``points`` in one isolation tree."""
+def bottom_slots(points: np.ndarray, columns: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+    """The slot at the bottom of one tree where each of ``points`` ends."""
     values, starts = points.ravel(), np.arange(len(points)) * points.shape[1]
     nodes = np.ones(len(points), dtype=np.intp)
-    for _ in range(len(lengths).bit_length() - 1):
+    for _ in range(len(columns).bit_length() - 1):
         nodes = 2 * nodes + (values.take(starts + columns.take(nodes)) > thresholds.take(nodes))
-    return lengths.take(nodes - len(lengths))
-
-
-def k_means_start(
-    points: np.ndarray, weights: np.ndarray, k: int, iterations: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The cost and the centres that one start reaches on weighted points; fewer than ``k`` if they are too few."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[None] - centres[:, None]) ** 2).sum(axis=2)
-
-    def draw(count: int, odds: np.ndarray) -> np.ndarray:
-        return points[random.choice(len(points), count, p=odds / odds.sum())]
-
-    centres = draw(1, weights)
-    while len(centres) < k and (nearest := distances(centres).min(axis=0)).any():
-        candidates = draw(_SEED_CANDIDATES, nearest * weights)
-        costs = np.minimum(distances(candidates), nearest) @ weights
-        centres = np.vstack([centres, candidates[costs.argmin()]])
-    for _ in range(iterations):
-        labels = distances(centres).argmin(axis=0)
-        means = np.array([np.average(points, 0, weights * (labels == label)) for label in np.unique(labels)])
-        if np.array_equal(means, centres):
-            break
-        centres = means
-    return distances(centres).min(axis=0) @ weights, centres
+    return nodes - len(columns)
+
+
+def path_lengths(points: np.ndarray, columns: np.ndarray, thresholds: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The path length of each of ``points`` in one isolation tree."""
+    return lengths.take(bottom_slots(points, columns, thresholds))
+
+
+class BoostedTrees(NamedTuple):
+    """The log-odds to ``start`` from, and a row for each tree: its splits by node, its values and weights by slot."""
+
+    start: float
+    columns: np.ndarray
+    thresholds: np.ndarray
+    values: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, start: float, columns: list, thresholds: list, values: list, weights: list) -> BoostedTrees:
+        """The same from nested lists."""
+        return cls(
+            start, np.array(columns, np.intp), np.array(thresholds, np.int8), np.array(values), np.array(weights)
+        )
+
+    def log_odds(self, bins: np.ndarray) -> np.ndarray:
+        """What all trees together say of each row."""
+        trees = zip(self.columns, self.thresholds, self.values)
+        return sum((values.take(bottom_slots(bins, *splits)) for *splits, values in trees), self.start)
+
+
+def examples_of(rows: pa.Table, target: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bins and labels of one target, in an order that does not depend on that of ``rows``."""
+    rows = rows.sort_by("draw")
+    labels = rows["labels"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+    bins = rows["inputs"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1, labels.shape[1])
+    counts = labels[:, target] >= 0
+    return bins[counts, :, target], labels[counts, target]
+
+
+def _boost(labels: np.ndarray, start: float, rounds: int, rate: float, next_tree: Callable) -> BoostedTrees:
+    """Take a Newton step on the logistic loss in every leaf of each tree that ``next_tree`` proposes."""
+    scores, trees = np.full(len(labels), start), []
+    for turn in range(rounds):
+        chances = 1 / (1 + np.exp(-scores))
+        residuals, curvatures = labels - chances, chances * (1 - chances)
+        columns, thresholds, slots = next_tree(turn, residuals, curvatures)
+        weights = np.bincount(slots, curvatures, len(columns)) + _LEAF_PRIOR
+        values = rate * np.bincount(slots, residuals, len(columns)) / weights
+        scores += values.take(slots)
+        trees.append((columns, thresholds, values, weights))
+    return BoostedTrees.of(start, *zip(*trees))
+
+
+def grow_boosted_trees(
+    bins: np.ndarray, labels: np.ndarray, start: float, rounds: int, depth: int, rate: float, leaf_rows: int
+) -> BoostedTrees:
+    """Boost on rows of ``bins``, choosing each split from histograms of the rows in its node."""
+    by_column, width = bins.T.astype(np.intp, order="C"), 2**depth
+
+    def best_tree(_: int, residuals: np.ndarray, curvatures: np.ndarray) -> tuple[np.ndarray, ...]:
+        def sums_up_to_bin(rows: np.ndarray | slice) -> np.ndarray:
+            held, amounts = by_column[:, rows], (residuals[rows], curvatures[rows], None)
+            return np.cumsum([[np.bincount(column, amount, BINS) for column in held] for amount in amounts], axis=2)
+
+        columns, thresholds, slots = np.zeros(width, int), np.full(width, BINS - 1), np.zeros(len(labels), np.intp)
+        pending = [(1, np.arange(len(labels)), sums_up_to_bin(slice(None)))]
+        while pending:
+            node, rows, below = pending.pop()
+            above = below[..., -1:] - below
+            merits = sum(side[0] ** 2 / (side[1] + _LEAF_PRIOR) for side in (below, above))
+            gains = np.where(np.minimum(below[2], above[2]) >= leaf_rows, merits - merits[:, -1:], 0)
+            if gains.max() <= 0:
+                continue
+            columns[node], thresholds[node] = np.unravel_index(gains.argmax(), gains.shape)
+            is_above = by_column[columns[node]].take(rows) > thresholds[node]
+            slots[rows[is_above]] += width >> node.bit_length()
+            if 2 * node < width:
+                children = (2 * node, rows[~is_above]), (2 * node + 1, rows[is_above])
+                small, large = sorted(children, key=lambda child: len(child[1]))
+                sums = sums_up_to_bin(small[1])
+                pending += [(*small, sums), (*large, below - sums)]
+        return columns, thresholds, slots
+
+    return _boost(labels, start, rounds, rate, best_tree)
+
+
+def refit_leaves(bins: np.ndarray, labels: np.ndarray, trees: BoostedTrees, rate: float) -> BoostedTrees:
+    """Boost on other rows with the same splits."""
+
+    def same_tree(turn: int, *_: np.ndarray) -> tuple[np.ndarray, ...]:
+        splits = trees.columns[turn], trees.thresholds[turn]
+        return *splits, bottom_slots(bins, *splits)
+
+    return _boost(labels, trees.start, len(trees.values), rate, same_tree)

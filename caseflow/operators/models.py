@@ -1,181 +1,189 @@
-"""The two intake models, trained with MLlib: breach risk, and the group that should get a ticket.
+"""The two intake models: breach risk, and the group that should get a ticket.
 
-Both see only what is known when a ticket is opened. Breach risk comes from gradient-boosted trees.
-MLlib boosts only two classes, so routing uses bagged trees.
+Both are boosted trees that see only what is known when a ticket is opened. Routing has one booster for each
+group, which says whether that group will resolve the ticket.
+
+Text enters as rates: how much more or less often the training tickets with a value had an outcome than all of
+them. The rates are a table, the *dictionary*, that is joined to the tickets, so there may be any number of values
+and each keeps its own signal. A training ticket sees only the rates of other tickets, as a new one will.
 """
 
 from __future__ import annotations
 
 import json
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
-from pyspark.ml.feature import StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
+from caseflow.functions.numbers import total
 from caseflow.functions.sql import array_of, identifier, literal, named
-from caseflow.operators.encoding import routing_label, training_values
+from caseflow.functions.text import or_unknown
+from caseflow.operators.boosting import Boosting, fit_boosters, log_odds
+from caseflow.operators.encoding import routing_label
 from caseflow.operators.evaluation import with_breach_flag
+from caseflow.operators.joins import Lookup
+from caseflow.operators.kernels import BINS, BoostedTrees
 from caseflow.operators.scalars import fetch_overall
 from caseflow.operators.split import IS_TRAIN
-from caseflow.schema import INTAKE_FIELDS, INTAKE_NUMBERS, INTAKE_TEXT, SEED, UNKNOWN, require_columns
+from caseflow.schema import INTAKE_FIELDS, INTAKE_NUMBERS, INTAKE_TEXT, SEED, require_columns
 from caseflow.storage import files
-from caseflow.storage.scratch import enable_checkpoints, materialize
-from caseflow.threads import concurrently
 
 PREDICTIONS = ("predicted_breach_risk", "predicted_breach_flag", "recommended_group")
 NO_PREDICTIONS = tuple(f"{kind}(NULL) AS {name}" for name, kind in zip(PREDICTIONS, ("double", "int", "string")))
+NO_CANDIDATES = ("string(NULL) AS candidate_group", "double(NULL) AS group_probability", "int(NULL) AS candidate_rank")
+
+# The texts that have rates. A subcategory can mean something else in each category, so the pair is one of them.
+_TEXTS = {field: or_unknown(field) for field in INTAKE_TEXT}
+_TEXTS["topic"] = f"to_json(array({_TEXTS['category']}, {_TEXTS['subcategory']}))"
+
+# Training tickets are dealt into folds, and see the rates of the other folds. New tickets see those of all.
+_FOLDS, _NO_FOLD = 5, -1
+_ENTRY = ["field_name", "field_value", "fold"]
+
+# A rate is drawn towards the overall one as if this many average tickets had the value too.
+_SMOOTHING = 10
 
-# Trees tell apart a field's most frequent values. Rarer ones, 'Unknown' and values that first occur
-# after training share one further code, so a new value is scored like one that says nothing.
-MAX_VALUES_PER_FIELD = 255
-MIN_TICKETS_PER_VALUE = 5
+# The middle bin is that of the overall rate and of unseen values. This many bins make one unit of log-odds.
+_NEUTRAL_BIN, _BINS_PER_LOG_ODDS = BINS // 2, 6
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Sizes of the two ensembles.
+    """The sizes of the two ensembles.
 
-    Each level of a boosted tree is one pass over the training data. One split can already separate
-    any set of categories from the rest, so shallow trees do best; more of them buy a little more accuracy.
+    Attributes:
+        shard_tickets: About how many tickets one task boosts on. Splits are chosen on one such random sample;
+            rates and leaf values come from all tickets.
     """
 
-    boosted_trees: int = 30
-    boosted_depth: int = 2
-    learning_rate: float = 0.08
-    boosted_leaf_tickets: int = 25
-    routing_trees: int = 6
-    routing_depth: int = 8
-    routing_leaf_tickets: int = 5
-
-
-def _frequent_values(tickets: DataFrame) -> dict[str, list[str]]:
-    """The values of each text field that deserve a code of their own, most frequent first."""
-    frequent = f"tickets >= {MIN_TICKETS_PER_VALUE} AND field_value <> {literal(UNKNOWN)}"
-    # Spark applies a limit on row_number in each map task, so no field is gathered whole.
-    ranked = (
-        training_values(tickets)
-        .where(frequent)
-        .selectExpr("row_number() OVER (PARTITION BY field_name ORDER BY tickets DESC, field_value) AS place", "*")
-        .where(f"place <= {MAX_VALUES_PER_FIELD}")
-        .collect()
+    breach: Boosting = Boosting(rounds=150, depth=3, rate=0.08, leaf_rows=25)
+    routing: Boosting = Boosting(rounds=100, depth=3, rate=0.1, leaf_rows=20)
+    shard_tickets: int = 250_000
+
+
+def _as_bin(number: str) -> str:
+    """The nearest bin to a whole number, and bin 0 for null."""
+    return f"tinyint(least(greatest({number}, 0), {BINS - 1}))"
+
+
+def _dictionary(labelled: DataFrame, overall_rates: Sequence[float]) -> DataFrame:
+    """For every text value, the ``bins`` of its rates by target as each fold sees them, and as new tickets do."""
+    counts, bins = {}, []
+    for target, rate in enumerate(overall_rates):
+        counts |= {f"yes{target}": f"count_if(labels[{target}] = 1)", f"no{target}": f"count_if(labels[{target}] = 0)"}
+        yes, no = (f"everywhere.{name}{target} - if(is_for_all, 0, {name}{target})" for name in ("yes", "no"))
+        evidence = f"log1p(({yes}) / {literal(_SMOOTHING * rate)}) - log1p(({no}) / {literal(_SMOOTHING * (1 - rate))})"
+        bins.append(_as_bin(f"rint(({evidence}) * {_BINS_PER_LOG_ODDS}) + {_NEUTRAL_BIN}"))
+    texts = ", ".join(f"'{name}', {value}" for name, value in _TEXTS.items())
+    in_value = "OVER (PARTITION BY field_name, field_value)"
+    return (
+        labelled.selectExpr("fold", "labels", f"stack({len(_TEXTS)}, {texts}) AS (field_name, field_value)")
+        .groupBy(*_ENTRY)
+        .agg(*named(**counts))
+        .selectExpr(
+            "*",
+            f"struct({', '.join(f'sum({name}) {in_value} AS {name}' for name in counts)}) AS everywhere",
+            f"fold = min(fold) {in_value} AS is_first",
+        )
+        .selectExpr("*", "explode(array_distinct(array(false, is_first))) AS is_for_all")
+        .selectExpr(*_ENTRY[:2], f"if(is_for_all, {_NO_FOLD}, fold) AS fold", f"array({', '.join(bins)}) AS bins")
     )
-    return {
-        field: [row["field_value"] for row in sorted(ranked) if row["field_name"] == field] for field in INTAKE_TEXT
-    }
-
-
-def _with_features(tickets: DataFrame, vocabulary: dict[str, list[str]]) -> DataFrame:
-    """Add the ``_features`` vector. Text is categorical, and -1 stands for an unknown number."""
-    encoded = tickets.selectExpr("*", *[f"coalesce({field}, -1) AS _{field}" for field in INTAKE_NUMBERS])
-    texts = [field for field in INTAKE_TEXT if vocabulary[field]]
-    if texts:
-        labels, codes = [vocabulary[field] for field in texts], [f"_{field}" for field in texts]
-        encoded = StringIndexerModel.from_arrays_of_labels(labels, texts, codes, "keep").transform(encoded)
-    inputs = [f"_{field}" for field in (*texts, *INTAKE_NUMBERS)]
-    return VectorAssembler(inputCols=inputs, outputCol="_features").transform(encoded)
-
 
-def _training_examples(tickets: DataFrame, groups: list[str]) -> tuple[DataFrame, dict[str, list[str]]]:
-    """The distinct training inputs and labels, weighted by their tickets, and the vocabulary that encodes them.
 
-    MLlib's random choices follow the layout of its input, so the rows get a layout that depends
-    only on their values. That also makes a recomputed partition equal to the one that was lost.
-    """
-    key = [*INTAKE_FIELDS, "is_breached", "route"]
-    labelled = tickets.where(IS_TRAIN).selectExpr("*", f"{routing_label(groups)} AS route")
-    distinct = labelled.groupBy(*key).agg(*named(tickets="count(*)"))
-    examples, frequent = concurrently(
-        tickets.sparkSession, lambda: materialize(distinct, "examples"), lambda: _frequent_values(tickets)
-    )
-    count, routed = fetch_overall(examples, count="count(*)", routed="count(route)")
-    # MLlib wants at least as many examples as a field has codes.
-    vocabulary = {field: sorted(values[: routed - 1]) for field, values in frequent.items()}
-    # Every pass merges statistics from all partitions, so their number grows more slowly than the data.
-    arranged = examples.repartition(math.ceil(math.sqrt(count / 4_000)), *key).sortWithinPartitions(*key)
-    classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(groups), 2)}}
-    return _with_features(arranged, vocabulary).withMetadata("route", classes), vocabulary
+def _with_inputs(tickets: DataFrame, dictionary: Lookup, fold: str, targets: int) -> DataFrame:
+    """Add ``_inputs`` as ``fit_boosters`` takes them."""
+    rows = tickets.selectExpr("struct(*) AS ticket", f"{fold} AS fold", *INTAKE_FIELDS)
+    for name, value in _TEXTS.items():
+        asked = rows.selectExpr("*", f"'{name}' AS field_name", f"{value} AS field_value")
+        rows = dictionary.attach(asked).selectExpr("* EXCEPT (field_name, field_value, bins)", f"bins AS {name}_bins")
+    rates = [f"coalesce({name}_bins, array_repeat({_NEUTRAL_BIN}Y, {targets}))" for name in _TEXTS]
+    numbers = [f"array_repeat({_as_bin(f'{field} + 1L')}, {targets})" for field in INTAKE_NUMBERS]
+    return rows.selectExpr("ticket.*", f"concat({', '.join(rates + numbers)}) AS _inputs")
 
 
 @dataclass(frozen=True)
 class IntakeModels:
-    """Both trained models, with the encodings of their inputs and of the routing classes."""
+    """Both trained models with their dictionary: the breach booster first, then one for each of ``groups``."""
 
-    breach: GBTClassificationModel
-    routing: RandomForestClassificationModel
-    vocabulary: dict[str, list[str]]
+    boosters: list[BoostedTrees]
+    dictionary: Lookup
     groups: list[str]
 
     @classmethod
     def train(
-        cls, tickets: DataFrame, groups: list[str], trees: TreeSettings = TreeSettings(), seed: int = SEED
+        cls, tickets: DataFrame, groups: Sequence[str], trees: TreeSettings = TreeSettings(), seed: int = SEED
     ) -> IntakeModels:
-        """Learn from the training side of split tickets; routing only from those that ``groups`` resolved."""
-        spark = tickets.sparkSession
-        enable_checkpoints(spark)
-        examples, vocabulary = _training_examples(tickets, groups)
-        shared = {"featuresCol": "_features", "weightCol": "tickets", "maxBins": MAX_VALUES_PER_FIELD + 1, "seed": seed}
-        booster = GBTClassifier(
-            labelCol="is_breached",
-            maxIter=trees.boosted_trees,
-            maxDepth=trees.boosted_depth,
-            stepSize=trees.learning_rate,
-            minInstancesPerNode=trees.boosted_leaf_tickets,
-            **shared,
+        """Learn from the training side of split tickets, which are read several times.
+
+        Routing learns only from those that ``groups`` resolved. Without groups there is only the breach model.
+        """
+        labels = ["is_breached", *(f"int({routing_label(groups)} = {label})" for label in range(len(groups)))]
+        labelled = tickets.where(IS_TRAIN).select(
+            *INTAKE_FIELDS,
+            *named(
+                draw=f"xxhash64({seed}L, number)",
+                fold=f"pmod(hash(draw), {_FOLDS})",
+                labels=f"array({', '.join(f'tinyint(coalesce({label}, -1))' for label in labels)})",
+            ),
         )
-        bagger = RandomForestClassifier(
-            labelCol="route",
-            numTrees=trees.routing_trees,
-            maxDepth=trees.routing_depth,
-            minInstancesPerNode=trees.routing_leaf_tickets,
-            featureSubsetStrategy="all",
-            impurity="entropy",
-            **shared,
+        shares = ", ".join(f"({total(label)} + 0.5D) / (count({label}) + 1)" for label in labels)
+        count, rates = fetch_overall(tickets.where(IS_TRAIN), count="count(*)", rates=f"array({shares})")
+        dictionary = Lookup(_dictionary(labelled, rates), _ENTRY)
+        boosters = fit_boosters(
+            _with_inputs(labelled, dictionary, "fold", len(labels)).selectExpr("draw", "labels", "_inputs AS inputs"),
+            plans=[trees.breach] + [trees.routing] * len(groups),
+            starts=[math.log(rate / (1 - rate)) for rate in rates],
+            shards=math.ceil(count / trees.shard_tickets),
         )
-        breach, routing = concurrently(
-            spark,
-            lambda: booster.fit(examples),
-            lambda: bagger.fit(examples.where("route IS NOT NULL")),
+        return cls(boosters, dictionary, sorted(groups))
+
+    def _with_chances(self, tickets: DataFrame) -> DataFrame:
+        """Add ``predicted_breach_risk``, and as ``_routes`` what each group's booster gives as its chance."""
+        require_columns(tickets, INTAKE_FIELDS, "the tickets to score")
+        encoded = _with_inputs(tickets, self.dictionary, str(_NO_FOLD), len(self.boosters))
+        risk, *routes = (f"1 / (1 + exp(-_odds[{target}]))" for target in range(len(self.boosters)))
+        return encoded.withColumn("_odds", log_odds(self.boosters, "_inputs")).selectExpr(
+            *map(
+                identifier, tickets.columns
+            ), f"{risk} AS predicted_breach_risk", f"array({', '.join(routes)}) AS _routes"
         )
-        breach.setRawPredictionCol("").setProbabilityCol("_chances").setPredictionCol("")
-        # A copy has no training summary, which would drag the Spark session into every scoring task.
-        routing = routing.copy().setRawPredictionCol("").setProbabilityCol("").setPredictionCol("_route")
-        return cls(breach, routing, vocabulary, sorted(groups))
+
+    def risks(self, tickets: DataFrame) -> DataFrame:
+        """Add ``predicted_breach_risk`` to rows with the intake fields."""
+        return self._with_chances(tickets).drop("_routes")
 
     def score(self, tickets: DataFrame) -> DataFrame:
-        """Add ``PREDICTIONS`` to rows with the intake fields. It works row by row, so also on a stream."""
-        require_columns(tickets, INTAKE_FIELDS, "the tickets to score")
-        predicted = self.routing.transform(self.breach.transform(_with_features(tickets, self.vocabulary)))
-        scored = predicted.withColumn("predicted_breach_risk", vector_to_array("_chances")[1])
-        return with_breach_flag(scored).selectExpr(
-            *map(identifier, tickets.columns),
-            "predicted_breach_risk",
-            "predicted_breach_flag",
-            f"{array_of(self.groups)}[int(_route)] AS recommended_group",
+        """Add ``PREDICTIONS`` to rows with the intake fields. Of equally likely groups the first by name is taken."""
+        best = f"{array_of(self.groups)}[array_position(_routes, array_max(_routes)) - 1]"
+        flagged = with_breach_flag(self._with_chances(tickets))
+        return flagged.selectExpr("* EXCEPT (_routes)", f"{best} AS recommended_group")
+
+    def candidates(self, tickets: DataFrame) -> DataFrame:
+        """A row for each ticket and ``candidate_group``, with its ``group_probability`` and ``candidate_rank``."""
+        ranked = f"""sort_array(zip_with(_routes, {array_of(self.groups)}, (chance, name) ->
+            struct(-chance / aggregate(_routes, 0D, (sum, it) -> sum + it) AS doubt, name)))"""
+        return (
+            self._with_chances(tickets)
+            .selectExpr("*", f"posexplode({ranked}) AS (_place, _candidate)")
+            .selectExpr(
+                *map(identifier, tickets.columns),
+                "_candidate.name AS candidate_group",
+                "-_candidate.doubt AS group_probability",
+                "_place + 1 AS candidate_rank",
+            )
         )
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write everything that ``load`` needs into a new folder."""
-        concurrently(
-            spark, lambda: self.breach.save(f"{folder}/breach"), lambda: self.routing.save(f"{folder}/routing")
-        )
-        encodings = {"inputs": INTAKE_FIELDS, "vocabulary": self.vocabulary, "groups": self.groups}
-        files.publish_text(spark, f"{folder}/encodings.json", json.dumps(encodings))
+        self.dictionary.table.where(f"fold = {_NO_FOLD}").write.parquet(f"{folder}/dictionary")
+        saved = {"inputs": INTAKE_FIELDS, "groups": self.groups, "boosters": self.boosters}
+        files.publish_text(spark, f"{folder}/models.json", json.dumps(saved, default=lambda array: array.tolist()))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> IntakeModels:
         """Read models that ``save`` wrote."""
-        encodings = json.loads(files.read_text(spark, f"{folder}/encodings.json"))
-        breach, routing = concurrently(
-            spark,
-            lambda: GBTClassificationModel.load(f"{folder}/breach"),
-            lambda: RandomForestClassificationModel.load(f"{folder}/routing"),
-        )
-        return cls(breach, routing, encodings["vocabulary"], encodings["groups"])
+        saved = json.loads(files.read_text(spark, f"{folder}/models.json"))
+        dictionary = Lookup(spark.read.parquet(f"{folder}/dictionary"), _ENTRY)
+        return cls([BoostedTrees.of(*parts) for parts in saved["boosters"]], dictionary, saved["groups"])

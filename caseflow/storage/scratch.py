@@ -76,9 +76,3 @@ def keeps_only_result[**P](build: Callable[P, DataFrame]) -> Callable[P, DataFra
             return _store(build(*args, **kwargs), "result", callers_scope)
 
     return run
-
-
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Let MLlib cut the lineage of its iterations with reliable checkpoints."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints").path)

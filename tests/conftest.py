@@ -85,6 +85,8 @@ def modelled(spark, data_dir):
         spark,
         data_dir,
         prediction.model_evaluation,
+        prediction.boosted_routing,
+        prediction.rolling_backtest,
         dispatching.dispatcher_queue,
         serving.score_intake_requests,
         serving.score_new_tickets,

@@ -15,8 +15,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructType, TimestampNTZType
 
 from caseflow import schema
+from caseflow.operators.boosting import Boosting
 from caseflow.operators.cleaning import clean_log
+from caseflow.operators.models import TreeSettings
 from caseflow.schema import WAITING_STATES
+from caseflow.settings import Settings
+
+_FEW_TREES = Boosting(rounds=2, depth=2, rate=0.1, leaf_rows=25)
+QUICK = Settings(train_share=0.7, outlier_share=0.1, seed=1, trees=TreeSettings(_FEW_TREES, _FEW_TREES))
 
 SCHEMAS = {
     "incident_log": schema.LOG_SCHEMA,

@@ -7,11 +7,10 @@ import pytest
 from caseflow.errors import MissingModelsError
 from caseflow.operators.encoding import routing_groups
 from caseflow.operators.intake import with_ticket_defaults
-from caseflow.operators.models import PREDICTIONS, IntakeModels, TreeSettings
+from caseflow.operators.models import PREDICTIONS, IntakeModels
 from caseflow.operators.split import temporal_split
 from caseflow.plans import phases, scoring
 from caseflow.queries import data, prediction, serving
-from caseflow.settings import Settings
 from tests import brute_force, made_up
 from tests.compare import assert_same_rows, run_plain_sql
 
@@ -75,7 +74,7 @@ def test_models_train_on_one_outcome_one_group_and_no_attributes(spark, tmp_path
         tmp_path, incident_log=made_up.numbered([made_up.update(name) for name in "ABC"])
     )
     phases.prepare(data.table(spark, folder, "incident_log"), workspace)
-    phases.train(workspace, Settings(trees=TreeSettings(boosted_trees=2)))
+    phases.train(workspace)
     assert_same_rows(workspace.scored_tickets.read().select("number", *PREDICTIONS[1:]), [("C", 1, "Unknown")])
     assert scoring.Scorer(workspace).models.groups == ["Unknown"]
 
