@@ -1,7 +1,4 @@
-"""The playbook: from a breach risk and the mined rules to a tier, an action and a reason.
-
-Everything is a row-by-row expression, so decisions need no shuffle and also work on streams.
-"""
+"""The playbook: from a breach risk and the mined rules to a tier, an action and a reason."""
 
 from __future__ import annotations
 
@@ -10,12 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from caseflow.errors import CaseflowError
 from caseflow.functions.numbers import fixed_text, percent, percent_text
 from caseflow.functions.sql import literal, named
 from caseflow.functions.text import fill
+from caseflow.operators.joins import Lookup
 from caseflow.operators.rules import CATEGORY_PREFIX
-from caseflow.operators.scalars import fetch_constant
 from caseflow.schema import UNKNOWN
 
 # The tiers, most severe first, with their badges and colours.
@@ -23,8 +19,8 @@ TIERS = ("HIGH RISK", "MEDIUM", "LOW RISK")
 BADGES = ("CRITICAL ALERT", "ELEVATED RISK", "NORMAL WORKLOAD")
 COLORS = ("red", "amber", "emerald")
 
-# Mining at the default support gives at most 1,500 rules. A far larger store is refused.
-MAX_RULES = 100_000
+# Rules are indexed by every piece of their text of up to this length.
+_SNIPPET_CHARS = 4
 
 _CATEGORY_ITEM = f"concat({literal(CATEGORY_PREFIX)}, category)"
 
@@ -113,18 +109,25 @@ BULK_WORDING = Wording(
 
 
 class RuleBook:
-    """The rule store as a constant in ``rule_order``, so that matching a row needs no join."""
+    """The rule store, indexed so that a category meets only the rules whose text contains its last characters."""
 
     def __init__(self, rules: DataFrame):
-        listed = "sort_array(collect_list(struct(rule_order, * EXCEPT (rule_order))))"
-        self._rules, records = fetch_constant(rules.limit(MAX_RULES + 1), listed)
-        if len(records) > MAX_RULES:
-            raise CaseflowError(f"there are over {MAX_RULES:,} rules; mine them with a higher support threshold")
-        self.is_empty = not records
+        self.is_empty = rules.isEmpty()
+        snippets = f"""array_distinct(flatten(transform(sequence(1, length(antecedent) + 1), start ->
+            transform(sequence(0, {_SNIPPET_CHARS}), chars -> substr(antecedent, start, chars)))))"""
+        self._index = rules.selectExpr(
+            "struct(rule_order, * EXCEPT (rule_order)) AS candidate", f"explode({snippets}) AS snippet"
+        )
+
+    def attach(self, rows: DataFrame, **conditions: str) -> DataFrame:
+        """Add, under each name, the strongest rule whose text contains a row's ``category`` and meets a SQL condition.
 
-    def first(self, condition: str) -> str:
-        """The strongest rule for which a SQL ``condition`` on ``candidate`` holds, as a struct; else null."""
-        return f"get(filter({self._rules}, candidate -> {condition}), 0)"
+        The condition sees the rule as ``candidate``. Rules are matched once for each distinct category.
+        """
+        categories = rows.select("category").distinct().selectExpr("*", f"right(category, {_SNIPPET_CHARS}) AS snippet")
+        strongest = {name: f"min(candidate) FILTER (WHERE {condition})" for name, condition in conditions.items()}
+        matches = categories.join(self._index, "snippet").groupBy("category").agg(*named(**strongest))
+        return Lookup(matches, ["category"]).attach(rows)
 
 
 def with_decisions(scored: DataFrame, rules: RuleBook, playbook: Playbook, wording: Wording) -> DataFrame:
@@ -143,7 +146,7 @@ def with_decisions(scored: DataFrame, rules: RuleBook, playbook: Playbook, wordi
     standard = literal(wording.standard_reason)
     warning = standard if rules.is_empty else fill(wording.high_risk_reason, **facts)
     unexplained = playbook.by_tier([warning, standard, standard])
-    return scored.selectExpr("*", f"{rules.first(playbook.rule_applies)} AS rule").select(
+    return rules.attach(scored, rule=playbook.rule_applies).select(
         "*",
         *named(
             risk_tier=playbook.text_by_tier(TIERS),
@@ -206,14 +209,10 @@ def category_rule_match(cases: DataFrame, mined: DataFrame) -> DataFrame:
     """The rule that explains each category, beside the strongest rule that is really about it.
 
     They differ where one name is part of another, as 'Network 4' is of 'Network 42'. ``mined`` is
-    the result of ``mine_rules``, with the items that each rule tests.
+    the result of ``mine_rules``, with the items that each rule tests. Both inputs are read twice.
     """
-    rules = RuleBook(mined)
-    own_rule = rules.first(f"candidate.first_item = {_CATEGORY_ITEM}")
+    categories = cases.groupBy("category").agg(*named(tickets="count(*)"))
+    is_own = f"candidate.first_item = {_CATEGORY_ITEM}"
     shown = [f"rule.{name}" for name in ("rule_order", "antecedent", "confidence", "lift")]
-    return (
-        cases.groupBy("category")
-        .agg(*named(tickets="count(*)"))
-        .selectExpr("*", f"{rules.first(Playbook().rule_applies)} AS rule")
-        .selectExpr("category", "tickets", *shown, f"{own_rule}.rule_order AS exact_rule_order")
-    )
+    matched = RuleBook(mined).attach(categories, rule=Playbook().rule_applies, own_rule=is_own)
+    return matched.selectExpr("category", "tickets", *shown, "own_rule.rule_order AS exact_rule_order")

@@ -73,10 +73,10 @@ def _match_counts(tickets: DataFrame, views: DataFrame) -> DataFrame:
     """Per view and segment of the queue, the matches ``held`` there and ``skipped`` before it, and their total."""
     in_view_order = f"OVER (PARTITION BY view_id ORDER BY if(all_tiers, -{SEGMENT}, {SEGMENT}))"
     return (
-        _matches(tickets, views.select("view_id", "tiers", "search"))
-        .groupBy("view_id", SEGMENT)
+        _matches(tickets, views.selectExpr("tiers", "tiers AS shown", "search").distinct())
+        .groupBy(*named(tiers="shown"), "search", SEGMENT)
         .agg(*named(held="count(*)"))
-        .join(views, "view_id", "right")
+        .join(views, ["tiers", "search"], "right")
         .selectExpr(
             "*",
             f"sum(held) {in_view_order} - held AS skipped",
