@@ -3,51 +3,79 @@
 Durations, handoffs, ping-pongs and alerts each depend on at most three consecutive updates. So a
 result is computed twice over just the surroundings of the new updates, without them and with them.
 Where the surroundings leave out part of a ticket, both results are wrong in the same way, and
-their difference is exact. Earlier updates are scanned, but only those surroundings are shuffled.
+their difference is exact. An outline of the history says which days to read.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from caseflow.functions.sql import flag, named
 from caseflow.functions.trace_order import TRACE_TIME
 from caseflow.operators.joins import Lookup
+from caseflow.operators.key_ranges import KeySet, covering_ranges
 from caseflow.operators.ordering import REACH
 from caseflow.operators.process import process_features
+from caseflow.operators.traces import UPDATE_COLUMNS
 from caseflow.operators.waiting import MILESTONE_HOURS, inactivity_alerts
 from caseflow.storage.scratch import materialize
 
-_DAY = f"date({TRACE_TIME}) AS day"
-
 # The process features that are sums over a ticket's updates.
 _COUNTS = ("total_events", "total_handoffs", "ping_pong_count")
 _HOURS = ("total_wait_hours", "total_active_hours")
 
 
-def surroundings(earlier: DataFrame, changed: DataFrame) -> DataFrame:
+class History(NamedTuple):
+    """The ``dated_updates`` seen so far, and their ``outline``. Both are stored sorted by ticket."""
+
+    updates: DataFrame
+    outline: DataFrame
+
+    def of_tickets(self, tickets: KeySet) -> History:
+        """The part that concerns some tickets."""
+        return History(*map(tickets.matching, self))
+
+
+def _day(time: str) -> str:
+    return f"unix_date(date({time}))"
+
+
+def dated_updates(log: DataFrame) -> DataFrame:
+    """What a history keeps of a cleaned log: the columns of a trace, and each update's ``day`` as a number."""
+    return log.selectExpr(*UPDATE_COLUMNS, f"{_day(TRACE_TIME)} AS day")
+
+
+def outline(updates: DataFrame) -> DataFrame:
+    """The days and groups of each ticket, which are few however many ``dated_updates`` it has."""
+    return updates.select("number", "day", "assignment_group").distinct()
+
+
+def surroundings(earlier: History, changed: DataFrame) -> DataFrame:
     """The ``earlier`` updates that a ticket had on the day of a ``changed`` one, or on its nearest other days.
 
     ``REACH`` days with updates on each side hold at least that many updates. The window is over
     one row per ticket and calendar day.
     """
     nearby = f"PARTITION BY number ORDER BY day ROWS BETWEEN {REACH} PRECEDING AND {REACH} FOLLOWING"
-    days = (
-        earlier.selectExpr("number", _DAY, "false AS is_changed")
-        .union(changed.selectExpr("number", _DAY, "true"))
+    days = Lookup(
+        earlier.outline.selectExpr("number", "day", "false AS is_changed")
+        .union(changed.selectExpr("number", "day", "true"))
         .groupBy("number", "day")
-        .agg(*named(is_near=f"max(max(is_changed)) OVER ({nearby})"))
-        .where("is_near")
+        .agg(*named(is_near=f"max(max(is_changed)) OVER ({nearby})", is_new="min(is_changed)"))
+        .where("is_near AND NOT is_new"),
+        ["number", "day"],
     )
-    near = Lookup(days, ["number", "day"]).matching(earlier.selectExpr("*", _DAY))
-    return materialize(near.select(*earlier.columns), "surroundings")
+    on_those_days = earlier.updates.where(covering_ranges(days.table, "day"))
+    return materialize(days.matching(on_those_days), "surroundings")
 
 
 def _signed(before: DataFrame, after: DataFrame) -> DataFrame:
     return before.selectExpr("*", "-1 AS sign").unionByName(after.selectExpr("*", "1 AS sign"))
 
 
-def advanced_features(features: DataFrame, earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+def advanced_features(features: DataFrame, earlier: History, arrived: DataFrame) -> DataFrame:
     """The process features of the tickets in ``arrived``, given their ``earlier`` updates and those ``features``."""
     near = surroundings(earlier, arrived)
     counts = {name: f"sum(sign * {name})" for name in _COUNTS}
@@ -58,20 +86,20 @@ def advanced_features(features: DataFrame, earlier: DataFrame, arrived: DataFram
         .groupBy("number")
         .agg(*named(**counts, **hours, is_ping_pong=flag(f"{counts['ping_pong_count']} > 0")))
     )
-    updates = earlier.unionByName(arrived)
-    groups = updates.groupBy("number").agg(*named(unique_groups="count(DISTINCT assignment_group)"))
+    outlines = earlier.outline.unionByName(arrived.select(*earlier.outline.columns))
+    groups = outlines.groupBy("number").agg(*named(unique_groups="count(DISTINCT assignment_group)"))
     return sums.join(groups, "number").select(*features.columns)
 
 
-def alert_changes(earlier: DataFrame, arrived: DataFrame, then: str, now: str) -> tuple[DataFrame, DataFrame]:
+def alert_changes(earlier: History, arrived: DataFrame, then: str, now: str) -> tuple[DataFrame, DataFrame]:
     """The alerts that no longer hold and the new ones, once log time has moved from ``then`` to ``now``.
 
     Both are SQL timestamps. Passing time also raises alerts for tickets that ``arrived`` does not mention.
     """
-    milestone = f"INTERVAL {MILESTONE_HOURS} HOURS"
-    due = earlier.where(f"sys_updated_at >= {then} - {milestone} AND sys_updated_at < {now} - {milestone}")
-    changed = arrived.unionByName(due)
-    near = surroundings(Lookup.of_values(changed, "number").matching(earlier), changed)
+    first, last = (f"{time} - INTERVAL {MILESTONE_HOURS} HOURS" for time in (then, now))
+    due = earlier.updates.where(f"day >= {_day(first)} AND day <= {_day(last)}")
+    changed = arrived.unionByName(due.where(f"sys_updated_at >= {first} AND sys_updated_at < {last}"))
+    near = surroundings(earlier.of_tickets(KeySet(changed, "number")), changed)
     before, after = inactivity_alerts(near, then), inactivity_alerts(near.unionByName(arrived), now)
     balance = _signed(before, after).groupBy(*after.columns).agg(*named(sign="sum(sign)"))
     changes = materialize(balance.where("sign <> 0"), "alert-changes")

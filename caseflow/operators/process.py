@@ -16,6 +16,7 @@ from caseflow.operators.traces import steps
 from caseflow.schema import ACTIVE_STATE, WAITING_STATES, require_columns
 
 TRANSITION_KEY = ("incident_state", "next_state")
+TRANSITION_ORDER = ("-frequency", *TRANSITION_KEY)
 TRANSITIONS_SCHEMA = "incident_state string, next_state string, frequency bigint, avg_duration_hrs double"
 
 VARIANT_SEPARATOR = " > "
@@ -24,15 +25,15 @@ VARIANT_SEPARATOR = " > "
 PERCENTILE_ACCURACY = 1_000
 
 
-def _transitions(log: DataFrame) -> DataFrame:
+def _transitions(ticket_steps: DataFrame) -> DataFrame:
     """Pairs of consecutive updates that both have a state. A null state is not bridged."""
-    return steps(log).where("incident_state IS NOT NULL AND next_state IS NOT NULL")
+    return ticket_steps.where("incident_state IS NOT NULL AND next_state IS NOT NULL")
 
 
-def transition_totals(log: DataFrame) -> DataFrame:
-    """Whole-number totals per transition. Those of separate sets of tickets add up exactly."""
+def transition_totals(ticket_steps: DataFrame) -> DataFrame:
+    """Whole-number totals per transition, from annotated updates. Those of separate tickets add up exactly."""
     return (
-        _transitions(log)
+        _transitions(ticket_steps)
         .groupBy(*TRANSITION_KEY)
         .agg(*named(frequency="count(*)", timed="count(step_seconds)", seconds=total("step_seconds")))
     )
@@ -58,12 +59,12 @@ def average_durations(totals: DataFrame) -> DataFrame:
 
 def process_bottlenecks(log: DataFrame) -> DataFrame:
     """The directly-follows graph: how often each state follows another, and after how many hours."""
-    return average_durations(transition_totals(log))
+    return average_durations(transition_totals(steps(log)))
 
 
 def top_transitions(transitions: DataFrame, count: int = 25) -> DataFrame:
     """The most frequent transitions of a directly-follows graph, ranked."""
-    return top_ranked(transitions, ["-frequency", *TRANSITION_KEY], count, "transition_rank")
+    return top_ranked(transitions, TRANSITION_ORDER, count, "transition_rank")
 
 
 def compare_transitions(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ def approx_transition_percentiles(log: DataFrame) -> DataFrame:
     """The median and tail durations of each transition, from mergeable sketches of bounded size."""
     estimates = f"percentile_approx(step_seconds, array(0.5, 0.9, 0.99), {PERCENTILE_ACCURACY})"
     return (
-        _transitions(log)
+        _transitions(steps(log))
         .groupBy(*TRANSITION_KEY)
         .agg(*named(timed_transitions="count(step_seconds)", seconds=estimates))
         .select(
@@ -118,10 +119,17 @@ def directly_follows(events: DataFrame, case: str, time: str, tie_breaks: Sequen
     )
 
 
-def process_features(
-    log: DataFrame, waiting_states: Sequence[str] = WAITING_STATES, active_states: Sequence[str] = (ACTIVE_STATE,)
+def process_features(log: DataFrame, **states: Sequence[str]) -> DataFrame:
+    """The ``ticket_measures`` of a cleaned log."""
+    return ticket_measures(steps(log), **states)
+
+
+def ticket_measures(
+    ticket_steps: DataFrame,
+    waiting_states: Sequence[str] = WAITING_STATES,
+    active_states: Sequence[str] = (ACTIVE_STATE,),
 ) -> DataFrame:
-    """One row per ticket: its events, groups, handoffs, ping-pongs and hours waiting or in active work."""
+    """From annotated updates, each ticket's events, groups, handoffs, ping-pongs and hours waiting or in work."""
 
     def hours_in(states: Sequence[str]) -> str:
         return total(f"if({one_of('incident_state', states)}, step_seconds, 0)") + " / 3600"
@@ -135,7 +143,7 @@ def process_features(
         total_active_hours=hours_in(active_states),
         is_ping_pong=flag("sum(is_ping_pong_step) > 0"),
     )
-    return steps(log).groupBy("number").agg(*measures)
+    return ticket_steps.where("number IS NOT NULL").groupBy("number").agg(*measures)
 
 
 def process_summary(features: DataFrame) -> DataFrame:
@@ -173,10 +181,12 @@ def ticket_variants(log: DataFrame) -> DataFrame:
 
 def trace_variants(log: DataFrame, cases: DataFrame) -> DataFrame:
     """Every distinct path through the states, ranked by its tickets, with their outcomes."""
+    outcomes = {"breach_rate": "avg(is_breached)", "avg_resolution_hrs": "avg(resolution_time_hrs)"}
     variants = (
         cases.join(ticket_variants(log), "number", "left")
-        .groupBy(*named(variant="coalesce(variant, '')"))
-        .agg(*named(tickets="count(*)", breach_rate="avg(is_breached)", avg_resolution_hrs="avg(resolution_time_hrs)"))
+        .fillna("", "variant")
+        .groupBy(*named(digest="unhex(sha2(variant, 256))"))
+        .agg(*named(variant="any_value(variant)", tickets="count(*)", **outcomes))
     )
     ranking = OrderedGroups.computed_once(variants, [], ["-tickets", "variant"])
     return with_overall(ranking.numbered("variant_rank"), ranking.rows, all_tickets="sum(tickets)").selectExpr(

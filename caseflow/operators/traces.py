@@ -1,6 +1,6 @@
 """Each ticket's updates in time order, and what happens from one update to the next.
 
-The functions take the cleaned log or the stored trace table. Long tickets are split over many
+The functions take the cleaned log. Long tickets are split over many
 tasks by ``OrderedGroups``.
 """
 
@@ -16,6 +16,8 @@ from caseflow.schema import WAITING_STATES
 
 _STEP_FACTS = ("sys_updated_at", "incident_state", "assignment_group")
 UPDATE_COLUMNS = ("line_no", "number", *_STEP_FACTS)
+TRACE_COLUMNS = ("line_no", "number", "step", *_STEP_FACTS, "assigned_to")
+_STEP_OUTCOMES = ("next_state", "step_seconds", "is_handoff", "is_ping_pong_step")
 
 IS_WAITING = one_of("incident_state", WAITING_STATES)
 
@@ -31,14 +33,17 @@ def in_trace_order(log: DataFrame) -> OrderedGroups:
     return OrderedGroups(updates, ["number"], TRACE_ORDER)
 
 
+def annotated_traces(log: DataFrame, row_count: int | None = None) -> DataFrame:
+    """``event_traces`` with what each update led to, from one window. Mining them needs no further ordering."""
+    traces = OrderedGroups(log.selectExpr(*UPDATE_COLUMNS, "assigned_to"), ["number"], TRACE_ORDER, row_count=row_count)
+    in_tickets = {name: f"if(number IS NULL, NULL, {name})" for name in ("step", *_STEP_OUTCOMES)}
+    found = traces.with_running_totals(annotated(traces), step="1")
+    return found.select(*named(**{name: in_tickets.get(name, name) for name in (*TRACE_COLUMNS, *_STEP_OUTCOMES)}))
+
+
 def event_traces(log: DataFrame) -> DataFrame:
     """Every update with its ``step`` in its ticket's trace. Rows without a number have no step."""
-    updates = log.selectExpr(*UPDATE_COLUMNS, "assigned_to")
-    return (
-        OrderedGroups(updates, ["number"], TRACE_ORDER)
-        .numbered("step")
-        .selectExpr("line_no", "number", "if(number IS NULL, NULL, step) AS step", *_STEP_FACTS, "assigned_to")
-    )
+    return annotated_traces(log).select(*TRACE_COLUMNS)
 
 
 def annotated(traces: OrderedGroups) -> DataFrame:
@@ -68,7 +73,7 @@ def annotated(traces: OrderedGroups) -> DataFrame:
 
 
 def steps(log: DataFrame) -> DataFrame:
-    """Every ticket update with the columns of ``annotated``, from one scan and one shuffle."""
+    """Every ticket update with the columns of ``annotated``: a count, a sample, then one scan and shuffle."""
     return annotated(in_trace_order(log))
 
 

@@ -20,12 +20,12 @@ from caseflow.operators.clusters import WorkloadClusters
 from caseflow.operators.decisions import RuleBook
 from caseflow.operators.encoding import routing_groups
 from caseflow.operators.evaluation import evaluation_report
-from caseflow.operators.models import NO_PREDICTIONS, PREDICTIONS, IntakeModels
+from caseflow.operators.models import NO_CANDIDATES, NO_PREDICTIONS, PREDICTIONS, IntakeModels
 from caseflow.operators.quality import cleaning_report
 from caseflow.operators.queue import dispatcher_queue
 from caseflow.operators.rules import BREACH, RULE_COLUMNS, RULES_SCHEMA, case_items, mine_rules
 from caseflow.operators.split import IS_TEST, IS_TRAIN, temporal_split
-from caseflow.operators.traces import event_traces
+from caseflow.operators.traces import annotated_traces
 from caseflow.settings import Settings
 from caseflow.storage.workspace import Workspace
 from caseflow.threads import concurrently
@@ -34,24 +34,27 @@ logger = logging.getLogger(__name__)
 
 
 def prepare(raw: DataFrame, workspace: Workspace) -> None:
-    """Clean the raw log; store its event traces, its case matrix and a count of what was dropped."""
+    """Clean the raw log; store its case matrix, a count of what was dropped, and its annotated event traces.
+
+    This is the only place in a run where updates are put in order.
+    """
     log = clean_log(raw)
-    _, _, report = concurrently(
-        workspace.spark,
-        lambda: workspace.cases.replace(cases.case_matrix(log)),
-        lambda: workspace.traces.replace(event_traces(log)),
-        lambda: workspace.cleaning_report.replace(cleaning_report(raw)).first(),
-    )
-    logger.info("%d rows, %d tickets, %d corrupt rows", report.raw_rows, report.raw_tickets, report.corrupt_rows)
+
+    def store_traces() -> None:
+        report = workspace.cleaning_report.replace(cleaning_report(raw)).first()
+        logger.info("%d rows, %d tickets, %d corrupt rows", report.raw_rows, report.raw_tickets, report.corrupt_rows)
+        workspace.traces.replace(annotated_traces(log, report.clean_rows))
+
+    concurrently(workspace.spark, lambda: workspace.cases.replace(cases.case_matrix(log)), store_traces)
 
 
 def discover(workspace: Workspace) -> None:
-    """Mine the stored traces for the transitions between states and for each ticket's process features."""
+    """Aggregate the stored traces into the transitions between states and each ticket's process features."""
     traces = workspace.traces.read()
     concurrently(
         workspace.spark,
-        lambda: workspace.transitions.replace(process.process_bottlenecks(traces)),
-        lambda: workspace.process_features.replace(process.process_features(traces)),
+        lambda: workspace.transitions.replace(process.average_durations(process.transition_totals(traces))),
+        lambda: workspace.process_features.replace(process.ticket_measures(traces)),
     )
 
 
@@ -119,6 +122,13 @@ def train_and_score(tickets: DataFrame, workspace: Workspace, settings: Settings
     return workspace.scored_tickets.replace(scored.select("number", *HISTORY_COLUMNS, *PREDICTIONS))
 
 
+def train_and_rank(tickets: DataFrame, workspace: Workspace, settings: Settings = Settings()) -> DataFrame:
+    """``store_models``, and rank the candidate groups of each test ticket. Without training tickets there are none."""
+    if tickets.where(IS_TRAIN).isEmpty():
+        return tickets.limit(0).selectExpr("*", *NO_CANDIDATES)
+    return store_models(tickets, workspace, settings).candidates(tickets.where(IS_TEST))
+
+
 def store_evaluation(
     scored: DataFrame, tickets: DataFrame, workspace: Workspace, settings: Settings = Settings()
 ) -> DataFrame:

@@ -18,9 +18,9 @@ from caseflow.functions.text import is_given
 from caseflow.operators import cases, process
 from caseflow.operators.cleaning import clean_log, require_log_columns
 from caseflow.operators.decisions import Playbook
-from caseflow.operators.joins import Lookup
+from caseflow.operators.key_ranges import KeySet
 from caseflow.operators.scalars import fetch_overall
-from caseflow.operators.traces import UPDATE_COLUMNS
+from caseflow.operators.traces import UPDATE_COLUMNS, steps
 from caseflow.plans.scoring import Scorer
 from caseflow.schema import LOG_COLUMNS, LOG_SCHEMA, require_columns
 from caseflow.sources.inputs import read_parquet
@@ -32,20 +32,44 @@ from caseflow.threads import concurrently
 # A function from cleaned log lines to one row per ticket.
 PerTicket = Callable[[DataFrame], DataFrame]
 
-# Both further columns are null until a message gives the line.
-_MERGED_SCHEMA = StructType(list(LOG_SCHEMA)).add("feed_id", "long").add("is_inserted", "boolean")
+# The further columns are null until a message gives the line. ``previous_number`` is the ticket it had until then.
+_MERGED_SCHEMA = (
+    StructType(list(LOG_SCHEMA)).add("feed_id", "long").add("is_inserted", "boolean").add("previous_number", "string")
+)
+
+# The log is sorted by ticket. These columns are also kept sorted by line, to find what a message overwrites.
+_INDEXED = ("line_no", "number", "feed_id", "is_inserted")
+
+
+def _current_index(workspace: Workspace) -> Table:
+    """The line index, caught up with the log. That is done before every merge, so it lags by one at most."""
+    log, index = workspace.merged_log, workspace.line_index
+    since, version = index.notes.get("log_version"), log.version
+    if since != version:
+        written = log.written_since(since) if since else None
+        if written is None:
+            index.replace(log.read(version).select(*_INDEXED), log_version=version)
+        else:
+            index.upsert(written.select(*_INDEXED), ["line_no"], log_version=version)
+    return index
 
 
 def store_log(raw: DataFrame, workspace: Workspace) -> None:
-    """Start the merged log afresh from a copy of a raw log."""
+    """Start the merged log afresh from a copy of a raw log, sorted so that refreshes read only what they touch."""
     require_log_columns(raw)
     workspace.merged_log.replace(raw.select(*LOG_SCHEMA.names).to(_MERGED_SCHEMA))
+    _current_index(workspace)
 
 
 def adopt_log(path: str, workspace: Workspace) -> None:
-    """Start the merged log afresh from a Parquet log that stays as it is and where it is."""
+    """Start the merged log afresh from a Parquet log that stays as it is and where it is.
+
+    Refreshes skip as much of it as the order of its files allows.
+    """
     require_log_columns(read_parquet(workspace.spark, path))
     workspace.merged_log.adopt(path, _MERGED_SCHEMA)
+    indexed = StructType([_MERGED_SCHEMA[name] for name in _INDEXED])
+    workspace.line_index.adopt(path, indexed, log_version=workspace.merged_log.version)
 
 
 def merged_lines(workspace: Workspace) -> DataFrame:
@@ -69,24 +93,23 @@ def merge_delivery(delivery: DataFrame, workspace: Workspace) -> None:
     """Upsert a delivery into the merged log by ``line_no``. The greatest ``feed_id`` wins, whenever it came."""
     require_columns(delivery, ("feed_id", "line_no", *LOG_COLUMNS), "the feed")
     newest = delivery.groupBy("line_no").agg(*named(message=f"max(struct(feed_id, {', '.join(LOG_COLUMNS)}))"))
-    stored = workspace.merged_log.read(only=Lookup.of_values(delivery, "line_no").matching)
-    overwritten = stored.selectExpr("line_no", "feed_id", "is_inserted IS NOT true AS is_original")
+    stored = _current_index(workspace).read(only=KeySet(delivery, "line_no").matching)
+    overwritten = stored.selectExpr("line_no", "feed_id", "number", "is_inserted IS NOT true AS is_original")
     changes = (
         newest.join(overwritten, "line_no", "left")
         .where("feed_id IS NULL OR message.feed_id > feed_id")
-        .selectExpr("line_no", "message.*", "is_original IS NOT true AS is_inserted")
+        .selectExpr("line_no", "message.*", "is_original IS NOT true AS is_inserted", "number AS previous_number")
     )
     workspace.merged_log.upsert(changes, ["line_no"])
 
 
-def _touched_tickets(log: Table, since: int | None) -> Lookup | None:
+def _touched_tickets(log: Table, since: int | None) -> KeySet | None:
     """The tickets that gained, lost or changed a line after version ``since``; None if that may be any."""
     written = log.written_since(since) if since else None
     if written is None:
         return None
-    overwritten = log.read(since, only=Lookup.of_values(written, "line_no").matching)
-    numbers = written.select("number").union(overwritten.select("number"))
-    return Lookup.of_values(numbers.where(is_given("number")), "number")
+    numbers = written.selectExpr("explode(array(number, previous_number)) AS number")
+    return KeySet(numbers.where(is_given("number")), "number")
 
 
 @scratch_scope()
@@ -139,10 +162,10 @@ def _caught_up_totals(totals: Table, log: Table, version: int) -> DataFrame:
     since = totals.notes.get("log_version")
     touched = _touched_tickets(log, since)
     if touched is None:
-        return process.transition_totals(clean_log(log.read(version)))
+        return process.transition_totals(steps(clean_log(log.read(version))))
 
     def contribution(as_of: int) -> DataFrame:
-        return process.transition_totals(_traces_of(clean_log(log.read(as_of, only=touched.matching))))
+        return process.transition_totals(steps(_traces_of(clean_log(log.read(as_of, only=touched.matching)))))
 
     removed, added = concurrently(log.spark, lambda: contribution(since), lambda: contribution(version))
     return process.adjust_totals(totals.read(), removed, added)

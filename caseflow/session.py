@@ -12,10 +12,6 @@ PREFERRED_SETTINGS = {
     # Logs compress some tenfold, so even a few megabytes are worth spreading over several tasks.
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Streaming state grows with the number of tickets, so it is kept off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 

@@ -30,6 +30,14 @@ MAX_PENDING_SHARE = 0.25
 # This many appends are merged into one folder, which keeps down the number of small files.
 MAX_PENDING_APPENDS = 32
 
+# Parquet keeps the least and greatest values of each page. In sorted tables, small pages let readers skip more.
+SORTED_PAGE_ROWS = 2_000
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table with a DDL ``schema``."""
+    return spark.range(0).selectExpr(f"inline(from_json('[]', 'array<struct<{schema}>>'))")
+
 
 @dataclass
 class _Record:
@@ -102,7 +110,14 @@ class Output:
 
 
 class Table(Output):
-    """A table that is replaced, or else either appended to or upserted by key."""
+    """A table that is replaced, or else either appended to or upserted by key.
+
+    Its files are sorted by the columns of ``layout``, if any, so that filters on ranges of those skip most of them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, layout: Sequence[str] = ()):
+        super().__init__(spark, path)
+        self._layout = layout
 
     def read(self, version: int | None = None, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The table's rows, now or as of an earlier version.
@@ -119,9 +134,7 @@ class Table(Output):
 
     def read_or_empty(self, schema: str) -> DataFrame:
         """The table's rows, or none with the given DDL ``schema`` if it was never written."""
-        if self.version:
-            return self.read()
-        return self.spark.range(0).selectExpr(f"inline(from_json('[]', 'array<struct<{schema}>>'))")
+        return self.read() if self.version else no_rows(self.spark, schema)
 
     def written_since(self, version: int) -> DataFrame | None:
         """The rows appended, upserted or deleted after an earlier ``version``; None if the table was replaced since."""
@@ -132,17 +145,17 @@ class Table(Output):
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        folder = self._new_folder(rows.write.parquet)
+        folder = self._write(rows, in_ranges=True)
         self._publish(self.version, _Record(folder, notes, rows.schema.jsonValue(), rows=[folder]))
         return self._scan([folder], rows.schema)
 
-    def adopt(self, path: str, schema: StructType) -> None:
+    def adopt(self, path: str, schema: StructType, **notes: Any) -> None:
         """Make existing Parquet files the whole table without copying them. They must not change afterwards.
 
         Columns of ``schema`` that the files lack are null.
         """
         folder = files.full_path(self.spark, path)
-        self._publish(self.version, _Record(folder, {}, schema.jsonValue(), rows=[folder]))
+        self._publish(self.version, _Record(folder, notes, schema.jsonValue(), rows=[folder]))
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add ``rows``, creating the table if need be."""
@@ -151,9 +164,9 @@ class Table(Output):
             return
         record = self._record(version)
         if len(record.appends) >= MAX_PENDING_APPENDS:
-            record.rows.append(self._new_folder(self._scan(record.appends, record.columns).write.parquet))
+            record.rows.append(self._write(self._scan(record.appends, record.columns), in_ranges=True))
             record.appends = []
-        record.written, record.notes = self._new_folder(rows.write.parquet), notes
+        record.written, record.notes = self._write(rows), notes
         record.appends.append(record.written)
         self._publish(version, record)
 
@@ -183,15 +196,15 @@ class Table(Output):
         changes = rows.selectExpr("*", "false AS _deleted")
         if delete is not None:
             changes = changes.unionByName(delete.selectExpr(*key, "true AS _deleted"), allowMissingColumns=True)
-        record, folder = self._record(version), self._new_folder(changes.write.parquet)
+        record, folder = self._record(version), self._write(changes)
         if notes == record.notes and self._scan([folder], changes.schema).isEmpty():
             return
         if len(record.upserts) >= MAX_PENDING_UPSERTS:
             if self._size(record.upserts) > MAX_PENDING_SHARE * self._size(record.rows):
-                record.rows = [self._new_folder(self.read(version).write.parquet)]
+                record.rows = [self._write(self.read(version), in_ranges=True)]
                 record.appends, record.upserts = [], []
             else:
-                record.upserts = [self._new_folder(self._newest_changes(record).write.parquet)]
+                record.upserts = [self._write(self._newest_changes(record))]
         record.written, record.notes, record.key = folder, notes, list(key)
         record.upserts.append(folder)
         self._publish(version, record)
@@ -207,6 +220,13 @@ class Table(Output):
         unused = used(range(1, oldest_needed)) - used(range(oldest_needed, self.version + 1))
         return sorted(self._locate(folder) for folder in unused if "/" not in folder)
 
+    def _write(self, rows: DataFrame, in_ranges: bool = False) -> str:
+        """Write a new folder. With ``in_ranges``, each file gets a range of the layout to itself."""
+        if not self._layout:
+            return self._new_folder(rows.write.parquet)
+        ordered = (rows.repartitionByRange(*self._layout) if in_ranges else rows).sortWithinPartitions(*self._layout)
+        return self._new_folder(ordered.write.option("parquet.page.row.count.limit", SORTED_PAGE_ROWS).parquet)
+
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*map(self._locate, folders))
 

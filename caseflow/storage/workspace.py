@@ -17,6 +17,8 @@ class Workspace:
         # Importing CSV exports.
         self.imported_log = self._table("imported_log")
         self.rejected_lines = self._table("rejected_lines")
+        self.rejected_files = self._table("rejected_files")
+        self.rejected_records = self._table("rejected_records")
 
         # The six phases of a run, in order.
         self.cleaning_report = self._table("cleaning_report")
@@ -34,6 +36,7 @@ class Workspace:
         self.queue = self._table("queue")
 
         # Further analyses that are kept.
+        self.handouts = Output(spark, f"{self.path}/handouts")
         self.rework_rules = self._table("rework_rules")
         self.intake_dictionary = self._table("intake_dictionary")
         self.catalog = Output(spark, f"{self.path}/catalog")
@@ -44,18 +47,22 @@ class Workspace:
         self.rejected_requests = self._table("rejected_requests")
 
         # Refreshing from deliveries of the feed.
-        self.merged_log = self._table("merged_log")
+        self.merged_log = self._table("merged_log", "number", "line_no")
+        self.line_index = self._table("line_index", "line_no")
         self.transition_totals = self._table("transition_totals")
         self.open_queue = self._table("open_queue")
 
-        # Streaming jobs. The histories hold the updates that a job has seen so far.
+        # Streaming jobs. The histories hold the updates that a job has seen so far, and the outlines
+        # the days and groups that occur in each ticket's.
         self.clean_feed = self._table("clean_feed")
         self.corrupt_messages = self._table("corrupt_messages")
         self.ticket_status = self._table("ticket_status")
-        self.live_features = self._table("live_features")
-        self.live_features_history = self._table("live_features_history")
+        self.live_features = self._table("live_features", "number")
+        self.live_features_history = self._table("live_features_history", "number", "day", "line_no")
+        self.live_features_outline = self._table("live_features_outline", "number")
         self.alerts = self._table("alerts")
-        self.alerts_history = self._table("alerts_history")
+        self.alerts_history = self._table("alerts_history", "number", "day", "line_no")
+        self.alerts_outline = self._table("alerts_outline", "number")
         self.intake_volume = self._table("intake_volume")
 
     @classmethod
@@ -63,8 +70,8 @@ class Workspace:
         """A new workspace in shared working storage, which lasts as long as the Spark application."""
         return cls(spark, scratch_folder(spark, "workspace").path)
 
-    def _table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.path}/{name}")
+    def _table(self, name: str, *layout: str) -> Table:
+        return Table(self.spark, f"{self.path}/{name}", layout)
 
     @property
     def tables(self) -> dict[str, Table]:

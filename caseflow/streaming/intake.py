@@ -13,6 +13,7 @@ from caseflow.operators import baseline
 from caseflow.operators.cleaning import IS_CORRUPT, clean_log
 from caseflow.operators.decisions import Playbook
 from caseflow.plans.scoring import Scorer, check_requests
+from caseflow.storage.scratch import materialize
 from caseflow.storage.workspace import Workspace
 from caseflow.streaming.runner import start
 
@@ -36,7 +37,7 @@ def ingest_feed(feed: DataFrame, workspace: Workspace, every: str | None = None)
     """Append each message once: cleaned to ``clean_feed``, or as it came to ``corrupt_messages``."""
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        messages = batch.distinct()
+        messages = materialize(batch.dropDuplicates(["feed_id"]), "messages")
         workspace.clean_feed.append_new(clean_log(messages, keep=["feed_id", "delivered_at"]), "feed_id")
         workspace.corrupt_messages.append_new(messages.where(IS_CORRUPT), "feed_id")
 

@@ -10,6 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from caseflow.storage.scratch import scratch_scope
 from caseflow.storage.workspace import Workspace
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def start(
     stream: DataFrame,
@@ -24,6 +27,9 @@ def start(
     and ends. After a failure Spark repeats the last batch, so ``apply_batch`` must be idempotent.
     What a batch puts in working storage is removed when it ends.
     """
+    # State grows with the number of tickets, so it is kept off the heap unless the session says otherwise.
+    if stream.sparkSession.conf.get(STATE_STORE_KEY, None) is None:
+        stream.sparkSession.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")

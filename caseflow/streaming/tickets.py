@@ -14,11 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 from caseflow.functions.sql import literal
 from caseflow.operators.cases import ticket_status
 from caseflow.operators.cleaning import clean_log
-from caseflow.operators.increments import advanced_features, alert_changes
-from caseflow.operators.joins import Lookup
+from caseflow.operators.increments import History, advanced_features, alert_changes, dated_updates, outline
+from caseflow.operators.key_ranges import KeySet
 from caseflow.operators.process import process_features
 from caseflow.operators.scalars import fetch_overall
-from caseflow.operators.traces import UPDATE_COLUMNS
 from caseflow.operators.waiting import inactivity_alerts
 from caseflow.storage.tables import Table
 from caseflow.storage.workspace import Workspace
@@ -30,12 +29,15 @@ def _has_taken(table: Table, batch_id: int) -> bool:
     return table.notes.get("batch_id") == batch_id
 
 
-def _remember(history: Table, batch: DataFrame, batch_id: int) -> tuple[DataFrame | None, DataFrame]:
-    """Add a batch to ``history``. Returns the earlier updates, None for the first batch, and its own."""
-    if not _has_taken(history, batch_id):
-        history.append(batch, batch_id=batch_id)
-    before = history.version - 1
-    return (history.read(before), history.written_since(before)) if before else (None, history.read())
+def _remember(updates: Table, outlines: Table, batch: DataFrame, batch_id: int) -> tuple[History | None, DataFrame]:
+    """Add a batch to the two tables of a history. Returns the earlier history, if any, and the batch as stored."""
+    if not _has_taken(updates, batch_id):
+        updates.append(batch, batch_id=batch_id)
+    before = updates.version - 1
+    arrived = updates.written_since(before) if before else updates.read()
+    if not _has_taken(outlines, batch_id):
+        outlines.append(outline(arrived), batch_id=batch_id)
+    return History(updates.read(before), outlines.read(before)) if before else None, arrived
 
 
 def _timestamp(text: str | None) -> str:
@@ -58,16 +60,16 @@ def track_features(log: DataFrame, workspace: Workspace, every: str | None = Non
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if _has_taken(table, batch_id):
             return
-        earlier, arrived = _remember(workspace.live_features_history, batch, batch_id)
+        earlier, arrived = _remember(workspace.live_features_history, workspace.live_features_outline, batch, batch_id)
         if earlier is None:
             changed = process_features(arrived)
         else:
-            touched = Lookup.of_values(arrived, "number")
+            touched = KeySet(arrived, "number")
             so_far = table.read(only=touched.matching)
-            changed = advanced_features(so_far, touched.matching(earlier), arrived)
+            changed = advanced_features(so_far, earlier.of_tickets(touched), arrived)
         table.upsert(changed, ["number"], batch_id=batch_id)
 
-    return start(clean_log(log).select(*UPDATE_COLUMNS), workspace, "track_features", apply_batch, every)
+    return start(dated_updates(clean_log(log)), workspace, "track_features", apply_batch, every)
 
 
 def raise_alerts(log: DataFrame, workspace: Workspace, every: str | None = None) -> StreamingQuery:
@@ -77,7 +79,7 @@ def raise_alerts(log: DataFrame, workspace: Workspace, every: str | None = None)
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if _has_taken(table, batch_id):
             return
-        earlier, arrived = _remember(workspace.alerts_history, batch, batch_id)
+        earlier, arrived = _remember(workspace.alerts_history, workspace.alerts_outline, batch, batch_id)
         then = _timestamp(table.notes.get("now"))
         now = fetch_overall(arrived, now=f"string(greatest(max(sys_updated_at), {then}))")["now"]
         if earlier is None:
@@ -86,4 +88,4 @@ def raise_alerts(log: DataFrame, workspace: Workspace, every: str | None = None)
             outdated, raised = alert_changes(earlier, arrived, then, _timestamp(now))
         table.upsert(raised, ["line_no"], delete=outdated, batch_id=batch_id, now=now)
 
-    return start(clean_log(log).select(*UPDATE_COLUMNS), workspace, "raise_alerts", apply_batch, every)
+    return start(dated_updates(clean_log(log)), workspace, "raise_alerts", apply_batch, every)

@@ -8,15 +8,14 @@ import pytest
 
 from caseflow.cli import main
 from caseflow.errors import InvalidSettingError, MissingInputError
-from caseflow.operators.models import TreeSettings
+from caseflow.operators.traces import TRACE_COLUMNS
 from caseflow.plans import dashboard, phases
 from caseflow.plans.run import run, run_summary
 from caseflow.queries import data, dispatching
 from caseflow.settings import Settings
 from tests import made_up
 from tests.compare import assert_matches_plain_sql, assert_same_rows, rows_of, run_plain_sql
-
-QUICK = Settings(train_share=0.7, outlier_share=0.1, seed=1, trees=TreeSettings(boosted_trees=2, routing_depth=2))
+from tests.made_up import QUICK
 
 
 @pytest.mark.parametrize(
@@ -31,7 +30,8 @@ QUICK = Settings(train_share=0.7, outlier_share=0.1, seed=1, trees=TreeSettings(
     ],
 )
 def test_stored_outputs_match_their_sql(finished_run, data_dir, table, query):
-    assert_matches_plain_sql(finished_run.tables[table].read(), query, data_dir)
+    stored = finished_run.tables[table].read()
+    assert_matches_plain_sql(stored.select(*TRACE_COLUMNS) if table == "traces" else stored, query, data_dir)
 
 
 def test_the_summary_adds_up(finished_run, data_dir):
