@@ -8,12 +8,11 @@ import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from caseflow.errors import CaseflowError
 from caseflow.functions.sql import literal
 from caseflow.operators.intake import rejected_requests, validate_requests
-from caseflow.plans import dashboard, ingest, refresh, scoring
+from caseflow.plans import dashboard, handouts, ingest, refresh, scoring
 from caseflow.plans.run import PHASES, run, run_summary
 from caseflow.schema import FEED_SCHEMA, LOG_SCHEMA, NEW_TICKETS_SCHEMA, REQUESTS_SCHEMA
 from caseflow.session import build_session
@@ -46,13 +45,6 @@ _VIEWS = {
     "next-urgent": dashboard.next_urgent_ticket,
     "run-summary": run_summary,
 }
-# Sort keys of the tables whose rows have an order of their own.
-_TABLE_ORDERS = {
-    "traces": ["number IS NULL", "number", "step", "line_no"],
-    "transitions": ["-frequency", "incident_state", "next_state"],
-    "rules": ["rule_order"],
-    "queue": ["queue_position"],
-}
 
 
 def _print(frame: DataFrame, rows: int = 25) -> None:
@@ -63,15 +55,14 @@ def _named_result(workspace: Workspace, name: str) -> DataFrame:
     if name in _VIEWS:
         return _VIEWS[name](workspace)
     if name in workspace.tables:
-        rows = workspace.tables[name].read()
-        return rows.orderBy(*map(F.expr, _TABLE_ORDERS[name])) if name in _TABLE_ORDERS else rows
+        return handouts.in_order(workspace, name)
     raise CaseflowError(f"{name} is none of: {', '.join([*_VIEWS, *workspace.tables])}")
 
 
 def _run(workspace: Workspace, args: Arguments) -> None:
     """Run the phases from the raw log to the dispatcher queue."""
     settings = Settings(train_share=args.train_share, outlier_share=args.outlier_share, seed=args.seed)
-    run(workspace.spark, args.log, workspace.path, settings, args.phases, args.resume)
+    run(workspace.spark, args.log, workspace.path, settings, args.phases, args.resume, args.format)
     if set(args.phases) == set(PHASES):
         _print(run_summary(workspace))
 
@@ -104,7 +95,7 @@ def _refresh(workspace: Workspace, args: Arguments) -> None:
     if args.log and args.in_place:
         refresh.adopt_log(args.log, workspace)
     elif args.log:
-        refresh.store_log(inputs.read_log(workspace.spark, args.log), workspace)
+        refresh.store_log(ingest.load_log(args.log, workspace), workspace)
     if args.delivery:
         refresh.merge_delivery(inputs.read_parquet(workspace.spark, args.delivery), workspace)
     for table in args.tables:
@@ -142,6 +133,11 @@ def _export(workspace: Workspace, args: Arguments) -> None:
     export(_named_result(workspace, args.name), args.to, args.format)
 
 
+def _handouts(workspace: Workspace, args: Arguments) -> None:
+    """Write the queue, the rules and the transitions as ordered CSV files."""
+    print(handouts.write_handouts(workspace))
+
+
 def _obsolete(workspace: Workspace, args: Arguments) -> None:
     """List the data folders that only old table versions use. Nothing is deleted."""
     for table in workspace.tables.values():
@@ -160,7 +156,8 @@ def _parser() -> argparse.ArgumentParser:
         return options.add_argument
 
     add = command("run", _run)
-    add("--log", help="the raw log: a Parquet table, or files that end in .csv")
+    add("--log", help="the raw log: a Parquet table, or a CSV file or a folder of them")
+    add("--format", choices=ingest.LOG_FORMATS, help="the log's format, if the names of its files do not tell")
     add("--phases", nargs="+", choices=PHASES, default=list(PHASES), help="run only these, from stored outputs")
     add("--resume", action="store_true", help="skip the phases that are up to date")
     add("--train-share", type=float, default=Settings.train_share, help="the share of tickets to train on")
@@ -209,6 +206,8 @@ def _parser() -> argparse.ArgumentParser:
     add("to", help="a new folder")
     add("--format", choices=EXPORT_FORMATS, default="csv")
 
+    command("handouts", _handouts)
+
     add = command("obsolete", _obsolete)
     add("--keep", type=int, default=30, help="how many of each table's latest versions must stay readable")
     return parser

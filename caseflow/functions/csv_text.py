@@ -7,7 +7,8 @@ cannot say which lines to set aside. These expressions can.
 from __future__ import annotations
 
 # A field is wholly enclosed in double quotes, with inner ones doubled, or has neither comma nor quote.
-_FIELD = '(?:"(?:[^"]++|"")*+"|[^,"]*+)'
+_QUOTED = '"(?:[^"]++|"")*+"'
+_FIELD = f'(?:{_QUOTED}|[^,"]*+)'
 
 
 def without_line_marks(line: str) -> str:
@@ -18,6 +19,11 @@ def without_line_marks(line: str) -> str:
         {line})"""
 
 
+def is_record(text: str) -> str:
+    """Whether ``text`` is a series of valid fields, with line breaks only inside quotes."""
+    return rf"""(concat({text}, ',') RLIKE r'\A(?:(?:{_QUOTED}|[^,"\r\n]*+),)++\z')"""
+
+
 def split_record(line: str) -> str:
     """The unquoted fields of a record; null if the line is not a series of valid fields."""
     fields = f"regexp_extract_all(concat({line}, ','), r'({_FIELD}),', 1)"

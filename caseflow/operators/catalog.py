@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from caseflow.errors import CaseflowError
 from caseflow.functions import json_text
 from caseflow.functions.sql import evaluated_once, literal, named
 from caseflow.functions.text import natural_key
 from caseflow.operators.joins import Lookup
 from caseflow.operators.ordering import OrderedGroups
-from caseflow.operators.scalars import fetch_overall
+from caseflow.operators.scalars import fetch_overall, with_overall
 from caseflow.schema import CATALOG_DOCS_SCHEMA, UNKNOWN, require_columns
 
 _EMPTY_DOCUMENT = {"categories": [], "cat_subcat_map": {}, "locations": []}
@@ -25,9 +24,6 @@ _TICKET_ENTRIES = {
     "location": ("'locations'", "''", "location"),
 }
 
-# A document is a single value that a form loads whole. Longer lists are available only as a table.
-MAX_DOCUMENT_ENTRIES = 1_000_000
-
 
 def read_catalogs(documents: DataFrame) -> DataFrame:
     """Add each document's ``lists`` of (list_name, parent_category, entries), and whether it is ``readable``.
@@ -100,17 +96,33 @@ def build_catalog(cases: DataFrame) -> DataFrame:
 
 
 def catalog_document(entries: DataFrame) -> DataFrame:
-    """The rows of ``build_catalog`` as one JSON text, in the form that ``read_catalogs`` reads."""
-    if entries.count() > MAX_DOCUMENT_ENTRIES:
-        raise CaseflowError(f"a catalog of over {MAX_DOCUMENT_ENTRIES:,} entries does not fit one document")
+    """The rows of ``build_catalog`` as the ordered lines of one JSON text, in the form that ``read_catalogs`` reads.
 
-    def plain(name: str) -> str:
-        return f"flatten(collect_list(entries) FILTER (WHERE list_name = '{name}')) AS {name}"
+    Each entry is a line with its own punctuation, so no task and no value has to hold a whole list.
+    """
 
-    nested = "collect_list(struct(parent_category, entries)) FILTER (WHERE list_name = 'subcategories')"
-    members = f"{plain('categories')}, map_from_entries(sort_array({nested})) AS cat_subcat_map, {plain('locations')}"
-    return (
-        entries.groupBy(*_LIST)
-        .agg(*named(entries="sort_array(collect_list(struct(entry_position, entry))).entry"))
-        .agg(*named(body=f"to_json(struct({members}))"))
+    def quoted(text: str) -> str:
+        return rf"regexp_replace(to_json(array({text})), r'\A.|.\z', '')"
+
+    first_parent = {"first_parent": "min(parent_category) FILTER (WHERE list_name = 'subcategories')"}
+    lead = f"""CASE
+        WHEN entry_position > 1 THEN ','
+        WHEN list_name = 'subcategories'
+            THEN if(parent_category = first_parent, '', '],') || {quoted("parent_category")} || ':['
+        ELSE ''
+    END"""
+    lines = with_overall(entries, entries, **first_parent).selectExpr(
+        "2 * array_position(array('categories', 'subcategories', 'locations'), list_name) AS section",
+        "parent_category",
+        "entry_position",
+        f"{lead} || {quoted('entry')} AS line",
+    )
+    frame = with_overall(entries.sparkSession.range(1), entries, **first_parent).selectExpr(
+        """stack(4,
+            1, '{"categories":[',
+            3, '],"cat_subcat_map":{',
+            5, if(first_parent IS NULL, '', ']') || '},"locations":[',
+            7, ']}') AS (section, line)"""
     )
+    document = lines.unionByName(frame, allowMissingColumns=True)
+    return document.orderBy("section", "parent_category", "entry_position").select("line")

@@ -6,12 +6,51 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from caseflow.errors import CaseflowError, InvalidSettingError, MissingColumnsError
 from caseflow.operators import catalog, exports
+from caseflow.schema import LOG_COLUMNS
+from caseflow.sources.csv_files import read_csv
+from caseflow.sources.inputs import holds_csv, read_parquet
+from caseflow.storage import files
+from caseflow.storage.scratch import materialize, scratch_scope
 from caseflow.storage.workspace import Workspace
 from caseflow.threads import concurrently
 
 logger = logging.getLogger(__name__)
 
+LOG_FORMATS = ("csv", "parquet")
+
+
+@scratch_scope()
+def import_csv_files(path: str, workspace: Workspace) -> DataFrame:
+    """Store the records of CSV files with headers as a raw log, and quarantine broken files and records.
+
+    Returns the log. If ``path`` is one file and that is broken, there is nothing to go on with, and this fails.
+    """
+    content = read_csv(workspace.spark, path, LOG_COLUMNS)
+    log, records, rejected = concurrently(
+        workspace.spark,
+        lambda: workspace.imported_log.replace(content.records),
+        lambda: workspace.rejected_records.replace(content.rejected_records).count(),
+        lambda: workspace.rejected_files.replace(content.rejected_files).count(),
+    )
+    if rejected and files.is_file(workspace.spark, path):
+        _, reason, columns = workspace.rejected_files.read().first()
+        if columns:
+            raise MissingColumnsError(f"{path} lacks or repeats required columns: {', '.join(columns)}")
+        raise CaseflowError(f"{path} is not a readable CSV file: {reason}")
+    if rejected or records:
+        logger.warning("%d files and %d records are broken; see rejected_files and rejected_records", rejected, records)
+    return log
+
+
+def load_log(path: str, workspace: Workspace, log_format: str | None = None) -> DataFrame:
+    """The raw log at ``path``, in one of ``LOG_FORMATS``. By default the names of the files tell which."""
+    if log_format not in (None, *LOG_FORMATS):
+        raise InvalidSettingError(f"the format of a log is one of: {', '.join(LOG_FORMATS)}")
+    is_csv = log_format == "csv" if log_format else holds_csv(workspace.spark, path)
+    return import_csv_files(path, workspace) if is_csv else read_parquet(workspace.spark, path)
+
 
 def import_exports(lines: DataFrame, workspace: Workspace) -> DataFrame:
     """Store the readable lines of CSV exports as a raw log and quarantine the rest. Returns the log."""
@@ -33,7 +72,10 @@ def load_catalogs(documents: DataFrame, workspace: Workspace) -> DataFrame:
 
 
 def publish_catalog(cases: DataFrame, workspace: Workspace) -> DataFrame:
-    """Derive the pick lists from past tickets and store them as one JSON document. Returns their entries."""
-    entries = catalog.build_catalog(cases)
+    """Derive the pick lists from past tickets and store them as one JSON document. Returns their entries.
+
+    The document is the text of the folder's parts in name order.
+    """
+    entries = materialize(catalog.build_catalog(cases), "catalog")
     workspace.catalog.save(catalog.catalog_document(entries).write.text)
     return entries

@@ -9,11 +9,14 @@ from collections.abc import Callable, Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.errors import InvalidSettingError
+from caseflow.functions.numbers import total
 from caseflow.operators.queue import TIER_COUNTS
 from caseflow.operators.scalars import with_overall
 from caseflow.plans import phases
+from caseflow.plans.handouts import write_handouts
+from caseflow.plans.ingest import load_log
 from caseflow.settings import Settings
-from caseflow.sources.inputs import fingerprint, read_log
+from caseflow.sources.inputs import fingerprint
 from caseflow.storage.scratch import scratch_scope
 from caseflow.storage.workspace import Workspace
 from caseflow.threads import concurrently
@@ -55,12 +58,13 @@ def run(
     settings: Settings = Settings(),
     only: Collection[str] = tuple(PHASES),
     resume: bool = False,
+    log_format: str | None = None,
 ) -> Workspace:
     """Run the phases named in ``only`` on the log at ``source``, storing their outputs under ``output``.
 
     With ``resume``, a phase is skipped if it has finished before and neither its inputs, its outputs
     nor the settings have changed since. Training needs only the cases, so it runs beside the
-    phases that mine the process.
+    phases that mine the process. ``log_format`` is as for ``load_log``.
     """
     if unknown := set(only) - set(PHASES):
         raise InvalidSettingError(f"unknown phases: {', '.join(sorted(unknown))}")
@@ -77,18 +81,27 @@ def run(
         phase("profile", phases.profile, settings)
         phase("explain", phases.explain, settings)
 
+    def prepare() -> None:
+        phases.prepare(load_log(source, workspace, log_format), workspace)
+
     if "prepare" in only:
-        log_files = fingerprint(spark, source)
-        _run_phase(workspace, "prepare", lambda: phases.prepare(read_log(spark, source), workspace), log_files, resume)
+        _run_phase(workspace, "prepare", prepare, fingerprint(spark, source), resume)
     concurrently(spark, mine_process, lambda: phase("train", phases.train, settings))
     phase("dispatch", phases.dispatch, settings)
     return workspace
 
 
+def run_from_csv(spark: SparkSession, source: str, output: str, settings: Settings = Settings()) -> Workspace:
+    """A complete ``run`` over a CSV file or a folder of them, which also writes the three CSV hand-outs."""
+    workspace = run(spark, source, output, settings, log_format="csv")
+    write_handouts(workspace)
+    return workspace
+
+
 def run_summary(workspace: Workspace) -> DataFrame:
     """One row that describes the stored outputs of a complete run."""
     evaluation, queue = workspace.evaluation.read(), workspace.queue.read()
-    summary = workspace.traces.read().selectExpr("count(*) AS trace_rows")
+    summary = workspace.cleaning_report.read().selectExpr("clean_rows AS trace_rows")
     summary = with_overall(summary, workspace.transitions.read(), transitions="count(*)")
     summary = with_overall(summary, workspace.case_profiles.read(), tickets="count(*)")
     summary = with_overall(summary, workspace.outlier_audit.read(), outliers="count(*)")
@@ -96,3 +109,15 @@ def run_summary(workspace: Workspace) -> DataFrame:
     summary = with_overall(summary, evaluation, train_tickets="max(train_tickets)", test_tickets="max(test_tickets)")
     summary = with_overall(summary, queue, queue_rows="count(*)", **TIER_COUNTS)
     return with_overall(summary, evaluation, roc_auc="max(roc_auc)", routing_accuracy="max(routing_accuracy)")
+
+
+def csv_run_summary(workspace: Workspace) -> DataFrame:
+    """``run_summary`` with what the import set aside and took, and two totals of the feature store."""
+    summary = run_summary(workspace)
+    shown = ["rejected_files", "rejected_records", "raw_rows", *summary.columns]
+    shown[shown.index("outliers") : shown.index("outliers")] = ["breached_tickets", "total_handoffs"]
+    summary = with_overall(summary, workspace.rejected_files.read(), rejected_files="count(*)")
+    summary = with_overall(summary, workspace.rejected_records.read(), rejected_records="count(*)")
+    summary = with_overall(summary, workspace.cleaning_report.read(), raw_rows="max(raw_rows)")
+    totals = {"breached_tickets": total("is_breached"), "total_handoffs": total("total_handoffs")}
+    return with_overall(summary, workspace.feature_store.read(), **totals).select(*shown)

@@ -1,4 +1,4 @@
-"""Readers for the raw inputs: Parquet tables, CSV logs, text exports, JSON catalogs and file streams."""
+"""Readers for the raw inputs: Parquet tables, text exports, JSON catalogs and file streams."""
 
 from __future__ import annotations
 
@@ -15,15 +15,19 @@ from caseflow.functions.sql import named
 from caseflow.operators.joins import Lookup
 from caseflow.operators.ordering import OrderedGroups
 from caseflow.operators.scalars import fetch_overall
-from caseflow.schema import LOG_COLUMNS, require_columns
 from caseflow.storage import files
 from caseflow.storage.scratch import materialize
 
 
-@contextmanager
-def _opening(spark: SparkSession, path: str) -> Iterator[None]:
+def require_input(spark: SparkSession, path: str) -> None:
+    """Raise ``MissingInputError`` unless ``path`` names a file or folder."""
     if not files.matches_any(spark, path):
         raise MissingInputError(f"there is no input at {path}")
+
+
+@contextmanager
+def _opening(spark: SparkSession, path: str) -> Iterator[None]:
+    require_input(spark, path)
     try:
         yield
     except AnalysisException as error:
@@ -32,7 +36,7 @@ def _opening(spark: SparkSession, path: str) -> Iterator[None]:
         raise
 
 
-def _in_reading_order(records: DataFrame, name: str) -> DataFrame:
+def in_reading_order(records: DataFrame, name: str) -> DataFrame:
     """Number the records of a file scan from 1, by file path and then by place in the file.
 
     Generated ids rise only within one split of a file, so they are fixed in working storage and
@@ -61,25 +65,18 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
         return spark.read.parquet(path)
 
 
-def read_csv_log(spark: SparkSession, path: str) -> DataFrame:
-    """The raw log in CSV files with a header, numbered in reading order. Further columns are ignored."""
+def holds_csv(spark: SparkSession, path: str) -> bool:
+    """Whether a file at ``path`` is named '.csv', with or without a compression suffix."""
     with _opening(spark, path):
-        records = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
-    require_columns(records, LOG_COLUMNS, path)
-    return _in_reading_order(records.select(*LOG_COLUMNS), "line_no")
-
-
-def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """The raw log: CSV if ``path`` ends in '.csv', with or without a compression suffix, else Parquet."""
-    is_csv = re.search(r"\.csv(\.(gz|bz2|zst))?/?$", path, re.IGNORECASE)
-    return read_csv_log(spark, path) if is_csv else read_parquet(spark, path)
+        names = spark.read.format("binaryFile").load(path).inputFiles()
+    return any(re.search(r"\.csv(\.(gz|bz2|zst))?$", name, re.IGNORECASE) for name in names)
 
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text files line by line, as ``line_id``, ``file_name`` and ``line_text``."""
     with _opening(spark, path):
         lines = spark.read.text(path, lineSep="\n")
-    return _in_reading_order(lines.selectExpr("_metadata.file_name", "value AS line_text"), "line_id")
+    return in_reading_order(lines.selectExpr("_metadata.file_name", "value AS line_text"), "line_id")
 
 
 def read_catalog_files(spark: SparkSession, path: str) -> DataFrame:
@@ -89,13 +86,12 @@ def read_catalog_files(spark: SparkSession, path: str) -> DataFrame:
     documents = texts.selectExpr(
         "cast(_metadata.file_modification_time AS timestamp_ntz) AS published_at", "value AS body"
     )
-    return _in_reading_order(documents, "catalog_id")
+    return in_reading_order(documents, "catalog_id")
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that are in a folder or arrive there, or one such file, as a stream."""
-    if not files.matches_any(spark, path):
-        raise MissingInputError(f"there is no input at {path}")
+    require_input(spark, path)
     if files.is_file(spark, path):
         # The file source takes only folders and patterns, so make a pattern with a single match.
         path = f"{path[:-1]}[{path[-1]}]"

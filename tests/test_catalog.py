@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from pathlib import Path
+
 import pytest
 
 from caseflow.operators.cases import case_matrix
@@ -86,3 +89,28 @@ def test_a_published_catalog_reads_back_as_the_same_lists(spark, odd_dir, worksp
     entries = ingest.publish_catalog(case_matrix(data.log(spark, odd_dir)), workspace)
     served = ingest.load_catalogs(read_catalog_files(spark, workspace.catalog.folder), workspace)
     assert_same_rows(served.drop("catalog_id"), entries)
+
+
+def published(workspace) -> tuple[int, dict]:
+    parts = sorted(Path(workspace.catalog.folder).glob("part-*"))
+    return len(parts), json.loads("".join(part.read_text(encoding="utf-8") for part in parts))
+
+
+def test_a_long_catalog_is_written_by_many_tasks_and_is_still_one_document(spark, workspace):
+    cases = spark.range(150_000).selectExpr(
+        "'Net ' || id div 3 AS category", "'Topic ' || id % 3 * 5 AS subcategory", "sha2(string(id), 256) AS location"
+    )
+    ingest.publish_catalog(cases, workspace)
+    parts, document = published(workspace)
+    assert parts > 1
+    assert document["categories"] == [f"Net {n}" for n in range(50_000)]
+    assert document["cat_subcat_map"] == dict.fromkeys(document["categories"], ["Topic 0", "Topic 5", "Topic 10"])
+    assert document["locations"] == sorted(set(document["locations"])) and len(document["locations"]) == 150_000
+
+    editions = made_up.table_frame(spark, "catalog_docs", [{"body": json.dumps(document | {"locations": []})}])
+    assert ingest.load_catalogs(editions, workspace).count() == 200_000
+
+
+def test_a_catalog_without_entries_is_a_document_too(spark, workspace):
+    ingest.publish_catalog(case_matrix(made_up.log(spark, made_up.update("A"))), workspace)
+    assert published(workspace)[1] == {"categories": [], "cat_subcat_map": {}, "locations": []}
