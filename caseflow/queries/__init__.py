@@ -3,4 +3,6 @@
 Each is a function of ``(spark, data_dir)`` that returns a DataFrame. One that stores results on
 the way uses a fresh temporary workspace, so calls never depend on each other. To keep results, run
 the jobs in ``caseflow.plans`` and ``caseflow.streaming`` on a workspace of your own.
+
+Intermediate tables are removed as soon as a query has stored its result.
 """

@@ -8,10 +8,11 @@ from caseflow.operators import baseline, queue
 from caseflow.operators.encoding import routing_groups
 from caseflow.operators.process import process_bottlenecks
 from caseflow.operators.split import temporal_split
-from caseflow.plans import dashboard, phases
+from caseflow.plans import dashboard, handouts, phases
 from caseflow.plans.run import run, run_summary
 from caseflow.queries import data
 from caseflow.schema import INTAKE_FIELDS
+from caseflow.storage.scratch import keeps_only_result, scratch_scope
 from caseflow.storage.workspace import Workspace
 from caseflow.threads import concurrently
 
@@ -21,6 +22,7 @@ def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_summary(run(spark, data.path(data_dir, "incident_log"), Workspace.temporary(spark).path))
 
 
+@scratch_scope()
 def dispatcher_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the tiered, explained queue of the newer tickets, from trained models and mined rules."""
     workspace = Workspace.temporary(spark)
@@ -40,27 +42,32 @@ def _dispatched_from_history(spark: SparkSession, data_dir: str) -> Workspace:
     return workspace
 
 
+@scratch_scope()
 def history_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dispatcher queue that the historical baseline gives, which needs no training."""
     return _dispatched_from_history(spark, data_dir).queue.read()
 
 
+@scratch_scope()
 def queue_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten entries of the baseline's queue across the three risk tiers."""
     return dashboard.queue_sample(_dispatched_from_history(spark, data_dir))
 
 
+@scratch_scope()
 def next_urgent_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
     """The high-risk ticket at the head of the baseline's queue: the one to dispatch first."""
     return dashboard.next_urgent_ticket(_dispatched_from_history(spark, data_dir))
 
 
+@keeps_only_result
 def queue_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve every saved view of the baseline's queue: filtered by tier, searched, ordered and paged."""
     views = data.table(spark, data_dir, "queue_views")
     return dashboard.queue_pages(_dispatched_from_history(spark, data_dir), views)
 
 
+@scratch_scope()
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline figures for the baseline: queue size by tier, quality, rules and worst bottleneck."""
     workspace = Workspace.temporary(spark)
@@ -77,6 +84,16 @@ def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.kpis(workspace)
 
 
+@keeps_only_result
+def export_handouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the baseline's queue, the rules and the transitions as ordered CSV files, and read their records back."""
+    workspace = _dispatched_from_history(spark, data_dir)
+    workspace.transitions.replace(process_bottlenecks(data.log(spark, data_dir)))
+    handouts.write_handouts(workspace)
+    return handouts.read_handouts(workspace)
+
+
+@keeps_only_result
 def tier_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the baseline's risk tiers against what really happened to the tickets in them."""
     outcomes = ("is_breached", "total_handoffs", "total_wait_hours", "resolution_time_hrs")

@@ -8,6 +8,7 @@ from caseflow.operators import process, teams, traces, waiting
 from caseflow.operators.cases import case_matrix
 from caseflow.plans import dashboard
 from caseflow.queries import data
+from caseflow.storage.scratch import keeps_only_result
 from caseflow.storage.workspace import Workspace
 
 
@@ -49,6 +50,7 @@ def process_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return process.process_summary(process_features(spark, data_dir))
 
 
+@keeps_only_result
 def trace_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct paths that tickets take through the states, with each one's frequency and outcome."""
     log = data.log(spark, data_dir)
@@ -78,6 +80,7 @@ def bypass_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     return teams.bypass_savings(log, case_matrix(log))
 
 
+@keeps_only_result
 def stalled_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unresolved tickets that have been stuck in a holding state for more than 24 hours."""
     return waiting.stalled_tickets(data.log(spark, data_dir))

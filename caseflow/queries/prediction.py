@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseflow.operators import baseline, encoding, evaluation, split
+from caseflow.operators import backtest, baseline, encoding, evaluation, split
 from caseflow.operators.baseline import HISTORY_COLUMNS
 from caseflow.plans import phases
 from caseflow.queries import data
 from caseflow.schema import INTAKE_FIELDS, INTAKE_TEXT
+from caseflow.storage.scratch import keeps_only_result, scratch_scope
 from caseflow.storage.workspace import Workspace
 
 
@@ -17,16 +18,19 @@ def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return data.split_cases(spark, data_dir)
 
 
+@keeps_only_result
 def split_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, date range and breach rate of the training and test periods."""
     return split.split_ranges(data.split_cases(spark, data_dir, "is_breached"))
 
 
+@keeps_only_result
 def intake_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a supposed intake attribute was filled in by a later update, and so leaks into the models."""
     return split.intake_leakage_audit(data.log(spark, data_dir))
 
 
+@scratch_scope()
 def intake_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the value-to-code dictionaries of the seven text fields, built from training tickets."""
     dictionary = encoding.intake_dictionary(data.split_cases(spark, data_dir, *INTAKE_TEXT))
@@ -39,39 +43,46 @@ def _encoded(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return encoding.encoded_intake(tickets, dictionary, encoding.routing_groups(tickets)), dictionary
 
 
+@keeps_only_result
 def encoded_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticket as numeric model inputs and both labels, with -1 for values unseen in training."""
     encoded, _ = _encoded(spark, data_dir)
     return encoded
 
 
+@keeps_only_result
 def decoded_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text that each ticket's codes stand for: what a model fed with the codes really gets to see."""
     return encoding.decoded_intake(*_encoded(spark, data_dir)).select("number", "split", *INTAKE_TEXT)
 
 
+@keeps_only_result
 def unseen_intake_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values in new tickets that training never saw: a sign that the models need retraining."""
     known = encoding.training_values(data.split_cases(spark, data_dir, *INTAKE_TEXT))
     return encoding.unseen_intake_values(data.table(spark, data_dir, "new_tickets"), known)
 
 
+@keeps_only_result
 def top_resolving_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve groups that resolve most training tickets: the classes of the routing model."""
     return encoding.top_resolving_groups(data.split_cases(spark, data_dir, "final_resolving_group"))
 
 
+@keeps_only_result
 def history_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newer tickets scored from plain historical rates: the baseline for the learned models."""
     tickets = data.split_cases(spark, data_dir, *HISTORY_COLUMNS)
     return baseline.history_scores(tickets, encoding.routing_groups(tickets))
 
 
+@keeps_only_result
 def breach_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly how well the baseline's risks rank breached tickets above the others."""
     return evaluation.breach_roc_auc(_history_risks(spark, data_dir))
 
 
+@keeps_only_result
 def breach_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 of the baseline's breach predictions, per outcome and on average."""
     return evaluation.breach_class_report(_history_risks(spark, data_dir))
@@ -81,6 +92,7 @@ def _history_risks(spark: SparkSession, data_dir: str) -> DataFrame:
     return baseline.history_risks(data.split_cases(spark, data_dir, "category", "priority", "is_breached"))
 
 
+@keeps_only_result
 def routing_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the baseline recommends the group that resolved the ticket, among the top groups."""
     tickets = data.split_cases(spark, data_dir, *HISTORY_COLUMNS)
@@ -88,14 +100,30 @@ def routing_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.routing_accuracy(baseline.history_scores(tickets, groups), groups)
 
 
+@scratch_scope()
 def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the breach and routing models on older tickets, and score the newer ones."""
     tickets = data.split_cases(spark, data_dir, *INTAKE_FIELDS, *HISTORY_COLUMNS)
     return phases.train_and_score(tickets, Workspace.temporary(spark)).drop("category", "priority")
 
 
+@scratch_scope()
 def model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train both models and store a report on how they do on the newer tickets they have not seen."""
     workspace = Workspace.temporary(spark)
     tickets = data.split_cases(spark, data_dir, *INTAKE_FIELDS, *HISTORY_COLUMNS)
     return phases.store_evaluation(phases.train_and_score(tickets, workspace), tickets, workspace).drop("train_share")
+
+
+@keeps_only_result
+def boosted_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the boosted models, and rank the candidate groups of every newer ticket by probability."""
+    tickets = data.split_cases(spark, data_dir, *INTAKE_FIELDS, *HISTORY_COLUMNS)
+    ranked = phases.train_and_rank(tickets, Workspace.temporary(spark))
+    return ranked.select("number", "candidate_group", "final_resolving_group", "group_probability", "candidate_rank")
+
+
+@keeps_only_result
+def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain the breach model every half-year on what was known then, and score each following ticket at intake."""
+    return backtest.rolling_backtest(data.log(spark, data_dir))

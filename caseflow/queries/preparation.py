@@ -11,6 +11,7 @@ from caseflow.operators import cases, cleaning, quality, traces
 from caseflow.plans import ingest, phases
 from caseflow.queries import data
 from caseflow.schema import LOG_COLUMNS
+from caseflow.storage.scratch import keeps_only_result, scratch_scope
 from caseflow.storage.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -24,6 +25,7 @@ def ingest_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted.unionByName(workspace.rejected_lines.read().drop("line_text"), allowMissingColumns=True)
 
 
+@scratch_scope()
 def prepare_cases_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the first phase on the CSV exports: each ticket's intake row and its number of stored trace rows."""
     workspace = Workspace.temporary(spark)
@@ -50,6 +52,7 @@ def case_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return cases.case_matrix(data.log(spark, data_dir))
 
 
+@keeps_only_result
 def log_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the raw log with the cleaned one: rows, tickets, corrupt rows and repeats."""
     return quality.log_profile(data.table(spark, data_dir, "incident_log"))

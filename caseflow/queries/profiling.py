@@ -8,14 +8,17 @@ from caseflow.operators import anomaly, cases, clusters, scaling
 from caseflow.operators.scaling import MEASURES
 from caseflow.plans import phases
 from caseflow.queries import data
+from caseflow.storage.scratch import keeps_only_result, scratch_scope
 from caseflow.storage.workspace import Workspace
 
 
+@scratch_scope()
 def feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each ticket's intake attributes, outcome and process measures in one table."""
     return Workspace.temporary(spark).feature_store.replace(cases.build_feature_store(data.log(spark, data_dir)))
 
 
+@scratch_scope()
 def profile_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the third phase: the whole feature store with each ticket's outlier flag and workload cluster."""
     return phases.profile_store(feature_store(spark, data_dir), Workspace.temporary(spark))
@@ -26,35 +29,41 @@ def sla_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return cases.sla_distribution(cases.case_matrix(data.log(spark, data_dir)))
 
 
+@keeps_only_result
 def monthly_sla_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breaches, rework, waiting and median resolution time by opening month and priority."""
     measures = ("is_breached", "is_ping_pong", "total_handoffs", "total_wait_hours", "resolution_time_hrs")
     return cases.monthly_sla_trend(data.features(spark, data_dir, "opened_at", "priority", *measures))
 
 
+@keeps_only_result
 def slowest_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 3% of tickets that took longest to resolve, by an exact quantile cut."""
     columns = ("category", "priority", "final_resolving_group", "is_breached", "resolution_time_hrs")
     return cases.slowest_tickets(data.cases(spark, data_dir, *columns))
 
 
+@keeps_only_result
 def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticket's five process measures on a common scale."""
     store = data.features(spark, data_dir, *MEASURES)
     return store.select("number", *scaling.standard_scores(store))
 
 
+@keeps_only_result
 def approx_outlier_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each process measure, an estimate of the value beyond which the most extreme 3% of tickets lie."""
     return scaling.approx_outlier_cuts(data.features(spark, data_dir, *MEASURES))
 
 
+@keeps_only_result
 def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How abnormal each ticket's handling was, with the most extreme 3% flagged."""
     flagged = anomaly.with_anomaly_flags(data.features(spark, data_dir, *MEASURES))
     return flagged.select("number", "anomaly_score", "is_pathological")
 
 
+@keeps_only_result
 def outlier_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The breach rate and resolution time of pathological tickets beside those of normal ones."""
     return anomaly.outlier_contrast(
@@ -62,6 +71,7 @@ def outlier_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@keeps_only_result
 def outlier_postmortem(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each pathological ticket lost most time, as the start of a post-mortem."""
     flagged = anomaly.with_anomaly_flags(data.features(spark, data_dir, "is_breached", *MEASURES))
@@ -73,11 +83,13 @@ def _clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.WorkloadClusters.fit(store).assign(store)
 
 
+@keeps_only_result
 def workload_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticket's workload type, one of three, by resolution time, handoffs and waiting."""
     return _clustered(spark, data_dir).select("number", *clusters.AXES, "workload_cluster", "squared_distance")
 
 
+@keeps_only_result
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each workload type's size and its average resolution time, handoffs and waiting."""
     return clusters.cluster_profile(_clustered(spark, data_dir))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caseflow.operators.process import compare_transitions
 from caseflow.plans import refresh
 from caseflow.queries import data
+from caseflow.storage.scratch import scratch_scope
 from caseflow.storage.workspace import Workspace
 
 
@@ -20,6 +21,7 @@ def _before_and_after_feed(job: Callable[[Workspace], None], data_dir: str, work
     job(workspace)
 
 
+@scratch_scope()
 def merge_log_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log and merge the feed's new, late and corrected lines into it, in two deliveries."""
     workspace = Workspace.temporary(spark)
@@ -29,6 +31,7 @@ def merge_log_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.merged_lines(workspace)
 
 
+@scratch_scope()
 def refresh_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature store after the feed, with only touched tickets recomputed; ``is_new`` marks those it added."""
     workspace = Workspace.temporary(spark)
@@ -37,6 +40,7 @@ def refresh_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.join(known, "number", "left").selectExpr(*store.columns, "known IS NULL AS is_new")
 
 
+@scratch_scope()
 def refresh_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the stored transitions from the feed, and show each of them before and after."""
     workspace = Workspace.temporary(spark)
@@ -44,6 +48,7 @@ def refresh_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_transitions(workspace.transitions.read(1), workspace.transitions.read())
 
 
+@scratch_scope()
 def refresh_open_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queue of unresolved tickets after the feed, kept current with saved models and rules."""
     workspace = data.scoring_workspace(spark, data_dir)

@@ -9,24 +9,29 @@ from caseflow.operators.rules import ITEM_SOURCES
 from caseflow.operators.split import temporal_split
 from caseflow.plans import dashboard, phases
 from caseflow.queries import data
+from caseflow.storage.scratch import keeps_only_result, materialize, scratch_scope
 from caseflow.storage.workspace import Workspace
 
 
+@keeps_only_result
 def case_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticket as five labelled items and an outcome: the transactions that rules are mined from."""
     return rules.case_items(data.features(spark, data_dir, *ITEM_SOURCES))
 
 
+@keeps_only_result
 def antecedent_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The breach statistics of every condition and pair of conditions, for choosing rule thresholds."""
     return rules.antecedent_stats(case_items(spark, data_dir))
 
 
+@scratch_scope()
 def root_cause_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rules of one or two conditions that point to an SLA breach, strongest first."""
     return phases.store_rules(data.features(spark, data_dir, *ITEM_SOURCES), Workspace.temporary(spark))
 
 
+@scratch_scope()
 def top_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five strongest stored breach rules, as a briefing for managers."""
     workspace = Workspace.temporary(spark)
@@ -34,18 +39,21 @@ def top_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.top_rules(workspace)
 
 
+@scratch_scope()
 def ping_pong_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rules that point to ping-pong rework, strongest first."""
     mined = rules.mine_rules(case_items(spark, data_dir), rules.REWORK)
     return Workspace.temporary(spark).rework_rules.replace(mined.select(*rules.RULE_COLUMNS))
 
 
+@keeps_only_result
 def rule_holdout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mine breach rules on older tickets only, and measure whether they still hold on newer ones."""
     return rules.rule_holdout_check(temporal_split(data.features(spark, data_dir, "opened_at", *ITEM_SOURCES)))
 
 
+@keeps_only_result
 def category_rule_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule that explains each category, and where the text match picks another category's rule."""
     store = data.features(spark, data_dir, *ITEM_SOURCES)
-    return decisions.category_rule_match(store, rules.mine_rules(rules.case_items(store)))
+    return decisions.category_rule_match(store, materialize(rules.mine_rules(rules.case_items(store)), "rules"))

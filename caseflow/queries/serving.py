@@ -8,6 +8,7 @@ from caseflow.operators import catalog
 from caseflow.operators.cases import case_matrix
 from caseflow.plans import ingest, scoring
 from caseflow.queries import data
+from caseflow.storage.scratch import keeps_only_result
 from caseflow.storage.workspace import Workspace
 
 
@@ -16,18 +17,21 @@ def validate_intake_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.check_requests(data.table(spark, data_dir, "intake_requests"), Workspace.temporary(spark))
 
 
+@keeps_only_result
 def score_intake_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every valid intake request with a decision card from saved models and rules."""
     requests = data.table(spark, data_dir, "intake_requests")
     return scoring.score_requests(requests, data.scoring_workspace(spark, data_dir))
 
 
+@keeps_only_result
 def score_new_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score typed new tickets in bulk from saved models and rules, filling in absent fields."""
     tickets = data.table(spark, data_dir, "new_tickets")
     return scoring.score_tickets(tickets, data.scoring_workspace(spark, data_dir))
 
 
+@keeps_only_result
 def build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the pick lists from the log, and store them as one JSON document."""
     return ingest.publish_catalog(case_matrix(data.log(spark, data_dir)), Workspace.temporary(spark))
@@ -38,6 +42,7 @@ def serve_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.load_catalogs(data.table(spark, data_dir, "catalog_docs"), Workspace.temporary(spark))
 
 
+@keeps_only_result
 def catalog_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each new ticket's category, subcategory and location are in the current pick lists."""
     catalogs = catalog.read_catalogs(data.table(spark, data_dir, "catalog_docs"))

@@ -8,6 +8,7 @@ from caseflow.operators.cases import case_matrix
 from caseflow.queries import data
 from caseflow.schema import FEED_SCHEMA, LOG_SCHEMA, NEW_TICKETS_SCHEMA, REQUESTS_SCHEMA
 from caseflow.sources.inputs import stream_parquet
+from caseflow.storage.scratch import scratch_scope
 from caseflow.storage.workspace import Workspace
 from caseflow.streaming import intake, tickets
 
@@ -16,6 +17,7 @@ def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_parquet(spark, data.path(data_dir, "incident_log"), LOG_SCHEMA)
 
 
+@scratch_scope()
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decision cards appended for a stream of intake requests: exactly one for each valid request."""
     requests = stream_parquet(spark, data.path(data_dir, "intake_requests"), REQUESTS_SCHEMA)
@@ -33,6 +35,7 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspace.clean_feed.read()
 
 
+@scratch_scope()
 def stream_intake_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incoming tickets per hour and category, with the breaches that history predicts for them."""
     new_tickets = stream_parquet(spark, data.path(data_dir, "new_tickets"), NEW_TICKETS_SCHEMA)

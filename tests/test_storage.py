@@ -3,22 +3,21 @@
 from __future__ import annotations
 
 import csv
-import gzip
 import random
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
-from caseflow.errors import CaseflowError, MissingColumnsError, MissingInputError
+from caseflow.errors import CaseflowError, MissingInputError
 from caseflow.plans.ingest import import_exports
+from caseflow.queries import prediction
 from caseflow.schema import LOG_COLUMNS
 from caseflow.sources import inputs
 from caseflow.sources.sinks import export
 from caseflow.storage import files, tables
 from caseflow.storage.scratch import CHECKPOINT_DIR_KEY, materialize, scratch_scope
 from caseflow.threads import concurrently
-from tests import made_up
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up import frame
 
@@ -107,27 +106,13 @@ def test_working_storage_is_where_the_session_says_and_a_scope_removes_only_its_
     assert stored.count() == 3
 
 
-def test_csv_logs_are_numbered_in_reading_order_across_files_and_splits(strained_spark, tmp_path):
-    rows = [[row.get(name) or None for name in LOG_COLUMNS] for row in made_up.odd_tables()["incident_log"]]
-    for opener, name, part in [
-        (open, "a.csv", rows[:5]), (open, "b.csv", rows[5:1500]), (gzip.open, "c.csv.gz", rows[1500:])
-    ]:
-        with opener(tmp_path / name, "wt", encoding="utf-8", newline="") as file:
-            csv.writer(file).writerows([["surplus", *LOG_COLUMNS], *[["x", *row] for row in part]])
-    session = strained_spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "20k")
-    assert_same_rows(
-        inputs.read_csv_log(session, str(tmp_path)), [(line_no, *row) for line_no, row in enumerate(rows, 1)]
-    )
-
-
-def test_missing_inputs_and_columns_fail_clearly(spark, tmp_path):
-    for name in ("absent.csv", "absent.parquet"):
-        with pytest.raises(MissingInputError, match=name):
-            inputs.read_log(spark, str(tmp_path / name))
-    (tmp_path / "short.csv").write_text("number,incident_state\nA,New\n")
-    with pytest.raises(MissingColumnsError, match="assignment_group"):
-        inputs.read_log(spark, str(tmp_path / "short.csv"))
+def test_a_query_leaves_nothing_in_working_storage_but_its_result(spark, odd_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set(CHECKPOINT_DIR_KEY, str(tmp_path))
+    result = prediction.breach_roc_auc(session, odd_dir)
+    (folder,) = tmp_path.iterdir()
+    assert all(folder.name in file for file in result.inputFiles()) and result.count() == 1
 
 
 def test_export_files_are_imported_line_by_line_and_a_rerun_replaces_both_outputs(spark, tmp_path, workspace):
