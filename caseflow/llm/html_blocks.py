@@ -70,6 +70,12 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S++))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_LONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
+
+
+def _decoded(text: str) -> str:
+    """Decode character references. Eight digits are beyond Unicode already, and thousands would overwhelm ``int``."""
+    return html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
 
 
 @lru_cache(maxsize=1024)
@@ -112,7 +118,7 @@ class _Reader:
 
     def _text(self, text: str) -> None:
         if text and not self._top.is_unseen:
-            self._runs.append((html.unescape(text), self._top))
+            self._runs.append((_decoded(text), self._top))
 
     def _tag(self, tag: str, attributes: str, is_end: bool) -> None:
         if tag in _BLOCKS:

@@ -67,6 +67,7 @@ def extracted(spark, labeller, markup: list[str | None]) -> list[str]:
         ("<p>un<b>bro</b>ken<p><i>open<br>next</div></span>", ["unbroken", "open", "next"]),
         ('<title>t</title><script>"</p>"</script><STYLE>p{}</STYLE><!-- <p>c -->1 < 2', ["1 < 2"]),
         ('<p title="a > b">x<svg/>y<svg><text>z</text></svg><span hidden>h</span><p style="display: none">h', ["xy"]),
+        (f"&#{'0' * 5_000}65;&#{'9' * 5_000};", ["A\N{REPLACEMENT CHARACTER}"]),
         ("<p>kept<script>never closed", ["kept"]),
     ],
 )
