@@ -96,5 +96,5 @@ def mix_sources(documents: DataFrame, weights: Weights, **options: float) -> Dat
     """The mix itself: each row, with all its columns, as many times as ``plan_mix`` takes it."""
     key = "struct(doc_id, source)"
     taken = plan_mix(documents, weights, **options).where("copies > 0").selectExpr(f"{key} AS key", "copies")
-    rows = Lookup(taken, ["key"]).attach(wrapped(documents, key=key), "inner")
+    rows = wrapped(documents, key=key).join(taken, "key")
     return unwrapped(rows.selectExpr(RECORD, "explode(sequence(1, copies))"))
