@@ -118,23 +118,16 @@ def test_a_run_from_csv_files_ends_like_the_run_from_parquet(spark, data_dir, tm
 
 
 def test_the_hand_outs_read_back_in_order_and_unchanged(spark, data_dir):
-    found = dispatching.export_handouts(spark, data_dir).toPandas()
+    found = dispatching.export_handouts(spark, data_dir)
+    fields = found.columns[2:]
     for name, query, order, columns in [
-        ("live_dispatcher_queue.csv", "history_queue", "queue_position", found.columns[2:9]),
-        ("root_cause_rules.csv", "root_cause_rules", "rule_order", found.columns[9:15]),
-        (
-            "process_bottlenecks.csv",
-            "process_bottlenecks",
-            "-frequency, incident_state, next_state",
-            found.columns[14:],
-        ),
+        ("live_dispatcher_queue.csv", "history_queue", "queue_position", fields[:7]),
+        ("root_cause_rules.csv", "root_cause_rules", "rule_order", fields[7:13]),
+        ("process_bottlenecks.csv", "process_bottlenecks", "-frequency, incident_state, next_state", fields[12:]),
     ]:
-        expected = run_plain_sql(query, data_dir).order(order).select(*columns).fetchall()
-        records = found[found.file_name == name].dropna(axis=1, how="all").convert_dtypes()
-        assert list(records.columns[2:]) == list(columns)
-        assert_same_rows(
-            map(tuple, records.iloc[:, 1:].astype(object).to_numpy()), [(n, *row) for n, row in enumerate(expected, 1)]
-        )
+        shown = ", ".join(field if field in columns else "NULL" for field in fields)
+        expected = run_plain_sql(query, data_dir).order(order).select(shown).fetchall()
+        assert_same_rows(found.where(found.file_name == name), [(name, n, *row) for n, row in enumerate(expected, 1)])
 
 
 def test_hand_outs_keep_awkward_text_have_a_header_when_empty_and_replace_earlier_ones(spark, workspace):
