@@ -19,6 +19,7 @@ from caseflow.storage.scratch import scratch_folder
 
 # Text is worked on in portions of about this size, which bounds the memory of a task.
 PORTION_BYTES = 4 * 2**20
+_BATCH_BYTES_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = "caseflow-tasks.zip"
@@ -39,6 +40,13 @@ def _ship_package(spark: SparkSession) -> None:
         spark.sparkContext.addPyFile(path)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Get a session ready for Python tasks. Unless it says otherwise, they are sent one portion at a time."""
+    _ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_KEY, None) is None:
+        spark.conf.set(_BATCH_BYTES_KEY, PORTION_BYTES * 3 // 4)
+
+
 def _portions(texts: pa.Array) -> list[slice]:
     """Runs of whole texts that hold about ``PORTION_BYTES`` each."""
     portion = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // PORTION_BYTES
@@ -50,7 +58,7 @@ def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """Stream each partition's batches through ``work``."""
-    _ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(lambda batches: work(batches), schema)
 
 
@@ -63,7 +71,7 @@ def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch],
 
 def map_groups(rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Apply ``work`` to each group of ``keys``. The caller sees to it that groups are of bounded size."""
-    _ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.groupBy(*keys).applyInArrow(lambda group: work(group), schema)
 
 
@@ -76,5 +84,5 @@ def with_computed(
         is_text = values.type in (pa.string(), pa.large_string())
         return pa.concat_arrays([work(values[part]) for part in _portions(values)]) if is_text else work(values)
 
-    _ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.withColumn(name, F.arrow_udf(in_portions, kind)(F.expr(source)))
