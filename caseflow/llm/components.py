@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from caseflow.functions.sql import named
 from caseflow.llm.tasks import map_partitions
+from caseflow.operators.joins import Lookup
 from caseflow.storage.scratch import materialize
 
 # How many Arrow batches of links one task merges at a time.
@@ -48,11 +49,15 @@ def _are_stars(links: DataFrame) -> bool:
     return ends.groupBy("node").agg(*named(is_open="any(is_high) AND count(*) > 1")).where("is_open").count() == 0
 
 
+def _least_neighbours(links: DataFrame, key: str) -> Lookup:
+    return Lookup(links.groupBy("high").agg(*named(least="min(low)")).toDF(key, "least"), [key])
+
+
 def _star_steps(links: DataFrame) -> DataFrame:
-    below = links.groupBy("high").agg(*named(least="min(low)")).withColumnRenamed("high", "low")
-    lowered = materialize(links.join(below, "low", "left").selectExpr("high", "coalesce(least, low) AS low"), "links")
-    least = lowered.groupBy("high").agg(*named(least="min(low)"))
-    return lowered.join(least, "high").selectExpr("if(low = least, high, low) AS high", "least AS low").distinct()
+    lowered = _least_neighbours(links, "low").attach(links).selectExpr("high", "coalesce(least, low) AS low")
+    lowered = materialize(lowered, "links")
+    gathered = _least_neighbours(lowered, "high").attach(lowered)
+    return gathered.selectExpr("if(low = least, high, low) AS high", "least AS low").distinct()
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -128,7 +128,7 @@ class _Join:
                 smallest=f"min(size) FILTER (WHERE {can_match('size')})",
             )
         )
-        neighbours = fronts.join(pivots.where("held > 1"), "cell").where(can_match("smallest"))
+        neighbours = Lookup(pivots.where("held > 1"), ["cell"]).attach(fronts, "inner").where(can_match("smallest"))
         return materialize(
             neighbours.selectExpr("best.doc_id AS pivot", "best.rank", "doc_id", "size").distinct(), "dealt"
         )
@@ -145,10 +145,10 @@ class _Join:
         """Links that span most of any group of near copies: each document sits in one tile, beside its best pivot."""
         chosen = self._neighbours.groupBy("doc_id", "size").agg(*named(pivot="min(struct(rank, pivot)).pivot"))
         chosen = materialize(chosen, "chosen")
-        tiles = chosen.groupBy("pivot").agg(*named(tiles=self._tiles(f"sum({_LOAD})")))
-        guests = chosen.where("doc_id <> pivot").join(tiles, "pivot")
+        tiles = Lookup(chosen.groupBy("pivot").agg(*named(tiles=self._tiles(f"sum({_LOAD})"))), ["pivot"])
+        guests = tiles.attach(chosen.where("doc_id <> pivot"), "inner")
         seats = guests.selectExpr("pivot", "pmod(hash(doc_id), tiles) AS task", "doc_id").union(
-            tiles.selectExpr("pivot", "explode(sequence(0, tiles - 1))", "pivot AS doc_id")
+            tiles.table.selectExpr("pivot", "explode(sequence(0, tiles - 1))", "pivot AS doc_id")
         )
         return self._links(seats.selectExpr("*", "doc_id AS component", "true AS is_probe", "true AS is_indexed"), True)
 
@@ -164,7 +164,8 @@ class _Join:
             placed = materialize(with_component(self._neighbours, components, "doc_id"), "placed")
         parts = placed.groupBy("pivot", "component").agg(*named(load=f"sum({_LOAD})"))
         parts = parts.selectExpr("*", f"if(load >= {self._similarity.tile_shingles}, component, NULL) AS side")
-        parts = materialize(parts.join(parts.groupBy("pivot").count().where("count > 1"), "pivot", "semi"), "parts")
+        divided = Lookup(parts.groupBy("pivot").count().where("count > 1"), ["pivot"])
+        parts = materialize(divided.matching(parts), "parts")
         by_side = parts.groupBy("pivot", *named(met_side="side"))
         sides = Lookup(by_side.agg(*named(tiles=self._tiles("sum(load)"))), ["pivot"])
         at_home = (
