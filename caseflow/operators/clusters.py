@@ -7,7 +7,9 @@ start (Arthur and Vassilvitskii, 2007), and one aggregate is an iteration of eve
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 
@@ -30,41 +32,48 @@ Centres = list[list[float]]
 _NOWHERE = [float("inf")] * len(AXES)
 
 
-def _constant(values: list | float) -> str:
-    return f"array({', '.join(map(_constant, values))})" if isinstance(values, list) else literal(values)
+def _distance(centre: Sequence[str]) -> str:
+    """A point's squared distance to a centre whose coordinates are SQL."""
+    return " + ".join(f"({axis} - {at}) * ({axis} - {at})" for axis, at in zip(AXES, centre))
 
 
-def _distances(centres: str, k: int) -> list[str]:
-    """A point's squared distance to each of the ``k`` points in a SQL array."""
-    return [" + ".join(f"pow({axis} - {centres}[{n}][{i}], 2)" for i, axis in enumerate(AXES)) for n in range(k)]
+def _least(distances: Sequence[str]) -> str:
+    return f"least({', '.join(distances)}, 1e100)"
 
 
-def _nearest(centres: str, k: int) -> str:
-    distances = f"array({', '.join(_distances(centres, k))})"
-    return f"int(array_position({distances}, array_min({distances})) - 1)"
+def _nearest(distances: Sequence[str]) -> str:
+    """The place of the first least distance."""
+    return f"CASE {_least(distances)} {' '.join(f'WHEN {it} THEN {place}' for place, it in enumerate(distances))} END"
 
 
 def _beside(points: DataFrame, k: int, **centres: dict[int, Centres]) -> DataFrame:
-    """Each point once for every ``start``, with its ``centres``. The generated code is the same for any values."""
-    starts = [
-        f"struct({start} AS start, "
-        + ", ".join(f"{_constant((given[start] + [_NOWHERE] * k)[:k])} AS {name}" for name, given in centres.items())
-        + ")"
-        for start in centres["now"]
-    ]
-    return points.selectExpr("*", f"inline(array({', '.join(starts)}))")
+    """Each point once for every ``start``, with the ``_cluster`` and ``_distance`` of each named set of its centres.
+
+    The centres are rows of a constant, so the generated code is the same for any values.
+    """
+    starts, distances, found = {start: [f"{start} AS start"] for start in centres["now"]}, {}, {}
+    for name, given in centres.items():
+        own = {f"{name}{n}": [f"{name}{n}_{axis}" for axis in AXES] for n in range(k)}
+        for start, fields in starts.items():
+            values = zip(chain(*given[start], *[_NOWHERE] * k), chain(*own.values()))
+            fields += [f"{literal(value)} AS {column}" for value, column in values]
+        distances |= {column: _distance(centre) for column, centre in own.items()}
+        found |= {f"{name}_cluster": _nearest(list(own)), f"{name}_distance": _least(list(own))}
+    rows = ", ".join(f"struct({', '.join(fields)})" for fields in starts.values())
+    return points.selectExpr("*", f"inline(array({rows}))").select("*", *named(**distances)).select(
+        "*", *named(**found)
+    )
 
 
 def _filled_up(points: DataFrame, starts: dict[int, Centres], k: int) -> dict[int, Centres]:
     """Give each start ``k`` centres, or all distinct points. Tickets are drawn by squared distance to those it has."""
     starts, short = dict(starts), {start: centres for start, centres in starts.items() if len(centres) < k}
     while short:
-        chance = f"least({', '.join(_distances('now', k))}, 1e100)"
-        wait = f"-log((shiftrightunsigned(xxhash64(draw, start, now), 12) + 0.5D) / {2**52}) / chance"
+        turn = min(map(len, short.values()))
+        wait = f"-log((shiftrightunsigned(xxhash64(draw, start, {turn}), 12) + 0.5D) / {2**52}) / now_distance"
         drawn = (
             _beside(points, k, now=short)
-            .selectExpr("*", f"{chance} AS chance")
-            .where("chance > 1e-24")
+            .where("now_distance > 1e-22")
             .groupBy("start")
             .agg(*named(**{axis: f"min_by({axis}, {wait})" for axis in AXES}))
         )
@@ -77,17 +86,17 @@ def _best_start(points: DataFrame, k: int, starts: int) -> tuple[Centres, Centre
     """The centres that define the cheapest start's clusters, and those clusters' means; None without points."""
     before = {start: [] for start in range(starts)}
     now, settled = {start: centres for start, centres in _filled_up(points, before, k).items() if centres}, []
+    # Rounding hides the order in which partial sums were added, so reruns take the same steps.
+    summary = named(
+        mean=f"array({', '.join(f'round(avg({axis}), 12)' for axis in AXES)})",
+        tickets="count(*)",
+        moved="count_if(now_cluster <> before_cluster)",
+        cost="sum(now_distance)",
+    )
     while now:
-        # Rounding hides the order in which partial sums were added, so reruns take the same steps.
-        summary = named(
-            mean=f"array({', '.join(f'round(avg({axis}), 12)' for axis in AXES)})",
-            tickets="count(*)",
-            moved=f"count_if(cluster <> {_nearest('before', k)})",
-            cost=f"sum(least({', '.join(_distances('now', k))}, double('inf')))",
-        )
-        assigned = _beside(points, k, now=now, before=before).selectExpr("*", f"{_nearest('now', k)} AS cluster")
+        assigned = _beside(points, k, now=now, before=before)
         found, unsettled = defaultdict(list), {}
-        for row in sorted(assigned.groupBy("start", "cluster").agg(*summary).collect()):
+        for row in sorted(assigned.groupBy("start", "now_cluster").agg(*summary).collect()):
             found[row.start].append(row)
         for start, clusters in found.items():
             tickets, moved, cost = (sum(row[name] for row in clusters) for name in ("tickets", "moved", "cost"))
@@ -119,11 +128,13 @@ class WorkloadClusters:
 
     def assign(self, tickets: DataFrame) -> DataFrame:
         """Add the standardized ``AXES``, ``workload_cluster`` and the ``squared_distance`` to its mean."""
-        distances = _distances(_constant(self.means), len(self.means))
+        to_centres, to_means = (
+            [_distance(list(map(literal, it))) for it in some] for some in (self.centres, self.means)
+        )
         return (
             tickets.select("*", *self.axes)
-            .selectExpr("*", f"{_nearest(_constant(self.centres), len(self.centres))} AS workload_cluster")
-            .selectExpr("*", f"array({', '.join(distances)})[workload_cluster] AS squared_distance")
+            .selectExpr("*", f"{_nearest(to_centres)} AS workload_cluster")
+            .selectExpr("*", f"array({', '.join(to_means)})[workload_cluster] AS squared_distance")
         )
 
 
