@@ -13,7 +13,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from caseflow.errors import InvalidSettingError
 from caseflow.functions.sql import literal, one_of
@@ -153,9 +152,14 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 def filter_languages(
     documents: DataFrame, model: LanguageModel, wanted: Sequence[str] | None = None, min_score: float = 0.4
 ) -> DataFrame:
-    """The rows, unchanged, whose main language is ``wanted`` (by default any known one) and reaches ``min_score``."""
+    """The rows, unchanged, whose main language is ``wanted`` (by default any known one) and reaches ``min_score``.
+
+    A model that knows no language has no grounds to reject a text, so by default all with a letter then stay.
+    """
+    if wanted is None and not model.languages:
+        return documents.where(r"text RLIKE r'\p{L}'")
     is_wanted = one_of("guess.lang", model.languages if wanted is None else wanted)
-    passes = F.expr(f"exists(array(guess), guess -> {is_wanted} AND guess.score >= {literal(float(min_score))})")
+    passes = f"{is_wanted} AND guess.score >= {literal(float(min_score))}"
     return unwrapped(_with_guess(documents, model).where(passes))
 
 

@@ -69,15 +69,18 @@ def test_whole_texts_decide_and_those_without_letters_are_undetermined(spark, mo
     assert [row.score for row in found] == pytest.approx([0, 0, 0, 1, 0.75, 0.75], abs=0.01)
 
 
-def test_the_filter_keeps_rows_as_they_are(spark, model):
+def test_the_filter_keeps_rows_as_they_are_and_labels_each_once(spark, model, capsys):
     rows = documents(
         spark, [text_in("north", 30), text_in("east", 30), " ".join(text_in(it, 30) for it in LETTERS), None]
     )
     assert_same_rows(filter_languages(rows, model), rows.where("doc_id < 2"))
     assert_same_rows(filter_languages(rows, model, wanted=["east"]), rows.where("doc_id = 1"))
+    filter_languages(rows, model).explain()
+    assert capsys.readouterr().out.count("in_portions(") == 1
 
 
 def test_without_labels_everything_is_undetermined_and_no_rows_give_no_rows(spark, model):
     untaught = train_language_model(frame(spark, "doc_id long, text string, lang string", []))
     assert identify_languages(documents(spark, ["words"]), untaught).first().lang_pred == "und"
+    assert [row.text for row in filter_languages(documents(spark, ["é", "1", None]), untaught).collect()] == ["é"]
     assert identify_languages(documents(spark, []), model).isEmpty()
