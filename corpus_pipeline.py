@@ -16,7 +16,7 @@ from caseflow.storage.scratch import keeps_only_result
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter, null ones included, and those in which no known language prevails.
 
-    The languages are learned from the documents that name theirs, so if none does, all are dropped.
+    The languages are learned from the documents that name theirs. If none does, all with a letter stay.
     """
     return languages.filter_languages(docs, languages.train_language_model(docs))
 
