@@ -14,6 +14,7 @@ from caseflow.operators.encoding import routing_groups
 from caseflow.operators.evaluation import breach_roc_auc, routing_accuracy
 from caseflow.operators.models import IntakeModels, TreeSettings
 from caseflow.operators.split import IS_TEST
+from caseflow.queries import prediction
 from caseflow.schema import INTAKE_NUMBERS, INTAKE_TEXT
 from caseflow.storage.scratch import materialize
 from tests import brute_force, made_up
@@ -91,6 +92,12 @@ def test_every_half_year_of_the_backtest_ranks_its_tickets_well(modelled):
             assert period.period_auc.iloc[0] >= 0.66
 
 
+@pytest.mark.parametrize("query", [prediction.boosted_routing, prediction.rolling_backtest])
+def test_there_are_no_rows_without_training_tickets(spark, tmp_path, modelled, query):
+    found = query(spark, made_up.write_data_folder(tmp_path, incident_log=made_up.numbered([made_up.update("A")])))
+    assert found.isEmpty() and found.dtypes == modelled[query.__name__].dtypes
+
+
 def test_the_backtest_knows_only_what_was_known_at_the_time(spark):
     def on(day: str | None, number: str, state: str | None, **cells) -> dict:
         time = day and datetime.fromisoformat(day).strftime("%d/%m/%Y %H:%M")
