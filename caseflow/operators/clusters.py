@@ -60,9 +60,8 @@ def _beside(points: DataFrame, k: int, **centres: dict[int, Centres]) -> DataFra
         distances |= {column: _distance(centre) for column, centre in own.items()}
         found |= {f"{name}_cluster": _nearest(list(own)), f"{name}_distance": _least(list(own))}
     rows = ", ".join(f"struct({', '.join(fields)})" for fields in starts.values())
-    return points.selectExpr("*", f"inline(array({rows}))").select("*", *named(**distances)).select(
-        "*", *named(**found)
-    )
+    copies = points.selectExpr("*", f"inline(array({rows}))")
+    return copies.select("*", *named(**distances)).select("*", *named(**found))
 
 
 def _filled_up(points: DataFrame, starts: dict[int, Centres], k: int) -> dict[int, Centres]:
