@@ -122,7 +122,7 @@ def _postings(batch: pa.RecordBatch, width: int, buckets: int, common: Broadcast
         keys[is_common] = places[is_common]
         bucket[is_common] = ~(scrambled(owners[is_common]) % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket.astype(np.min_scalar_type(-buckets)), kind="stable")
-    bucket, owners = bucket[order], owners[order]
+    bucket, owners = bucket.astype(np.int32)[order], owners[order]
     firsts = np.flatnonzero(_starts_of_runs(bucket))
     steps, lengths = np.diff(owners, prepend=0), np.diff(firsts, append=len(bucket))
     steps[firsts] = owners[firsts]
@@ -156,15 +156,16 @@ def shared_cells(documents: DataFrame, width: int, total_shingles: int) -> DataF
     and the rare shingles that share a key pass for one.
     """
     spark = documents.sparkSession
-    buckets = max(total_shingles // BUCKET_SHINGLES + 1, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(total_shingles // BUCKET_SHINGLES + 1, 4 * partitions)
     common = spark.sparkContext.broadcast(_common_shingles(documents, width, max(total_shingles / buckets, 1)))
     postings = map_texts(
         documents,
         partial(_postings, width=width, buckets=buckets, common=common),
-        "bucket long, keys binary, steps binary",
+        "bucket int, keys binary, steps binary",
     )
     cells = map_groups(
-        postings,
+        postings.repartitionById(partitions, "bucket"),
         ["bucket"],
         partial(_cells_of_bucket, common=common),
         "doc_id long, cell long, holders long, shingles long",
