@@ -9,14 +9,16 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from caseflow.llm.arrays import Words, from_binary, offsets_of
 
-# Each Python worker remembers the ids of this many words of up to this length, in about 150 MB.
-_REMEMBERED_WORDS, _REMEMBERED_LENGTH = 1_000_000, 40
+# Each Python worker remembers words and their ids until they take this much. That is about a million words.
+_REMEMBERED_BYTES = 40 * 2**20
+_MAX_CHUNKS = 64
 
-_ENCODED_AT_ONCE = 4_096
+_ENCODED_AT_ONCE = 1_024
 
 # A text that is encoded differently from its words if the tokenizer sees white space at all.
 _PROBE = " Of the  two,\tone's\r\nleft . 12 3 "
@@ -30,14 +32,14 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._drops_white_space = self._encoded([_PROBE])[0] == b"".join(self._encoded(_PROBE.split()))
-        self._known: dict[str, bytes] = {}
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, with no special tokens added, and how many each has. Null has none."""
         if not self._drops_white_space:
             return from_binary(pa.array(self._encoded(texts.fill_null("").to_pylist()), pa.binary()), np.uint32)
         words = Words.of(texts)
-        ids, lengths = from_binary(self._looked_up(words.vocabulary.to_pylist()).take(words.codes), np.uint32)
+        ids, lengths = from_binary(self._looked_up(words.vocabulary).take(words.codes), np.uint32)
         return ids, np.diff(offsets_of(lengths)[offsets_of(words.counts)])
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
@@ -47,14 +49,19 @@ class Encoder:
             for encoding in self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
         ]
 
-    def _looked_up(self, words: list[str]) -> pa.Array:
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(missing, self._encoded([words[place] for place in missing])):
-            found[place] = ids
-            if len(self._known) < _REMEMBERED_WORDS and len(words[place]) <= _REMEMBERED_LENGTH:
-                self._known[words[place]] = ids
-        return pa.array(found, pa.large_binary())
+    def _looked_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, from memory where possible."""
+        places = pc.index_in(self._known["word"], words)
+        found = self._known["ids"].filter(places.is_valid())
+        places = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), places)
+        new_words = words.take(missing)
+        new_ids = pa.array(self._encoded(new_words.to_pylist()), pa.binary())
+        if len(missing) and self._known.nbytes < _REMEMBERED_BYTES:
+            self._known = pa.concat_tables([self._known, pa.table([new_words, new_ids], schema=self._known.schema)])
+            if self._known["word"].num_chunks > _MAX_CHUNKS:
+                self._known = self._known.combine_chunks()
+        return pa.concat_arrays([*found.chunks, new_ids]).take(np.argsort(np.concatenate([places, missing])))
 
 
 @lru_cache(maxsize=1)
