@@ -204,7 +204,8 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
         For each row ``doc_id``, ``n_shingles`` and ``component_id``, the least id in its group.
     """
     join = _Join(documents, similarity)
-    found = connected_components(join.links_near_pivots().drop("similarity"))
+    # Links are stored first, since a task that both found and merged them would need two Python workers.
+    found = connected_components(materialize(join.links_near_pivots().drop("similarity"), "links"))
     rest = materialize(join.links_between(found).drop("similarity").union(found), "links")
     return with_component(join.members, connected_components(rest), "representative").selectExpr(
         "doc_id", "size AS n_shingles", "component AS component_id"
