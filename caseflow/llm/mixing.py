@@ -96,5 +96,6 @@ def mix_sources(documents: DataFrame, weights: Weights, **options: float) -> Dat
     """The mix itself: each row, with all its columns, as many times as ``plan_mix`` takes it."""
     key = "struct(doc_id, source)"
     taken = plan_mix(documents, weights, **options).where("copies > 0").selectExpr(f"{key} AS key", "copies")
-    rows = wrapped(documents, key=key).join(taken, "key")
+    # The plan has a row for each document, so it is never broadcast, however well it compresses.
+    rows = wrapped(documents, key=key).join(taken.hint("merge"), "key")
     return unwrapped(rows.selectExpr(RECORD, "explode(sequence(1, copies))"))

@@ -55,6 +55,7 @@ def test_the_mix_repeats_whole_rows(spark):
     mixed = mix_sources(documents, {"rare": 1.0})
     assert mixed.columns == documents.columns
     assert Counter(row[:3] for row in mixed.collect()) == {rows[0]: 6, rows[2]: 3}
+    assert "Broadcast" not in mixed._jdf.queryExecution().executedPlan().toString()
 
 
 def test_no_documents_give_no_rows_and_bad_weights_fail(spark):
