@@ -26,6 +26,8 @@ from caseflow.storage.scratch import keeps_only_result, materialize
 # Weights by source name, or a pattern that repeats over the sources in code-point order, null last.
 Weights = Mapping[str | None, float] | Sequence[float]
 
+_NEW_ROW_ID = "monotonically_increasing_id()"
+
 
 def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
     numbered = OrderedGroups.computed_once(sources, [], ["source"]).numbered("source_no")
@@ -53,25 +55,13 @@ def _words_per_weight(sources: DataFrame, limit: str, total_share: float) -> flo
 
 
 @keeps_only_result
-def plan_mix(
-    documents: DataFrame, weights: Weights, max_repeats: int = 3, total_share: float = 1.0, seed: int = SEED
-) -> DataFrame:
-    """Decide how many copies of each document the mix takes.
-
-    The sources share ``total_share`` times the words of all documents by ``weights``. No target is above
-    ``max_repeats`` times its source's size; the excess goes to the other sources, again by weight.
-
-    A null text has size 0, null is a source like any other, and a source that a mapping lacks has weight 0.
-    Rows with the same ``doc_id`` and source, null or not, count as one document of their summed size. Equal
-    sizes are ordered by a hash of the id, so reruns agree. Other columns are ignored, and no documents give no rows.
-
-    Returns:
-        ``doc_id``, ``source``, ``size`` in words, the source's ``source_size`` and ``target``, and ``copies``.
-    """
+def _plan_rows(rows: DataFrame, weights: Weights, max_repeats: int, total_share: float, seed: int) -> DataFrame:
+    """The result of ``plan_mix`` for wrapped documents, with the unique ``row_id`` that each of them brings."""
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(values) < 0 or max_repeats < 1 or total_share < 0:
         raise InvalidSettingError("give weights and a total share of at least 0, and allow at least one repeat")
-    sized = materialize(documents.groupBy("doc_id", "source").agg(*named(size=f"sum({word_count('text')})")), "sizes")
+    measures = named(size=word_count(f"{RECORD}.text"), digest=f"xxhash64({RECORD}.text)")
+    sized = materialize(rows.select("row_id", f"{RECORD}.doc_id", f"{RECORD}.source", *measures), "sizes")
     sources = _weighted(sized.groupBy("source").agg(*named(source_size="sum(size)")), weights)
     limit = f"source_size * {max_repeats}"
     target = f"least(double({limit}), weight * {literal(_words_per_weight(sources, limit, float(total_share)))})"
@@ -81,7 +71,7 @@ def plan_mix(
     lined_up = OrderedGroups(
         targets.attach(sized.selectExpr("*", "struct(source) AS key")),
         ["source_no"],
-        ["size", f"xxhash64({seed}, doc_id)", "doc_id"],
+        ["size", f"xxhash64({seed}, doc_id)", "digest", "row_id"],
         FINE_SEGMENT_ROWS,
     ).numbered("place")
 
@@ -89,13 +79,39 @@ def plan_mix(
     due = ratio_or_zero("target", "source_size")
     crossed = f"floor({{}} * ({due} % 1) + {uniform(str(seed), 'source')})".format
     copies = f"int(floor({due}) + {crossed('place')} - {crossed('(place - 1)')})"
-    return lined_up.selectExpr("doc_id", "source", "size", "source_size", "target", f"{copies} AS copies")
+    return lined_up.selectExpr("row_id", "doc_id", "source", "size", "source_size", "target", f"{copies} AS copies")
 
 
-def mix_sources(documents: DataFrame, weights: Weights, **options: float) -> DataFrame:
+def plan_mix(
+    documents: DataFrame, weights: Weights, max_repeats: int = 3, total_share: float = 1.0, seed: int = SEED
+) -> DataFrame:
+    """Decide how many copies of each document the mix takes.
+
+    The sources share ``total_share`` times the words of all documents by ``weights``. No target is above
+    ``max_repeats`` times its source's size; the excess goes to the other sources, again by weight.
+
+    A null text has size 0, null is a source like any other, and a source that a mapping lacks has weight 0.
+    Every row is a document, even if its ``doc_id`` is null or repeated. Equal sizes are ordered by hashes of
+    the id and the text, so reruns agree. Other columns are ignored, and no documents give no rows.
+
+    Returns:
+        ``doc_id``, ``source``, ``size`` in words, the source's ``source_size`` and ``target``, and ``copies``.
+    """
+    return _plan_rows(wrapped(documents, row_id=_NEW_ROW_ID), weights, max_repeats, total_share, seed).drop("row_id")
+
+
+def _with_lasting_ids(documents: DataFrame) -> DataFrame:
+    """Wrapped rows with a unique ``row_id`` that every read repeats. Unless ``doc_id`` is one, they are stored."""
+    if documents.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
+        return wrapped(documents, row_id="doc_id")
+    return materialize(wrapped(documents, row_id=_NEW_ROW_ID), "identified")
+
+
+def mix_sources(
+    documents: DataFrame, weights: Weights, max_repeats: int = 3, total_share: float = 1.0, seed: int = SEED
+) -> DataFrame:
     """The mix itself: each row, with all its columns, as many times as ``plan_mix`` takes it."""
-    key = "struct(doc_id, source)"
-    taken = plan_mix(documents, weights, **options).where("copies > 0").selectExpr(f"{key} AS key", "copies")
+    rows = _with_lasting_ids(documents)
+    taken = _plan_rows(rows, weights, max_repeats, total_share, seed).where("copies > 0").select("row_id", "copies")
     # The plan has a row for each document, so it is never broadcast, however well it compresses.
-    rows = wrapped(documents, key=key).join(taken.hint("merge"), "key")
-    return unwrapped(rows.selectExpr(RECORD, "explode(sequence(1, copies))"))
+    return unwrapped(rows.join(taken.hint("merge"), "row_id").selectExpr(RECORD, "explode(sequence(1, copies))"))

@@ -58,6 +58,19 @@ def test_the_mix_repeats_whole_rows(spark):
     assert "Broadcast" not in mixed._jdf.queryExecution().executedPlan().toString()
 
 
+def test_rows_that_share_an_id_or_have_none_are_sampled_one_by_one(spark):
+    rows = [([None, 7, n][n % 3], "web", f"text {n % 250}") for n in range(900)]
+    documents = frame(spark, SCHEMA, rows)
+    plan = plan_mix(documents, (1,), total_share=0.5).collect()
+    assert Counter((row.doc_id, row.size) for row in plan) == Counter((row[0], 2) for row in rows)
+
+    mixed = mix_sources(documents.repartition(3), (1,), total_share=0.5).collect()
+    taken = Counter(row.doc_id for row in mixed)
+    assert taken == Counter(row.doc_id for row in plan if row.copies)
+    assert (taken.total(), taken[None], taken[7]) == (450, 150, 150)
+    assert Counter(map(tuple, mixed)) <= Counter(rows)
+
+
 def test_no_documents_give_no_rows_and_bad_weights_fail(spark):
     assert mix_sources(frame(spark, SCHEMA, []), (1,)).isEmpty()
     with pytest.raises(InvalidSettingError):
