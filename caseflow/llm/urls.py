@@ -3,13 +3,17 @@
 FP-growth finds the token combinations that are frequent among the URLs labelled bad. Each is then counted
 over all labelled URLs, and those with enough support and confidence become rules. Rules are matched through
 an inverted index: a URL meets only those whose rarest token it has.
+
+FP-growth lists every subset of a frequent basket, so its work doubles with each token. The combinations in
+long URLs are therefore grown a token at a time instead, and only while they may still become a rule.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -21,6 +25,7 @@ from caseflow.functions.sql import evaluated_once, literal, named
 from caseflow.llm.records import unwrapped, wrapped
 from caseflow.llm.text_sql import lower_words
 from caseflow.operators.joins import Lookup
+from caseflow.operators.scalars import fetch_overall
 from caseflow.storage.scratch import keeps_only_result, materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -53,8 +58,7 @@ class Mining:
         min_count: The least number of them, which keeps chance out of small samples.
         min_confidence: The least share of bad ones among the labelled URLs that have it.
         max_length: The most tokens in a rule.
-        basket_tokens: FP-growth combines this many of a URL's frequent tokens, those most often bad. It lists
-            every subset of a frequent basket, so its work doubles with each one. Counting and matching use all tokens.
+        basket_tokens: A URL with more frequent tokens than this is too long for FP-growth. It changes no result.
     """
 
     min_support: float = 0.002
@@ -90,45 +94,109 @@ def url_tokens(url: str) -> str:
     return f"sort_array(array_distinct(concat({', '.join(marked)})))"
 
 
-def _matches(baskets: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each of the distinct ``baskets`` with every rule whose ``items`` are all among its ``tokens``.
+def _postings(baskets: DataFrame) -> DataFrame:
+    """A row for each ``token`` of distinct ``baskets``.
 
-    The tokens are replaced by their digest, ``basket``, so those of a long URL are not copied for each of them.
+    The ``tokens`` are replaced by their digest, ``basket``, so those of a long URL are not copied for each of them.
     """
     keyed = baskets.selectExpr("*", evaluated_once(basket=_BASKET))
-    postings = keyed.selectExpr("* EXCEPT (tokens)", "explode(tokens) AS token")
+    return keyed.selectExpr("* EXCEPT (tokens)", "explode(tokens) AS token")
+
+
+def _matches(baskets: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each ``basket`` of the distinct ``baskets`` with every rule whose ``items`` are all among its ``tokens``."""
+    postings = _postings(baskets)
     met = Lookup(rules, ["index_token"]).attach(postings.withColumnRenamed("token", "index_token"), "inner")
     found = met.selectExpr("*", "explode(items) AS token").join(postings, ["basket", "token"], "semi")
     return found.groupBy(*met.columns).count().where("count = size(items)").drop("count")
 
 
-def _frequent_combinations(labelled: DataFrame, baskets: DataFrame, mining: Mining) -> DataFrame:
-    """The combinations of tokens that enough bad URLs have, each with its rarest token."""
-    bad_urls = max(labelled.where("is_bad").count(), 1)
-    least = max(mining.min_count, mining.min_support * bad_urls)
-    frequent = Lookup(
-        baskets.selectExpr("explode(tokens) AS token", "urls", "bad")
-        .groupBy("token")
-        .agg(*named(token_urls="sum(urls)", token_bad="sum(bad)"))
-        .where(f"token_bad >= {literal(least)}"),
-        ["token"],
-    )
-    ranked = "sort_array(collect_list(struct(token_urls / token_bad AS rank, token))).token"
-    transactions = (
-        frequent.attach(labelled.where("is_bad").selectExpr("row_id", "explode(tokens) AS token"), "inner")
-        .groupBy("row_id")
-        .agg(*named(items=f"slice({ranked}, 1, {mining.basket_tokens})"))
-    )
-    transactions = materialize(transactions, "transactions")
-    if held := transactions.count():
-        partitions = int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        miner = FPGrowth(minSupport=min((least - 1e-6) / held, 1.0), numPartitions=partitions)
-        transactions = miner.fit(transactions).freqItemsets
-    members = transactions.where(f"size(items) <= {mining.max_length}").selectExpr(
-        "sort_array(items) AS items", "explode(items) AS token"
-    )
-    rarest = "min(struct(token_urls, token)).token"
-    return frequent.attach(members, "inner").groupBy("items").agg(*named(index_token=rarest))
+class _Search:
+    """The search for rules among the tokens that enough bad URLs have.
+
+    A combination either occurs in a long bad URL or has all its support in short ones, so the two ways
+    of searching together miss no shortest rule.
+    """
+
+    def __init__(self, labelled: DataFrame, mining: Mining):
+        self._mining = mining
+        baskets = labelled.groupBy("tokens").agg(*named(urls="count(*)", bad="count_if(is_bad)"))
+        self._baskets = materialize(baskets, "baskets")
+        bad = labelled.where("is_bad")
+        self._least = max(mining.min_count, mining.min_support * bad.count(), 1)
+        self._frequent = Lookup(
+            self._baskets.selectExpr("explode(tokens) AS token", "urls", "bad")
+            .groupBy("token")
+            .agg(*named(token_urls="sum(urls)", token_bad="sum(bad)"))
+            .where(f"token_bad >= {literal(self._least)}"),
+            ["token"],
+        )
+        held = self._frequent.matching(bad.selectExpr("row_id", "explode(tokens) AS token"))
+        transactions = held.groupBy("row_id").agg(*named(tokens="sort_array(collect_list(token))"))
+        self._transactions = materialize(transactions.select("tokens"), "transactions")
+        self._is_short = f"size(tokens) <= {mining.basket_tokens}"
+        self._short_urls, self._long_urls = fetch_overall(
+            self._transactions, short=f"count_if({self._is_short})", long=f"count_if(NOT {self._is_short})"
+        )
+
+    def _supported(self, combinations: DataFrame) -> DataFrame:
+        """Count combinations over all labelled URLs, and keep those with enough ``support``.
+
+        One ``is_promising`` if it occurs in a basket that is bad often enough. Otherwise no longer one is confident.
+        """
+        members = self._frequent.attach(combinations.selectExpr("*", "explode(items) AS token"), "inner")
+        indexed = members.groupBy(*combinations.columns).agg(*named(index_token="min(struct(token_urls, token)).token"))
+        measures = named(
+            support="sum(bad)",
+            matched="sum(urls)",
+            is_confident=ratio_is("sum(bad)", "sum(urls)", ">=", self._mining.min_confidence),
+            is_promising=f"any({ratio_is('bad', 'urls', '>=', self._mining.min_confidence)})",
+        )
+        counted = _matches(self._baskets, indexed).groupBy(*indexed.columns).agg(*measures)
+        return counted.where(f"support >= {literal(self._least)}")
+
+    def _in_short_urls(self) -> DataFrame:
+        found = self._transactions.where(self._is_short).toDF("items")
+        if self._short_urls:
+            partitions = int(found.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            miner = FPGrowth(minSupport=min((self._least - 1e-6) / self._short_urls, 1.0), numPartitions=partitions)
+            found = miner.fit(found).freqItemsets.where(f"size(items) <= {self._mining.max_length}")
+        return self._supported(found.selectExpr("sort_array(items) AS items"))
+
+    def _in_long_urls(self) -> Iterator[DataFrame]:
+        """The combinations of each length in turn, every one a *stem* followed by a later token of the same URL.
+
+        Nothing grows from a rule, nor from a combination whose last token excluded no URL: a shorter rule would do.
+        """
+        if not self._long_urls:
+            return
+        long = materialize(self._transactions.where(f"NOT {self._is_short}").distinct(), "long")
+        members = _postings(long)
+        grown = members.selectExpr("array(token) AS items", "bigint(NULL) AS stem_matched")
+        while True:
+            counted = materialize(self._supported(grown.distinct()), "grown")
+            yield counted
+            stems = counted.where(
+                f"""size(items) < {self._mining.max_length} AND is_promising AND NOT is_confident
+                AND NOT matched <=> stem_matched"""
+            )
+            if stems.isEmpty():
+                return
+            grown = (
+                _matches(long, stems.select("items", "index_token", "matched"))
+                .join(members, "basket")
+                .where("token > array_max(items)")
+                .selectExpr("array_append(items, token) AS items", "matched AS stem_matched")
+            )
+
+    def confident(self) -> DataFrame:
+        """Rules with enough support and confidence, all the shortest ones among them."""
+        rules = [
+            counted.where("is_confident").select("items", "index_token", "support", "matched")
+            for counted in (self._in_short_urls(), *self._in_long_urls())
+        ]
+        distinct = reduce(DataFrame.union, rules).distinct()
+        return distinct.selectExpr("* EXCEPT (matched)", "support / matched AS confidence")
 
 
 @keeps_only_result
@@ -136,7 +204,7 @@ def mine_rules(labels: DataFrame, mining: Mining = Mining()) -> DataFrame:
     """Mine blocking rules from rows of ``url`` and ``is_bad``.
 
     Rows without a label are ignored, and each repeated row counts. A rule is left out if a shorter one
-    already blocks all that it would. Without bad rows there are no rules.
+    already blocks all that it would. All tokens of a URL count, however long it is. No bad rows give no rules.
 
     Returns:
         The sorted tokens of each rule as ``items``, its ``index_token``, its ``support`` in bad URLs and
@@ -145,16 +213,7 @@ def mine_rules(labels: DataFrame, mining: Mining = Mining()) -> DataFrame:
     tokenized = labels.where("is_bad IS NOT NULL").select(
         "is_bad", *named(tokens=url_tokens("url"), row_id="monotonically_increasing_id()")
     )
-    labelled = materialize(tokenized, "labelled")
-    baskets = materialize(labelled.groupBy("tokens").agg(*named(urls="count(*)", bad="count_if(is_bad)")), "baskets")
-    confident = materialize(
-        _matches(baskets, _frequent_combinations(labelled, baskets, mining))
-        .groupBy("items", "index_token")
-        .agg(*named(support="sum(bad)", urls="sum(urls)"))
-        .where(ratio_is("support", "urls", ">=", mining.min_confidence))
-        .selectExpr("items", "index_token", "support", "support / urls AS confidence"),
-        "rules",
-    )
+    confident = materialize(_Search(materialize(tokenized, "labelled"), mining).confident(), "rules")
     implied = _matches(confident.selectExpr("items AS tokens", "items AS longer"), confident).where("items <> longer")
     return confident.join(implied.selectExpr("longer AS items"), "items", "anti")
 

@@ -37,20 +37,40 @@ def rules(spark):
     return mine_rules(with_clashes(frame(spark, LABELS, labelled(0, 3_000) + odd)), Mining(min_count=10))
 
 
-def test_mined_rules_are_the_shortest_confident_combinations(rules):
+def shortest_rules(rows: list[tuple[str, bool]]) -> list[tuple[list[str], int, float]]:
+    """By counting every combination: the items, support and confidence of each rule with a support of 10."""
     seen, bad = Counter(), Counter()
-    for url, is_bad in labelled(0, 3_000):
+    for url, is_bad in rows:
         words = re.findall("[a-z]+", url)[1:]
         tokens = sorted([f"host:{word}" for word in words[:2]] + [f"path:{word}" for word in words[2:]])
         for items in (items for length in (1, 2, 3) for items in combinations(tokens, length)):
             seen[items] += 1
             bad[items] += is_bad
-    confident = [items for items in seen if bad[items] >= max(10, 0.7 * seen[items])]
+    confident = [items for items in seen if bad[items] >= 10 and 10 * bad[items] >= 7 * seen[items]]
     shortest = [items for items in confident if not any(set(other) < set(items) for other in confident)]
-    assert sorted(shortest) == [("host:casino",), ("path:free", "path:pills")]
-    assert_same_rows(
-        rules.drop("index_token"), [(list(items), bad[items], bad[items] / seen[items]) for items in shortest]
-    )
+    return [(list(items), bad[items], bad[items] / seen[items]) for items in sorted(shortest)]
+
+
+def test_mined_rules_are_the_shortest_confident_combinations(rules):
+    expected = shortest_rules(labelled(0, 3_000))
+    assert [rule[0] for rule in expected] == [["host:casino"], ["path:free", "path:pills"]]
+    assert_same_rows(rules.drop("index_token"), expected)
+
+
+def test_no_rule_is_lost_in_long_urls(spark):
+    chance, rows = random.Random(0), []
+    for _ in range(1_200):
+        path = chance.sample("abcdefghijklmnopqrst", chance.choice([2, 3, 4, 11, 12]))
+        rows.append((f"https://big.test/{'/'.join(path)}", set("ab") <= set(path) or set("rst") <= set(path)))
+    # 'u' and 'v' reach their support only in short and long URLs together, and are those URLs' least telling tokens.
+    rows += [("https://big.test/u/v", True), (f"https://big.test/{'/'.join('cdefghijklmnouv')}", True)] * 5
+    rows += [("https://big.test/u", False), ("https://big.test/v", False)] * 200
+    expected = shortest_rules(rows)
+    assert all([f"path:{word}" for word in words] in [rule[0] for rule in expected] for words in ("ab", "rst", "uv"))
+
+    endless = f"x://disputed?{prose('disputed', 5_000).replace(' ', '&')}"
+    mined = mine_rules(frame(spark, LABELS, rows + [(endless, True), (endless, False)] * 10), Mining(min_count=10))
+    assert_same_rows(mined.drop("index_token"), expected)
 
 
 def test_held_out_urls_are_judged_well(spark, rules):
