@@ -8,8 +8,11 @@ from caseflow.plans import refresh
 from caseflow.plans.scoring import Scorer
 from caseflow.queries import data
 from caseflow.storage import files
+from caseflow.storage.tables import Output, Table
+from caseflow.storage.workspace import Workspace
 from tests import brute_force, made_up
 from tests.compare import assert_matches_plain_sql, assert_same_rows, rows_of, run_plain_sql
+from tests.job_log import logged_jobs
 from tests.made_up import update
 
 
@@ -84,3 +87,17 @@ def test_the_open_queue_holds_the_open_tickets_of_the_merged_log(spark, data_dir
     )
     rules = finished_run.rules.read().collect()
     assert_same_rows(map(tuple, queue), [(*row, *brute_force.queue_texts(row, rules)) for row in scored.collect()])
+
+
+@pytest.mark.parametrize(("session", "is_narrowed"), [("spark", True), ("strained_spark", False)])
+def test_the_open_queue_aggregates_the_log_once(request, finished_run, tmp_path, session, is_narrowed):
+    spark = request.getfixturevalue(session)
+    workspace = Workspace(spark, str(tmp_path / "workspace"))
+    workspace.models, workspace.rules = Output(spark, finished_run.models.path), Table(spark, finished_run.rules.path)
+    finished = [update("done"), update("done", 1, closed_at=made_up.log_time(1))]
+    refresh.store_log(made_up.raw_log(spark, update("open", resolved_at="soon"), update("?"), *finished), workspace)
+    with logged_jobs(spark, tmp_path) as jobs:
+        refresh.refresh_open_queue(workspace)
+    (plan,) = [plan for plan in jobs.plans if "partial_min(concat(place" in plan]
+    assert ("LeftSemi" in plan) == is_narrowed
+    assert rows_of(workspace.open_queue.read().select("ticket_id")) == [("open",)]
