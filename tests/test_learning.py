@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -19,6 +20,7 @@ from caseflow.schema import INTAKE_NUMBERS, INTAKE_TEXT
 from caseflow.storage.scratch import materialize
 from tests import brute_force, made_up
 from tests.compare import assert_same_rows, run_plain_sql
+from tests.job_log import logged_jobs
 
 
 def planted_tickets(spark, count: int, categories: int):
@@ -68,6 +70,21 @@ def test_no_leaf_holds_fewer_tickets_than_the_least():
     assert 25 <= sizes[sizes > 0].min() < 40
 
 
+@pytest.mark.parametrize("depth", [1, 3, 6, 9])
+def test_testing_whole_columns_finds_the_same_leaves_as_following_each_row(depth):
+    chance = np.random.default_rng(depth)
+    bins = chance.integers(0, kernels.BINS, (500, 15)).astype(np.int8)
+    splits = chance.integers(0, 15, 2**depth), chance.integers(0, kernels.BINS, 2**depth).astype(np.int8)
+    assert kernels.slots_by_column(bins.T.copy(), *splits).tolist() == kernels.bottom_slots(bins, *splits).tolist()
+
+
+def test_every_shard_is_refitted_by_a_task_of_its_own(spark, tmp_path):
+    with logged_jobs(spark, tmp_path) as jobs:
+        IntakeModels.train(planted_tickets(spark, 1_000, 6), [], TreeSettings(shard_tickets=200))
+    (plan,) = [plan for plan in jobs.plans if "FlatMapGroupsInArrow" in plan]
+    assert re.search(r"shufflepartitionidpassthrough\(.*shard#\d+.*, 4\)", plan)
+
+
 def test_candidate_groups_are_ranked_by_chances_that_beat_the_baseline(modelled, finished_run, data_dir):
     ranked = modelled["boosted_routing"].toPandas()
     groups = set(run_plain_sql("top_resolving_groups", data_dir).df().final_resolving_group)
