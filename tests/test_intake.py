@@ -7,6 +7,7 @@ import json
 import pytest
 
 from caseflow.errors import MissingColumnsError
+from caseflow.functions import json_text
 from caseflow.operators.intake import validate_requests, with_ticket_defaults
 from caseflow.plans.scoring import check_requests
 from caseflow.queries import data, serving
@@ -56,6 +57,18 @@ def test_the_supplied_requests_are_checked_the_same_way(spark, data_dir):
     assert_same_rows(serving.validate_intake_requests(spark, data_dir), expected)
 
 
+def test_only_bodies_that_are_not_plain_need_the_tagging_parser(spark, monkeypatch):
+    # Made up for the test. The others each just miss being plain.
+    plain = ["{ }", '{"has_rfc": 0, "has_rfc": -999999999}', '{"impact":"a",\r\n"impact":"", "location": "é, }"} ']
+    others = ['{"has_rfc": 1,}', '{"has_rfc": 1 "open_hour": 2}', '{"impact": 1}', '{"has_rfc": "1"}', "{}\f", "{,}"]
+    requests = frame(spark, "request_id bigint, body string", list(enumerate(plain + others)))
+    expected = [(n, *brute_force.validated(body)) for n, body in enumerate(plain + others)]
+    assert_same_rows(validate_requests(requests).drop("body"), expected)
+
+    monkeypatch.setattr(json_text, "parse_document", lambda _: "cast(NULL AS array<map<string,string>>)")
+    assert_same_rows(validate_requests(requests).where("status <> 'malformed'").drop("body"), expected[: len(plain)])
+
+
 def test_an_empty_object_gets_every_default(spark):
     request = validate_requests(frame(spark, "request_id bigint, body string", [(1, "{}")])).first()
     texts = ("Category 19", "Subcategory 215", "Phone", "Location 143", "1 - High", "1 - High", "1 - Critical")
