@@ -15,9 +15,10 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class JobLog:
-    """The records that each stage read from files, and the physical plan of each query."""
+    """The records that each stage read from files, the most that one task read to sort, and each query's plan."""
 
     records_by_stage: Counter = field(default_factory=Counter)
+    most_sorted_records: int = 0
     plans: list[str] = field(default_factory=list)
 
 
@@ -38,8 +39,15 @@ def logged_jobs(spark: SparkSession, folder: Path) -> Iterator[JobLog]:
         context.listenerBus().waitUntilEmpty(60_000)
         context.removeSparkListener(listener)
         listener.stop()
+    sorting_stages = set()
     for event in map(json.loads, (folder / name).read_bytes().splitlines()):
         if "Task Metrics" in event:
-            log.records_by_stage[event["Stage ID"]] += event["Task Metrics"]["Input Metrics"]["Records Read"]
+            records = event["Task Metrics"]["Input Metrics"]["Records Read"]
+            log.records_by_stage[event["Stage ID"]] += records
+            if event["Stage ID"] in sorting_stages:
+                log.most_sorted_records = max(log.most_sorted_records, records)
+        elif event["Event"].endswith("StageSubmitted"):
+            if any("SortAggregate" in step.get("Scope", "") for step in event["Stage Info"]["RDD Info"]):
+                sorting_stages.add(event["Stage Info"]["Stage ID"])
         elif event["Event"].endswith("SQLExecutionStart"):
             log.plans.append(event["physicalPlanDescription"])
