@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from caseflow.queries import prediction
+from caseflow.queries import prediction, preparation
 from caseflow.schema import LOG_SCHEMA
 from tests import made_up
 from tests.job_log import logged_jobs
@@ -33,6 +33,7 @@ def bulky_dir(tmp_path_factory):
         prediction.unseen_intake_values,
         prediction.intake_dictionary,
         prediction.intake_leakage_audit,
+        preparation.case_matrix,
     ],
 )
 def test_no_task_sorts_most_of_a_large_log(spark, bulky_dir, tmp_path, query):
