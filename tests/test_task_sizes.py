@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from caseflow.queries import prediction, preparation
+from caseflow.queries import prediction, preparation, profiling
 from caseflow.schema import LOG_SCHEMA
 from tests import made_up
 from tests.job_log import logged_jobs
@@ -34,6 +34,7 @@ def bulky_dir(tmp_path_factory):
         prediction.intake_dictionary,
         prediction.intake_leakage_audit,
         preparation.case_matrix,
+        profiling.feature_store,
     ],
 )
 def test_no_task_sorts_most_of_a_large_log(spark, bulky_dir, tmp_path, query):
