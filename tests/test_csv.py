@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import gzip
+import re
 from pathlib import Path
 
 import pytest
@@ -85,6 +86,14 @@ def test_a_folder_is_numbered_in_reading_order_across_files_and_splits(spark, tm
     assert log.select("line_no").distinct().count() == len(rows)
 
 
+def test_picking_the_log_columns_stays_short_enough_for_the_jit_compiler(spark, tmp_path, capsys):
+    (tmp_path / "log.csv").write_text(",".join(LOG_COLUMNS) + "\nA,New\n")
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    read_csv(session, str(tmp_path), LOG_COLUMNS).records.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
+
+
 def test_missing_inputs_and_columns_fail_clearly(tmp_path, workspace):
     for name in ("absent.csv", "absent.parquet"):
         with pytest.raises(MissingInputError, match=name):
