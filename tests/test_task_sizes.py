@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from caseflow.queries import prediction, preparation, profiling
+from caseflow.queries import prediction, preparation, profiling, refreshing
 from caseflow.schema import LOG_SCHEMA
 from tests import made_up
 from tests.job_log import logged_jobs
@@ -36,6 +36,7 @@ def bulky_dir(tmp_path_factory):
         preparation.case_matrix,
         profiling.feature_store,
         profiling.profile_cases,
+        refreshing.refresh_feature_store,
     ],
 )
 def test_no_task_sorts_most_of_a_large_log(spark, bulky_dir, tmp_path, query):
