@@ -5,9 +5,11 @@ from __future__ import annotations
 import re
 
 from caseflow.operators import models
+from caseflow.operators.boosting import Boosting, fit_boosters
 from caseflow.operators.encoding import ROUTING_GROUPS
 from caseflow.operators.split import temporal_split
 from caseflow.storage.scratch import materialize
+from tests.job_log import logged_jobs
 from tests.test_learning import planted_tickets
 
 
@@ -20,3 +22,14 @@ def test_encoding_tickets_for_all_groups_stays_short_enough_for_the_jit_compiler
     groups = [f"Team {n}" for n in range(ROUTING_GROUPS)]
     models.IntakeModels.train(temporal_split(materialize(tickets, "tickets")), groups)
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
+
+
+def test_all_examples_are_searched_for_the_first_shard_only_if_shard_0_is_empty(spark, tmp_path):
+    def searches(draw: str) -> int:
+        examples = spark.range(40).selectExpr(f"{draw} AS draw", "array(tinyint(id % 2)) AS labels", "X'01' AS inputs")
+        with logged_jobs(spark, tmp_path) as jobs:
+            (trees,) = fit_boosters(examples, [Boosting(rounds=2, depth=1, rate=0.1, leaf_rows=1)], [0.0], shards=3)
+        assert len(trees.values) == 2
+        return sum("min(shard" in plan for plan in jobs.plans)
+
+    assert (searches("id"), searches("3 * id + 1 + id % 2")) == (0, 1)
