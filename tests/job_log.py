@@ -15,10 +15,14 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class JobLog:
-    """The records that each stage read from files, the most that one task read to sort, and each query's plan."""
+    """The records that each stage read from files, and each query's plan.
+
+    Of the tasks that sort in order to aggregate, also the most records that one got from files and from a shuffle.
+    """
 
     records_by_stage: Counter = field(default_factory=Counter)
     most_sorted_records: int = 0
+    most_merged_records: int = 0
     plans: list[str] = field(default_factory=list)
 
 
@@ -46,6 +50,8 @@ def logged_jobs(spark: SparkSession, folder: Path) -> Iterator[JobLog]:
             log.records_by_stage[event["Stage ID"]] += records
             if event["Stage ID"] in sorting_stages:
                 log.most_sorted_records = max(log.most_sorted_records, records)
+                merged = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
+                log.most_merged_records = max(log.most_merged_records, merged)
         elif event["Event"].endswith("StageSubmitted"):
             if any("SortAggregate" in step.get("Scope", "") for step in event["Stage Info"]["RDD Info"]):
                 sorting_stages.add(event["Stage Info"]["Stage ID"])

@@ -10,6 +10,7 @@ import pytest
 
 from caseflow.queries import prediction, preparation, profiling, refreshing
 from caseflow.schema import LOG_SCHEMA
+from caseflow.task_sizes import INITIAL_PARTITIONS_KEY
 from tests import made_up
 from tests.job_log import logged_jobs
 
@@ -52,3 +53,34 @@ def test_a_task_size_that_the_session_has_set_is_kept(spark, bulky_dir):
     session.conf.set("spark.sql.files.maxPartitionBytes", "64m")
     assert preparation.case_matrix(session, bulky_dir).count() == UPDATES / 5
     assert session.conf.get("spark.sql.files.maxPartitionBytes") == "64m"
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        prediction.unseen_intake_values,
+    ],
+)
+def test_no_task_merges_most_tickets_however_few_shuffle_partitions_are_set(spark, bulky_dir, tmp_path, query):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    # The noise is never shuffled, so partitions are tiny and would all be merged again.
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1b")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b")
+    with logged_jobs(session, tmp_path) as jobs:
+        query(session, bulky_dir).collect()
+    assert 0 < jobs.most_merged_records < UPDATES / 5 / 2
+
+
+@pytest.mark.parametrize(("key", "initial"), [("spark.sql.shuffle.partitions", None), (INITIAL_PARTITIONS_KEY, "50")])
+def test_the_number_of_shuffle_partitions_is_never_lowered(spark, bulky_dir, key, initial):
+    session = spark.newSession()
+    session.conf.set(key, "50")
+    preparation.case_matrix(session, bulky_dir)
+    assert session.conf.get(INITIAL_PARTITIONS_KEY, None) == initial
+
+
+def test_a_log_is_measured_whatever_its_folder_is_called(spark, tmp_path):
+    (folder := tmp_path / "100% of a+b").mkdir()
+    data_dir = made_up.write_data_folder(folder, incident_log=made_up.numbered([made_up.update("A")]))
+    assert preparation.case_matrix(spark, data_dir).count() == 1
