@@ -10,7 +10,7 @@ import pytest
 
 from caseflow.queries import prediction, preparation, profiling, refreshing
 from caseflow.schema import LOG_SCHEMA
-from caseflow.task_sizes import INITIAL_PARTITIONS_KEY
+from caseflow.task_sizes import INITIAL_PARTITIONS_KEY, MIN_SPLITS_KEY, SPLIT_BYTES_KEY
 from tests import made_up
 from tests.job_log import logged_jobs
 
@@ -90,3 +90,26 @@ def test_a_log_is_measured_whatever_its_folder_is_called(spark, tmp_path):
     (folder := tmp_path / "100% of a+b").mkdir()
     data_dir = made_up.write_data_folder(folder, incident_log=made_up.numbered([made_up.update("A")]))
     assert preparation.case_matrix(spark, data_dir).count() == 1
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        prediction.intake_dictionary,
+    ],
+)
+def test_no_task_sorts_most_of_a_large_log_where_large_splits_are_allowed(spark, bulky_dir, tmp_path, query):
+    session = spark.newSession()
+    session.conf.set(MIN_SPLITS_KEY, "1")
+    session.conf.set(SPLIT_BYTES_KEY, "128m")
+    with logged_jobs(session, tmp_path) as jobs:
+        query(session, bulky_dir).collect()
+    assert 0 < jobs.most_sorted_records < UPDATES / 2
+
+
+def test_the_number_of_splits_is_never_lowered(spark, bulky_dir):
+    session = spark.newSession()
+    session.conf.set(MIN_SPLITS_KEY, "50")
+    session.conf.set(SPLIT_BYTES_KEY, "128m")
+    preparation.case_matrix(session, bulky_dir)
+    assert session.conf.get(MIN_SPLITS_KEY) == "50"
