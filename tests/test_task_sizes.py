@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from caseflow.queries import prediction, preparation, profiling, refreshing
-from caseflow.schema import LOG_SCHEMA
+from caseflow.schema import INTAKE_TEXT, LOG_SCHEMA
 from caseflow.task_sizes import INITIAL_PARTITIONS_KEY, MIN_SPLITS_KEY, SPLIT_BYTES_KEY
 from tests import made_up
 from tests.job_log import logged_jobs
@@ -96,6 +97,7 @@ def test_a_log_is_measured_whatever_its_folder_is_called(spark, tmp_path):
     "query",
     [
         prediction.intake_dictionary,
+        prediction.intake_leakage_audit,
     ],
 )
 def test_no_task_sorts_most_of_a_large_log_where_large_splits_are_allowed(spark, bulky_dir, tmp_path, query):
@@ -113,3 +115,11 @@ def test_the_number_of_splits_is_never_lowered(spark, bulky_dir):
     session.conf.set(SPLIT_BYTES_KEY, "128m")
     preparation.case_matrix(session, bulky_dir)
     assert session.conf.get(MIN_SPLITS_KEY) == "50"
+
+
+def test_the_audit_keeps_two_values_of_each_field_for_a_ticket(spark, odd_dir, tmp_path):
+    with logged_jobs(spark, tmp_path) as jobs:
+        prediction.intake_leakage_audit(spark, odd_dir)
+    aggregates = max(map(int, re.findall(r"Functions \[(\d+)\]", "".join(jobs.plans))))
+    # The other two are the opening time and the place of the first update.
+    assert aggregates == 2 * len(INTAKE_TEXT) + 2
