@@ -101,6 +101,7 @@ def test_a_log_is_measured_whatever_its_folder_is_called(spark, tmp_path):
         preparation.case_matrix,
         profiling.feature_store,
         profiling.profile_cases,
+        refreshing.refresh_feature_store,
     ],
 )
 def test_no_task_sorts_most_of_a_large_log_where_large_splits_are_allowed(spark, bulky_dir, tmp_path, query):
@@ -126,3 +127,8 @@ def test_the_audit_keeps_two_values_of_each_field_for_a_ticket(spark, odd_dir, t
     aggregates = max(map(int, re.findall(r"Functions \[(\d+)\]", "".join(jobs.plans))))
     # The other two are the opening time and the place of the first update.
     assert aggregates == 2 * len(INTAKE_TEXT) + 2
+
+
+def test_marking_new_tickets_does_not_give_all_old_ones_to_every_task(spark, odd_dir, capsys):
+    refreshing.refresh_feature_store(spark, odd_dir).explain()
+    assert re.findall(r"(\w+Join) .*LeftOuter", capsys.readouterr().out) == ["SortMergeJoin"]
