@@ -11,7 +11,7 @@ import pytest
 
 from caseflow.queries import prediction, preparation, profiling, refreshing
 from caseflow.schema import INTAKE_TEXT, LOG_SCHEMA
-from caseflow.task_sizes import INITIAL_PARTITIONS_KEY, MIN_SPLITS_KEY, SPLIT_BYTES_KEY
+from caseflow.task_sizes import INITIAL_PARTITIONS_KEY, MIN_SPLITS_KEY, SORT_ROWS_KEY, SPLIT_BYTES_KEY
 from tests import made_up
 from tests.job_log import logged_jobs
 
@@ -132,3 +132,17 @@ def test_the_audit_keeps_two_values_of_each_field_for_a_ticket(spark, odd_dir, t
 def test_marking_new_tickets_does_not_give_all_old_ones_to_every_task(spark, odd_dir, capsys):
     refreshing.refresh_feature_store(spark, odd_dir).explain()
     assert re.findall(r"(\w+Join) .*LeftOuter", capsys.readouterr().out) == ["SortMergeJoin"]
+
+
+@pytest.mark.parametrize("split_bytes", [None, "16m", "128m"])
+def test_splits_follow_the_number_of_rows_that_they_hold(spark, bulky_dir, tmp_path, split_bytes):
+    session = spark.newSession()
+    session.conf.set(MIN_SPLITS_KEY, "1")
+    session.conf.set(SORT_ROWS_KEY, 100)
+    if split_bytes:
+        session.conf.set(SPLIT_BYTES_KEY, split_bytes)
+    with logged_jobs(session, tmp_path) as jobs:
+        dictionary = prediction.intake_dictionary(session, bulky_dir).collect()
+    assert 0 < jobs.most_sorted_records <= 200
+    assert [row.tickets for row in dictionary] == [UPDATES / 5 * 0.8] * len(INTAKE_TEXT)
+    assert session.conf.get(SPLIT_BYTES_KEY) == (split_bytes or "5m")
