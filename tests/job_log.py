@@ -18,11 +18,13 @@ class JobLog:
     """The records that each stage read from files, and each query's plan.
 
     Of the tasks that sort in order to aggregate, also the most records that one got from files and from a shuffle.
+    Of those that compute a window, the most that one got from a shuffle.
     """
 
     records_by_stage: Counter = field(default_factory=Counter)
     most_sorted_records: int = 0
     most_merged_records: int = 0
+    most_windowed_records: int = 0
     plans: list[str] = field(default_factory=list)
 
 
@@ -43,7 +45,7 @@ def logged_jobs(spark: SparkSession, folder: Path) -> Iterator[JobLog]:
         context.listenerBus().waitUntilEmpty(60_000)
         context.removeSparkListener(listener)
         listener.stop()
-    sorting_stages = set()
+    sorting_stages, window_stages = set(), set()
     for event in map(json.loads, (folder / name).read_bytes().splitlines()):
         if "Task Metrics" in event:
             records = event["Task Metrics"]["Input Metrics"]["Records Read"]
@@ -52,7 +54,12 @@ def logged_jobs(spark: SparkSession, folder: Path) -> Iterator[JobLog]:
                 log.most_sorted_records = max(log.most_sorted_records, records)
                 merged = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
                 log.most_merged_records = max(log.most_merged_records, merged)
+            if event["Stage ID"] in window_stages:
+                windowed = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
+                log.most_windowed_records = max(log.most_windowed_records, windowed)
         elif event["Event"].endswith("StageSubmitted"):
+            if any("Window" in step.get("Scope", "") for step in event["Stage Info"]["RDD Info"]):
+                window_stages.add(event["Stage Info"]["Stage ID"])
             if any("SortAggregate" in step.get("Scope", "") for step in event["Stage Info"]["RDD Info"]):
                 sorting_stages.add(event["Stage Info"]["Stage ID"])
         elif event["Event"].endswith("SQLExecutionStart"):

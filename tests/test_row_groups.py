@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from caseflow.queries import preparation
+from caseflow.operators.ordering import MIN_SEGMENT_ROWS_KEY
+from caseflow.operators.traces import steps
+from caseflow.queries import data, preparation, profiling
 from caseflow.task_sizes import SORT_ROWS_KEY
 from tests import made_up
 from tests.compare import assert_same_rows, rows_of
@@ -37,3 +39,18 @@ def test_a_large_row_group_is_dealt_out_before_it_is_sorted(spark, tight_spark,
         found = rows_of(preparation.case_matrix(tight_spark, unsplittable_dir))
     assert 0 < max(jobs.most_sorted_records, jobs.most_merged_records) <= 2 * SORT_ROWS
     assert_same_rows(preparation.case_matrix(spark, unsplittable_dir), found)
+
+
+def test_traces_are_ordered_in_tasks_of_bounded_size(spark, tight_spark, unsplittable_dir, tmp_path):
+    tight_spark.conf.set(MIN_SEGMENT_ROWS_KEY, 10)
+    with logged_jobs(tight_spark, tmp_path) as jobs:
+        found = rows_of(profiling.feature_store(tight_spark, unsplittable_dir))
+    assert 0 < jobs.most_windowed_records <= 3 * SORT_ROWS
+    assert_same_rows(profiling.feature_store(spark, unsplittable_dir), found)
+
+
+@pytest.mark.parametrize("segment_rows", [10, UPDATES])
+def test_bounding_the_tasks_of_traces_takes_no_second_shuffle(tight_spark, unsplittable_dir, capsys, segment_rows):
+    tight_spark.conf.set(MIN_SEGMENT_ROWS_KEY, segment_rows)
+    steps(data.log(tight_spark, unsplittable_dir)).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
