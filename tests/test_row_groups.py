@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 import pytest
 
 from caseflow.operators.ordering import MIN_SEGMENT_ROWS_KEY
+from caseflow.operators.quantiles import exact_quantile
 from caseflow.operators.traces import steps
 from caseflow.queries import data, preparation, profiling
 from caseflow.task_sizes import SORT_ROWS_KEY
@@ -54,3 +57,14 @@ def test_bounding_the_tasks_of_traces_takes_no_second_shuffle(tight_spark, unspl
     tight_spark.conf.set(MIN_SEGMENT_ROWS_KEY, segment_rows)
     steps(data.log(tight_spark, unsplittable_dir)).explain()
     assert capsys.readouterr().out.count("Exchange") == 1
+
+
+@pytest.mark.parametrize("tickets", [30_001, 90_001])
+def test_finding_the_outlier_cut_sorts_no_more_for_more_tickets(tight_spark, tmp_path, tickets):
+    tight_spark.conf.set("spark.sql.shuffle.partitions", 1)
+    tight_spark.conf.set(MIN_SEGMENT_ROWS_KEY, 10)
+    tight_spark.conf.set(SORT_ROWS_KEY, 1_000)
+    scores = tight_spark.range(tickets, numPartitions=2).selectExpr("id", "double(id) AS score")
+    with logged_jobs(tight_spark, tmp_path) as jobs:
+        assert exact_quantile(scores, "score", "id", Fraction(97, 100)) == (tickets - 1) * 97 // 100
+    assert 0 < jobs.most_windowed_records <= 1_000
